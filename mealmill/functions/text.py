@@ -17,6 +17,9 @@ _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 # The title case of U+0149, the only one that does not itself begin with a cased letter.
 _APOSTROPHE_N = "\u02bcN"
 
+# Most names arrive in good shape, and recognising that costs far less than recasing them.
+_TITLED_ASCII = r"\A[A-Z][a-z]*+(?:[ -@]++[A-Z][a-z]*+)*+\z"
+
 
 def strip(text: Column) -> Column:
     """The text without leading and trailing white space."""
@@ -44,7 +47,8 @@ def title_case(text: Column) -> Column:
     ``initcap`` starts a word only after a space, so each run is lent one for the call.
     """
     spaced = F.regexp_replace(strip(text), f"{_CASED_LETTER}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER}|{_APOSTROPHE_N})", "")
+    titled = F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER}|{_APOSTROPHE_N})", "")
+    return F.when(text.rlike(_TITLED_ASCII), text).otherwise(titled)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -67,5 +67,5 @@ def _missing_by_batch(files: DataFrame, headers: DataFrame) -> dict[str, str]:
     """For each batch, oldest first, the required columns that any of its files lacks."""
     lacking = F.flatten(F.collect_set(missing_columns(F.coalesce("names", F.array()))))
     in_order = F.array_join(F.array_intersect(F.lit(list(ORDER_FIELDS)), lacking), ",")
-    named = files.join(headers.select("file_id", "names"), "file_id", "left")
+    named = files.join(headers, "file_id", "left")
     return dict(sorted(named.groupBy("batch_id").agg(in_order).collect()))

@@ -50,6 +50,8 @@ _MASKED = dict(
 
 _DERIVED = dict(order_hour=_INT, order_date=_DATE, is_weekend=T.BooleanType(), price_bucket=_TEXT)
 
+ORDER = _schema(**_ORDER)
+
 CSV_LINES = _schema(file_id=_LONG, line_no=_LONG, line_text=_TEXT)
 
 MESSAGES = _schema(message_id=_LONG, publish_time=_TIME, payload=_TEXT)

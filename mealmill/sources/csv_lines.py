@@ -28,7 +28,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
     sizes = lines.groupBy("file_id").agg(F.count_if(_is_record()).alias("data_lines"))
     names = F.coalesce(F.col("names"), F.array())
     extra = F.filter(names, lambda name: ~name.isin(*ORDER_FIELDS))
-    return sizes.join(_header_names(lines).select("file_id", "names"), "file_id", "left").select(
+    return sizes.join(_header_names(lines), "file_id", "left").select(
         "file_id",
         (F.size(missing_columns(names)) == 0).alias("is_valid"),
         F.array_join(missing_columns(names), ",").alias("missing_columns"),
@@ -49,17 +49,15 @@ def parse_files(lines: DataFrame) -> ParsedFiles:
     line is malformed, and its fields null, if a quote stays open, it has more fields than the
     header, or its price or rating is no number. Empty lines are skipped.
     """
-    places = {f"_{name}_at": F.array_position("names", name).cast("int") for name in ORDER_FIELDS}
+    names = F.col("names")
+    places = F.transform(F.lit(list(ORDER_FIELDS)), lambda name: F.array_position(names, name) - 1)
+    layout = [places.cast("array<int>").alias("_places"), F.size(names).alias("_width")]
     headers = Lookup(_header_names(lines), ["file_id"])
     usable = headers.view(
-        lambda files: files.where(F.size(missing_columns(F.col("names"))) == 0)
-        .withColumns(places | {"_width": F.size("names")})
-        .select("file_id", "_width", *places)
+        lambda files: files.where(F.size(missing_columns(names)) == 0).select("file_id", *layout)
     )
-    split = usable.attach(lines.where(_is_record())).withColumn(
-        "_fields", csv_fields.split_line(F.col("line_text"))
-    )
-    return ParsedFiles(headers.rows, _typed(split).select(*lines.columns, "malformed", *ORDER_FIELDS))
+    records = _bind(usable.attach(lines.where(_is_record())))
+    return ParsedFiles(headers.rows, records.select(*lines.columns, "malformed", *ORDER_FIELDS))
 
 
 def _is_record() -> Column:
@@ -69,23 +67,24 @@ def _is_record() -> Column:
 def _header_names(lines: DataFrame) -> DataFrame:
     names = F.transform(csv_fields.split_line(F.col("line_text")), csv_fields.unquote)
     headers = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-    return headers.withColumn("names", names).drop("line_no", "line_text")
+    return headers.select("file_id", names.alias("names"))
 
 
-def _typed(split: DataFrame) -> DataFrame:
+def _bind(lines: DataFrame) -> DataFrame:
+    """Type the fields that ``_places`` picks from each line, whose header is ``_width`` wide."""
     fields = F.col("_fields")
-    texts = (
-        split.withColumns({name: F.get(fields, F.col(f"_{name}_at") - 1) for name in ORDER_FIELDS})
-        .withColumns({name: csv_fields.unquote(F.col(name)) for name in ORDER_FIELDS})
-        .withColumns({name: csv_fields.unless_missing(F.col(name)) for name in ORDER_FIELDS})
-    )
+    picked = F.transform("_places", lambda place: F.get(fields, place))
+    texts = F.transform(F.transform(picked, csv_fields.unquote), csv_fields.unless_missing)
+    text_of = {name: F.get("_texts", place) for place, name in enumerate(ORDER_FIELDS)}
     faults = [
         F.size(fields) > F.col("_width"),
         csv_fields.ends_inside_quote(fields),
-        *[csv_fields.is_bad_number(F.col(name)) for name in NUMBER_FIELDS],
+        *[csv_fields.is_bad_number(text_of[name]) for name in NUMBER_FIELDS],
     ]
     return (
-        texts.withColumn("malformed", reduce(or_, faults))
-        .withColumns({name: F.when(~F.col("malformed"), F.col(name)) for name in ORDER_FIELDS})
-        .withColumns({name: F.col(name).try_cast("double") for name in NUMBER_FIELDS})
+        lines.withColumn("_fields", csv_fields.split_line(F.col("line_text")))
+        .withColumn("_texts", texts)
+        .withColumn("malformed", reduce(or_, faults))
+        .withColumn("_texts", F.when(~F.col("malformed"), F.col("_texts")))
+        .withColumns(text_of | {name: text_of[name].try_cast("double") for name in NUMBER_FIELDS})
     )

@@ -1,18 +1,12 @@
 """Orders that arrive as JSON messages from a queue."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealmill.schemas import NUMBER_FIELDS, ORDER_FIELDS
+from mealmill.schemas import NUMBER_FIELDS, ORDER, ORDER_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Members are read as variants because a string column would also accept numbers and objects.
-_OBJECTS = f"array<struct<{', '.join(f'{name}: variant' for name in ORDER_FIELDS)}>>"
-
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``malformed`` and the ten order fields from each ``payload``; works on streams too.
@@ -25,25 +19,28 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # put into an array in front of a seal that it cannot contain itself.
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit("["), "payload", F.lit(',{"order_id":"'), seal, F.lit('"}]'))
-    parsed = messages.withColumn("_objects", F.from_json(sealed, _OBJECTS, _STRICT_JSON))
-
-    members, behind = F.get("_objects", 0), F.get("_objects", 1)
-    is_one_object = members.isNotNull() & (behind["order_id"].try_cast("string") == seal)
-    well_typed = reduce(and_, [_has_type_of(name, members[name]) for name in ORDER_FIELDS])
-    order = F.struct(*[members[name].try_cast(_type_of(name)).alias(name) for name in ORDER_FIELDS])
 
-    # A filter cannot be pushed below a generator, so later filters never parse a payload again.
-    checked = F.explode(F.array(F.when(is_one_object & well_typed, order))).alias("_order")
-    return parsed.select(*messages.columns, checked).select(
-        *messages.columns, F.col("_order").isNull().alias("malformed"), "_order.*"
+    # A string column also accepts numbers and objects, so the JSON types are read as variants.
+    # Parsing twice is quicker than casting the variants.
+    variants = ", ".join(f"{name} variant" for name in ORDER_FIELDS)
+    parsed = messages.withColumns(
+        {
+            "_values": F.from_json(sealed, f"array<{ORDER.simpleString()}>", _STRICT_JSON),
+            "_members": F.from_json("payload", variants, _STRICT_JSON),
+        }
     )
+    is_order = (F.get("_values", 1)["order_id"] == seal) & _has_order_types("_members")
+    order = F.when(is_order, F.get("_values", 0))
 
+    # A filter cannot be pushed below a generator, so later filters never parse a payload again.
+    checked = parsed.select(*messages.columns, F.explode(F.array(order)).alias("_order"))
+    return checked.select(*messages.columns, F.isnull("_order").alias("malformed"), "_order.*")
 
-def _type_of(field: str) -> str:
-    return "double" if field in NUMBER_FIELDS else "string"
 
+def _has_order_types(members: str) -> Column:
+    def all_of(names: list[str], *types: str) -> Column:
+        found = F.concat_ws("", *[F.schema_of_variant(f"{members}.{name}") for name in names])
+        return found.rlike(rf"\A(?:{'|'.join(types)}|VOID)*+\z")
 
-def _has_type_of(field: str, member: Column) -> Column:
-    allowed = ("BIGINT", "DECIMAL", "DOUBLE") if field in NUMBER_FIELDS else ("STRING",)
-    found = F.substring_index(F.schema_of_variant(member), "(", 1)
-    return member.isNull() | found.isin("VOID", *allowed)
+    texts = [name for name in ORDER_FIELDS if name not in NUMBER_FIELDS]
+    return all_of(texts, "STRING") & all_of(list(NUMBER_FIELDS), r"DECIMAL\(\d+,\d+\)", "BIGINT", "DOUBLE")
