@@ -26,28 +26,38 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
     """Completed orders, customers and revenue by month, city, day type and bucket, with subtotals.
 
     ``rolled_up`` adds 8, 4, 2 and 1 for each of those dimensions that a row leaves out.
+
+    ``cube`` with a distinct count would shuffle every customer's rows sixteen times over. Here the
+    cells that a customer has ordered in are brought together first, and are rolled up and made
+    distinct where they then lie.
     """
     dimensions = ["order_month", "city", "is_weekend", "price_bucket"]
+    cell = ["rolled_up", *dimensions]
     sold = completed(orders).withColumn("order_month", F.trunc("order_date", "month"))
+    visits = sold.select(*dimensions, "phone").distinct().repartition("phone")
+    customers = _with_subtotals(visits, dimensions).distinct().groupBy(*cell).count()
     return (
-        add_up(sold, *dimensions, "phone")
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count_distinct("phone").alias("customers"),
-            *tallies.tally_sums(),
-        )
+        _with_subtotals(add_up(sold, *dimensions), dimensions)
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy(*cell)
+        .agg(F.sum("count").alias("customers"), *tallies.tally_sums())
         .select(
-            "rolled_up",
-            *dimensions,
-            "total_orders",
-            "customers",
-            tallies.total_revenue(),
-            tallies.avg_order_value(),
+            *cell, "total_orders", "customers", tallies.total_revenue(), tallies.avg_order_value()
         )
     )
 
 
+def _with_subtotals(rows: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Each row once per subset of the dimensions, with those that ``rolled_up`` marks as null."""
+    subsets = F.explode(F.lit(list(range(2 ** len(dimensions)))))
+    return rows.withColumn("rolled_up", subsets).withColumns(
+        {
+            name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+            for bit, name in enumerate(reversed(dimensions))
+        }
+    )
+
+
 def demand_heatmap(orders: DataFrame) -> DataFrame:
     """Each city's completed orders by weekday (1 is Monday) and hour, with its peak marked."""
     cells_of_city = Window.partitionBy("city")

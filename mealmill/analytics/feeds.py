@@ -1,14 +1,15 @@
 """Investigations of the raw feed: what is wrong with it, where, and how late it is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealmill.functions.amounts import without_nan
+from mealmill.functions.amounts import price_bucket, without_nan
 from mealmill.functions.text import is_blank
 from mealmill.functions.times import parse_time, seconds_between
 from mealmill.operators import validation
 from mealmill.operators.ranking import fraction_up, top_rows, values_at
 from mealmill.schemas import NUMBER_FIELDS, ORDER_FIELDS
+from mealmill.sources.scratch import materialise
 
 SAMPLE_ROWS = 20
 
@@ -19,9 +20,6 @@ def rejection_reasons(raw: DataFrame) -> DataFrame:
     valid_ids = clean.select("order_id").distinct().withColumn("covered", F.lit(True))
     sizes = raw.groupBy("batch_id").agg(F.count("*").alias("batch_rows"))
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     # Copies are counted before the join, so a much-repeated id brings few rows into it.
     return (
         quarantined.groupBy("order_id", "batch_id", "reasons")
@@ -31,8 +29,8 @@ def rejection_reasons(raw: DataFrame) -> DataFrame:
         .groupBy("batch_id", "reason")
         .agg(
             F.sum("count").alias("rejected_rows"),
-            rows_where(F.col("reason") == F.col("reasons")).alias("sole_reason_rows"),
-            rows_where(F.col("covered")).alias("covered_rows"),
+            _rows_where(F.col("reason") == F.col("reasons")).alias("sole_reason_rows"),
+            _rows_where(F.col("covered")).alias("covered_rows"),
         )
         .join(sizes, "batch_id")
         .withColumn("batch_share", F.col("rejected_rows") / F.col("batch_rows"))
@@ -62,7 +60,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """Per batch and order field: its missing, blank and different values, and the longest text."""
     # Adding zero makes -0.0 and 0.0 the same text.
     numbers = {name: (without_nan(F.col(name)) + 0.0).cast("string") for name in NUMBER_FIELDS}
-    value, rows = F.col("value"), F.col("count")
+    value = F.col("value")
     is_text = ~F.col("column_name").isin(*NUMBER_FIELDS)
     return (
         raw.withColumns(numbers)
@@ -71,9 +69,9 @@ def column_profile(raw: DataFrame) -> DataFrame:
         .count()
         .groupBy("batch_id", "column_name")
         .agg(
-            F.sum(rows).alias("total_rows"),
-            F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("missing_rows"),
-            F.sum(F.when(is_blank(value), rows).otherwise(0)).alias("blank_rows"),
+            F.sum("count").alias("total_rows"),
+            _rows_where(value.isNull()).alias("missing_rows"),
+            _rows_where(is_blank(value)).alias("blank_rows"),
             F.count(value).alias("distinct_values"),
             F.max(F.when(is_text, F.length(value))).alias("max_length"),
         )
@@ -83,19 +81,74 @@ def column_profile(raw: DataFrame) -> DataFrame:
 def arrival_latency(raw: DataFrame) -> DataFrame:
     """Per batch, how many seconds orders took to arrive and how many belong to an earlier day."""
     ordered, received, lag = F.col("ordered_at"), F.col("received_at"), F.col("lag")
-    lags = raw.withColumn("ordered_at", parse_time(F.col("order_timestamp"))).withColumn(
-        "lag", seconds_between(ordered, received)
+    lags = materialise(
+        raw.withColumn("ordered_at", parse_time(F.col("order_timestamp")))
+        .groupBy(
+            "batch_id",
+            seconds_between(ordered, received).alias("lag"),
+            (ordered.cast("date") < received.cast("date")).alias("is_late"),
+        )
+        .count()
     )
     counts = lags.groupBy("batch_id").agg(
-        F.count(lag).alias("timed_rows"),
-        F.count_if(lag.isNull()).alias("untimed_rows"),
-        F.count_if(ordered.cast("date") < received.cast("date")).alias("late_rows"),
-        F.count_if(lag < 0).alias("future_rows"),
+        _rows_where(lag.isNotNull()).alias("timed_rows"),
+        _rows_where(lag.isNull()).alias("untimed_rows"),
+        _rows_where(F.col("is_late")).alias("late_rows"),
+        _rows_where(lag < 0).alias("future_rows"),
     )
     positions = {
         "p50_lag_seconds": fraction_up(50, 100),
         "p95_lag_seconds": fraction_up(95, 100),
         "max_lag_seconds": fraction_up(1, 1),
     }
-    quantiles = values_at(lags, ["batch_id"], "lag", positions).drop("group_rows")
-    return counts.join(quantiles, "batch_id", "left")
+    quantiles = values_at(lags, ["batch_id"], "lag", positions, copies="count")
+    return counts.join(quantiles.drop("group_rows"), "batch_id", "left")
+
+
+def drift(raw: DataFrame) -> DataFrame:
+    """Per batch and feature, how far its valid orders depart from those of all earlier batches.
+
+    Validation cannot see a feed that sends plausible but wrong values, such as prices in another
+    unit or times in another zone. ``shift`` is the share of the batch's orders that would have to
+    move to another level to match the baseline, and ``most_grown`` is the level that gained most.
+    """
+    levels = {
+        "order_status": F.col("order_status"),
+        "price_bucket": price_bucket(F.col("price")),
+        "order_hour": F.hour(parse_time(F.col("order_timestamp"))),
+        "rating": F.floor(without_nan(F.col("rating"))),
+    }
+    named = {name: F.nvl(level.cast("string"), F.lit("missing")) for name, level in levels.items()}
+    rows = F.sum("count")
+    in_batch = rows.over(Window.partitionBy("feature", "batch_id"))
+
+    # The windows run over counts, of which a batch has a few dozen however large it is.
+    def so_far(*keys: str) -> Column:
+        return rows.over(Window.partitionBy(*keys).orderBy("batch_id"))
+
+    gain = F.col("count") / F.col("batch_rows") - F.try_divide("usual", "baseline_rows")
+    return (
+        validation.split(raw)
+        .clean.withColumns(named)
+        .unpivot("batch_id", list(levels), "feature", "level")
+        .groupBy("batch_id", "feature", "level")
+        .count()
+        .withColumns(
+            {
+                "batch_rows": in_batch,
+                "baseline_rows": so_far("feature") - in_batch,
+                "usual": so_far("feature", "level") - F.col("count"),
+            }
+        )
+        .where(F.col("baseline_rows") > 0)
+        .groupBy("batch_id", "feature", "batch_rows", "baseline_rows")
+        .agg(
+            F.sum(F.greatest(gain, F.lit(0.0))).alias("shift"),
+            F.min_by("level", F.struct(-gain, "level")).alias("most_grown"),
+        )
+    )
+
+
+def _rows_where(condition: Column) -> Column:
+    """Aggregate of counted rows: the total ``count`` of those that meet the condition."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

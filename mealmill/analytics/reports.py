@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from mealmill.functions.amounts import rounded_percentage
 from mealmill.operators import tallies
-from mealmill.operators.ranking import with_row_number
 from mealmill.operators.tallies import add_up, completed
 from mealmill.sources.scratch import materialise
 
@@ -166,21 +165,13 @@ def all_reports(orders: DataFrame) -> dict[str, DataFrame]:
     return {name: report.build(at_grain_of(report.dimension)) for name, report in REPORTS.items()}
 
 
-def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The seven reports as one table, each row with its ``report``, ``position`` and ``label``."""
+def stack_reports(numbered: Mapping[str, DataFrame]) -> DataFrame:
+    """Reports whose rows have a ``position``, as one table with their ``report`` and ``label``."""
     parts = [
         rows.withColumns(
-            {
-                "report": F.lit(name),
-                "label": F.col(REPORTS[name].label).cast("string"),
-                "_measure": F.col(REPORTS[name].measure).cast("double"),
-            }
+            {"report": F.lit(name), "label": F.col(REPORTS[name].label).cast("string")}
         ).withColumnsRenamed(_STACKED_AS)
-        for name, rows in reports.items()
+        for name, rows in numbered.items()
     ]
     stacked = reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
-    labels = dict.fromkeys(report.label for report in REPORTS.values())
-    order = [F.col("_measure").desc_nulls_last(), *[F.asc_nulls_last(name) for name in labels]]
-    return with_row_number(stacked, order, "position", sections=["report"]).select(
-        "report", F.col("position").cast("int"), "label", *_STACKED_MEASURES
-    )
+    return stacked.select("report", F.col("position").cast("int"), "label", *_STACKED_MEASURES)

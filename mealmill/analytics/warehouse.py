@@ -1,16 +1,18 @@
-"""Audits of the warehouse table: its size, its masking, and orders that look wrong or came late."""
-
-from functools import reduce
-from operator import or_
+"""Audits of the warehouse table: its size, its soundness, and orders that look wrong or late."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealmill.functions.amounts import rounded_amount, sum_cents, sum_cents_or_zero, to_cents
-from mealmill.functions.privacy import NAME_MASK, TOKEN_DIGITS
-from mealmill.functions.times import seconds_between
-from mealmill.operators.ranking import fraction_up, values_at, with_previous
-from mealmill.operators.skew import Lookup
+from mealmill.functions.amounts import (
+    price_bucket,
+    rounded_amount,
+    sum_cents,
+    sum_cents_or_zero,
+    to_cents,
+)
+from mealmill.functions.times import is_weekend, seconds_between
+from mealmill.operators import validation
+from mealmill.operators.ranking import with_median, with_previous
 from mealmill.operators.tallies import completed, having
 
 
@@ -47,23 +49,36 @@ def partition_profile(orders: DataFrame) -> DataFrame:
     )
 
 
-def masking_audit(orders: DataFrame) -> DataFrame:
-    """Per load, the rows whose name, phone or city still looks like personal data."""
-    name = F.col("customer_name")
+def integrity_audit(orders: DataFrame) -> DataFrame:
+    """Per load, the rows that contradict what the table promises; Parquet enforces none of it.
+
+    The surplus rows of an id are charged to the latest load that stored it.
+    """
+    moment, broken = F.col("order_timestamp"), validation.rules()
+    fits_calendar = (
+        F.col("order_hour").eqNullSafe(F.hour(moment))
+        & F.col("order_date").eqNullSafe(moment.cast("date"))
+        & F.col("is_weekend").eqNullSafe(is_weekend(moment).cast("int"))
+    )
     findings = {
-        "name_leaks": name.rlike("[0-9@]") | ~name.endswith(NAME_MASK),
-        "phone_leaks": ~F.col("phone").rlike(rf"\A[0-9a-f]{{{TOKEN_DIGITS}}}\z"),
-        "address_leaks": F.col("city").rlike("[0-9]"),
+        "missing_ids": F.isnull("order_id"),
+        "invalid_values": broken["price"] | broken["order_status"] | broken["rating"],
+        "wrong_calendar": ~fits_calendar,
+        "wrong_bucket": ~F.col("price_bucket").eqNullSafe(price_bucket(F.col("price"))),
+        "future_orders": moment > F.col("loaded_at"),
     }
-    return (
-        orders.withColumns(findings)
+    loads = orders.groupBy("loaded_at").agg(
+        F.count("*").alias("total_rows"),
+        *[F.count_if(found).alias(name) for name, found in findings.items()],
+    )
+    repeats = (
+        having(orders, "order_id")
+        .groupBy("order_id")
+        .agg((F.count("*") - 1).alias("surplus"), F.max("loaded_at").alias("loaded_at"))
         .groupBy("loaded_at")
-        .agg(
-            F.count("*").alias("total_rows"),
-            *[F.count_if(finding).alias(finding) for finding in findings],
-            F.count_if(reduce(or_, map(F.col, findings))).alias("leaking_rows"),
-        )
+        .agg(F.sum("surplus").alias("repeated_ids"))
     )
+    return loads.join(repeats, "loaded_at", "left").fillna(0, ["repeated_ids"])
 
 
 def restatements(orders: DataFrame) -> DataFrame:
@@ -105,23 +120,19 @@ def double_submits(orders: DataFrame, within_seconds: int = 300) -> DataFrame:
 
 
 def price_outliers(orders: DataFrame, factor: int = 4, min_peers: int = 3) -> DataFrame:
-    """Orders priced over ``factor`` times, or under that part of, their dish's median price there."""
+    """Orders priced over ``factor`` times, or under that part of, their dish's median there."""
     dish = ["restaurant_name", "food_item"]
-    priced = having(orders, "order_id", *dish, "price")
-    lower_middle = fraction_up(1, 2)
-    middles = {"lower": lower_middle, "upper": lambda size: size + 1 - lower_middle(size)}
-    median_cents = (to_cents(F.col("lower")) + to_cents(F.col("upper"))) / 2
-    medians = (
-        values_at(priced, dish, "price", middles)
-        .where(F.col("group_rows") >= min_peers)
-        .select(*dish, median_cents.alias("median"), F.col("group_rows").alias("peer_orders"))
-    )
-    cents, median = to_cents(F.col("price")), F.col("median")
+    described = ["order_id", *dish, "price"]
+    priced = having(orders, *described).select(*described, to_cents(F.col("price")).alias("cents"))
+    cents, median = F.col("cents"), F.col("median")
     direction = F.when(cents > median * factor, "high").when(cents * factor < median, "low")
     return (
-        Lookup(medians, dish)
-        .attach(priced.select("order_id", *dish, "price"))
-        .withColumns({"median_price": median / 100, "direction": direction})
-        .where(F.col("direction").isNotNull())
-        .select("order_id", *dish, "price", "median_price", "peer_orders", "direction")
+        with_median(priced, dish, "cents")
+        .where((F.col("group_rows") >= min_peers) & direction.isNotNull())
+        .select(
+            *described,
+            (median / 100).alias("median_price"),
+            F.col("group_rows").alias("peer_orders"),
+            direction.alias("direction"),
+        )
     )

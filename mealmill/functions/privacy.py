@@ -28,3 +28,18 @@ def phone_token(phone: Column) -> Column:
 def city_of(address: Column) -> Column:
     """The stripped text after the last comma of the address, or all of it without a comma."""
     return F.coalesce(strip(F.substring_index(address, ",", -1)), F.lit(UNKNOWN_CITY))
+
+
+def is_leaking_name(name: Column) -> Column:
+    """Whether a stored name lacks the mask, or has kept a number or a mail address."""
+    return name.rlike("[0-9@]") | ~name.endswith(NAME_MASK)
+
+
+def is_leaking_phone(phone: Column) -> Column:
+    """Whether a stored phone is anything but a token."""
+    return ~phone.rlike(rf"\A[0-9a-f]{{{TOKEN_DIGITS}}}\z")
+
+
+def is_leaking_city(city: Column) -> Column:
+    """Whether a stored city has a digit, as an address has that passed through whole."""
+    return city.rlike("[0-9]")

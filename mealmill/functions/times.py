@@ -4,7 +4,7 @@ Several built-ins (``date_trunc``, ``unix_timestamp``, ``timestamp_diff``) pass
 the session's zone and so move those that fall into a daylight-saving gap. These never do.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # Exactly yyyy-MM-dd HH:mm:ss. A plain cast also takes bare dates, fractions, zones and year 0.
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+# More seconds than lie between any two times. Division rounds towards zero, and so rounds down
+# only after this has been added.
+_ALL_SECONDS = 10**12
+
 
 def parse_time(text: Column) -> Column:
     """The time that the text names, or null if it is no real ``yyyy-MM-dd HH:mm:ss`` time."""
@@ -30,7 +34,8 @@ def time_literal(moment: datetime | None) -> Column:
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The seconds from one time to another, rounded down."""
-    return F.floor((later - earlier).cast("decimal(18, 6)")).cast("long")
+    micros = F.call_function("div", later - earlier, F.lit(timedelta(microseconds=1)))
+    return F.call_function("div", micros + _ALL_SECONDS * 10**6, F.lit(10**6)) - _ALL_SECONDS
 
 
 def is_weekend(moment: Column) -> Column:

@@ -10,7 +10,7 @@ from mealmill.functions.amounts import sum_cents, without_nan
 from mealmill.functions.text import lower_case
 from mealmill.models.additive import LINEAR, AdditiveModel
 from mealmill.operators.dedup import keep_first
-from mealmill.operators.skew import HotKeys
+from mealmill.operators.skew import HotKeys, Lookup
 from mealmill.operators.tallies import completed, having
 from mealmill.operators.validation import HIGHEST_RATING, LOWEST_RATING
 from mealmill.sources.scratch import materialise
@@ -21,7 +21,6 @@ TRAINING, HOLDOUT, MISSING = "training", "holdout", "missing"
 FEATURES = {"order_status": 1, "restaurant": 2, "dish": 15, "customer": 4}
 
 _PHONE_DIGITS = 10
-_PASSES_PER_CHECKPOINT = 2
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +84,9 @@ def adjusted_ratings(orders: DataFrame, passes: int = 10, shrinkage: float = 5)
     Restaurants and customers each have an effect on a rating. Every pass estimates those of the
     restaurants given the customers', and then the other way round, each shrunk as if it had
     ``shrinkage`` more ratings at the overall mean.
+
+    The ratings are partitioned by customer once. While the restaurants' effects are small enough
+    to be broadcast, no pass shuffles the ratings again.
     """
     pairs = materialise(
         completed(orders, "restaurant_name", "rating")
@@ -94,18 +96,24 @@ def adjusted_ratings(orders: DataFrame, passes: int = 10, shrinkage: float = 5)
     ratings, points = F.col("ratings"), F.col("points")
     mean = F.lit(pairs.agg(F.sum(points) / F.sum(ratings)).first()[0]).cast("double")
     effect = F.sum(points - ratings * (mean + F.col("effect"))) / (F.sum(ratings) + shrinkage)
-    hot = {side: HotKeys.of(pairs, [side]) for side in ("restaurant_name", "phone")}
-
-    def with_effects_of(side: str, given: DataFrame, store: bool = False) -> DataFrame:
-        effects = given.groupBy(side).agg(effect.alias("effect"))
-        return hot[side].join(pairs, materialise(effects) if store else effects)
-
-    given = pairs.withColumn("effect", F.lit(0.0))
-    for number in range(1, passes):
-        given = with_effects_of("restaurant_name", given)
-        given = with_effects_of("phone", given, store=number % _PASSES_PER_CHECKPOINT == 0)
-    return given.groupBy("restaurant_name").agg(
-        F.sum(ratings).alias("rated_orders"),
-        (F.sum(points) / F.sum(ratings)).alias("avg_rating"),
-        (mean + effect).alias("adjusted_rating"),
-    )
+
+    def effects_of(side: str, with_other_side: DataFrame) -> DataFrame:
+        return with_other_side.groupBy(side).agg(effect.alias("effect"))
+
+    busy = HotKeys.of(pairs, ["phone"])
+    by_customer = busy.lay_out(pairs, max(len(pairs.inputFiles()), 1)).persist()
+    try:
+        given = by_customer.withColumn("effect", F.lit(0.0))
+        for _ in range(passes - 1):
+            restaurants = Lookup(effects_of("restaurant_name", given), ["restaurant_name"])
+            customers = effects_of("phone", restaurants.attach(by_customer))
+            given = busy.join(by_customer, customers.hint("merge"))
+        return materialise(
+            given.groupBy("restaurant_name").agg(
+                F.sum(ratings).alias("rated_orders"),
+                (F.sum(points) / F.sum(ratings)).alias("avg_rating"),
+                (mean + effect).alias("adjusted_rating"),
+            )
+        )
+    finally:
+        by_customer.unpersist()

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.functions import privacy, text, times
-from mealmill.functions.amounts import price_bucket, without_nan
+from mealmill.functions.amounts import price_bucket, sum_cents, without_nan
 from mealmill.operators.dedup import first_in_batch
 from mealmill.operators.skew import Lookup
+from mealmill.operators.tallies import completed
 from mealmill.schemas import CURATED_ORDERS, LANDED_ORDERS, NUMBER_FIELDS
 
 
@@ -108,6 +109,25 @@ def first_copies_with_ratings(landed: DataFrame) -> DataFrame:
     return fill_ratings(first_in_batch(batches.attach(landed)))
 
 
+def filling_effect(landed: DataFrame) -> DataFrame:
+    """Per restaurant, the mean rating that customers gave beside the one that reports will show.
+
+    Filling with a batch's median pulls a restaurant with many unrated orders towards the middle.
+    """
+    rating = F.col("rating")
+    given = F.when(~F.col("was_filled"), rating)
+    return (
+        completed(first_copies_with_ratings(landed), "rating")
+        .groupBy(text.title_case(F.col("restaurant_name")).alias("restaurant_name"))
+        .agg(
+            F.count(given).alias("given_ratings"),
+            F.count_if("was_filled").alias("filled_ratings"),
+            F.try_divide(sum_cents(given), F.count(given) * 100).alias("given_avg_rating"),
+            (sum_cents(rating) / (F.count("*") * 100)).alias("reported_avg_rating"),
+        )
+    )
+
+
 def curate(landed: DataFrame, strict_times: bool = True) -> Curation:
     """Deduplicate, normalise, mask, enrich and fill any number of batches, each on its own.
 

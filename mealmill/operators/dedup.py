@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mealmill.functions.amounts import without_nan
 from mealmill.functions.text import names_where
+from mealmill.operators.ranking import top_rows
 from mealmill.operators.skew import Lookup
 from mealmill.schemas import NUMBER_FIELDS, ORDER_FIELDS
 
@@ -14,20 +15,15 @@ from mealmill.schemas import NUMBER_FIELDS, ORDER_FIELDS
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes first in ``order`` for each key; null is a key like any other.
 
-    This is an aggregate, so each task sends one row per key however often the key repeats.
+    Each task picks its own first row before the shuffle, so a key that is repeated a billion times
+    sends one row per task.
     """
-    return _one_per_key(rows, keys, order, F.min_by)
+    return top_rows(rows, keys, order, 1).drop("position")
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Like ``keep_first``, for the row that comes last."""
-    return _one_per_key(rows, keys, order, F.max_by)
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)
+    return top_rows(rows, keys, [F.desc(name) for name in order], 1).drop("position")
 
 
 def first_in_batch(landed: DataFrame) -> DataFrame:
@@ -43,6 +39,7 @@ def duplicate_counts(landed: DataFrame) -> DataFrame:
         F.count("*").alias("remaining_rows"),
         F.max("copies").alias("most_copies"),
     )
+    # The filter passes every row. It makes both branches need the counts, and so share one shuffle.
     new = (
         copies.where(F.col("copies") > 0)
         .groupBy("order_id")
@@ -67,26 +64,25 @@ def conflicting_copies(orders: DataFrame) -> DataFrame:
     """
     fields = [name for name in ORDER_FIELDS if name != "order_id"]
     keyed = orders.where(F.col("order_id").isNotNull())
-    repeated = Lookup(
-        keyed.groupBy("order_id")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("batch_id").alias("batches"),
-            F.min("arrival_seq").alias("first_seq"),
-            F.max("arrival_seq").alias("last_seq"),
-        )
-        .where(F.col("copies") > 1),
-        ["order_id"],
+    deliveries = keyed.groupBy("order_id").count()
+    repeated = Lookup(deliveries.where(F.col("count") > 1).drop("count"), ["order_id"])
+    copies = repeated.attach(keyed).withColumns(
+        {name: without_nan(F.col(name)) for name in NUMBER_FIELDS}
     )
-    versions = (
-        repeated.attach(keyed.select("order_id", *fields))
-        .withColumns({name: without_nan(F.col(name)) for name in NUMBER_FIELDS})
-        .distinct()
+    arrivals = copies.groupBy("order_id").agg(
+        F.count("*").alias("copies"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.min("arrival_seq").alias("first_seq"),
+        F.max("arrival_seq").alias("last_seq"),
     )
     differs = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in fields
     }
-    return versions.groupBy(*repeated.rows.columns).agg(
-        F.count("*").alias("versions"), names_where(differs).alias("differing_fields")
+    contents = (
+        copies.select("order_id", *fields)
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.count("*").alias("versions"), names_where(differs).alias("differing_fields"))
     )
+    return arrivals.join(contents, "order_id")

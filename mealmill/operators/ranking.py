@@ -17,6 +17,9 @@ Position = Callable[[Column], Column]
 _BANDS_PER_E_FOLD = 64
 _SLICES_PER_TASK = 4
 
+# Where Spark puts the number of the task, and of the file within the task, in a file's name.
+_FILE_NUMBERS = r"part-(\d+)-.*c(\d+)\."
+
 
 def fraction_up(numerator: int, denominator: int) -> Position:
     """The position at that fraction of a group, rounded up."""
@@ -26,11 +29,16 @@ def fraction_up(numerator: int, denominator: int) -> Position:
 
 
 def values_at(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Position],
+    copies: str | None = None,
 ) -> DataFrame:
     """Per group, ``group_rows`` and the number that stands at each of the named positions.
 
-    Rows with a null key or value are left out.
+    Rows with a null key or value are left out. ``copies`` names a column that says how many rows
+    each stands for.
     """
 
     def holds(position: Position) -> Column:
@@ -40,7 +48,7 @@ def values_at(
     holds_any = reduce(or_, map(holds, positions.values()))
     found = [F.max(F.when(holds(at), F.col(value))).alias(name) for name, at in positions.items()]
     return (
-        _running_counts(rows, keys, value, holds_any)
+        _running_counts(rows, keys, value, holds_any, copies)
         .groupBy(*keys)
         .agg(F.max("group_rows").alias("group_rows"), *found)
     )
@@ -53,7 +61,9 @@ def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     return Lookup(ranks, [value]).attach(rows, "left").select(*rows.columns, name)
 
 
-def _running_counts(rows: DataFrame, keys: Sequence[str], value: str, wanted: Column) -> DataFrame:
+def _running_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, wanted: Column, copies: str | None = None
+) -> DataFrame:
     """Per group and value: ``rows_at`` it, ``rows_below`` it and all ``group_rows``.
 
     Equal values are counted first. The counts are then added up in two steps: across logarithmic
@@ -65,7 +75,7 @@ def _running_counts(rows: DataFrame, keys: Sequence[str], value: str, wanted: Co
     counts = (
         rows.dropna(subset=[*keys, value])
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("rows_at"))
+        .agg((F.sum(copies) if copies else F.count("*")).alias("rows_at"))
         .withColumn("_band", band)
     )
     group = Window.partitionBy(*keys)
@@ -86,27 +96,48 @@ def _running_counts(rows: DataFrame, keys: Sequence[str], value: str, wanted: Co
     )
 
 
-def with_row_number(
-    rows: DataFrame, order: Sequence[Column | str], name: str, sections: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows from 1 in a total order, starting again in each of a handful of sections.
+def with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the exact ``median`` of each row's group and its ``group_rows``; nothing may be null.
 
-    The rows are sorted across the cluster and stored with their place in their partition. Only
-    the partition sizes meet in one task and are broadcast.
+    Ordinary groups take one window. Hot groups get their middle values from ``values_at``.
     """
-    placed = materialise(
-        rows.orderBy(*sections, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
+    group = Window.partitionBy(*keys)
+    in_group = {"median": F.median(value).over(group), "group_rows": F.count("*").over(group)}
+    hot = HotKeys.of(rows, keys)
+    if not hot.lanes:
+        return rows.withColumns(in_group)
+
+    crowded = rows.where(hot.is_hot())
+    lower_middle = fraction_up(1, 2)
+    middles = {"lower": lower_middle, "upper": lambda size: size + 1 - lower_middle(size)}
+    medians = values_at(crowded, keys, value, middles).select(
+        *keys, ((F.col("lower") + F.col("upper")) / 2).alias("median"), "group_rows"
     )
-    so_far = F.sum("_rows").over(Window.partitionBy(*sections).orderBy("_slice"))
-    shifts = (
-        placed.groupBy(*sections, "_slice")
-        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-        .select(*sections, "_slice", (so_far - F.col("_last")).alias("_shift"))
+    ordinary = rows.where(~hot.is_hot()).withColumns(in_group)
+    return ordinary.unionByName(Lookup(medians, keys).attach(crowded))
+
+
+def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows from 1 in a total order, sorting them across the cluster."""
+    return with_stored_position(materialise(rows.orderBy(*order)), name)
+
+
+def with_stored_position(stored: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet folder from 1, in the order in which one job wrote them.
+
+    Parquet knows the place of a row in its file. Only the sizes of the files, one per task that
+    wrote them, are added up in one place and broadcast.
+    """
+    placed = stored.withColumns(
+        {"_file": F.col("_metadata.file_name"), name: F.col("_metadata.row_index") + 1}
     )
-    return placed.join(F.broadcast(shifts), [*sections, "_slice"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
+    if len(stored.inputFiles()) <= 1:
+        return placed.drop("_file")
+    written = [F.regexp_extract("_file", _FILE_NUMBERS, part).cast("long") for part in (1, 2)]
+    before = F.sum("count").over(Window.orderBy(*written)) - F.col("count")
+    shifts = placed.groupBy("_file").count().select("_file", before.alias("_before"))
+    return placed.join(F.broadcast(shifts), "_file").select(
+        *stored.columns, (F.col(name) + F.col("_before")).alias(name)
     )
 
 

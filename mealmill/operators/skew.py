@@ -20,6 +20,7 @@ BROADCAST_BYTES = 10 * 1024 * 1024
 KEY_BUCKETS = 1 << 16
 SMALLEST_LANE_ROWS = 50_000
 _LANES_PER_TASK = 4
+_LANE = "_lane"
 
 
 def key_bucket(keys: Sequence[str]) -> Column:
@@ -54,18 +55,31 @@ class HotKeys:
         return key_bucket(self.keys).isin(list(self.lanes))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows to a table with few rows per key, which is repeated for every lane of a key.
-
-        A row's lane follows from the partition that it is in. That parts identical rows too, and
-        unlike a random salt it is the same when a lost task runs again.
-        """
+        """Join rows to a table with few rows per key, which is repeated for every lane of a key."""
         if not self.lanes:
             return rows.join(lookup, list(self.keys), how)
+        lanes = F.explode(F.sequence(F.lit(0), self._lane_count() - 1))
+        repeated = lookup.withColumn(_LANE, lanes)
+        return self._with_lane(rows).join(repeated, [*self.keys, _LANE], how).drop(_LANE)
+
+    def lay_out(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """The rows partitioned and sorted as ``join`` needs them, to be cached for many joins."""
+        keys = [*self.keys, _LANE] if self.lanes else self.keys
+        return self._with_lane(rows).repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+    def _with_lane(self, rows: DataFrame) -> DataFrame:
+        """A row's lane follows from the partition that it is in.
+
+        That parts identical rows too, and unlike a random salt it is the same when a lost task
+        runs again.
+        """
+        if not self.lanes or _LANE in rows.columns:
+            return rows
+        return rows.withColumn(_LANE, F.spark_partition_id() % self._lane_count())
+
+    def _lane_count(self) -> Column:
         by_bucket = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
-        lanes = F.when(self.is_hot(), by_bucket[key_bucket(self.keys)]).otherwise(1)
-        spread = rows.withColumn("_lane", F.spark_partition_id() % lanes)
-        repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return spread.join(repeated, [*self.keys, "_lane"], how).drop("_lane")
+        return F.when(self.is_hot(), by_bucket[key_bucket(self.keys)]).otherwise(1)
 
 
 class Lookup:

@@ -1,10 +1,12 @@
 """The rules that decide whether an order lands or is quarantined."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mealmill.errors import SchemaError
@@ -53,11 +55,13 @@ def route(orders: DataFrame) -> DataFrame:
     A record that its parser marked as ``malformed`` has that as its only reason.
     """
     require_columns(orders)
-    reasons = names_where(rules())
+    broken = rules()
+    reasons, is_dirty = names_where(broken), reduce(or_, broken.values())
     if MALFORMED in orders.columns:
         reasons = F.when(F.col(MALFORMED), MALFORMED).otherwise(reasons)
-    zone = F.when(F.col("reasons") == "", LANDING).otherwise(QUARANTINE)
-    return orders.withColumn("reasons", reasons).withColumn("zone", zone)
+        is_dirty |= F.col(MALFORMED)
+    zone = F.when(is_dirty, QUARANTINE).otherwise(LANDING)
+    return orders.withColumns({"reasons": reasons, "zone": zone})
 
 
 def is_clean() -> Column:
@@ -91,7 +95,8 @@ def batch_quality(routed: DataFrame, limit_pct: float = DIRTY_LIMIT_PCT) -> Data
     )
 
 
-def raise_alerts(quality: DataFrame, subject: str = "batch_id") -> None:
+def raise_alerts(quality: Iterable[Row], subject: str = "batch_id") -> None:
     """Warn on the ``mealmill.alerts`` logger about each flagged batch or hour, and go on."""
-    for label, dirty_pct in sorted(quality.where("alert").select(subject, "dirty_pct").collect()):
+    flagged = [(row[subject], row.dirty_pct) for row in quality if row.alert]
+    for label, dirty_pct in sorted(flagged):
         alerts.warning("%s %s: %.1f%% of the records are dirty", subject, label, dirty_pct)

@@ -13,10 +13,16 @@ from mealmill.session import small_frame
 from mealmill.sources.csv_lines import missing_columns, parse_files
 from mealmill.sources.inbox import read_inbox
 from mealmill.sources.lake import Lake
-from mealmill.sources.scratch import keep, scratch_scope
+from mealmill.sources.scratch import scratch_scope
 
 LANDED, REFUSED = "landed", "refused"
 
+_REPORT = (
+    "batch_id string, outcome string, missing_columns string, total_records long, "
+    "clean_records long, quarantined_records long, dirty_pct double, alert boolean"
+)
+_NO_RECORDS = (0, 0, 0, None, False)
+
 log = logging.getLogger(__name__)
 
 
@@ -40,27 +46,29 @@ def ingest_files(lake: Lake, inbox: str, limit_pct: float = DIRTY_LIMIT_PCT) ->
         original = F.when(~validation.is_clean(), F.col("line_text"))
         lake.received.replace(routed.withColumn("original_text", original), accepted)
 
-    verdicts = small_frame(
-        lake.spark,
-        [(batch_id, REFUSED if names else LANDED, names) for batch_id, names in missing.items()],
-        "batch_id string, outcome string, missing_columns string",
-    )
-    quality = validation.batch_quality(lake.received.read(accepted), limit_pct)
-    nothing = {"total_records": 0, "clean_records": 0, "quarantined_records": 0, "alert": False}
-    report = keep(verdicts.join(quality, "batch_id", "left").fillna(nothing))
-    validation.raise_alerts(report)
-    return StageResult(accepted, refused, report)
+    quality = validation.batch_quality(lake.received.read(accepted), limit_pct).collect()
+    validation.raise_alerts(quality)
+    counts = {batch_id: figures for batch_id, *figures in quality}
+    report = [
+        (batch_id, REFUSED if names else LANDED, names, *counts.get(batch_id, _NO_RECORDS))
+        for batch_id, names in missing.items()
+    ]
+    return StageResult(accepted, refused, small_frame(lake.spark, report, _REPORT))
 
 
 def ingest_orders(lake: Lake, orders: DataFrame, limit_pct: float = DIRTY_LIMIT_PCT) -> StageResult:
-    """Ingest typed orders that carry their ``batch_id`` and ``arrival_seq``, replacing those batches."""
+    """Ingest typed orders that carry their ``batch_id`` and ``arrival_seq``.
+
+    The zones' earlier content of those batches is replaced.
+    """
     validation.require_columns(orders, ["batch_id", "arrival_seq", *ORDER_FIELDS])
     routed = validation.route(orders).withColumn("original_text", F.lit(None).cast("string"))
-    report = keep(validation.batch_quality(routed, limit_pct))
-    batch_ids = sorted(row.batch_id for row in report.select("batch_id").collect())
+    quality = sorted(validation.batch_quality(routed, limit_pct).collect())
+    batch_ids = [row.batch_id for row in quality]
     lake.received.replace(routed, batch_ids)
-    validation.raise_alerts(report)
-    return StageResult(batch_ids, [], report)
+    validation.raise_alerts(quality)
+    report = [(batch_id, LANDED, "", *figures) for batch_id, *figures in quality]
+    return StageResult(batch_ids, [], small_frame(lake.spark, report, _REPORT))
 
 
 def _missing_by_batch(files: DataFrame, headers: DataFrame) -> dict[str, str]:

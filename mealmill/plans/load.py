@@ -21,10 +21,10 @@ from mealmill.operators.keys import BATCHES_PER_CHECK, check_in_turn, unseen_ord
 from mealmill.operators.tallies import having
 from mealmill.plans.results import LoadResult, UpsertResult
 from mealmill.schemas import WAREHOUSE_ORDERS
-from mealmill.session import small_frame
+from mealmill.session import side_by_side, small_frame
 from mealmill.sources.lake import Lake
 from mealmill.sources.scratch import materialise, scratch_scope
-from mealmill.sources.tables import DatedTable
+from mealmill.sources.tables import DatedTable, in_date_order
 
 Clock = Callable[[], datetime]
 
@@ -113,8 +113,12 @@ def append_new_orders(
     """
     load = _Load(table, clock)
     with scratch_scope(table.spark):
-        unseen = materialise(unseen_orders(curated, load.stored))
-        sizes, new = _rows_by(curated, "batch_id"), _rows_by(unseen, "batch_id")
+        unseen, sizes = side_by_side(
+            table.spark,
+            lambda: materialise(unseen_orders(curated, load.stored)),
+            lambda: _rows_by(curated, "batch_id"),
+        )
+        new = _rows_by(unseen, "batch_id")
         report = [
             (batch_id, rows, new.get(batch_id, 0), rows - new.get(batch_id, 0))
             for batch_id, rows in sorted(sizes.items())
@@ -136,7 +140,7 @@ def upsert_orders(table: DatedTable, curated: DataFrame, clock: Clock = datetime
         newest = materialise(keep_last(having(curated, "order_id"), ["order_id"], ["batch_id"]))
         leaving = _rows_by(load.stored.join(newest, "order_id", "left_semi"), "order_date")
         entering = _rows_by(newest, "order_date")
-        dates = sorted(leaving | entering, key=lambda day: day or date.max)
+        dates = in_date_order(leaving | entering)
         if dates:
             staying = table.read(dates).join(newest, "order_id", "left_anti")
             table.rewrite(staying.unionByName(load.stamped(newest)), dates)

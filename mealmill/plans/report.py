@@ -1,14 +1,15 @@
 """Reporting: publish the seven reports, and run an analyst's own SQL."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from mealmill.analytics.reports import REPORTS, all_reports
+from mealmill.analytics.reports import REPORTS, all_reports, stack_reports
+from mealmill.operators.ranking import with_stored_position
+from mealmill.session import side_by_side
 from mealmill.sources.lake import Lake
 from mealmill.sources.scratch import materialise, scratch_scope
 
@@ -16,27 +17,30 @@ ORDERS_VIEW = "warehouse_orders"
 
 
 class Edition(NamedTuple):
-    """The folder of one run's reports, and each report as read back from it in its order."""
+    """The folder of one run's reports, and the stored rows of each by its name."""
 
     path: str
-    reports: dict[str, DataFrame]
+    stored: dict[str, DataFrame]
+
+    def reports(self) -> dict[str, DataFrame]:
+        """Each report with its own columns, in its order."""
+        return {name: rows.orderBy(REPORTS[name].order()) for name, rows in self.stored.items()}
+
+    def stacked(self) -> DataFrame:
+        """All reports as one table, each row with its ``report``, ``position`` and ``label``."""
+        return stack_reports(
+            {name: with_stored_position(rows, "position") for name, rows in self.stored.items()}
+        )
 
 
 def publish_reports(orders: DataFrame, folder: str) -> Edition:
     """Write the seven reports on the orders to ``<folder>/<time of the run>/<report>``."""
     spark = orders.sparkSession
     path = f"{folder}/{datetime.now():%Y%m%d_%H%M%S_%f}"
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        return materialise(rows, f"{path}/{name}").orderBy(REPORTS[name].order())
-
-    # After the shared scan each report is too small to fill the cluster, so they run side by side.
-    with scratch_scope(spark), ThreadPoolExecutor(len(REPORTS)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(publish), name, rows)
-            for name, rows in all_reports(orders).items()
-        }
-        return Edition(path, {name: write.result() for name, write in writes.items()})
+    with scratch_scope(spark):
+        reports = all_reports(orders)
+        writes = [partial(materialise, rows, f"{path}/{name}") for name, rows in reports.items()]
+        return Edition(path, dict(zip(reports, side_by_side(spark, *writes))))
 
 
 def report_on_lake(lake: Lake, day: date | None = None) -> Edition:

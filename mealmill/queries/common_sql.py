@@ -23,6 +23,9 @@ REASONS = """concat_ws(',',
     CASE WHEN phone IS NULL THEN 'phone' END,
     CASE WHEN address IS NULL THEN 'address' END)"""
 
+PRICE_BUCKET = """CASE WHEN price > 800 THEN 'luxury' WHEN price > 500 THEN 'premium'
+    WHEN price > 200 THEN 'mid' WHEN price > 0 THEN 'budget' END"""
+
 ZONE = "CASE WHEN reasons = '' THEN 'landing' ELSE 'quarantine' END"
 
 JUDGED_RAW_ORDERS = f"(SELECT *, {REASONS} AS reasons FROM raw_orders)"
@@ -38,6 +41,11 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
 
 
+def first_word(text: str) -> str:
+    """The first run of characters that are not white space."""
+    return f"regexp_extract({text}, '[^{_SPACE}]+')"
+
+
 def lowered(text: str) -> str:
     """Lower case with the two mappings that DuckDB lacks: final sigma and dotted capital I."""
     sigma = rf"regexp_replace({text}, '([{_CASED}])Σ($|[^{_CASED}])', '\1ς\2', 'g')"
@@ -111,7 +119,7 @@ def refined(orders: str) -> str:
     """The orders normalised, masked and enriched."""
     return f"""(
     SELECT * EXCLUDE (address, moment) REPLACE (
-            regexp_extract(customer_name, '[^{_SPACE}]+') || ' ***' AS customer_name,
+            {first_word("customer_name")} || ' ***' AS customer_name,
             {token("phone")} AS phone,
             {titled("restaurant_name")} AS restaurant_name,
             {titled("food_item")} AS food_item,
@@ -122,8 +130,7 @@ def refined(orders: str) -> str:
         hour(moment)::INT AS order_hour,
         moment::DATE AS order_date,
         coalesce(isodow(moment) > 5, false) AS is_weekend,
-        CASE WHEN price > 800 THEN 'luxury' WHEN price > 500 THEN 'premium'
-            WHEN price > 200 THEN 'mid' WHEN price > 0 THEN 'budget' END AS price_bucket
+        {PRICE_BUCKET} AS price_bucket
     FROM (
         SELECT * REPLACE ({not_nan("price")} AS price, {not_nan("rating")} AS rating),
             {parsed_time("order_timestamp")} AS moment

@@ -9,7 +9,7 @@ from mealmill.analytics import feeds
 from mealmill.operators import validation
 from mealmill.plans.ingest import ingest_files, ingest_orders
 from mealmill.plans.recovery import replay_quarantine
-from mealmill.queries.rehearsal import file_id_of, fresh_lake, restore_inbox, restore_landing
+from mealmill.queries.rehearsal import file_id_of, fresh_lake, restore_inbox, restored_lake
 from mealmill.sources import csv_lines, synthetic
 from mealmill.sources.scratch import materialise, new_folder
 from mealmill.sources.snapshot import read_table
@@ -36,7 +36,7 @@ def job_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def scan_latest_batch(spark: SparkSession, snapshot: str) -> DataFrame:
     """The newest batch of the landing zone."""
-    return restore_landing(fresh_lake(spark), snapshot).landing.read_latest()
+    return restored_lake(spark, snapshot, "landed_orders").landing.read_latest()
 
 
 def land_csv_batches(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -56,7 +56,7 @@ def batch_quality(spark: SparkSession, snapshot: str) -> DataFrame:
     """The clean and quarantined records of every raw batch; dirty batches raise an alert."""
     routed = validation.route(read_table(spark, snapshot, "raw_orders"))
     quality = materialise(validation.batch_quality(routed))
-    validation.raise_alerts(quality)
+    validation.raise_alerts(quality.where("alert").collect())
     return quality
 
 
@@ -88,6 +88,11 @@ def arrival_latency(spark: SparkSession, snapshot: str) -> DataFrame:
     return feeds.arrival_latency(read_table(spark, snapshot, "raw_orders"))
 
 
+def feed_drift(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Per batch, how far its statuses, prices, hours and ratings depart from earlier batches."""
+    return feeds.drift(read_table(spark, snapshot, "raw_orders"))
+
+
 def synth_orders(spark: SparkSession, snapshot: str) -> DataFrame:
     """Write as many invented orders as the raw feed has to CSV files; those files as read back."""
     orders = synthetic.generate_orders(spark, read_table(spark, snapshot, "raw_orders").count())

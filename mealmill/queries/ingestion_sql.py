@@ -160,3 +160,28 @@ FROM (
     FROM raw_orders)
 GROUP BY batch_id
 """
+
+FEED_DRIFT = f"""
+WITH cells AS (
+    SELECT batch_id, feature, coalesce(level, 'missing') AS level, count(*) AS orders
+    FROM (
+        SELECT batch_id,
+            unnest(['order_status', 'price_bucket', 'order_hour', 'rating']) AS feature,
+            unnest([order_status, price_bucket, order_hour::VARCHAR, floor(rating)::INT::VARCHAR])
+                AS level
+        FROM {sql.refined(sql.VALID_RAW_ORDERS)})
+    GROUP BY ALL
+), gains AS (
+    SELECT *, (sum(orders) OVER (PARTITION BY batch_id, feature))::BIGINT AS batch_rows,
+        (SELECT sum(orders)::BIGINT FROM cells e
+            WHERE e.feature = c.feature AND e.batch_id < c.batch_id) AS baseline_rows,
+        (SELECT coalesce(sum(orders), 0) FROM cells e
+            WHERE e.feature = c.feature AND e.batch_id < c.batch_id AND e.level = c.level) AS usual
+    FROM cells c
+)
+SELECT batch_id, feature, batch_rows, baseline_rows, sum(greatest(gain, 0)) AS shift,
+    first(level ORDER BY gain DESC, level) AS most_grown
+FROM (SELECT *, orders / batch_rows - usual / baseline_rows AS gain FROM gains)
+WHERE baseline_rows > 0
+GROUP BY ALL
+"""

@@ -3,45 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmill.analytics import warehouse
+from mealmill.analytics import exposure, warehouse
 from mealmill.operators.id_filter import IdFilter
 from mealmill.operators.keys import explain_conflicts
-from mealmill.plans import load, nightly
+from mealmill.plans import load, maintenance, nightly
 from mealmill.plans.recovery import reprocess_landing
-from mealmill.queries.rehearsal import (
-    added_since,
-    fresh_lake,
-    restore_curated,
-    restore_landing,
-    restore_warehouse,
-)
+from mealmill.queries.rehearsal import added_since, restored_lake
 from mealmill.sources.scratch import new_folder
 from mealmill.sources.snapshot import read_table
 
 
 def job_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the curated batches, rejecting those that break the key; what became of each."""
-    lake = restore_curated(restore_warehouse(fresh_lake(spark), snapshot), snapshot)
+    lake = restored_lake(spark, snapshot, "warehouse_orders", "curated_orders")
     return load.load_batches(lake).batches
 
 
 def append_new_orders(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the curated orders that the warehouse lacks; those orders as read back."""
-    lake = restore_warehouse(fresh_lake(spark), snapshot)
+    lake = restored_lake(spark, snapshot, "warehouse_orders")
     loaded = load.append_new_orders(lake.orders, read_table(spark, snapshot, "curated_orders"))
     return added_since(loaded, loaded.table)
 
 
 def upsert_orders(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store the newest curated version of each order; all orders of the table afterwards."""
-    lake = restore_warehouse(fresh_lake(spark), snapshot)
+    lake = restored_lake(spark, snapshot, "warehouse_orders")
     upserted = load.upsert_orders(lake.orders, read_table(spark, snapshot, "curated_orders"))
     return upserted.table.where(F.col("order_id").isNotNull()).drop("loaded_at")
 
 
 def job_nightly_restart(spark: SparkSession, snapshot: str) -> DataFrame:
     """A nightly run that stops before loading and is started again; the fate of every raw row."""
-    lake = restore_warehouse(fresh_lake(spark), snapshot)
+    lake = restored_lake(spark, snapshot, "warehouse_orders")
     feed = read_table(spark, snapshot, "raw_orders")
     nightly.NightlyRun(lake, feed).run(through=nightly.TRANSFORM)
     restarted = nightly.NightlyRun(lake, feed)
@@ -51,7 +45,7 @@ def job_nightly_restart(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def job_reprocess_landing(spark: SparkSession, snapshot: str) -> DataFrame:
     """Reprocess the landing zone after an attempt that got half-way; the orders that both added."""
-    lake = restore_landing(restore_warehouse(fresh_lake(spark), snapshot), snapshot)
+    lake = restored_lake(spark, snapshot, "warehouse_orders", "landed_orders")
     batch_ids = lake.landing.batch_ids()
     first = reprocess_landing(lake, batch_ids[: len(batch_ids) // 2])
     second = reprocess_landing(lake)
@@ -72,7 +66,8 @@ def approx_known_orders(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def sink_partitioned(spark: SparkSession, snapshot: str) -> DataFrame:
     """Write the warehouse table in its partitioned, clustered layout; its partitions."""
-    return warehouse.partition_profile(restore_warehouse(fresh_lake(spark), snapshot).orders.read())
+    lake = restored_lake(spark, snapshot, "warehouse_orders")
+    return warehouse.partition_profile(lake.orders.read())
 
 
 def load_profile(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -82,7 +77,24 @@ def load_profile(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def masking_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     """Per load, the rows in which personal data slipped through masking."""
-    return warehouse.masking_audit(read_table(spark, snapshot, "warehouse_orders"))
+    return exposure.masking_audit(read_table(spark, snapshot, "warehouse_orders"))
+
+
+def remask_leaks(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Mask again what slipped into the stored table; the personal fields of its rows afterwards."""
+    table = restored_lake(spark, snapshot, "warehouse_orders").orders
+    maintenance.remask_leaks(table)
+    return table.read().select("order_id", "order_date", "customer_name", "phone", "city")
+
+
+def reidentification_risk(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Per city, the customers whom their masked name still singles out."""
+    return exposure.reidentification_risk(read_table(spark, snapshot, "warehouse_orders"))
+
+
+def table_integrity(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Per load, the rows that break the key, a validation rule or their own derived columns."""
+    return warehouse.integrity_audit(read_table(spark, snapshot, "warehouse_orders"))
 
 
 def late_order_restatements(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -117,6 +117,44 @@ FROM (
 GROUP BY loaded_at
 """
 
+REMASKED_ORDERS = f"""
+SELECT order_id, order_date,
+    CASE WHEN regexp_full_match(customer_name, '[^0-9@]* [*][*][*]') THEN customer_name
+        WHEN regexp_matches(word, '[0-9@]') THEN ' ***'
+        ELSE word || ' ***' END AS customer_name,
+    CASE WHEN regexp_full_match(phone, '[0-9a-f]{{16}}') THEN phone
+        ELSE {sql.token("phone")} END AS phone,
+    CASE WHEN regexp_matches(city, '[0-9]') THEN 'Unknown' ELSE city END AS city
+FROM (SELECT *, {sql.first_word("customer_name")} AS word FROM warehouse_orders)
+"""
+
+REIDENTIFICATION_RISK = """
+SELECT CASE WHEN NOT regexp_matches(city, '[0-9]') THEN city END AS city, count(*) AS profiles,
+    count(*) FILTER (crowd = 1) AS unique_profiles, count(*) FILTER (crowd < 5) AS exposed_profiles,
+    exposed_profiles / profiles AS exposed_share
+FROM (
+    SELECT city, count(*) OVER (PARTITION BY city, customer_name) AS crowd
+    FROM (SELECT DISTINCT city, customer_name, phone FROM warehouse_orders))
+GROUP BY 1
+"""
+
+INTEGRITY_FINDINGS = f"""
+SELECT loaded_at, count(*) AS total_rows, count(*) - count(order_id) AS missing_ids,
+    count(*) FILTER (price < 0 OR rating NOT BETWEEN 1 AND 5
+        OR order_status NOT IN ('completed', 'cancelled', 'refunded')) AS invalid_values,
+    count(*) FILTER (order_hour IS DISTINCT FROM hour(order_timestamp)
+        OR order_date IS DISTINCT FROM order_timestamp::DATE
+        OR is_weekend <> coalesce(isodow(order_timestamp) > 5, false)::INT) AS wrong_calendar,
+    count(*) FILTER (price_bucket IS DISTINCT FROM {sql.PRICE_BUCKET}) AS wrong_bucket,
+    count(*) FILTER (order_timestamp > loaded_at) AS future_orders,
+    sum(CASE WHEN age = 1 THEN greatest(copies - 1, 0) ELSE 0 END)::BIGINT AS repeated_ids
+FROM (
+    SELECT *, count(order_id) OVER (PARTITION BY order_id) AS copies,
+        row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS age
+    FROM warehouse_orders)
+GROUP BY loaded_at
+"""
+
 RESTATEMENTS = f"""
 SELECT order_date, count(*) FILTER (days = 0) AS on_time_orders,
     count(*) FILTER (days > 0) AS late_orders,

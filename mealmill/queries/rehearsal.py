@@ -1,10 +1,13 @@
 """Restoring the parts of a snapshot that a job starts from."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmill.functions.times import time_literal
 from mealmill.plans.results import LoadResult
+from mealmill.session import side_by_side
 from mealmill.sources.inbox import write_inbox
 from mealmill.sources.lake import Lake
 from mealmill.sources.partitions import PARQUET, FileFormat
@@ -19,23 +22,19 @@ def fresh_lake(spark: SparkSession, zone_format: FileFormat = PARQUET) -> Lake:
     return Lake(spark, new_folder(spark), zone_format)
 
 
-def restore_warehouse(lake: Lake, snapshot: str) -> Lake:
-    """Fill the lake's order table from the snapshot."""
-    lake.orders.rebuild(read_table(lake.spark, snapshot, "warehouse_orders"))
-    return lake
-
-
-def restore_landing(lake: Lake, snapshot: str) -> Lake:
-    """Fill the lake's landing zone from the snapshot."""
-    landed = read_table(lake.spark, snapshot, "landed_orders")
-    landed.write.partitionBy("batch_id").parquet(lake.landing.path)
-    return lake
+def restored_lake(spark: SparkSession, snapshot: str, *exports: str) -> Lake:
+    """A fresh lake in which the named exports are back in their zones and table."""
+    lake = fresh_lake(spark)
+    zones = {"landed_orders": lake.landing, "curated_orders": lake.curated}
 
+    def restore(export: str) -> None:
+        rows = read_table(spark, snapshot, export)
+        if export in zones:
+            rows.write.partitionBy("batch_id").parquet(zones[export].path)
+        else:
+            lake.orders.rebuild(rows)
 
-def restore_curated(lake: Lake, snapshot: str) -> Lake:
-    """Fill the lake's curated zone from the snapshot."""
-    curated = read_table(lake.spark, snapshot, "curated_orders")
-    curated.write.partitionBy("batch_id").parquet(lake.curated.path)
+    side_by_side(spark, *[partial(restore, export) for export in exports])
     return lake
 
 

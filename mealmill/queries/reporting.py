@@ -8,7 +8,7 @@ from mealmill.plans.end_to_end import run_end_to_end
 from mealmill.plans.load import append_new_orders
 from mealmill.plans.report import publish_reports, report_on_lake, run_sql
 from mealmill.plans.summary import DailySummary
-from mealmill.queries.rehearsal import fresh_lake, restore_inbox, restore_warehouse
+from mealmill.queries.rehearsal import fresh_lake, restore_inbox, restored_lake
 from mealmill.schemas import COMPLETED
 from mealmill.sources.scratch import new_folder
 from mealmill.sources.snapshot import read_table
@@ -75,21 +75,20 @@ def city_revenue(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def job_report(spark: SparkSession, snapshot: str) -> DataFrame:
     """Publish the seven reports; all their rows as one table."""
-    edition = publish_reports(_orders(spark, snapshot), new_folder(spark))
-    return reports.stack_reports(edition.reports)
+    return publish_reports(_orders(spark, snapshot), new_folder(spark)).stacked()
 
 
 def scan_day(spark: SparkSession, snapshot: str) -> DataFrame:
     """The seven reports for the day of the latest load, from that day's partition alone."""
-    lake = restore_warehouse(fresh_lake(spark), snapshot)
+    lake = restored_lake(spark, snapshot, "warehouse_orders")
     day = _orders(spark, snapshot).agg(F.max("loaded_at").cast("date")).first()[0]
-    return reports.stack_reports(report_on_lake(lake, day).reports)
+    return report_on_lake(lake, day).stacked()
 
 
 def job_end_to_end(spark: SparkSession, snapshot: str) -> DataFrame:
     """Take the CSV files through every stage into an empty lake; the seven reports on it."""
     run = run_end_to_end(spark, restore_inbox(spark, snapshot), new_folder(spark))
-    return reports.stack_reports(run.edition.reports)
+    return run.edition.stacked()
 
 
 def daily_summary(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -101,7 +100,7 @@ def daily_summary(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def daily_summary_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the new curated orders and refresh the summary; its rows, the refreshed ones marked."""
-    lake = restore_warehouse(fresh_lake(spark), snapshot)
+    lake = restored_lake(spark, snapshot, "warehouse_orders")
     summary = DailySummary(lake)
     summary.rebuild(_orders(spark, snapshot))
     append_new_orders(lake.orders, read_table(spark, snapshot, "curated_orders"))

@@ -1,68 +1,66 @@
-"""The streaming jobs, each fed with a replay of the snapshot's rows."""
+"""The streaming jobs, each backfilled from the snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmill.functions.times import time_literal
-from mealmill.queries.rehearsal import fresh_lake, restore_warehouse
-from mealmill.sources.snapshot import read_table
+from mealmill.queries.rehearsal import fresh_lake, restored_lake
+from mealmill.sources.snapshot import read_table, table_path
 from mealmill.streaming import monitors, sales, stages
 from mealmill.streaming.job import StreamJob
-from mealmill.streaming.replay import replay
+from mealmill.streaming.replay import backfill
 
 
-def _replay_messages(job: StreamJob, snapshot: str) -> DataFrame:
-    return replay(job, read_table(job.spark, snapshot, "order_messages"), "message_id")
+def _on_messages(job: StreamJob, snapshot: str) -> DataFrame:
+    return backfill(job, table_path(snapshot, "order_messages"))
 
 
 def stream_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every delivery of the queue, parsed, with its zone and the rules that it breaks."""
-    routed = _replay_messages(stages.IngestStream(fresh_lake(spark)), snapshot)
+    routed = _on_messages(stages.IngestStream(fresh_lake(spark)), snapshot)
     return routed.drop("publish_time", "payload")
 
 
 def stream_mask_enrich(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every valid message, once, as a masked and enriched order."""
-    return _replay_messages(stages.CurationStream(fresh_lake(spark)), snapshot)
+    return _on_messages(stages.CurationStream(fresh_lake(spark)), snapshot)
 
 
 def stream_daily_revenue(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every restaurant's daily sales, kept from the queue."""
-    return _replay_messages(sales.DailyRevenueStream(fresh_lake(spark)), snapshot)
+    return _on_messages(sales.DailyRevenueStream(fresh_lake(spark)), snapshot)
 
 
 def stream_quality_alert(spark: SparkSession, snapshot: str) -> DataFrame:
     """The share of bad messages in every hour."""
-    return _replay_messages(monitors.QualityMonitor(fresh_lake(spark)), snapshot)
+    return _on_messages(monitors.QualityMonitor(fresh_lake(spark)), snapshot)
 
 
 def stream_delivery_health(spark: SparkSession, snapshot: str) -> DataFrame:
     """The deliveries, redeliveries and delays of every hour."""
-    return _replay_messages(monitors.DeliveryMonitor(fresh_lake(spark)), snapshot)
+    return _on_messages(monitors.DeliveryMonitor(fresh_lake(spark)), snapshot)
 
 
 def stream_dedup(spark: SparkSession, snapshot: str) -> DataFrame:
     """The first copy of every raw order."""
-    raw = read_table(spark, snapshot, "raw_orders")
-    return replay(stages.DedupStream(fresh_lake(spark)), raw, "arrival_seq")
+    return backfill(stages.DedupStream(fresh_lake(spark)), table_path(snapshot, "raw_orders"))
 
 
 def stream_day_close(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every restaurant's revenue on the days that have closed, without late orders."""
-    raw = read_table(spark, snapshot, "raw_orders")
-    return replay(sales.DayCloseStream(fresh_lake(spark)), raw, "received_at")
+    return backfill(sales.DayCloseStream(fresh_lake(spark)), table_path(snapshot, "raw_orders"))
 
 
 def stream_cancellation_rate(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every restaurant's cancellation rate, kept as landed orders arrive."""
-    landed = read_table(spark, snapshot, "landed_orders")
-    return replay(sales.CancellationRateStream(fresh_lake(spark)), landed, "arrival_seq")
+    job = sales.CancellationRateStream(fresh_lake(spark))
+    return backfill(job, table_path(snapshot, "landed_orders"))
 
 
 def stream_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the raw batches as they arrive; the orders that were added, as read back."""
-    job = stages.LoadStream(restore_warehouse(fresh_lake(spark), snapshot))
+    job = stages.LoadStream(restored_lake(spark, snapshot, "warehouse_orders"))
     before = read_table(spark, snapshot, "warehouse_orders").agg(F.max("loaded_at")).first()[0]
-    table = replay(job, read_table(spark, snapshot, "raw_orders"), "batch_id")
+    table = backfill(job, table_path(snapshot, "raw_orders"))
     added = table.where(F.col("loaded_at") > time_literal(before)) if before else table
     return added.drop("loaded_at")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealmill.operators import curation, dedup
 from mealmill.plans.transform import transform_batches
-from mealmill.queries.rehearsal import fresh_lake, restore_landing
+from mealmill.queries.rehearsal import restored_lake
 from mealmill.sources.snapshot import read_table
 
 
 def job_transform(spark: SparkSession, snapshot: str) -> DataFrame:
     """Transform every landed batch; the curated zone as read back."""
-    lake = restore_landing(fresh_lake(spark), snapshot)
+    lake = restored_lake(spark, snapshot, "landed_orders")
     transform_batches(lake)
     return lake.curated.read()
 
@@ -59,3 +59,8 @@ def impute_median(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rating of every landed order, missing ones filled with the median of their batch."""
     filled = curation.first_copies_with_ratings(read_table(spark, snapshot, "landed_orders"))
     return filled.select("arrival_seq", "batch_id", "order_id", "rating", "batch_median", "was_filled")
+
+
+def imputation_impact(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How much filling the missing ratings moves every restaurant's mean rating."""
+    return curation.filling_effect(read_table(spark, snapshot, "landed_orders"))

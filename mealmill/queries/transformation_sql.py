@@ -59,3 +59,14 @@ FROM (
     SELECT *, rating AS given, median(rating) OVER (PARTITION BY batch_id) AS batch_median
     FROM ({FIRST_COPIES}))
 """
+
+FILLING_EFFECT = f"""
+SELECT {sql.titled("restaurant_name")} AS restaurant_name,
+    count(*) FILTER (NOT was_filled) AS given_ratings,
+    count(*) FILTER (was_filled) AS filled_ratings,
+    avg(filled.rating) FILTER (NOT was_filled) AS given_avg_rating,
+    avg(filled.rating) AS reported_avg_rating
+FROM ({FILLED_RATINGS}) AS filled JOIN landed_orders USING (arrival_seq)
+WHERE order_status = 'completed' AND filled.rating IS NOT NULL
+GROUP BY 1
+"""

@@ -1,17 +1,28 @@
 """Session settings, and small helpers that need nothing but a session."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Recording the Python call site of every column expression doubles the time to build a plan.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "mealmill") -> SparkSession:
-    """The session of the command line; master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. Master and resources come from ``spark-submit`` or the overrides."""
+    options = SESSION_DEFAULTS | dict(overrides or {})
+    return SparkSession.builder.appName("mealmill").config(map=options).getOrCreate()
 
 
 @contextmanager
@@ -30,11 +41,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, as none would fill the cluster alone; return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+        return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that the cluster can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def as_schema(schema: StructType | str) -> StructType:
     """A schema from either of the two forms that Spark's readers accept."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,18 +1,15 @@
 """The journal: a lasting record of which stage has done what with which batch."""
 
+import json
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from mealmill.session import small_frame
-from mealmill.sources.partitions import PartitionedFolder
+from mealmill.sources import storage
 
 STARTED, FINISHED, FAILED = "started", "finished", "failed"
 
-_ENTRY = "batch_id string, stage string, state string, rows_in long, rows_out long"
-
 
 class Entry(NamedTuple):
     """The state of one stage for one batch, with the rows that it took and passed on."""
@@ -25,22 +22,26 @@ class Entry(NamedTuple):
 
 
 class Journal:
-    """Entries in numbered pages, which are only ever added."""
+    """Numbered pages of JSON lines, which are only ever added."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._pages = PartitionedFolder(spark, path, f"{_ENTRY}, page long", "page")
+        self.spark = spark
+        self.path = path
 
     def record(self, entries: Iterable[Entry]) -> None:
-        """Add one page, as one file, so that its entries appear together or not at all."""
-        page = 1 + max(map(int, self._pages.partitions()), default=0)
-        rows = small_frame(self._pages.spark, entries, _ENTRY)
-        self._pages.append(rows.withColumn("page", F.lit(page)).coalesce(1))
-
-    def read(self) -> DataFrame:
-        """All entries, each with the number of its ``page``."""
-        return self._pages.read()
+        """Add one page, whose entries appear together or not at all."""
+        page = f"{self.path}/{len(self._pages()) + 1:09d}.json"
+        lines = "".join(f"{json.dumps(entry._asdict())}\n" for entry in entries)
+        storage.create_text(self.spark, page, lines)
 
     def entries(self) -> list[Entry]:
         """All entries, oldest first: a few for each batch, however many orders it has."""
-        rows = sorted(self.read().collect(), key=lambda row: row.page)
-        return [Entry(*row[:-1]) for row in rows]
+        return [
+            Entry(**json.loads(line))
+            for page in self._pages()
+            for line in storage.read_text(self.spark, f"{self.path}/{page}").splitlines()
+        ]
+
+    def _pages(self) -> list[str]:
+        names = storage.child_names(self.spark, self.path)
+        return [name for name in names if name.endswith(".json")]

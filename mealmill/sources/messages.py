@@ -1,5 +1,7 @@
 """Orders that arrive as JSON messages from a queue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ from mealmill.schemas import NUMBER_FIELDS, ORDER, ORDER_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A flat object without escapes, whose values can be seen to have the right types.
+_NUMBER_NAME = f'"(?:{"|".join(NUMBER_FIELDS)})"'
+_PLAIN_MEMBER = rf'{_NUMBER_NAME}: ?[-.\d]++|(?!{_NUMBER_NAME})"\w++": ?"[^"\\]*+"|"\w++": ?null'
+_PLAIN_OBJECT = rf"\A\{{(?:(?:{_PLAIN_MEMBER})(?:, ?|\}}))++\z"
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``malformed`` and the ten order fields from each ``payload``; works on streams too.
@@ -20,13 +27,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit("["), "payload", F.lit(',{"order_id":"'), seal, F.lit('"}]'))
 
-    # A string column also accepts numbers and objects, so the JSON types are read as variants.
-    # Parsing twice is quicker than casting the variants.
+    # A string column also accepts numbers and objects, so the JSON types are read separately, as
+    # variants. That is the dearest step, and the usual payload does not need it.
     variants = ", ".join(f"{name} variant" for name in ORDER_FIELDS)
+    in_doubt = F.when(~F.col("payload").rlike(_PLAIN_OBJECT), F.col("payload"))
     parsed = messages.withColumns(
         {
             "_values": F.from_json(sealed, f"array<{ORDER.simpleString()}>", _STRICT_JSON),
-            "_members": F.from_json("payload", variants, _STRICT_JSON),
+            "_members": F.from_json(in_doubt, variants, _STRICT_JSON),
         }
     )
     is_order = (F.get("_values", 1)["order_id"] == seal) & _has_order_types("_members")
@@ -38,9 +46,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def _has_order_types(members: str) -> Column:
-    def all_of(names: list[str], *types: str) -> Column:
+    def all_of(names: Sequence[str], *types: str) -> Column:
         found = F.concat_ws("", *[F.schema_of_variant(f"{members}.{name}") for name in names])
         return found.rlike(rf"\A(?:{'|'.join(types)}|VOID)*+\z")
 
     texts = [name for name in ORDER_FIELDS if name not in NUMBER_FIELDS]
-    return all_of(texts, "STRING") & all_of(list(NUMBER_FIELDS), r"DECIMAL\(\d+,\d+\)", "BIGINT", "DOUBLE")
+    are_numbers = all_of(NUMBER_FIELDS, r"DECIMAL\(\d+,\d+\)", "BIGINT", "DOUBLE")
+    return F.isnull(members) | (all_of(texts, "STRING") & are_numbers)

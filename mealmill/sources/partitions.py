@@ -9,13 +9,16 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from mealmill.session import as_schema, empty_frame
+from mealmill.session import as_schema, core_count, empty_frame, settings
 from mealmill.sources import storage
 
 # How Spark names the folder of a null value, and the characters that it escapes in other names.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# By default Spark starts a task for every folder that it lists. One per core is much quicker.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -71,18 +74,19 @@ class PartitionedFolder:
             return empty_frame(self.spark, self.schema)
         paths = [self.path] if chosen == stored else [f"{self.path}/{name}" for name in chosen]
         reader = self.file_format.reader(self.spark, self.schema).option("basePath", self.path)
-        return reader.load(paths).select(*self.schema.names)
+        with settings(self.spark, {_LISTING_TASKS: str(core_count(self.spark))}):
+            return reader.load(paths).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, binding columns by name."""
-        writer = self.file_format.writer(self._arrange(rows.select(*self.schema.names)))
+        writer = self.file_format.writer(rows.select(*self.schema.names))
         writer.mode("append").partitionBy(self.column).save(self.path)
 
     def replace(self, rows: DataFrame, values: Iterable = ()) -> None:
         """Replace the partitions that the rows fall into; other given ones become empty."""
         with self.replacing(values):
-            arranged = self._arrange(rows.select(*self.schema.names))
-            self.file_format.replace_partitions(arranged, self.path, self.column)
+            by_name = rows.select(*self.schema.names)
+            self.file_format.replace_partitions(by_name, self.path, self.column)
 
     @contextmanager
     def replacing(self, values: Iterable) -> Iterator[None]:
@@ -101,10 +105,6 @@ class PartitionedFolder:
         for name in {*map(self._name_of, values)} - {*self._folder_names()}:
             storage.make_folder(self.spark, f"{self.path}/{name}")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows over the tasks that write them."""
-        return rows
-
     def _files(self, values: list) -> set[str]:
         if {*map(self._name_of, values)}.isdisjoint(self._folder_names()):
             return set()

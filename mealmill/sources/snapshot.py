@@ -14,6 +14,11 @@ TABLES = {
 }
 
 
+def table_path(snapshot: str, name: str) -> str:
+    """Where a snapshot keeps an export, which may be a file or a folder."""
+    return f"{snapshot}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
-    """The export ``<snapshot>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{snapshot}/{name}.parquet")
+    """An export, with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(snapshot, name))

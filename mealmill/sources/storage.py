@@ -5,9 +5,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,12 +21,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    files, location = locate(spark, path)
+    return files.isFile(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside the folder; none if it does not exist."""
     files, location = locate(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    # The names come over as one text; a call per entry would take minutes for a large zone.
+    entries = files.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    paths = _java_class(spark, "org.apache.commons.collections4.IteratorUtils").getIterator(paths)
+    listed = _java_class(spark, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -31,9 +46,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files in and below the folder."""
-    files, location = locate(spark, folder)
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or the total size of the files in and below a folder."""
+    files, location = locate(spark, path)
     return files.getContentSummary(location).getLength()
 
 

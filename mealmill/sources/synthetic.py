@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mealmill.operators.ranking import with_row_number
 from mealmill.schemas import CANCELLED, COMPLETED, REFUNDED
+from mealmill.sources.zones import CSV
 
 # Invented vocabularies.
 GIVEN_NAMES = (
@@ -118,6 +119,18 @@ def inject_defects(
     return spoiled.unionByName(orders.where(band > last_band), allowMissingColumns=True)
 
 
+def write_trial_batch(
+    spark: SparkSession,
+    folder: str,
+    count: int,
+    dirty_share: Fraction = Fraction(1, 10),
+    seed: int = 42,
+) -> None:
+    """Write invented orders, some with a defect, as a new folder of headered CSV files."""
+    orders = inject_defects(generate_orders(spark, count, seed), "order_id", dirty_share, seed)
+    CSV.writer(orders.drop("defect_kind")).save(folder)
+
+
 def _draw(seed: int, purpose: str, key: str) -> Column:
     return F.xxhash64(F.lit(f"{seed}:{purpose}"), key)
 

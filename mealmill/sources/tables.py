@@ -3,7 +3,7 @@
 Plain Parquet has no transactions, so a table must have one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,9 @@ _NO_DATE = "none"
 _PUBLISHED = ".published"
 
 
-def dates_of(rows: DataFrame) -> list[date | None]:
-    """The different order dates of the rows: one value per partition that they fall into."""
-    return [row.order_date for row in rows.select("order_date").distinct().collect()]
+def in_date_order(dates: Iterable[date | None]) -> list[date | None]:
+    """The dates ascending, the null date last."""
+    return sorted(dates, key=lambda day: day or date.max)
 
 
 def _parse_dates(listed: str) -> list[date | None]:
@@ -36,7 +36,7 @@ class DatedTable(PartitionedFolder):
         self, spark: SparkSession, path: str, schema: StructType | str, cluster_by: Sequence[str]
     ):
         super().__init__(spark, path, schema, "order_date")
-        self.cluster_by = cluster_by
+        self._order = [self.column, *cluster_by]
         self._definition = f"{path}/_schema"
         self._rewrites = f"{path}/_rewrites"
 
@@ -52,12 +52,22 @@ class DatedTable(PartitionedFolder):
             if storage.exists(self.spark, f"{self._rewrites}/{name}/dates"):
                 self._publish(f"{self._rewrites}/{name}")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows, binding columns by name."""
+        super().append(self._clustered(rows))
+
+    def replace(self, rows: DataFrame, values: Iterable = ()) -> None:
+        """Replace the dates that the rows fall into; other given ones become empty."""
+        super().replace(self._clustered(rows), values)
+
     def rebuild(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows, which must come from elsewhere."""
         self.prepare()
         self.replace(rows, self.partitions())
 
-    def rewrite(self, rows: DataFrame, dates: Sequence[date | None]) -> None:
+    def rewrite(
+        self, rows: DataFrame, dates: Sequence[date | None], tasks: int | None = None
+    ) -> None:
         """Replace the given dates with rows that may be computed from the table itself.
 
         Spark swaps partitions one by one, so a stop half-way could lose rows that exist nowhere
@@ -65,7 +75,7 @@ class DatedTable(PartitionedFolder):
         from that copy if need be.
         """
         staged = OwnFolder(self.spark, self._rewrites)
-        rows.select(*self.schema.names).write.parquet(f"{staged.path}/rows")
+        self._clustered(rows, tasks).write.parquet(f"{staged.path}/rows")
         listed = " ".join(str(day or _NO_DATE) for day in dates)
         storage.create_text(self.spark, f"{staged.path}/dates", listed)
         self._publish(staged.path)
@@ -99,13 +109,14 @@ class DatedTable(PartitionedFolder):
     def _publish(self, staged: str) -> None:
         listed = storage.read_text(self.spark, f"{staged}/dates")
         rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
-        self.replace(rows, _parse_dates(listed))
+        super().replace(rows.sortWithinPartitions(*self._order), _parse_dates(listed))
         storage.create_text(self.spark, staged + _PUBLISHED, listed)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Cut the rows into equal ranges, so that a busy date or restaurant spans many files."""
-        order = [self.column, *self.cluster_by]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        ranges = [tasks, *self._order] if tasks else self._order
+        by_name = rows.select(*self.schema.names)
+        return by_name.repartitionByRange(*ranges).sortWithinPartitions(*self._order)
 
 
 def order_table(spark: SparkSession, path: str) -> DatedTable:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from mealmill.session import settings, shuffle_partitions
+from mealmill.sources import storage
 from mealmill.sources.lake import Lake
 
 # A copy is recognised however late it comes, so state grows with the stream. RocksDB keeps it off
@@ -24,11 +25,13 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """A job that keeps its output and checkpoint in ``<lake>/streams/<name>``.
 
-    Starting a job again on the same lake resumes it; no row is lost or counted twice.
+    Starting a job again on the same lake resumes it; no row is lost or counted twice. If a job
+    names a column in ``arrives_by``, a later micro-batch must bring only greater values of it.
     """
 
     name: ClassVar[str]
     input_schema: ClassVar[StructType]
+    arrives_by: ClassVar[str | None] = None
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -46,12 +49,16 @@ class StreamJob(ABC):
         """The folder of that name among the job's own."""
         return self.lake.path(f"streams/{self.name}/{name}")
 
-    def file_source(self, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """A stream of the Parquet files that appear in a folder, with the job's input schema."""
+    def file_source(self, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """A stream of the Parquet files that appear in a folder, or of one file."""
         reader = self.spark.readStream.schema(self.input_schema)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(folder).select(*self.input_schema.names)
+        if storage.is_file(self.spark, path):
+            # Spark streams from folders and from patterns, so the file is named by a pattern.
+            folder, slash, name = path.rpartition("/")
+            path = f"{folder}{slash}{{{name}}}"
+        return reader.parquet(path).select(*self.input_schema.names)
 
     def start(
         self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None

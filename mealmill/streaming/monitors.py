@@ -72,7 +72,8 @@ class QualityMonitor(HourlyMonitor):
 
     def store(self, hours: DataFrame, micro_batch: int) -> None:
         super().store(hours, micro_batch)
-        validation.raise_alerts(self.table.changes.read([micro_batch]), "window_start")
+        flagged = self.table.changes.read([micro_batch]).where("alert")
+        validation.raise_alerts(flagged.collect(), "window_start")
 
 
 class DeliveryMonitor(HourlyMonitor):

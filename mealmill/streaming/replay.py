@@ -1,41 +1,75 @@
-"""Replaying stored rows through a streaming job, to backfill it or to try it out."""
+"""Running a streaming job over stored rows, to backfill it or to try it out."""
 
-from itertools import pairwise
+import math
+from bisect import bisect_left
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealmill.session import shuffle_partitions
+from mealmill.session import core_count, shuffle_partitions
+from mealmill.sources import storage
+from mealmill.sources.partitions import PartitionedFolder
+from mealmill.sources.scratch import scratch_path, scratch_scope
 from mealmill.streaming.job import StreamJob
 
-INSTALMENTS = 2
+BYTES_PER_MICRO_BATCH = 256 * 1024**3
+BYTES_PER_STATE_PARTITION = 128 * 1024**2
 
 
-def replay(job: StreamJob, rows: DataFrame, order: str, instalments: int = INSTALMENTS) -> DataFrame:
+def backfill(job: StreamJob, export: str, max_bytes: int = BYTES_PER_MICRO_BATCH) -> DataFrame:
+    """Stream a Parquet file or folder through the job, in micro-batches of about ``max_bytes``.
+
+    The export is read in place, unless the job needs its rows in order and they fill more than one
+    micro-batch. Returns the job's result. After a stop, the same call resumes the backfill.
+    """
+    size = storage.size_in_bytes(job.spark, export)
+    needed = max(core_count(job.spark), size // BYTES_PER_STATE_PARTITION)
+    state_partitions = min(needed, shuffle_partitions(job.spark))
+    if job.arrives_by and size > max_bytes:
+        rows = job.spark.read.schema(job.input_schema).parquet(export)
+        return replay(job, rows, job.arrives_by, math.ceil(size / max_bytes), state_partitions)
+    stream = job.file_source(export, max_bytes)
+    job.start(stream, state_partitions=state_partitions).awaitTermination()
+    return job.result()
+
+
+def replay(
+    job: StreamJob,
+    rows: DataFrame,
+    order: str,
+    instalments: int,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Deliver the rows to the job's ``feed`` folder in ascending instalments; return its result.
 
     Rows with the same value of ``order`` arrive together. The job catches up and stops after each
     instalment, so it takes the next from its checkpoint.
     """
     feed = job.path("feed")
-    cores = job.spark.sparkContext.defaultParallelism
-    for after, through in pairwise([None, *_cuts(rows, order, instalments), None]):
-        part = rows if after is None else rows.where(F.col(order) > after)
-        part = part if through is None else part.where(F.col(order) <= through)
-        part.write.mode("append").parquet(feed)
-        state_partitions = min(cores, shuffle_partitions(job.spark))
-        job.start(job.file_source(feed), state_partitions=state_partitions).awaitTermination()
+    cuts = _cuts(rows, order, instalments)
+    passed = F.filter(F.array(*cuts), lambda cut: cut < F.col(order))
+    numbered = rows.withColumn("instalment", F.size(passed))
+    with scratch_scope(job.spark):
+        waiting = PartitionedFolder(
+            job.spark, scratch_path(job.spark), numbered.schema, "instalment"
+        )
+        waiting.append(numbered)
+        for number in range(len(cuts) + 1):
+            waiting.read([number]).drop("instalment").write.mode("append").parquet(feed)
+            job.start(job.file_source(feed), state_partitions=state_partitions).awaitTermination()
     return job.result()
 
 
-def _cuts(rows: DataFrame, order: str, instalments: int) -> list:
+def _cuts(rows: DataFrame, order: str, instalments: int) -> list[Column]:
     """Constants that divide the rows about evenly. Text is taken to be ids of batches."""
     kind = dict(rows.dtypes)[order]
     shares = [number / instalments for number in range(1, instalments)]
     if kind == "string":
-        values = sorted(row[0] for row in rows.select(order).distinct().collect())
-        cuts = [values[int(share * (len(values) - 1))] for share in shares if values]
+        batches = sorted(rows.groupBy(order).count().collect())
+        reached = list(accumulate(size for _, size in batches))
+        cuts = [batches[bisect_left(reached, share * reached[-1])][0] for share in shares if batches]
     else:
-        quantiles = [F.percentile_approx(order, share, 100).cast("string") for share in shares]
-        cuts = rows.agg(F.count("*"), *quantiles).first()[1:]
-    return [F.lit(cut).cast(kind) for cut in dict.fromkeys(cuts) if cut is not None]
+        quantiles = F.percentile_approx(order, F.lit(shares).cast("array<double>"))
+        cuts = rows.agg(quantiles.cast("array<string>")).first()[0] or []
+    return [F.lit(cut).cast(kind) for cut in dict.fromkeys(cuts)]

@@ -51,14 +51,15 @@ class CancellationRateStream(StreamJob):
 
     name = "cancellation_rate"
     input_schema = schemas.LANDED_ORDERS
+    arrives_by = "arrival_seq"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.totals = running_tallies(self.spark, self.path("totals"), "restaurant_name string")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        needed = ["arrival_seq", "order_id", "restaurant_name", "order_status", "price", "rating"]
-        firsts = first_copies(clear_nan(stream).select(needed), ["order_id"], ["arrival_seq"])
+        needed = stream.select("arrival_seq", "order_id", "restaurant_name", "order_status")
+        firsts = first_copies(needed, ["order_id"], ["arrival_seq"])
         return firsts.writeStream.outputMode("update").foreachBatch(self._count)
 
     def result(self) -> DataFrame:
@@ -66,7 +67,8 @@ class CancellationRateStream(StreamJob):
 
     def _count(self, orders: DataFrame, micro_batch: int) -> None:
         name = title_case(F.col("restaurant_name")).alias("restaurant_name")
-        self.totals.update(add_up(orders, name), micro_batch)
+        no_amounts = dict.fromkeys(schemas.NUMBER_FIELDS, F.lit(None).cast("double"))
+        self.totals.update(add_up(orders.withColumns(no_amounts), name), micro_batch)
 
 
 class DailyRevenueStream(StreamJob):
@@ -123,6 +125,7 @@ class DayCloseStream(StreamJob):
 
     name = "day_close"
     input_schema = schemas.RAW_ORDERS
+    arrives_by = "received_at"
 
     def __init__(self, lake: Lake, grace: timedelta = timedelta(hours=24)):
         super().__init__(lake)

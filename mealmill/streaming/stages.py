@@ -1,6 +1,6 @@
 """The stages from the queue to the warehouse, as streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,6 +8,7 @@ from mealmill import schemas
 from mealmill.operators import validation
 from mealmill.operators.curation import curate, refine
 from mealmill.plans.load import append_new_orders
+from mealmill.session import side_by_side
 from mealmill.sources.lake import Lake
 from mealmill.sources.messages import parse_messages
 from mealmill.sources.scratch import materialise, scratch_scope
@@ -39,22 +40,35 @@ class IngestStream(StreamJob):
 
 
 class DedupStream(StreamJob):
-    """Passes each order on once, as its first copy. Rows must arrive in ``arrival_seq`` order."""
+    """Passes each order on once, as its first copy.
+
+    The state holds the id and position of every order and none of its content. It issues a ticket
+    for the position of each first copy, and the sink keeps the rows that have a ticket.
+    """
 
     name = "dedup"
     input_schema = schemas.RAW_ORDERS
+    arrives_by = "arrival_seq"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.output = MicroBatchFolder(self.spark, self.path("orders"), self.input_schema)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        firsts = first_copies(stream, ["order_id"], ["arrival_seq"])
-        return firsts.writeStream.outputMode("update").foreachBatch(self.output.write)
+        positions = stream.select("order_id", "arrival_seq")
+        firsts = first_copies(positions, ["order_id"], ["arrival_seq"])
+        tickets = firsts.select("arrival_seq", F.lit(True).alias("is_ticket"))
+        both = stream.unionByName(tickets, allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(self._admit)
 
     def result(self) -> DataFrame:
         return self.output.read().drop(MICRO_BATCH)
 
+    def _admit(self, rows_and_tickets: DataFrame, micro_batch: int) -> None:
+        ticket_first = Window.partitionBy("arrival_seq").orderBy(F.desc("is_ticket"))
+        marked = rows_and_tickets.withColumn("has_ticket", F.lag("is_ticket").over(ticket_first))
+        self.output.write(marked.where("has_ticket"), micro_batch)
+
 
 class CurationStream(StreamJob):
     """Turns each valid message into a masked, enriched order. No personal data is stored."""
@@ -81,6 +95,7 @@ class LoadStream(StreamJob):
 
     name = "load"
     input_schema = schemas.RAW_ORDERS
+    arrives_by = "batch_id"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -95,7 +110,10 @@ class LoadStream(StreamJob):
 
     def _load(self, orders: DataFrame, micro_batch: int) -> None:
         clean, quarantined = validation.split(orders)
-        self.quarantine.write(quarantined, micro_batch)
         with scratch_scope(self.spark):
-            curated = materialise(curate(clean, strict_times=False).orders)
+            curated, _ = side_by_side(
+                self.spark,
+                lambda: materialise(curate(clean, strict_times=False).orders),
+                lambda: self.quarantine.write(quarantined, micro_batch),
+            )
             append_new_orders(self.lake.orders, curated)
