@@ -16,7 +16,7 @@ from mealmill.sources.scratch import materialise
 
 
 def customer_value(orders: DataFrame) -> DataFrame:
-    """Each customer's recency, frequency, spend, favourite restaurant and spend decile (1 is top)."""
+    """Each customer's recency, frequency, spend, favourite restaurant and decile (1 is top)."""
     name = F.col("restaurant_name")
     preference = F.when(name.isNotNull(), F.struct(-F.col("visits"), name))
     customers = materialise(

@@ -15,7 +15,7 @@ SAMPLE_ROWS = 20
 
 
 def rejection_reasons(raw: DataFrame) -> DataFrame:
-    """Per batch and broken rule: the rows rejected, for it alone, and also received in valid form."""
+    """Per batch and broken rule: the rows rejected, for it alone, and also received as valid."""
     clean, quarantined = validation.split(raw)
     valid_ids = clean.select("order_id").distinct().withColumn("covered", F.lit(True))
     sizes = raw.groupBy("batch_id").agg(F.count("*").alias("batch_rows"))

@@ -35,13 +35,13 @@ def scorecard(orders: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
         )
     )
     total = F.col("total_orders")
-    rated = figures.withColumn("rate", F.when(total >= min_orders, F.col("cancelled_orders") / total))
-    by_revenue = with_rank(rated, "total_revenue", "revenue_rank")
+    rate = F.when(total >= min_orders, F.col("cancelled_orders") / total)
+    by_revenue = with_rank(figures.withColumn("rate", rate), "total_revenue", "revenue_rank")
     return with_rank(by_revenue, "rate", "cancellation_rank").drop("rate")
 
 
 def revenue_trend(orders: DataFrame) -> DataFrame:
-    """Each restaurant's daily revenue, its trailing week, the week before, and its running total."""
+    """Each restaurant's daily revenue, trailing week, week before that, and running total."""
     cents = F.sum("cents")
     this_week = cents.over(_days(-6, 0))
     week_before = F.coalesce(cents.over(_days(-13, -7)), F.lit(0.0))
@@ -144,7 +144,7 @@ def popular_dishes(orders: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def price_quantiles(orders: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each restaurant's price quantiles from a sketch; a rank is off by ``1 / accuracy`` at most."""
+    """Each restaurant's sketched price quantiles; a rank is off by ``1 / accuracy`` at most."""
     sketch = F.percentile_approx("price", list(PRICE_QUANTILES.values()), accuracy)
     return (
         completed(orders, "price")

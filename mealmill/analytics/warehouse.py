@@ -85,7 +85,7 @@ def restatements(orders: DataFrame) -> DataFrame:
     """Per date, the revenue known on the night of that date beside the revenue known now."""
     days_late = F.datediff(F.col("loaded_at").cast("date"), "order_date")
     is_late, price = days_late > 0, F.col("price")
-    final_cents = sum_cents_or_zero(price)
+    final_cents, late_cents = sum_cents_or_zero(price), sum_cents_or_zero(F.when(is_late, price))
     return (
         completed(orders, "order_date")
         .groupBy("order_date")
@@ -94,7 +94,7 @@ def restatements(orders: DataFrame) -> DataFrame:
             F.count_if(is_late).alias("late_orders"),
             (sum_cents_or_zero(F.when(~is_late, price)) / 100).alias("reported_revenue"),
             (final_cents / 100).alias("final_revenue"),
-            F.try_divide(sum_cents_or_zero(F.when(is_late, price)), final_cents).alias("late_share"),
+            F.try_divide(late_cents, final_cents).alias("late_share"),
             F.greatest(F.max(days_late), F.lit(0)).alias("max_days_late"),
         )
     )

@@ -1,12 +1,12 @@
 """The command line: one command per job.
 
-The exit status is 0 on success, 1 if a batch was refused, failed or rejected while the others went
-on, and 2 if the job could not run.
+The exit status is 0 on success, 1 if the job could not run, 2 for wrong arguments, and 3 if a batch
+was refused, failed or rejected while the others went on.
 """
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from fractions import Fraction
@@ -31,7 +31,7 @@ from mealmill.sources.synthetic import write_trial_batch
 from mealmill.sources.zones import FILE_FORMATS, batch_id_at
 from mealmill.streaming import monitors, sales, stages
 
-SUCCEEDED, BATCH_STOPPED, COULD_NOT_RUN = 0, 1, 2
+SUCCEEDED, COULD_NOT_RUN, BATCH_STOPPED = 0, 1, 3
 
 SHOWN_ROWS = 50
 
@@ -59,7 +59,7 @@ _ARGUMENTS = {
     "snapshot": {"help": "folder of Parquet exports"},
     "statement": {"help": "SQL text, with a :name marker for each parameter"},
     "job": {"choices": STREAM_JOBS},
-    "name": {"choices": queries_by_name(), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": queries_by_name(), "metavar": "name", "help": "a query listed below"},
     "--batch": {"action": "append", "help": "a batch to take; by default the newest"},
     "--all": {"action": "store_true", "help": "take every batch of the zone"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
@@ -232,10 +232,12 @@ def _parser() -> ArgumentParser:
     command(_compact, "lake")
 
     sql = command(_sql, "lake", "statement", "--output")
-    sql.add_argument("--parameter", type=_binding, action="append", default=[], metavar="NAME=VALUE")
+    sql.add_argument("--parameter", type=_binding, action="append", default=[], help="name=value")
     stream = command(_stream, "job", "source", "lake")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
-    command(_query, "name", "snapshot", "--output")
+    query = command(_query, "name", "snapshot", "--output")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in queries_by_name().items())
     return parser
 
 

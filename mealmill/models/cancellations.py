@@ -14,7 +14,13 @@ from mealmill.schemas import CANCELLED
 from mealmill.sources.scratch import materialise
 
 # What is known when an order is placed, with the shrinkage of each. The rating comes later.
-FEATURES = {"order_hour": 15, "is_weekend": 15, "price_bucket": 15, "restaurant_name": 4, "phone": 6}
+FEATURES = {
+    "order_hour": 15,
+    "is_weekend": 15,
+    "price_bucket": 15,
+    "restaurant_name": 4,
+    "phone": 6,
+}
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +34,7 @@ class RiskQuality(NamedTuple):
 
 
 class Risks(NamedTuple):
-    """``order_id``, ``cancelled`` and ``risk`` of the scored orders, and the quality of the risks."""
+    """``order_id``, ``cancelled`` and ``risk`` of the scored orders, and the risks' quality."""
 
     orders: DataFrame
     quality: RiskQuality

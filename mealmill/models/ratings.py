@@ -53,7 +53,8 @@ def predict_ratings(landed: DataFrame) -> PredictedRatings:
         F.xxhash64(lower_case(F.col("food_item"))).alias("dish"),
         F.xxhash64(number).alias("customer"),
     )
-    orders = materialise(keep_first(described, ["order_id"], ["arrival_seq"]).withColumn("role", role))
+    first_copies = keep_first(described, ["order_id"], ["arrival_seq"])
+    orders = materialise(first_copies.withColumn("role", role))
 
     training = orders.where(F.col("role") == TRAINING)
     mean, median = training.agg(F.avg("rating"), F.median("rating")).first()

@@ -19,8 +19,9 @@ _SLOTS_PER_CHUNK = 10_000
 
 
 def recommend_before_holdout(orders: DataFrame, days: int = 14, limit: int = 5) -> DataFrame:
-    """Recommend from what was known ``days`` days ago, so that later orders can judge the result."""
-    return recommend(orders.where(F.col("order_date") <= F.date_sub(last_load_date(orders), days)), limit)
+    """Recommend from what was known ``days`` days ago, so that later orders can judge it."""
+    was_known = F.col("order_date") <= F.date_sub(last_load_date(orders), days)
+    return recommend(orders.where(was_known), limit)
 
 
 def recommend(orders: DataFrame, limit: int = 5) -> DataFrame:
@@ -40,7 +41,8 @@ def recommend(orders: DataFrame, limit: int = 5) -> DataFrame:
     )
     tried = visits.select("phone", "restaurant_name")
     prior = F.count("*") / (customers.rows.count() + 1)
-    everywhere = Lookup(tried.groupBy("restaurant_name").agg(prior.alias("prior")), ["restaurant_name"])
+    priors = tried.groupBy("restaurant_name").agg(prior.alias("prior"))
+    everywhere = Lookup(priors, ["restaurant_name"])
     nearby = everywhere.attach(customers.attach(tried).groupBy("area", "restaurant_name").count())
     chart = _chart(nearby, F.col("count") + F.col("prior"))
 

@@ -33,7 +33,8 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 42) -> D
         F.col("weekend_share"),
         F.col("avg_hour"),
     ]
-    means, spreads = habits.agg(F.array(*map(F.avg, traits)), F.array(*map(F.stddev_pop, traits))).first()
+    moments = [F.array(*map(aggregate, traits)) for aggregate in (F.avg, F.stddev_pop)]
+    means, spreads = habits.agg(*moments).first()
     if not any(spreads):
         return habits.withColumn("segment", F.lit(0))
 

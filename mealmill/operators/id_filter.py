@@ -31,7 +31,7 @@ class IdFilter:
 
     @classmethod
     def build(cls, orders: DataFrame, path: str, capacity: int | None = None) -> "IdFilter":
-        """Store a new filter of the orders' ids, with room for ``capacity`` ids or just for them."""
+        """Store a new filter of the orders' ids, sized for ``capacity`` ids or just for them."""
         spark = orders.sparkSession
         blocks = max(1, math.ceil((capacity or orders.count()) / IDS_PER_BLOCK))
         if storage.exists(spark, f"{path}/_blocks"):

@@ -51,7 +51,10 @@ def id_key() -> Column:
 
 def unseen_orders(curated: DataFrame, stored: DataFrame) -> DataFrame:
     """For each id that the table lacks, the row of its oldest batch. Null counts as one id."""
-    known = stored.select(id_key()).join(curated.select(id_key()), ID_KEY, "left_semi")
+    # The table may hold any number of rows without an id, and one of them stands for all.
+    ids = stored.select("order_id")
+    ids = having(ids, "order_id").unionByName(ids.where(F.isnull("order_id")).limit(1))
+    known = ids.select(id_key()).join(curated.select(id_key()), ID_KEY, "left_semi")
     first = keep_first(curated.select("*", id_key()), [ID_KEY], ["batch_id"])
     return first.join(known, ID_KEY, "left_anti").drop(ID_KEY)
 
@@ -87,10 +90,11 @@ def check_in_turn(
     checks = []
     for number, batch_id in enumerate(batch_ids, start=1):
         rows, keyed_rows = sizes.get(batch_id, (0, 0))
-        new_ids = sum(ids for places, ids in patterns if places >> number & 1 and not places & in_table)
+        own = 1 << number
+        new_ids = sum(ids for places, ids in patterns if places & own and not places & in_table)
         checks.append(KeyCheck(batch_id, rows, keyed_rows - new_ids))
         if new_ids == keyed_rows:
-            in_table |= 1 << number
+            in_table |= own
     return checks
 
 
@@ -101,7 +105,8 @@ def explain_conflicts(curated: DataFrame, stored: DataFrame) -> DataFrame:
     an id once, so an id's window has at most one row per batch and one from the warehouse.
     """
     incoming = having(curated, "order_id").select("order_id", "batch_id", *COMPARED_FIELDS)
-    in_warehouse = stored.select("order_id", *COMPARED_FIELDS).join(incoming, "order_id", "left_semi")
+    comparable = stored.select("order_id", *COMPARED_FIELDS)
+    in_warehouse = comparable.join(incoming, "order_id", "left_semi")
     versions = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("batch_id"))
     known = F.col("known")
     differs = {name: ~F.col(name).eqNullSafe(known[name]) for name in COMPARED_FIELDS}

@@ -20,7 +20,6 @@ BROADCAST_BYTES = 10 * 1024 * 1024
 KEY_BUCKETS = 1 << 16
 SMALLEST_LANE_ROWS = 50_000
 _LANES_PER_TASK = 4
-_LANE = "_lane"
 
 
 def key_bucket(keys: Sequence[str]) -> Column:
@@ -59,23 +58,27 @@ class HotKeys:
         if not self.lanes:
             return rows.join(lookup, list(self.keys), how)
         lanes = F.explode(F.sequence(F.lit(0), self._lane_count() - 1))
-        repeated = lookup.withColumn(_LANE, lanes)
-        return self._with_lane(rows).join(repeated, [*self.keys, _LANE], how).drop(_LANE)
+        repeated = lookup.withColumn(self._lane, lanes)
+        return self._with_lane(rows).join(repeated, [*self.keys, self._lane], how).drop(self._lane)
 
     def lay_out(self, rows: DataFrame, tasks: int) -> DataFrame:
         """The rows partitioned and sorted as ``join`` needs them, to be cached for many joins."""
-        keys = [*self.keys, _LANE] if self.lanes else self.keys
+        keys = [*self.keys, self._lane] if self.lanes else self.keys
         return self._with_lane(rows).repartition(tasks, *keys).sortWithinPartitions(*keys)
 
+    @property
+    def _lane(self) -> str:
+        return "_".join(["_lane", *self.keys])
+
     def _with_lane(self, rows: DataFrame) -> DataFrame:
         """A row's lane follows from the partition that it is in.
 
         That parts identical rows too, and unlike a random salt it is the same when a lost task
         runs again.
         """
-        if not self.lanes or _LANE in rows.columns:
+        if not self.lanes or self._lane in rows.columns:
             return rows
-        return rows.withColumn(_LANE, F.spark_partition_id() % self._lane_count())
+        return rows.withColumn(self._lane, F.spark_partition_id() % self._lane_count())
 
     def _lane_count(self) -> Column:
         by_bucket = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
@@ -100,7 +103,7 @@ class Lookup:
         return seen
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table to the rows: broadcast if it is small, else shuffled with hot keys split."""
+        """Join the table to the rows: broadcast if small, else shuffled with hot keys split."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         return HotKeys.of(rows, self.keys).join(rows, self.rows, how)

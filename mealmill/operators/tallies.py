@@ -56,7 +56,8 @@ def tally(orders: DataFrame) -> DataFrame:
     for name in ("price", "rating"):
         columns[f"{name}_count"] = F.col(name).isNotNull()
         columns[f"{name}_cents"], columns[f"{name}_rest"] = amounts.split_amount(F.col(name))
-    return orders.withColumns({name: columns[name].cast(kind) for name, kind in TALLY_TYPES.items()})
+    typed = {name: columns[name].cast(kind) for name, kind in TALLY_TYPES.items()}
+    return orders.withColumns(typed)
 
 
 def tally_sums() -> list[Column]:

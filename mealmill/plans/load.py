@@ -7,7 +7,7 @@ There are three ways to treat an id that the table already holds: reject its bat
 
 import logging
 from collections.abc import Callable, Iterable
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -52,7 +52,10 @@ class _Load:
         self.stamp = max(clock(), earliest).replace(microsecond=0)
 
     def stamped(self, curated: DataFrame) -> DataFrame:
-        columns = {"is_weekend": F.col("is_weekend").cast("int"), "loaded_at": time_literal(self.stamp)}
+        columns = {
+            "is_weekend": F.col("is_weekend").cast("int"),
+            "loaded_at": time_literal(self.stamp),
+        }
         return curated.withColumns(columns).select(*WAREHOUSE_ORDERS.names)
 
     def append(self, curated: DataFrame, row_count: int) -> None:
@@ -87,8 +90,8 @@ def load_batches(
         rows = load.row_count
         for batch_id, batch_rows, conflicts in check_in_turn(curated, load.stored, wave):
             outcome, inserted = (REJECTED, 0) if conflicts else (LOADED, batch_rows)
-            report.append((batch_id, outcome, batch_rows, conflicts, rows, inserted, rows + inserted))
-            rows += inserted
+            before, rows = rows, rows + inserted
+            report.append((batch_id, outcome, batch_rows, conflicts, before, inserted, rows))
             if conflicts:
                 rejected.append(batch_id)
                 log.error("batch %s is rejected; rows that break the key: %d", batch_id, conflicts)
@@ -130,7 +133,9 @@ def append_new_orders(
     return LoadResult(sorted(sizes), [], batches, load.stamp, load.stored)
 
 
-def upsert_orders(table: DatedTable, curated: DataFrame, clock: Clock = datetime.now) -> UpsertResult:
+def upsert_orders(
+    table: DatedTable, curated: DataFrame, clock: Clock = datetime.now
+) -> UpsertResult:
     """Store the newest version of each order, in place of its stored row if there is one.
 
     Only the dates that orders leave or enter are rewritten. Rows without an id are ignored.

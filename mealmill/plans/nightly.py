@@ -45,16 +45,12 @@ class NightlyRun:
     def run(self, through: str = REPORT) -> None:
         """Do everything that is due, up to and including the given stage."""
         for stage in STAGES[: STAGES.index(through) + 1]:
-            due = [
-                batch_id
-                for batch_id in sorted(self._progress)
-                if self._is_ready(batch_id, stage) and self._state(batch_id, stage) in (None, STARTED)
-            ]
+            due = [batch_id for batch_id in sorted(self._progress) if self._is_due(batch_id, stage)]
             if due:
                 self._run(stage, due)
 
     def run_stage(self, stage: str, batch_id: str | None = None) -> None:
-        """Run or retry one stage for one batch, by default the newest; later stages fall due again."""
+        """Run or retry a stage for a batch, by default the newest; later stages fall due again."""
         batch_id = batch_id or max(self._progress, default=None)
         if batch_id not in self._progress:
             raise MissingBatchError(f"the feed has no batch {batch_id or 'at all'}")
@@ -86,7 +82,7 @@ class NightlyRun:
         return small_frame(self.lake.spark, accounts, _ACCOUNTS)
 
     def _run(self, stage: str, batch_ids: Sequence[str]) -> None:
-        steps = {INGEST: self._ingest, TRANSFORM: self._transform, LOAD: self._load, REPORT: self._report}
+        steps = dict(zip(STAGES, [self._ingest, self._transform, self._load, self._report]))
         self._record(steps[stage](batch_ids))
 
     def _ingest(self, batch_ids: Sequence[str]) -> list[Entry]:
@@ -111,7 +107,8 @@ class NightlyRun:
 
         def record_intent(batches: DataFrame) -> None:
             counts = {row.batch_id: (row.batch_rows, row.inserted) for row in batches.collect()}
-            self._record([Entry(key, LOAD, STARTED, *counts.get(key, ())) for key in first_attempts])
+            intents = [Entry(key, LOAD, STARTED, *counts.get(key, ())) for key in first_attempts]
+            self._record(intents)
 
         curated = self.lake.curated.read(batch_ids)
         append_new_orders(self.lake.orders, curated, before_write=record_intent)
@@ -141,3 +138,6 @@ class NightlyRun:
     def _is_ready(self, batch_id: str, stage: str) -> bool:
         earlier = STAGES[: STAGES.index(stage)]
         return all(self._state(batch_id, name) == FINISHED for name in earlier)
+
+    def _is_due(self, batch_id: str, stage: str) -> bool:
+        return self._is_ready(batch_id, stage) and self._state(batch_id, stage) in (None, STARTED)

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Iterable
 
+from pyspark.sql import Row
+
 from mealmill.operators.curation import curate
 from mealmill.plans.results import StageResult
 from mealmill.session import small_frame
@@ -28,22 +30,24 @@ def transform_batches(
     nothing is written for it, while the others go on.
     """
     batch_ids = lake.landing.batch_ids(batch_ids)
-    report = {batch_id: (CURATED, 0, 0, 0, 0) for batch_id in batch_ids}
-    failed = []
     with scratch_scope(lake.spark):
         curation = curate(lake.landing.read(batch_ids), strict_times)
-        for batch in sorted(curation.batches.collect()):
-            report[batch.batch_id] = (
-                FAILED if batch.failed else CURATED,
-                batch.input_rows,
-                batch.input_rows - batch.remaining_rows,
-                batch.remaining_rows,
-                batch.unreadable_times,
-            )
-            if batch.failed:
-                failed.append(batch.batch_id)
-                log.error("batch %s failed; unreadable times: %d", batch.batch_id, batch.unreadable_times)
+        measured = {batch.batch_id: batch for batch in curation.batches.collect()}
+        failed = sorted(batch_id for batch_id, batch in measured.items() if batch.failed)
         passed = sorted({*batch_ids} - {*failed})
         lake.curated.replace(curation.orders, passed)
-    rows = [(batch_id, *figures) for batch_id, figures in report.items()]
-    return StageResult(passed, failed, small_frame(lake.spark, rows, _REPORT))
+    report = [_report_on(batch_id, measured.get(batch_id)) for batch_id in batch_ids]
+    return StageResult(passed, failed, small_frame(lake.spark, report, _REPORT))
+
+
+def _report_on(batch_id: str, batch: Row | None) -> tuple:
+    """Log what became of a batch, and return its row of the report. An empty one has no figures."""
+    if batch is None:
+        return batch_id, CURATED, 0, 0, 0, 0
+    removed, remaining = batch.input_rows - batch.remaining_rows, batch.remaining_rows
+    if batch.failed:
+        log.error("batch %s failed; unreadable times: %d", batch_id, batch.unreadable_times)
+    else:
+        log.info("batch %s: %d duplicates removed, %d rows remain", batch_id, removed, remaining)
+    outcome = FAILED if batch.failed else CURATED
+    return batch_id, outcome, batch.input_rows, removed, remaining, batch.unreadable_times

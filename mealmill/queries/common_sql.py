@@ -156,4 +156,5 @@ def unseen(batches: str) -> str:
     return f"""(
     SELECT * FROM {first_rows(batches, "order_id", "batch_id")} AS incoming
     WHERE NOT EXISTS (
-        SELECT 1 FROM warehouse_orders w WHERE w.order_id IS NOT DISTINCT FROM incoming.order_id))"""
+        SELECT 1 FROM warehouse_orders w
+        WHERE w.order_id IS NOT DISTINCT FROM incoming.order_id))"""

@@ -102,7 +102,9 @@ SELECT batch_id, reason, count(*) AS rejected_rows,
     count(*) / max(batch_rows) AS batch_share
 FROM (
     SELECT *, unnest(string_split(reasons, ',')) AS reason
-    FROM (SELECT *, count(*) OVER (PARTITION BY batch_id) AS batch_rows FROM {sql.JUDGED_RAW_ORDERS}))
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY batch_id) AS batch_rows
+        FROM {sql.JUDGED_RAW_ORDERS}))
 WHERE reason <> ''
 GROUP BY batch_id, reason
 """

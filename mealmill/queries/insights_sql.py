@@ -88,8 +88,9 @@ WITH visits AS (
     HAVING shared_customers >= 3
 )
 SELECT restaurant_name,
-    (row_number() OVER (PARTITION BY restaurant_name ORDER BY similarity DESC, competitor_name))::INT
-        AS position,
+    (row_number() OVER (
+        PARTITION BY restaurant_name ORDER BY similarity DESC, competitor_name
+    ))::INT AS position,
     competitor_name, shared_customers, similarity
 FROM pairs
 QUALIFY position <= 5
@@ -124,7 +125,8 @@ GROUP BY origin
 DAILY_LEADERS = f"""
 SELECT order_date, city,
     (row_number() OVER (
-        PARTITION BY order_date, city ORDER BY total_revenue DESC, restaurant_name))::INT AS position,
+        PARTITION BY order_date, city ORDER BY total_revenue DESC, restaurant_name
+    ))::INT AS position,
     * EXCLUDE (order_date, city)
 FROM (SELECT order_date, city, restaurant_name, {sql.SALES_MEASURES} FROM {_SALES} GROUP BY ALL)
 WHERE order_date IS NOT NULL

@@ -59,7 +59,7 @@ def load_conflicts(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def approx_known_orders(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Whether each raw order id may be loaded already, by a stored filter of the warehouse's ids."""
+    """Whether each raw order id may be loaded already, by a stored filter of the loaded ids."""
     loaded_ids = IdFilter.build(read_table(spark, snapshot, "warehouse_orders"), new_folder(spark))
     return loaded_ids.screen(read_table(spark, snapshot, "raw_orders"))
 

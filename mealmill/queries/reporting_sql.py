@@ -73,7 +73,8 @@ ORDER BY total_revenue DESC, city
 
 def _numbered(name: str, report: str, measure: str, label: str) -> str:
     return f"""
-    SELECT '{name}' AS report, (row_number() OVER (ORDER BY {measure} DESC, {label}))::INT AS position,
+    SELECT '{name}' AS report,
+        (row_number() OVER (ORDER BY {measure} DESC, {label}))::INT AS position,
         {label}::VARCHAR AS label, *
     FROM ({report})"""
 

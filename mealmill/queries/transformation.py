@@ -58,7 +58,9 @@ def derive_columns(spark: SparkSession, snapshot: str) -> DataFrame:
 def impute_median(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rating of every landed order, missing ones filled with the median of their batch."""
     filled = curation.first_copies_with_ratings(read_table(spark, snapshot, "landed_orders"))
-    return filled.select("arrival_seq", "batch_id", "order_id", "rating", "batch_median", "was_filled")
+    return filled.select(
+        "arrival_seq", "batch_id", "order_id", "rating", "batch_median", "was_filled"
+    )
 
 
 def imputation_impact(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -68,7 +68,8 @@ def _cuts(rows: DataFrame, order: str, instalments: int) -> list[Column]:
     if kind == "string":
         batches = sorted(rows.groupBy(order).count().collect())
         reached = list(accumulate(size for _, size in batches))
-        cuts = [batches[bisect_left(reached, share * reached[-1])][0] for share in shares if batches]
+        places = [bisect_left(reached, share * reached[-1]) for share in shares if batches]
+        cuts = [batches[place][order] for place in places]
     else:
         quantiles = F.percentile_approx(order, F.lit(shares).cast("array<double>"))
         cuts = rows.agg(quantiles.cast("array<string>")).first()[0] or []

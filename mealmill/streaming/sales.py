@@ -161,8 +161,8 @@ class DayCloseStream(StreamJob):
 
         if self._days_closed(now) > self._days_closed(before):
             closing = self._is_closed(time_literal(now)) & ~self._is_closed(time_literal(before))
-            revenue = tallies.cents_of("price") / 100
-            self.closed_days.replace(self.totals.read().where(closing).withColumn("total_revenue", revenue))
+            days = self.totals.read().withColumn("total_revenue", tallies.cents_of("price") / 100)
+            self.closed_days.replace(days.where(closing))
         self.clock.write(small_frame(self.spark, [[now]], "now timestamp_ntz"), micro_batch)
 
     def _time_before(self, micro_batch: int) -> datetime:

@@ -1,4 +1,4 @@
-"""Sinks for ``foreachBatch``. Spark may deliver a micro-batch twice; writing it twice is harmless."""
+"""Sinks for ``foreachBatch``. Spark may deliver a micro-batch twice, which does these no harm."""
 
 from collections.abc import Callable, Sequence
 

@@ -32,7 +32,8 @@ class IngestStream(StreamJob):
             .withColumn("payload", F.when(~validation.is_clean(), F.col("payload")))
             .select(*schemas.ROUTED_MESSAGES.names)
         )
-        return routed.writeStream.format("parquet").partitionBy("zone").option("path", self.path("zones"))
+        sink = routed.writeStream.format("parquet").option("path", self.path("zones"))
+        return sink.partitionBy("zone")
 
     def result(self) -> DataFrame:
         routed = self.spark.read.schema(schemas.ROUTED_MESSAGES).parquet(self.path("zones"))
