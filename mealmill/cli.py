@@ -53,7 +53,7 @@ STREAM_JOBS = {
 # The arguments that name inputs and outputs.
 _ARGUMENTS = {
     "inbox": {"help": "folder with a CSV file, or a folder of them, for each batch"},
-    "feed": {"help": "Parquet folder of raw orders with their batch_id and arrival_seq"},
+    "feed": {"help": "an inbox of CSV files, or Parquet orders with a batch_id and an arrival_seq"},
     "lake": {"help": "folder of the zones, tables and reports"},
     "source": {"help": "folder in which the job's input appears"},
     "snapshot": {"help": "folder of Parquet exports"},
@@ -103,8 +103,8 @@ def _run(spark: SparkSession, options: Namespace) -> list[str]:
 
 def _ingest(spark: SparkSession, options: Namespace) -> list[str]:
     """Land the valid records of CSV files and quarantine the rest."""
-    lake = _lake(spark, options)
-    return _show_stages(ingested=ingest_files(lake, options.inbox, options.alert_above))
+    ingested = ingest_files(_lake(spark, options), options.inbox, limit_pct=options.alert_above)
+    return _show_stages(ingested=ingested)
 
 
 def _transform(spark: SparkSession, options: Namespace) -> list[str]:
@@ -136,7 +136,11 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _nightly(spark: SparkSession, options: Namespace) -> list[str]:
     """Take the new batches of a feed through every stage, resuming after a stop."""
-    run = nightly.NightlyRun(_lake(spark, options), spark.read.parquet(options.feed))
+    if options.feed_format == "parquet":
+        feed = nightly.OrderFeed(spark.read.parquet(options.feed))
+    else:
+        feed = nightly.FileFeed(options.feed)
+    run = nightly.NightlyRun(_lake(spark, options), feed)
     if options.stage:
         run.run_stage(options.stage, options.batch)
     else:
@@ -221,6 +225,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("--day", type=date.fromisoformat, help="report on this order date only")
 
     run_nightly = command(_nightly, "feed", "lake")
+    run_nightly.add_argument("--feed-format", choices=["csv", "parquet"], default="csv")
     run_nightly.add_argument("--stage", choices=nightly.STAGES, help="run or retry this stage only")
     run_nightly.add_argument("--batch", help="the batch for --stage; by default the newest")
     command(_reprocess, "lake")

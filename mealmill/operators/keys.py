@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mealmill.functions.text import names_where
 from mealmill.operators.dedup import keep_first
 from mealmill.operators.tallies import having
+from mealmill.sources.scratch import materialise
 
 ID_KEY = "_id_key"
 
@@ -40,6 +41,13 @@ class KeyCheck(NamedTuple):
     conflicting_rows: int
 
 
+class Unseen(NamedTuple):
+    """The incoming orders that are new, and how many of each batch's rows are not."""
+
+    orders: DataFrame
+    checks: list[KeyCheck]
+
+
 def id_key() -> Column:
     """A stand-in for ``order_id`` that is never null, named ``ID_KEY``.
 
@@ -49,14 +57,43 @@ def id_key() -> Column:
     return F.coalesce(F.concat("order_id", F.lit("#")), F.lit("")).alias(ID_KEY)
 
 
-def unseen_orders(curated: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each id that the table lacks, the row of its oldest batch. Null counts as one id."""
+def find_unseen(curated: DataFrame, stored: DataFrame) -> Unseen:
+    """For each id that the table lacks, the row of its oldest batch. Null counts as one id.
+
+    The rows to skip are found from ids alone and are usually few, so whole orders need no shuffle.
+    A curated batch holds an id once, which leaves an id's window one row per batch at most.
+    """
+    incoming = curated.select(id_key(), "batch_id")
+
     # The table may hold any number of rows without an id, and one of them stands for all.
     ids = stored.select("order_id")
     ids = having(ids, "order_id").unionByName(ids.where(F.isnull("order_id")).limit(1))
-    known = ids.select(id_key()).join(curated.select(id_key()), ID_KEY, "left_semi")
-    first = keep_first(curated.select("*", id_key()), [ID_KEY], ["batch_id"])
-    return first.join(known, ID_KEY, "left_anti").drop(ID_KEY)
+    known = ids.select(id_key()).join(incoming, ID_KEY, "left_semi")
+
+    table_first = Window.partitionBy(ID_KEY).orderBy(F.asc_nulls_first("batch_id"))
+    skipped = materialise(
+        incoming.unionByName(known, allowMissingColumns=True)
+        .withColumn("before", F.lag(F.struct("batch_id")).over(table_first))
+        .where(F.isnotnull("before") & F.isnotnull("batch_id"))
+    )
+    counts = sorted(
+        incoming.unionByName(skipped, allowMissingColumns=True)
+        .groupBy("batch_id")
+        .agg(
+            F.count_if(F.isnull("before")).alias("rows"),
+            F.count("before").alias("skipped"),
+            F.bool_or(F.col("before.batch_id") == F.col("batch_id")).alias("repeats"),
+        )
+        .collect()
+    )
+    keyed = curated.select("*", id_key())
+    if any(batch.repeats for batch in counts):
+        # A batch was not deduplicated, so an id and a batch do not identify the rows to skip.
+        unseen = keep_first(keyed, [ID_KEY], ["batch_id"]).join(known, ID_KEY, "left_anti")
+    else:
+        unseen = keyed.join(skipped, [ID_KEY, "batch_id"], "left_anti")
+    checks = [KeyCheck(batch.batch_id, batch.rows, batch.skipped) for batch in counts]
+    return Unseen(unseen.select(curated.columns), checks)
 
 
 def check_in_turn(

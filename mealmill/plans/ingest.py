@@ -1,6 +1,7 @@
 """Ingestion: land valid orders, quarantine the rest and alert on dirty batches."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +27,20 @@ _NO_RECORDS = (0, 0, 0, None, False)
 log = logging.getLogger(__name__)
 
 
-def ingest_files(lake: Lake, inbox: str, limit_pct: float = DIRTY_LIMIT_PCT) -> StageResult:
-    """Ingest every batch of CSV files in the inbox; running it again leaves the same zones.
+def ingest_files(
+    lake: Lake,
+    inbox: str,
+    batch_ids: Collection[str] | None = None,
+    limit_pct: float = DIRTY_LIMIT_PCT,
+) -> StageResult:
+    """Ingest the given batches of CSV files in the inbox, or all; a rerun leaves the same zones.
 
     A batch with a file that lacks required columns is refused whole while the others go on.
     Quarantined records keep their line in ``original_text``. The counts of the result are those
     that the zones hold afterwards.
     """
     with scratch_scope(lake.spark):
-        delivery = read_inbox(lake.spark, inbox)
+        delivery = read_inbox(lake.spark, inbox, batch_ids)
         parsed = parse_files(delivery.lines)
         missing = _missing_by_batch(delivery.files, parsed.headers)
         accepted = [batch_id for batch_id, names in missing.items() if not names]

@@ -7,7 +7,7 @@ There are three ways to treat an id that the table already holds: reject its bat
 
 import logging
 from collections.abc import Callable, Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -17,11 +17,12 @@ from mealmill.analytics.warehouse import load_profile
 from mealmill.errors import LoadVerificationError
 from mealmill.functions.times import time_literal
 from mealmill.operators.dedup import keep_last
-from mealmill.operators.keys import BATCHES_PER_CHECK, check_in_turn, unseen_orders
+from mealmill.operators.keys import BATCHES_PER_CHECK, check_in_turn, find_unseen
+from mealmill.operators.skew import Lookup
 from mealmill.operators.tallies import having
 from mealmill.plans.results import LoadResult, UpsertResult
 from mealmill.schemas import WAREHOUSE_ORDERS
-from mealmill.session import side_by_side, small_frame
+from mealmill.session import small_frame
 from mealmill.sources.lake import Lake
 from mealmill.sources.scratch import materialise, scratch_scope
 from mealmill.sources.tables import DatedTable, in_date_order
@@ -116,21 +117,14 @@ def append_new_orders(
     """
     load = _Load(table, clock)
     with scratch_scope(table.spark):
-        unseen, sizes = side_by_side(
-            table.spark,
-            lambda: materialise(unseen_orders(curated, load.stored)),
-            lambda: _rows_by(curated, "batch_id"),
-        )
-        new = _rows_by(unseen, "batch_id")
-        report = [
-            (batch_id, rows, new.get(batch_id, 0), rows - new.get(batch_id, 0))
-            for batch_id, rows in sorted(sizes.items())
-        ]
+        unseen = find_unseen(curated, load.stored)
+        report = [(key, rows, rows - skipped, skipped) for key, rows, skipped in unseen.checks]
         batches = small_frame(table.spark, report, _APPEND_REPORT)
         if before_write:
             before_write(batches)
-        load.append(unseen, sum(new.values()))
-    return LoadResult(sorted(sizes), [], batches, load.stamp, load.stored)
+        load.append(unseen.orders, sum(inserted for _, _, inserted, _ in report))
+    log.info("%d rows with a known id were skipped", sum(skipped for *_, skipped in report))
+    return LoadResult([key for key, *_ in report], [], batches, load.stamp, load.stored)
 
 
 def upsert_orders(
@@ -143,12 +137,14 @@ def upsert_orders(
     load = _Load(table, clock)
     with scratch_scope(table.spark):
         newest = materialise(keep_last(having(curated, "order_id"), ["order_id"], ["batch_id"]))
-        leaving = _rows_by(load.stored.join(newest, "order_id", "left_semi"), "order_date")
-        entering = _rows_by(newest, "order_date")
-        dates = in_date_order(leaving | entering)
-        if dates:
-            staying = table.read(dates).join(newest, "order_id", "left_anti")
-            table.rewrite(staying.unionByName(load.stamped(newest)), dates)
+        located = load.stored.select("order_id", "order_date")
+        outdated = Lookup(located.join(newest, "order_id", "left_semi"), ["order_id"])
+        leaving, entering = _rows_by_date(outdated.rows), _rows_by_date(newest)
+        if dates := in_date_order(leaving | entering):
+            staying = outdated.attach(table.read(dates), "left_anti")
+            # After a broadcast join the stored rows are still clustered.
+            staying = staying if outdated.is_small else table.clustered(staying)
+            table.rewrite(staying.unionByName(table.clustered(load.stamped(newest))), dates)
     replaced = sum(leaving.values())
     inserted = sum(entering.values()) - replaced
     load.verify(inserted)
@@ -156,5 +152,5 @@ def upsert_orders(
     return UpsertResult(inserted, replaced, dates, load.stamp, load.stored)
 
 
-def _rows_by(rows: DataFrame, partition_column: str) -> dict:
-    return dict(rows.groupBy(partition_column).count().collect())
+def _rows_by_date(orders: DataFrame) -> dict[date | None, int]:
+    return dict(orders.groupBy("order_date").count().collect())

@@ -66,6 +66,6 @@ def compact(
     )
     if dates := in_date_order(fragmented):
         tasks = math.ceil(sum(fragmented.values()) / file_bytes)
-        table.rewrite(table.read(dates), dates, tasks)
+        table.rewrite(table.clustered(table.read(dates), tasks), dates)
     log.info("%d dates of %s were compacted", len(dates), table.path)
     return dates

@@ -5,16 +5,19 @@ which batch is due for which stage, and every stage can safely be done twice.
 """
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.errors import MissingBatchError, StageOrderError
-from mealmill.plans.ingest import ingest_orders
+from mealmill.plans.ingest import ingest_files, ingest_orders
 from mealmill.plans.load import LOADED, append_new_orders
 from mealmill.plans.report import report_on_lake
+from mealmill.plans.results import StageResult
 from mealmill.plans.transform import transform_batches
 from mealmill.session import small_frame
+from mealmill.sources.inbox import list_inbox
 from mealmill.sources.journal import FAILED, FINISHED, STARTED, Entry, Journal
 from mealmill.sources.lake import Lake
 
@@ -27,6 +30,30 @@ _ACCOUNTS = (
 )
 
 
+class OrderFeed(NamedTuple):
+    """Typed raw orders that carry their ``batch_id`` and ``arrival_seq``."""
+
+    orders: DataFrame
+
+    def batch_ids(self, lake: Lake) -> list[str]:
+        return [row.batch_id for row in self.orders.select("batch_id").distinct().collect()]
+
+    def ingest(self, lake: Lake, batch_ids: Sequence[str]) -> StageResult:
+        return ingest_orders(lake, self.orders.where(F.col("batch_id").isin(batch_ids)))
+
+
+class FileFeed(NamedTuple):
+    """An inbox of CSV files."""
+
+    inbox: str
+
+    def batch_ids(self, lake: Lake) -> list[str]:
+        return list(list_inbox(lake.spark, self.inbox).values())
+
+    def ingest(self, lake: Lake, batch_ids: Sequence[str]) -> StageResult:
+        return ingest_files(lake, self.inbox, batch_ids)
+
+
 class NightlyRun:
     """Processes a feed of raw orders, whose batches are complete once they appear in it.
 
@@ -34,12 +61,11 @@ class NightlyRun:
     one by one, oldest first, since an id goes to its oldest batch either way.
     """
 
-    def __init__(self, lake: Lake, feed: DataFrame):
+    def __init__(self, lake: Lake, feed: OrderFeed | FileFeed):
         self.lake = lake
         self.feed = feed
         self.journal = Journal(lake.spark, lake.path("journal"))
-        batch_ids = [row.batch_id for row in feed.select("batch_id").distinct().collect()]
-        self._progress: dict[str, dict[str, Entry]] = {batch_id: {} for batch_id in batch_ids}
+        self._progress: dict[str, dict[str, Entry]] = {key: {} for key in feed.batch_ids(lake)}
         self._note(self.journal.entries())
 
     def run(self, through: str = REPORT) -> None:
@@ -60,7 +86,7 @@ class NightlyRun:
 
     def failed_batches(self) -> list[str]:
         """The batches that wait for someone to repair them and retry a stage."""
-        return [key for key in sorted(self._progress) if self._state(key, TRANSFORM) == FAILED]
+        return [key for key in sorted(self._progress) if self._has_failed(key)]
 
     def accounts(self) -> DataFrame:
         """What became of the rows of every ingested batch; the five counts add up to ``received``.
@@ -76,7 +102,7 @@ class NightlyRun:
             if self._state(batch_id, LOAD) == FINISHED:
                 outcome, fates = LOADED, (0, kept - stages[LOAD].rows_out, stages[LOAD].rows_out)
             else:
-                outcome = FAILED if self._state(batch_id, TRANSFORM) == FAILED else PENDING
+                outcome = FAILED if self._has_failed(batch_id) else PENDING
                 fates = (kept, 0, 0)
             accounts.append((batch_id, outcome, received, received - landed, landed - kept, *fates))
         return small_frame(self.lake.spark, accounts, _ACCOUNTS)
@@ -86,19 +112,12 @@ class NightlyRun:
         self._record(steps[stage](batch_ids))
 
     def _ingest(self, batch_ids: Sequence[str]) -> list[Entry]:
-        result = ingest_orders(self.lake, self.feed.where(F.col("batch_id").isin(batch_ids)))
-        return [
-            Entry(row.batch_id, INGEST, FINISHED, row.total_records, row.clean_records)
-            for row in result.batches.collect()
-        ]
+        result = self.feed.ingest(self.lake, batch_ids)
+        return _entries_for(INGEST, result, "total_records", "clean_records")
 
     def _transform(self, batch_ids: Sequence[str]) -> list[Entry]:
         result = transform_batches(self.lake, batch_ids)
-        states = dict.fromkeys(result.passed, FINISHED) | dict.fromkeys(result.stopped, FAILED)
-        return [
-            Entry(row.batch_id, TRANSFORM, states[row.batch_id], row.input_rows, row.remaining_rows)
-            for row in result.batches.collect()
-        ]
+        return _entries_for(TRANSFORM, result, "input_rows", "remaining_rows")
 
     def _load(self, batch_ids: Sequence[str]) -> list[Entry]:
         # The figures are recorded before the write. A retry would take the rows that an
@@ -141,3 +160,14 @@ class NightlyRun:
 
     def _is_due(self, batch_id: str, stage: str) -> bool:
         return self._is_ready(batch_id, stage) and self._state(batch_id, stage) in (None, STARTED)
+
+    def _has_failed(self, batch_id: str) -> bool:
+        return any(entry.state == FAILED for entry in self._progress[batch_id].values())
+
+
+def _entries_for(stage: str, result: StageResult, rows_in: str, rows_out: str) -> list[Entry]:
+    states = dict.fromkeys(result.passed, FINISHED) | dict.fromkeys(result.stopped, FAILED)
+    return [
+        Entry(row.batch_id, stage, states[row.batch_id], row[rows_in], row[rows_out])
+        for row in result.batches.collect()
+    ]

@@ -1,5 +1,6 @@
 """The daily summary: restaurant revenue per day, stored so that rankings need no scan of orders."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -7,16 +8,22 @@ from pyspark.sql import functions as F
 
 from mealmill.analytics import reports
 from mealmill.functions.times import time_literal
-from mealmill.operators.tallies import TALLY_SCHEMA, add_up, cents_of, completed, has_status
+from mealmill.operators.tallies import TALLY_SCHEMA, add_up, cents_of, completed
 from mealmill.schemas import COMPLETED
 from mealmill.sources import storage
 from mealmill.sources.lake import Lake
-from mealmill.sources.tables import DatedTable
+from mealmill.sources.tables import DatedTable, is_dated
 
 _KEYS = ("order_date", "restaurant_name")
 _STAMP_NAME = "%Y%m%d_%H%M%S_%f"
 
 
+def touched_dates(new_orders: DataFrame) -> set[date | None]:
+    """The dates whose summary the orders change: those of the completed ones, however old."""
+    dates = completed(new_orders).select("order_date").distinct()
+    return {row.order_date for row in dates.collect()}
+
+
 class DailySummary:
     """Tallies of the completed orders per date and restaurant, partitioned like the orders.
 
@@ -36,29 +43,26 @@ class DailySummary:
         """Compute every date anew, from the lake's order table or from an export of it."""
         orders = self.orders.read() if orders is None else orders
         self.table.rebuild(add_up(completed(orders), *_KEYS))
-        self._note_covered(orders.agg(F.max("loaded_at")).first()[0], self.orders.rewrite_ids())
+        self._note_covered(orders, self.orders.rewrite_ids())
 
     def refresh(self) -> set[date | None]:
-        """Recompute the dates that have changed since the last refresh, and return them."""
+        """Recompute the dates of the lake's order table that have changed, and return them."""
         covered = storage.child_names(self.spark, self._loads)
         since = datetime.strptime(covered[-1], _STAMP_NAME) if covered else datetime.min
-        newest, loaded_dates = (
-            self.orders.read()
-            .where(F.col("loaded_at") > time_literal(since))
-            .groupBy("order_date")
-            .agg(F.max("loaded_at").alias("newest"), F.max(has_status(COMPLETED)).alias("counts"))
-            .agg(F.max("newest"), F.collect_list(F.when(F.col("counts"), F.struct("order_date"))))
-            .first()
-        )
+        self.orders.prepare()
+        orders = self.orders.read()
+        added = orders.where(F.col("loaded_at") > time_literal(since))
         rewrites = {*self.orders.rewrite_ids()} - {*storage.child_names(self.spark, self._rewrites)}
-        dates = {row.order_date for row in loaded_dates}
-        dates.update(*map(self.orders.rewritten_dates, rewrites))
+        dates = touched_dates(added).union(*map(self.orders.rewritten_dates, rewrites))
+        self.recompute(orders, dates)
+        self._note_covered(added, rewrites)
+        return dates
 
+    def recompute(self, orders: DataFrame, dates: set[date | None]) -> None:
+        """Replace the given dates, and no others, from orders that include all of theirs."""
         self.table.prepare()
         if dates:
-            self.table.replace(add_up(completed(self.orders.read(dates)), *_KEYS), dates)
-        self._note_covered(newest, rewrites)
-        return dates
+            self.table.replace(add_up(completed(orders.where(is_dated(dates))), *_KEYS), dates)
 
     def figures(self) -> DataFrame:
         """The summary as plain sums and counts, from which any period's means follow."""
@@ -82,8 +86,8 @@ class DailySummary:
             days = days.where(F.col("order_date") <= last)
         return reports.top_restaurants(days.withColumn("order_status", F.lit(COMPLETED)), limit)
 
-    def _note_covered(self, newest_load: datetime | None, rewrite_ids) -> None:
-        if newest_load:
+    def _note_covered(self, orders: DataFrame, rewrite_ids: Iterable[str]) -> None:
+        if newest_load := orders.agg(F.max("loaded_at")).first()[0]:
             storage.make_folder(self.spark, f"{self._loads}/{newest_load:{_STAMP_NAME}}")
         for rewrite_id in rewrite_ids:
             storage.make_folder(self.spark, f"{self._rewrites}/{rewrite_id}")

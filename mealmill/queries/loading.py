@@ -36,7 +36,7 @@ def upsert_orders(spark: SparkSession, snapshot: str) -> DataFrame:
 def job_nightly_restart(spark: SparkSession, snapshot: str) -> DataFrame:
     """A nightly run that stops before loading and is started again; the fate of every raw row."""
     lake = restored_lake(spark, snapshot, "warehouse_orders")
-    feed = read_table(spark, snapshot, "raw_orders")
+    feed = nightly.OrderFeed(read_table(spark, snapshot, "raw_orders"))
     nightly.NightlyRun(lake, feed).run(through=nightly.TRANSFORM)
     restarted = nightly.NightlyRun(lake, feed)
     restarted.run()

@@ -5,6 +5,8 @@ Every entry of the inbox is one batch and gives it its id. An entry is a file su
 of their paths. Every file starts with a header of its own.
 """
 
+import re
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,10 +16,13 @@ from mealmill.errors import MissingBatchError
 from mealmill.operators.skew import Lookup
 from mealmill.session import small_frame
 from mealmill.sources import storage
+from mealmill.sources.partitions import load_listed
 from mealmill.sources.scratch import materialise
 
 LINES_PER_FILE = 100_000
 
+_AROUND_BATCH_ID = r"^batch_id=|\.csv(\.\w+)?$"
+
 
 class Delivery(NamedTuple):
     """The files of an inbox, empty ones included, and their lines."""
@@ -26,16 +31,31 @@ class Delivery(NamedTuple):
     lines: DataFrame
 
 
-def read_inbox(spark: SparkSession, inbox: str) -> Delivery:
-    """Read and number the lines of all files in the inbox, or of the one file that it names.
+def list_inbox(spark: SparkSession, inbox: str) -> dict[str, str]:
+    """The path of each entry of the inbox, or of the one file that it names, with its batch id."""
+    if not storage.exists(spark, inbox):
+        raise MissingBatchError(f"there is no inbox at {inbox}")
+    names = [name for name in storage.child_names(spark, inbox) if not name.startswith(("_", "."))]
+    paths = [inbox] if storage.is_file(spark, inbox) else [f"{inbox}/{name}" for name in names]
+    return {path: re.sub(_AROUND_BATCH_ID, "", name) for path, name in zip(paths, names)}
+
+
+def read_inbox(
+    spark: SparkSession, inbox: str, batch_ids: Collection[str] | None = None
+) -> Delivery:
+    """Read and number the lines of the given batches of the inbox, or of all.
 
     ``file_id`` is the path of a file, ``line_no`` the position of a line in its file and
     ``arrival_seq`` its position in its batch. A task sees only its own block of a file, so the
     lines are stored once with their position in the block, and the blocks are then added up.
     """
-    if not storage.exists(spark, inbox):
-        raise MissingBatchError(f"there is no inbox at {inbox}")
-    text = spark.read.text(inbox, lineSep="\n", recursiveFileLookup=True)
+    entries = list_inbox(spark, inbox)
+    wanted = set(entries.values() if batch_ids is None else batch_ids)
+    if absent := sorted(wanted - {*entries.values()}):
+        raise MissingBatchError(f"{inbox} has no batch {', '.join(absent)}")
+    paths = [path for path, batch_id in entries.items() if batch_id in wanted]
+    reader = spark.read.format("text").options(lineSep="\n", recursiveFileLookup=True)
+    text = load_listed(spark, reader, [inbox] if len(paths) == len(entries) else paths)
     batch_id = _batch_of(F.col("file_id"), storage.depth(spark, inbox))
     listed = small_frame(spark, [[path] for path in text.inputFiles()], "path string")
     files = listed.select(_without_scheme(F.col("path")).alias("file_id"))
@@ -110,4 +130,4 @@ def _without_scheme(uri: Column) -> Column:
 def _batch_of(path: Column, inbox_depth: int) -> Column:
     steps = F.split(path, "/")
     entry = F.coalesce(F.get(steps, inbox_depth + 1), F.element_at(steps, -1))
-    return F.regexp_replace(entry, r"\Abatch_id=|\.csv(\.\w+)?\z", "")
+    return F.regexp_replace(entry, _AROUND_BATCH_ID, "")

@@ -16,10 +16,15 @@ from mealmill.sources import storage
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
-# By default Spark starts a task for every folder that it lists. One per core is much quicker.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def load_listed(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Load paths, listing their folders with a task per core instead of Spark's task per folder."""
+    with settings(spark, {_LISTING_TASKS: str(core_count(spark))}):
+        return reader.load(paths)
+
+
 @dataclass(frozen=True)
 class FileFormat:
     """A Spark data source with the options under which it reads back what it wrote."""
@@ -74,8 +79,7 @@ class PartitionedFolder:
             return empty_frame(self.spark, self.schema)
         paths = [self.path] if chosen == stored else [f"{self.path}/{name}" for name in chosen]
         reader = self.file_format.reader(self.spark, self.schema).option("basePath", self.path)
-        with settings(self.spark, {_LISTING_TASKS: str(core_count(self.spark))}):
-            return reader.load(paths).select(*self.schema.names)
+        return load_listed(self.spark, reader, paths).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, binding columns by name."""

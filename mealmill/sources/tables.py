@@ -3,10 +3,10 @@
 Plain Parquet has no transactions, so a table must have one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,12 @@ def in_date_order(dates: Iterable[date | None]) -> list[date | None]:
     return sorted(dates, key=lambda day: day or date.max)
 
 
+def is_dated(dates: Collection[date | None]) -> Column:
+    """Whether a row's ``order_date`` is among the dates, which may include the null date."""
+    day = F.col("order_date")
+    return (day.isNotNull() & day.isin(list({*dates} - {None}))) | (day.isNull() & (None in dates))
+
+
 def _parse_dates(listed: str) -> list[date | None]:
     return [None if day == _NO_DATE else date.fromisoformat(day) for day in listed.split()]
 
@@ -52,30 +58,34 @@ class DatedTable(PartitionedFolder):
             if storage.exists(self.spark, f"{self._rewrites}/{name}/dates"):
                 self._publish(f"{self._rewrites}/{name}")
 
+    def clustered(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Cut the rows into equal ranges, so that a busy date or restaurant spans many files."""
+        ranges = [tasks, *self._order] if tasks else self._order
+        by_name = rows.select(*self.schema.names)
+        return by_name.repartitionByRange(*ranges).sortWithinPartitions(*self._order)
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows, binding columns by name."""
-        super().append(self._clustered(rows))
+        super().append(self.clustered(rows))
 
     def replace(self, rows: DataFrame, values: Iterable = ()) -> None:
         """Replace the dates that the rows fall into; other given ones become empty."""
-        super().replace(self._clustered(rows), values)
+        super().replace(self.clustered(rows), values)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows, which must come from elsewhere."""
         self.prepare()
         self.replace(rows, self.partitions())
 
-    def rewrite(
-        self, rows: DataFrame, dates: Sequence[date | None], tasks: int | None = None
-    ) -> None:
-        """Replace the given dates with rows that may be computed from the table itself.
+    def rewrite(self, rows: DataFrame, dates: Sequence[date | None]) -> None:
+        """Replace the given dates with clustered rows, which may come from the table itself.
 
         Spark swaps partitions one by one, so a stop half-way could lose rows that exist nowhere
         else. The new content is therefore stored in full first, and ``prepare`` finishes the swap
         from that copy if need be.
         """
         staged = OwnFolder(self.spark, self._rewrites)
-        self._clustered(rows, tasks).write.parquet(f"{staged.path}/rows")
+        rows.select(*self.schema.names).write.parquet(f"{staged.path}/rows")
         listed = " ".join(str(day or _NO_DATE) for day in dates)
         storage.create_text(self.spark, f"{staged.path}/dates", listed)
         self._publish(staged.path)
@@ -112,12 +122,6 @@ class DatedTable(PartitionedFolder):
         super().replace(rows.sortWithinPartitions(*self._order), _parse_dates(listed))
         storage.create_text(self.spark, staged + _PUBLISHED, listed)
 
-    def _clustered(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
-        """Cut the rows into equal ranges, so that a busy date or restaurant spans many files."""
-        ranges = [tasks, *self._order] if tasks else self._order
-        by_name = rows.select(*self.schema.names)
-        return by_name.repartitionByRange(*ranges).sortWithinPartitions(*self._order)
-
 
 def order_table(spark: SparkSession, path: str) -> DatedTable:
     """The warehouse table of orders, whose key is ``order_id``."""

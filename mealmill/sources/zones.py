@@ -30,8 +30,6 @@ CSV = FileFormat(
 
 FILE_FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV)}
 
-_FEW_BATCHES = 4
-
 
 def batch_id_at(moment: datetime) -> str:
     """The id of a batch that is made at that time."""
@@ -84,12 +82,6 @@ class Zone(PartitionedFolder):
         """The rows of the newest batch; older ones are neither listed nor read."""
         return self.read([self.latest_batch_id()])
 
-    def replace(self, rows: DataFrame, values: Iterable[str] = ()) -> None:
-        """Replace batches. Many are gathered so that each gets few files; a few need no shuffle."""
-        values = list(values)
-        is_few = 0 < len(values) <= _FEW_BATCHES
-        super().replace(rows if is_few else rows.hint("rebalance", self.column), values)
-
 
 class ReceivedZones:
     """The landing zone and the quarantine, side by side so that one write fills both."""

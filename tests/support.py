@@ -89,6 +89,14 @@ def csv_line(**changes):
     return ",".join(f'"{value}"' for value in (ORDER | changes).values())
 
 
+def deliver_files(inbox, **lines_by_batch):
+    """Put a CSV file for each batch into the inbox, and return its path."""
+    inbox.mkdir(exist_ok=True)
+    for batch_id, lines in lines_by_batch.items():
+        (inbox / f"{batch_id}.csv").write_text("\n".join(lines))
+    return str(inbox)
+
+
 def evaluate(spark, function, inputs, kind="string"):
     """The value of a column function for each input, in the order of the inputs."""
     rows = small_frame(spark, enumerate(inputs), f"number long, value {kind}")

@@ -54,7 +54,8 @@ def test_a_stage_without_input_says_so(lake, caplog):
 
 def test_a_nightly_run_tells_its_caller_about_a_failed_batch(spark, lake, tmp_path):
     raw_orders(spark, {"order_timestamp": "soon"}).write.parquet(str(tmp_path / "feed"))
-    assert main(["nightly", str(tmp_path / "feed"), lake.root]) == BATCH_STOPPED
+    arguments = ["nightly", str(tmp_path / "feed"), lake.root, "--feed-format", "parquet"]
+    assert main(arguments) == BATCH_STOPPED
 
 
 def test_a_stream_catches_up_and_stops(spark, lake, tmp_path):

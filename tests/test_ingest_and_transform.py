@@ -8,19 +8,20 @@ from mealmill.plans.recovery import replay_quarantine
 from mealmill.plans.transform import transform_batches
 from mealmill.sources.lake import Lake
 from mealmill.sources.zones import CSV
-from tests.support import CURATED_ORDER, HEADER, csv_line, raw_orders, rows_of, values_of
-
-
-def deliver(folder, **files):
-    folder.mkdir(exist_ok=True)
-    for batch_id, lines in files.items():
-        (folder / f"{batch_id}.csv").write_text("\n".join(lines))
-    return str(folder)
+from tests.support import (
+    CURATED_ORDER,
+    HEADER,
+    csv_line,
+    deliver_files,
+    raw_orders,
+    rows_of,
+    values_of,
+)
 
 
 def test_each_file_is_landed_or_refused_on_its_own(lake, tmp_path, caplog):
     negative, broken = csv_line(price=-1), csv_line(price="abc")
-    inbox = deliver(
+    inbox = deliver_files(
         tmp_path / "inbox",
         dirty=[HEADER, negative, csv_line(), broken],
         empty=[],
@@ -46,14 +47,15 @@ def test_each_file_is_landed_or_refused_on_its_own(lake, tmp_path, caplog):
 
 
 def test_a_corrected_file_replaces_its_batch_in_both_zones(lake, tmp_path):
-    ingest_files(lake, deliver(tmp_path / "inbox", b1=[HEADER, csv_line(), csv_line(price=-1)]))
-    ingest_files(lake, deliver(tmp_path / "inbox", b1=[HEADER, csv_line(), csv_line(price=1)]))
+    for price in (-1, 1):
+        inbox = deliver_files(tmp_path / "inbox", b1=[HEADER, csv_line(), csv_line(price=price)])
+        ingest_files(lake, inbox)
     assert values_of(lake.landing.read(), "price") == [1.0, 300.0]
     assert lake.quarantine.read().count() == 0
 
 
 def test_an_inbox_without_files_has_no_batches(lake, tmp_path):
-    result = ingest_files(lake, deliver(tmp_path / "inbox"))
+    result = ingest_files(lake, deliver_files(tmp_path / "inbox"))
     assert (result.passed, result.stopped, result.batches.count()) == ([], [], 0)
 
 

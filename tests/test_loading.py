@@ -59,6 +59,12 @@ def test_a_replayed_load_adds_nothing(spark, table):
     assert values_of(table.read(), "order_id") == [None, "", "A", "B", "C", "D"]
 
 
+def test_a_batch_that_was_not_deduplicated_adds_each_order_once(spark, table):
+    loaded = append_new_orders(table, batches(spark, b1=["C"], b2=["A", "A", "C", "D", "D"]))
+    assert rows_of(loaded.batches) == [("b1", 1, 1, 0), ("b2", 5, 1, 4)]
+    assert values_of(table.read(), "order_id") == ["A", "B", "C", "D"]
+
+
 def test_stamps_are_whole_seconds_and_ascend_even_if_the_clock_stands_still(spark, lake):
     def clock():
         return datetime(2024, 3, 10, 2, 30, 0, 999)

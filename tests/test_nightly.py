@@ -7,9 +7,18 @@ import pytest
 from mealmill.errors import MissingBatchError, StageOrderError
 from mealmill.plans import nightly
 from mealmill.plans.ingest import ingest_orders
-from mealmill.plans.nightly import NightlyRun
+from mealmill.plans.nightly import FileFeed, NightlyRun, OrderFeed
 from mealmill.plans.recovery import reprocess_landing
-from tests.support import Crash, crash, raw_orders, rows_of, values_of
+from tests.support import (
+    HEADER,
+    Crash,
+    crash,
+    csv_line,
+    deliver_files,
+    raw_orders,
+    rows_of,
+    values_of,
+)
 
 FEED = [
     {"order_id": "A", "rating": 2.0},
@@ -30,7 +39,7 @@ ACCOUNTS = [
 
 @pytest.fixture
 def feed(spark):
-    return raw_orders(spark, *FEED)
+    return OrderFeed(raw_orders(spark, *FEED))
 
 
 def run_until_one_order_is_stored(job, lake, monkeypatch):
@@ -64,7 +73,7 @@ def test_a_run_that_stops_while_loading_resumes_without_redoing_stages(lake, fee
 def test_a_repaired_batch_goes_on_once_its_first_stage_is_retried(spark, lake, feed):
     NightlyRun(lake, feed).run(through=nightly.LOAD)
     repaired = [order | {"order_timestamp": None} for order in FEED]
-    run = NightlyRun(lake, raw_orders(spark, *repaired))
+    run = NightlyRun(lake, OrderFeed(raw_orders(spark, *repaired)))
     run.run_stage(nightly.INGEST, "b2")
     run.run(through=nightly.LOAD)
 
@@ -72,6 +81,21 @@ def test_a_repaired_batch_goes_on_once_its_first_stage_is_retried(spark, lake, f
     assert values_of(lake.orders.read(), "order_id") == ["A", "B", "C", "D"]
 
 
+def test_each_night_reads_only_the_new_files_of_an_inbox(lake, tmp_path):
+    inbox = deliver_files(tmp_path / "inbox", b1=[HEADER, csv_line()], b2=["order_id", "ORD2"])
+    NightlyRun(lake, FileFeed(inbox)).run(through=nightly.INGEST)
+    deliver_files(tmp_path / "inbox", b1=[HEADER], b3=[HEADER, csv_line(), csv_line(order_id="B")])
+
+    run = NightlyRun(lake, FileFeed(inbox))
+    run.run(through=nightly.LOAD)
+
+    assert rows_of(run.accounts()) == [
+        ("b1", "loaded", 1, 0, 0, 0, 0, 1),
+        ("b2", "failed", 0, 0, 0, 0, 0, 0),
+        ("b3", "loaded", 2, 0, 0, 0, 1, 1),
+    ]
+
+
 def test_a_single_stage_takes_the_newest_batch_and_needs_the_stages_before(lake, feed):
     run = NightlyRun(lake, feed)
     run.run_stage(nightly.INGEST)
@@ -83,7 +107,7 @@ def test_a_single_stage_takes_the_newest_batch_and_needs_the_stages_before(lake,
 
 
 def test_reprocessing_completes_a_partly_written_load(lake, feed, monkeypatch):
-    ingest_orders(lake, feed)
+    ingest_orders(lake, feed.orders)
     run_until_one_order_is_stored(lambda: reprocess_landing(lake), lake, monkeypatch)
 
     result = reprocess_landing(lake)
