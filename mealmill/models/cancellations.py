@@ -14,13 +14,9 @@ from mealmill.schemas import CANCELLED
 from mealmill.sources.scratch import materialise
 
 # What is known when an order is placed, with the shrinkage of each. The rating comes later.
-FEATURES = {
-    "order_hour": 15,
-    "is_weekend": 15,
-    "price_bucket": 15,
-    "restaurant_name": 4,
-    "phone": 6,
-}
+FEATURES = {"occasion": 15, "restaurant_name": 4, "phone": 6}
+
+_HOURS_PER_DAY_PART = 3
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +39,13 @@ class Risks(NamedTuple):
 def score_recent_orders(orders: DataFrame, days: int = 14) -> Risks:
     """Score the orders of the last ``days`` days with a model learned from all earlier ones."""
     is_recent = F.col("order_date") > F.date_sub(last_load_date(orders), days)
-    dated = having(orders, "order_id", "order_date").withColumn("cancelled", has_status(CANCELLED))
+    day_part = F.floor(F.col("order_hour") / _HOURS_PER_DAY_PART)
+    dated = having(orders, "order_id", "order_date").withColumns(
+        {
+            "cancelled": has_status(CANCELLED),
+            "occasion": F.struct(day_part, "is_weekend", "price_bucket"),
+        }
+    )
     past = dated.where(~is_recent).withColumn("label", F.col("cancelled").cast("double"))
 
     # Half an order on either side keeps the share off 0 and 1, which have no log odds.

@@ -26,17 +26,19 @@ def recommend_before_holdout(orders: DataFrame, days: int = 14, limit: int = 5)
 
 def recommend(orders: DataFrame, limit: int = 5) -> DataFrame:
     """For each customer, the ``limit`` best untried restaurants, or all if there are fewer."""
+    city = F.when(F.isnotnull("city"), F.xxhash64(lower_case(F.col("city"))))
     visits = materialise(
         completed(orders, "restaurant_name")
         .groupBy("phone", "restaurant_name")
-        .agg(F.max(lower_case(F.col("city"))).alias("city"), F.count("*").alias("orders"))
+        .agg(F.max(city).alias("city"), F.count("*").alias("orders"))
     )
+    # Orders without a city decide a customer's home only if they have no others.
     home = F.max_by("city", F.struct(F.isnotnull("city"), "orders", "city"))
     customers = Lookup(
         visits.groupBy("phone", "city")
         .agg(F.sum("orders").alias("orders"), F.count("*").alias("tried"))
         .groupBy("phone")
-        .agg(F.xxhash64(home).alias("area"), F.sum("tried").alias("tried")),
+        .agg(F.zeroifnull(home).alias("area"), F.sum("tried").alias("tried")),
         ["phone"],
     )
     tried = visits.select("phone", "restaurant_name")

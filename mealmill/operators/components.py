@@ -63,7 +63,7 @@ def _least_hashed_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _rename(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     """Replace the nodes in a column with their labels; those without a label stay."""
-    keyed = labels.view(lambda stored: stored.select("node", "label").toDF(column, "_to"), [column])
+    keyed = labels.with_rows(labels.rows.select("node", "label").toDF(column, "_to"), [column])
     renamed = keyed.attach(rows, "left").withColumn(column, F.coalesce("_to", column))
     return renamed.select(rows.columns)
 

@@ -136,6 +136,6 @@ def curate(landed: DataFrame, strict_times: bool = True) -> Curation:
     """
     failed = (F.col("unreadable_times") > 0) & F.lit(strict_times)
     batches = Lookup(batch_statistics(landed).withColumn("failed", failed), ["batch_id"])
-    medians = batches.view(lambda rows: rows.where("not failed").select("batch_id", "batch_median"))
+    medians = batches.with_rows(batches.rows.where("not failed").select("batch_id", "batch_median"))
     kept = first_in_batch(medians.attach(landed.select(*LANDED_ORDERS.names)))
     return Curation(fill_ratings(refine(kept)).select(*CURATED_ORDERS.names), batches.rows)

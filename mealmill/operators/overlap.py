@@ -52,12 +52,11 @@ def most_similar(
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     scored = pairs.withColumn("similarity", similarity)
     best = materialise(top_rows(scored, ["id"], [F.desc("similarity"), "other_id"], limit))
-    others = sets.view(
-        lambda rows: rows.select("id", "name").toDF("other_id", "neighbour"), ["other_id"]
-    )
+    names = sets.rows.select("id", "name")
     return (
-        others.attach(best)
-        .join(sets.rows.select("id", "name"), "id")
+        sets.with_rows(names.toDF("other_id", "neighbour"), ["other_id"])
+        .attach(best)
+        .join(names, "id")
         .select("name", "position", "neighbour", "shared", "similarity")
     )
 

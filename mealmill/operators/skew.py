@@ -6,7 +6,7 @@ usual case here, joining rows to an aggregate of themselves, does not qualify.
 
 import copy
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -94,13 +94,11 @@ class Lookup:
         self.rows = materialise(rows, path)
         self.is_small = storage.size_in_bytes(rows.sparkSession, path) <= BROADCAST_BYTES
 
-    def view(
-        self, narrow: Callable[[DataFrame], DataFrame], keys: Sequence[str] | None = None
-    ) -> "Lookup":
-        """The same stored table seen through a projection or filter."""
-        seen = copy.copy(self)
-        seen.rows, seen.keys = narrow(self.rows), list(keys or self.keys)
-        return seen
+    def with_rows(self, rows: DataFrame, keys: Sequence[str] | None = None) -> "Lookup":
+        """A lookup that needs no measuring, as its rows are known to be no larger than these."""
+        derived = copy.copy(self)
+        derived.rows, derived.keys = rows, list(keys or self.keys)
+        return derived
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table to the rows: broadcast if small, else shuffled with hot keys split."""

@@ -15,6 +15,7 @@ from mealmill.sources.csv_lines import missing_columns, parse_files
 from mealmill.sources.inbox import read_inbox
 from mealmill.sources.lake import Lake
 from mealmill.sources.scratch import scratch_scope
+from mealmill.sources.zones import gather_small_batches
 
 LANDED, REFUSED = "landed", "refused"
 
@@ -24,6 +25,9 @@ _REPORT = (
 )
 _NO_RECORDS = (0, 0, 0, None, False)
 
+# A feed lies batch by batch, so larger batches than this are written as they come.
+_SMALL_BATCH_ROWS = 100_000
+
 log = logging.getLogger(__name__)
 
 
@@ -70,11 +74,11 @@ def ingest_orders(lake: Lake, orders: DataFrame, limit_pct: float = DIRTY_LIMIT_
     validation.require_columns(orders, ["batch_id", "arrival_seq", *ORDER_FIELDS])
     routed = validation.route(orders).withColumn("original_text", F.lit(None).cast("string"))
     quality = sorted(validation.batch_quality(routed, limit_pct).collect())
-    batch_ids = [row.batch_id for row in quality]
-    lake.received.replace(routed, batch_ids)
+    sizes = {row.batch_id: row.total_records for row in quality}
+    lake.received.replace(gather_small_batches(routed, sizes, _SMALL_BATCH_ROWS), list(sizes))
     validation.raise_alerts(quality)
     report = [(batch_id, LANDED, "", *figures) for batch_id, *figures in quality]
-    return StageResult(batch_ids, [], small_frame(lake.spark, report, _REPORT))
+    return StageResult(list(sizes), [], small_frame(lake.spark, report, _REPORT))
 
 
 def _missing_by_batch(files: DataFrame, headers: DataFrame) -> dict[str, str]:

@@ -1,20 +1,19 @@
 """Transformation: turn landed batches into curated ones."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import Row
 
 from mealmill.operators.curation import curate
 from mealmill.plans.results import StageResult
 from mealmill.session import small_frame
 from mealmill.sources.lake import Lake
 from mealmill.sources.scratch import scratch_scope
+from mealmill.sources.zones import gather_small_batches
 
 CURATED, FAILED = "curated", "failed"
 
-_LARGE_SHARE = 1 / 6
 _REPORT = (
     "batch_id string, outcome string, input_rows long, duplicates_removed long, "
     "remaining_rows long, unreadable_times long"
@@ -38,18 +37,11 @@ def transform_batches(
         failed = sorted(batch_id for batch_id, batch in measured.items() if batch.failed)
         passed = sorted({*batch_ids} - {*failed})
         sizes = {key: batch.remaining_rows for key, batch in measured.items() if not batch.failed}
-        lake.curated.replace(_in_few_files(curation.orders, sizes), passed)
+        lake.curated.replace(gather_small_batches(curation.orders, sizes), passed)
     report = [_report_on(batch_id, measured.get(batch_id)) for batch_id in batch_ids]
     return StageResult(passed, failed, small_frame(lake.spark, report, _REPORT))
 
 
-def _in_few_files(orders: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Gather each small batch, or every task would write a sliver of it. Large ones stay spread."""
-    least = sum(sizes.values()) * _LARGE_SHARE
-    is_large = F.col("batch_id").isin([key for key, rows in sizes.items() if rows >= least])
-    return orders.where(is_large).unionByName(orders.where(~is_large).hint("rebalance", "batch_id"))
-
-
 def _report_on(batch_id: str, batch: Row | None) -> tuple:
     """Log what became of a batch, and return its row of the report. An empty one has no figures."""
     if batch is None:

@@ -53,10 +53,8 @@ def parse_files(lines: DataFrame) -> ParsedFiles:
     places = F.transform(F.lit(list(ORDER_FIELDS)), lambda name: F.array_position(names, name) - 1)
     layout = [places.cast("array<int>").alias("_places"), F.size(names).alias("_width")]
     headers = Lookup(_header_names(lines), ["file_id"])
-    usable = headers.view(
-        lambda files: files.where(F.size(missing_columns(names)) == 0).select("file_id", *layout)
-    )
-    records = _bind(usable.attach(lines.where(_is_record())))
+    usable = headers.rows.where(F.size(missing_columns(names)) == 0).select("file_id", *layout)
+    records = _bind(headers.with_rows(usable).attach(lines.where(_is_record())))
     return ParsedFiles(headers.rows, records.select(*lines.columns, "malformed", *ORDER_FIELDS))
 
 

@@ -1,8 +1,8 @@
 """The inbox: a folder into which headered CSV files of orders are delivered.
 
-Every entry of the inbox is one batch and gives it its id. An entry is a file such as
-``20240101_230000.csv`` (or ``.csv.gz``), or a folder of such files, which are taken in the order
-of their paths. Every file starts with a header of its own.
+The name of an entry of the inbox, up to ``.csv``, is the id of its batch. An entry is a file such
+as ``20240101_230000.csv`` (or ``.csv.gz``), or a folder of such files. The files of a batch are
+taken in the order of their paths, and each starts with a header of its own.
 """
 
 import re
@@ -107,11 +107,11 @@ def write_inbox(lines: DataFrame, inbox: str, lines_per_file: int = LINES_PER_FI
     (
         parted.where(~is_header)
         .unionByName(headers, allowMissingColumns=True)
-        .withColumn("part", F.lpad(F.col("part").cast("string"), 19, "0"))
-        .repartition("batch_id", "part")
-        .sortWithinPartitions("batch_id", "part", F.col("line_no").asc_nulls_first())
-        .select("batch_id", "part", "line_text")
-        .write.partitionBy("batch_id", "part")
+        .withColumn("batch_id", F.format_string("%s.csv.%019d", "batch_id", "part"))
+        .repartition("batch_id")
+        .sortWithinPartitions("batch_id", F.col("line_no").asc_nulls_first())
+        .select("batch_id", "line_text")
+        .write.partitionBy("batch_id")
         .text(inbox, lineSep="\r\n")
     )
 

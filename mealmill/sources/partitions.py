@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -17,6 +17,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def load_listed(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
@@ -25,6 +26,15 @@ def load_listed(spark: SparkSession, reader: DataFrameReader, paths: list[str])
         return reader.load(paths)
 
 
+def _sized_for_writing(spark: SparkSession) -> AbstractContextManager:
+    """Let the smallest task that writes files grow with the cluster, up to 64 MB.
+
+    Spark's fixed 1 MB makes a large cluster shred a load into tiny files, and leaves a small one
+    writing a hundred partitions one after another.
+    """
+    return settings(spark, {_SMALLEST_TASK: f"{min(16 * core_count(spark), 65536)}k"})
+
+
 @dataclass(frozen=True)
 class FileFormat:
     """A Spark data source with the options under which it reads back what it wrote."""
@@ -84,11 +94,12 @@ class PartitionedFolder:
     def append(self, rows: DataFrame) -> None:
         """Add the rows, binding columns by name."""
         writer = self.file_format.writer(rows.select(*self.schema.names))
-        writer.mode("append").partitionBy(self.column).save(self.path)
+        with _sized_for_writing(self.spark):
+            writer.mode("append").partitionBy(self.column).save(self.path)
 
     def replace(self, rows: DataFrame, values: Iterable = ()) -> None:
         """Replace the partitions that the rows fall into; other given ones become empty."""
-        with self.replacing(values):
+        with self.replacing(values), _sized_for_writing(self.spark):
             by_name = rows.select(*self.schema.names)
             self.file_format.replace_partitions(by_name, self.path, self.column)
 

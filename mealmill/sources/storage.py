@@ -46,6 +46,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    files, location = locate(spark, source)
+    if exists(spark, target) or not files.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or the total size of the files in and below a folder."""
     files, location = locate(spark, path)
@@ -60,15 +67,14 @@ def depth(spark: SparkSession, folder: str) -> int:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which readers see whole or not at all."""
-    files, location = locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}")
-    stream = files.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    files, location = locate(spark, draft)
+    stream = files.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not files.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    move(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

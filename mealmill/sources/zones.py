@@ -1,6 +1,7 @@
 """Zones: folders of batches through which orders pass from one stage to the next."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,29 @@ CSV = FileFormat(
 
 FILE_FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV)}
 
+_LARGE_SHARE = 1 / 6
+
 
 def batch_id_at(moment: datetime) -> str:
     """The id of a batch that is made at that time."""
     return f"{moment:%Y%m%d_%H%M%S}"
 
 
+def gather_small_batches(
+    rows: DataFrame, sizes: Mapping[str, int], most_rows: float = math.inf
+) -> DataFrame:
+    """Bring each small batch to one task, so that it is written as one file and not as slivers.
+
+    Batches with a large share of the rows, or with over ``most_rows``, stay spread as they are.
+    """
+    limit = min(most_rows, sum(sizes.values()) * _LARGE_SHARE)
+    large = [batch_id for batch_id, size in sizes.items() if size > limit]
+    if len(large) == len(sizes):
+        return rows
+    is_large = F.col("batch_id").isin(large)
+    return rows.where(is_large).unionByName(rows.where(~is_large).hint("rebalance", "batch_id"))
+
+
 class Zone(PartitionedFolder):
     """One sub-folder per ``batch_id``. Ids sort by age, and an empty batch is still a batch."""
 
@@ -97,8 +115,7 @@ class ReceivedZones:
     def replace(self, routed: DataFrame, batch_ids: Sequence[str]) -> None:
         """Store each row in the zone that its ``zone`` column names, replacing the given batches.
 
-        Both zones get every batch, even if one side has no rows. Orders are read batch by
-        batch, so they are written as they come, without a shuffle.
+        Both zones get every batch, even if one side has no rows.
         """
         rows = routed.select("zone", *ROUTED_ORDERS.names)
         with self.landing.replacing(batch_ids), self.quarantine.replacing(batch_ids):

@@ -73,3 +73,7 @@ class StreamJob(ABC):
         writer = self.writer(stream).option("checkpointLocation", self.path("checkpoint"))
         with settings(self.spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": partitions}):
             return writer.trigger(**trigger).start()
+
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
+        """Process what the stream holds now, and return when that is done."""
+        self.start(stream, state_partitions=state_partitions).awaitTermination()

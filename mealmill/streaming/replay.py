@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from mealmill.session import core_count, shuffle_partitions
 from mealmill.sources import storage
 from mealmill.sources.partitions import PartitionedFolder
-from mealmill.sources.scratch import scratch_path, scratch_scope
 from mealmill.streaming.job import StreamJob
 
 BYTES_PER_MICRO_BATCH = 256 * 1024**3
@@ -29,8 +28,7 @@ def backfill(job: StreamJob, export: str, max_bytes: int = BYTES_PER_MICRO_BATCH
     if job.arrives_by and size > max_bytes:
         rows = job.spark.read.schema(job.input_schema).parquet(export)
         return replay(job, rows, job.arrives_by, math.ceil(size / max_bytes), state_partitions)
-    stream = job.file_source(export, max_bytes)
-    job.start(stream, state_partitions=state_partitions).awaitTermination()
+    job.catch_up(job.file_source(export, max_bytes), state_partitions)
     return job.result()
 
 
@@ -44,20 +42,20 @@ def replay(
     """Deliver the rows to the job's ``feed`` folder in ascending instalments; return its result.
 
     Rows with the same value of ``order`` arrive together. The job catches up and stops after each
-    instalment, so it takes the next from its checkpoint.
+    instalment, so it takes the next from its checkpoint. The rows are divided only once, and an
+    interrupted replay goes on with the instalments that are still waiting.
     """
-    feed = job.path("feed")
-    cuts = _cuts(rows, order, instalments)
-    passed = F.filter(F.array(*cuts), lambda cut: cut < F.col(order))
-    numbered = rows.withColumn("instalment", F.size(passed))
-    with scratch_scope(job.spark):
-        waiting = PartitionedFolder(
-            job.spark, scratch_path(job.spark), numbered.schema, "instalment"
-        )
-        waiting.append(numbered)
-        for number in range(len(cuts) + 1):
-            waiting.read([number]).drop("instalment").write.mode("append").parquet(feed)
-            job.start(job.file_source(feed), state_partitions=state_partitions).awaitTermination()
+    spark, waiting, feed = job.spark, job.path("waiting"), job.path("feed")
+    if not storage.exists(spark, feed):
+        passed = F.filter(F.array(*_cuts(rows, order, instalments)), lambda cut: cut < F.col(order))
+        numbered = rows.withColumn("instalment", F.size(passed))
+        divided = PartitionedFolder(spark, waiting, numbered.schema, "instalment")
+        divided.replace(numbered, range(instalments))
+        storage.make_folder(spark, feed)
+    for number in range(instalments):
+        if not storage.exists(spark, f"{feed}/{number}"):
+            storage.move(spark, f"{waiting}/instalment={number}", f"{feed}/{number}")
+        job.catch_up(job.file_source(f"{feed}/*"), state_partitions)
     return job.result()
 
 

@@ -14,7 +14,7 @@ from mealmill.sources import storage
 from mealmill.sources.snapshot import read_table, table_path
 from mealmill.streaming import monitors, sales, sinks, stages
 from mealmill.streaming.replay import backfill, replay
-from tests.support import ORDER, assert_matches_sql, raw_orders, rows_of, values_of
+from tests.support import ORDER, Crash, assert_matches_sql, crash, raw_orders, rows_of, values_of
 
 
 def forgetful(job):
@@ -35,7 +35,7 @@ def forgetful(job):
 
 def deliver(job, rows):
     rows.write.mode("append").parquet(job.path("feed"))
-    job.start(job.file_source(job.path("feed")), state_partitions=1).awaitTermination()
+    job.catch_up(job.file_source(job.path("feed")), state_partitions=1)
 
 
 def message(spark, message_id, published, **changes):
@@ -91,6 +91,17 @@ def test_batches_may_be_loaded_in_any_grouping(spark, lake, odd_snapshot):
     assert rejected and len(rejected) == len(set(rejected))
 
 
+def test_an_interrupted_replay_delivers_no_row_twice(spark, lake, odd_snapshot, monkeypatch):
+    messages, job = read_table(spark, odd_snapshot, "order_messages"), stages.IngestStream(lake)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(job, "catch_up", crash)
+        replay(job, messages, "message_id", 2)
+
+    routed = replay(job, messages, "message_id", 2)
+
+    assert values_of(routed, "message_id") == values_of(messages, "message_id")
+
+
 def test_an_earlier_message_that_comes_later_takes_its_order_over(spark, lake):
     job = sales.DailyRevenueStream(lake)
     deliver(job, message(spark, 3, published=12, restaurant_name="third"))
