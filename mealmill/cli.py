@@ -25,6 +25,7 @@ from mealmill.plans.summary import DailySummary
 from mealmill.plans.transform import transform_batches
 from mealmill.queries.catalogue import queries_by_name
 from mealmill.session import build_session
+from mealmill.sources.inbox import Inbox
 from mealmill.sources.lake import Lake
 from mealmill.sources.scratch import scratch_scope
 from mealmill.sources.synthetic import write_trial_batch
@@ -61,6 +62,7 @@ _ARGUMENTS = {
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": queries_by_name(), "metavar": "name", "help": "a query listed below"},
     "--batch": {"action": "append", "help": "a batch to take; by default the newest"},
+    "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "--all": {"action": "store_true", "help": "take every batch of the zone"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
 }
@@ -95,7 +97,7 @@ def _generate(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> list[str]:
     """Take the CSV files of an inbox through every stage to the reports."""
-    run = run_end_to_end(spark, options.inbox, options.lake, FILE_FORMATS[options.zone_format])
+    run = run_end_to_end(Inbox(spark, options.inbox, options.multiline), _lake(spark, options))
     stopped = _show_stages(ingested=run.ingested, transformed=run.transformed, loaded=run.loaded)
     _show_reports(run.edition)
     return stopped
@@ -103,7 +105,8 @@ def _run(spark: SparkSession, options: Namespace) -> list[str]:
 
 def _ingest(spark: SparkSession, options: Namespace) -> list[str]:
     """Land the valid records of CSV files and quarantine the rest."""
-    ingested = ingest_files(_lake(spark, options), options.inbox, limit_pct=options.alert_above)
+    inbox = Inbox(spark, options.inbox, options.multiline)
+    ingested = ingest_files(_lake(spark, options), inbox, limit_pct=options.alert_above)
     return _show_stages(ingested=ingested)
 
 
@@ -139,7 +142,7 @@ def _nightly(spark: SparkSession, options: Namespace) -> list[str]:
     if options.feed_format == "parquet":
         feed = nightly.OrderFeed(spark.read.parquet(options.feed))
     else:
-        feed = nightly.FileFeed(options.feed)
+        feed = nightly.FileFeed(Inbox(spark, options.feed, options.multiline))
     run = nightly.NightlyRun(_lake(spark, options), feed)
     if options.stage:
         run.run_stage(options.stage, options.batch)
@@ -214,8 +217,8 @@ def _parser() -> ArgumentParser:
     generate.add_argument("--seed", type=int, default=42)
     generate.add_argument("--batch", help="id of the batch; by default the current time")
 
-    command(_run, "inbox", "lake")
-    ingest = command(_ingest, "inbox", "lake")
+    command(_run, "inbox", "lake", "--multiline")
+    ingest = command(_ingest, "inbox", "lake", "--multiline")
     ingest.add_argument("--alert-above", type=float, default=DIRTY_LIMIT_PCT, metavar="PERCENT")
     transform = command(_transform, "lake", "--batch", "--all")
     transform.add_argument("--lenient-times", action="store_true", help="take bad times as missing")
@@ -224,7 +227,7 @@ def _parser() -> ArgumentParser:
     report = command(_report, "lake")
     report.add_argument("--day", type=date.fromisoformat, help="report on this order date only")
 
-    run_nightly = command(_nightly, "feed", "lake")
+    run_nightly = command(_nightly, "feed", "lake", "--multiline")
     run_nightly.add_argument("--feed-format", choices=["csv", "parquet"], default="csv")
     run_nightly.add_argument("--stage", choices=nightly.STAGES, help="run or retry this stage only")
     run_nightly.add_argument("--batch", help="the batch for --stage; by default the newest")

@@ -2,15 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
-
 from mealmill.plans.ingest import ingest_files
 from mealmill.plans.load import append_new_orders
 from mealmill.plans.report import Edition, report_on_lake
 from mealmill.plans.results import LoadResult, StageResult
 from mealmill.plans.transform import transform_batches
+from mealmill.sources.inbox import Inbox
 from mealmill.sources.lake import Lake
-from mealmill.sources.partitions import PARQUET, FileFormat
 
 
 class Run(NamedTuple):
@@ -22,15 +20,12 @@ class Run(NamedTuple):
     edition: Edition
 
 
-def run_end_to_end(
-    spark: SparkSession, inbox: str, lake_root: str, zone_format: FileFormat = PARQUET
-) -> Run:
+def run_end_to_end(inbox: Inbox, lake: Lake) -> Run:
     """Ingest, transform and load the batches of the inbox, then report on the whole table.
 
     A batch that is refused or fails goes no further and holds up no other. Orders that are
     already loaded are skipped, so a second run over the same files changes nothing.
     """
-    lake = Lake(spark, lake_root, zone_format)
     ingested = ingest_files(lake, inbox)
     transformed = transform_batches(lake, ingested.passed)
     loaded = append_new_orders(lake.orders, lake.curated.read(transformed.passed))

@@ -12,7 +12,7 @@ from mealmill.plans.results import StageResult
 from mealmill.schemas import ORDER_FIELDS
 from mealmill.session import small_frame
 from mealmill.sources.csv_lines import missing_columns, parse_files
-from mealmill.sources.inbox import read_inbox
+from mealmill.sources.inbox import Inbox
 from mealmill.sources.lake import Lake
 from mealmill.sources.scratch import scratch_scope
 from mealmill.sources.zones import gather_small_batches
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 def ingest_files(
     lake: Lake,
-    inbox: str,
+    inbox: Inbox,
     batch_ids: Collection[str] | None = None,
     limit_pct: float = DIRTY_LIMIT_PCT,
 ) -> StageResult:
@@ -44,7 +44,7 @@ def ingest_files(
     that the zones hold afterwards.
     """
     with scratch_scope(lake.spark):
-        delivery = read_inbox(lake.spark, inbox, batch_ids)
+        delivery = inbox.read(batch_ids)
         parsed = parse_files(delivery.lines)
         missing = _missing_by_batch(delivery.files, parsed.headers)
         accepted = [batch_id for batch_id, names in missing.items() if not names]

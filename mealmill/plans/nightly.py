@@ -17,7 +17,7 @@ from mealmill.plans.report import report_on_lake
 from mealmill.plans.results import StageResult
 from mealmill.plans.transform import transform_batches
 from mealmill.session import small_frame
-from mealmill.sources.inbox import list_inbox
+from mealmill.sources.inbox import Inbox
 from mealmill.sources.journal import FAILED, FINISHED, STARTED, Entry, Journal
 from mealmill.sources.lake import Lake
 
@@ -35,7 +35,7 @@ class OrderFeed(NamedTuple):
 
     orders: DataFrame
 
-    def batch_ids(self, lake: Lake) -> list[str]:
+    def batch_ids(self) -> list[str]:
         return [row.batch_id for row in self.orders.select("batch_id").distinct().collect()]
 
     def ingest(self, lake: Lake, batch_ids: Sequence[str]) -> StageResult:
@@ -45,10 +45,10 @@ class OrderFeed(NamedTuple):
 class FileFeed(NamedTuple):
     """An inbox of CSV files."""
 
-    inbox: str
+    inbox: Inbox
 
-    def batch_ids(self, lake: Lake) -> list[str]:
-        return list(list_inbox(lake.spark, self.inbox).values())
+    def batch_ids(self) -> list[str]:
+        return self.inbox.batch_ids()
 
     def ingest(self, lake: Lake, batch_ids: Sequence[str]) -> StageResult:
         return ingest_files(lake, self.inbox, batch_ids)
@@ -65,7 +65,7 @@ class NightlyRun:
         self.lake = lake
         self.feed = feed
         self.journal = Journal(lake.spark, lake.path("journal"))
-        self._progress: dict[str, dict[str, Entry]] = {key: {} for key in feed.batch_ids(lake)}
+        self._progress: dict[str, dict[str, Entry]] = {key: {} for key in feed.batch_ids()}
         self._note(self.journal.entries())
 
     def run(self, through: str = REPORT) -> None:

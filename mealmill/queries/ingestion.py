@@ -9,7 +9,7 @@ from mealmill.analytics import feeds
 from mealmill.operators import validation
 from mealmill.plans.ingest import ingest_files, ingest_orders
 from mealmill.plans.recovery import replay_quarantine
-from mealmill.queries.rehearsal import file_id_of, fresh_lake, restore_inbox, restored_lake
+from mealmill.queries.rehearsal import file_id_of, fresh_lake, restored_inbox, restored_lake
 from mealmill.sources import csv_lines, synthetic
 from mealmill.sources.scratch import materialise, new_folder
 from mealmill.sources.snapshot import read_table
@@ -29,7 +29,7 @@ def check_schema(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def job_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
     """Ingest the CSV files; per file, its outcome and the records in each zone."""
-    batches = ingest_files(fresh_lake(spark), restore_inbox(spark, snapshot)).batches
+    batches = ingest_files(fresh_lake(spark), restored_inbox(spark, snapshot)).batches
     by_file = batches.select(file_id_of(F.col("batch_id")).alias("file_id"), "*")
     return by_file.drop("batch_id", "missing_columns")
 

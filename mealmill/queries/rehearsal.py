@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mealmill.functions.times import time_literal
 from mealmill.plans.results import LoadResult
 from mealmill.session import side_by_side
-from mealmill.sources.inbox import write_inbox
+from mealmill.sources.inbox import Inbox, write_inbox
 from mealmill.sources.lake import Lake
 from mealmill.sources.partitions import PARQUET, FileFormat
 from mealmill.sources.scratch import new_folder
@@ -38,11 +38,11 @@ def restored_lake(spark: SparkSession, snapshot: str, *exports: str) -> Lake:
     return lake
 
 
-def restore_inbox(spark: SparkSession, snapshot: str) -> str:
-    """Turn the snapshot's CSV lines back into files, and return the folder that holds them."""
-    inbox = f"{new_folder(spark)}/inbox"
+def restored_inbox(spark: SparkSession, snapshot: str) -> Inbox:
+    """A fresh inbox in which the snapshot's CSV lines are files again."""
+    inbox = Inbox(spark, f"{new_folder(spark)}/inbox")
     lines = read_table(spark, snapshot, "order_csv_lines")
-    write_inbox(lines.withColumn("batch_id", batch_id_of(F.col("file_id"))), inbox)
+    write_inbox(lines.withColumn("batch_id", batch_id_of(F.col("file_id"))), inbox.path)
     return inbox
 
 

@@ -8,7 +8,7 @@ from mealmill.operators.keys import find_unseen
 from mealmill.plans.end_to_end import run_end_to_end
 from mealmill.plans.report import publish_reports, report_on_lake, run_sql
 from mealmill.plans.summary import DailySummary, touched_dates
-from mealmill.queries.rehearsal import fresh_lake, restore_inbox, restored_lake
+from mealmill.queries.rehearsal import fresh_lake, restored_inbox, restored_lake
 from mealmill.schemas import COMPLETED
 from mealmill.sources.scratch import new_folder
 from mealmill.sources.snapshot import read_table
@@ -88,8 +88,7 @@ def scan_day(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def job_end_to_end(spark: SparkSession, snapshot: str) -> DataFrame:
     """Take the CSV files through every stage into an empty lake; the seven reports on it."""
-    run = run_end_to_end(spark, restore_inbox(spark, snapshot), new_folder(spark))
-    return run.edition.stacked()
+    return run_end_to_end(restored_inbox(spark, snapshot), fresh_lake(spark)).edition.stacked()
 
 
 def daily_summary(spark: SparkSession, snapshot: str) -> DataFrame:

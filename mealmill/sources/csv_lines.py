@@ -1,7 +1,7 @@
 """Order records from the lines of CSV files, each file bound by its own header.
 
 The functions take one row per line: ``file_id``, ``line_no`` (1 is the header) and ``line_text``.
-A record never spans lines, so any number of tasks can share a file.
+Each line is a whole record, so any number of tasks can share a file.
 """
 
 from functools import reduce

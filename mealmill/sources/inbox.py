@@ -7,6 +7,7 @@ taken in the order of their paths, and each starts with a header of its own.
 
 import re
 from collections.abc import Collection
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,64 +32,96 @@ class Delivery(NamedTuple):
     lines: DataFrame
 
 
-def list_inbox(spark: SparkSession, inbox: str) -> dict[str, str]:
-    """The path of each entry of the inbox, or of the one file that it names, with its batch id."""
-    if not storage.exists(spark, inbox):
-        raise MissingBatchError(f"there is no inbox at {inbox}")
-    names = [name for name in storage.child_names(spark, inbox) if not name.startswith(("_", "."))]
-    paths = [inbox] if storage.is_file(spark, inbox) else [f"{inbox}/{name}" for name in names]
-    return {path: re.sub(_AROUND_BATCH_ID, "", name) for path, name in zip(paths, names)}
+@dataclass(frozen=True)
+class Inbox:
+    """The path of an inbox, or of a single file, and how its files are to be read.
 
-
-def read_inbox(
-    spark: SparkSession, inbox: str, batch_ids: Collection[str] | None = None
-) -> Delivery:
-    """Read and number the lines of the given batches of the inbox, or of all.
-
-    ``file_id`` is the path of a file, ``line_no`` the position of a line in its file and
-    ``arrival_seq`` its position in its batch. A task sees only its own block of a file, so the
-    lines are stored once with their position in the block, and the blocks are then added up.
+    By default every line is a record, so that any number of tasks can share a file and a quote
+    that stays open spoils one line only. With ``multiline`` a quoted field may hold line breaks;
+    each file is then read by a single task.
     """
-    entries = list_inbox(spark, inbox)
-    wanted = set(entries.values() if batch_ids is None else batch_ids)
-    if absent := sorted(wanted - {*entries.values()}):
-        raise MissingBatchError(f"{inbox} has no batch {', '.join(absent)}")
-    paths = [path for path, batch_id in entries.items() if batch_id in wanted]
-    reader = spark.read.format("text").options(lineSep="\n", recursiveFileLookup=True)
-    text = load_listed(spark, reader, [inbox] if len(paths) == len(entries) else paths)
-    batch_id = _batch_of(F.col("file_id"), storage.depth(spark, inbox))
-    listed = small_frame(spark, [[path] for path in text.inputFiles()], "path string")
-    files = listed.select(_without_scheme(F.col("path")).alias("file_id"))
-
-    line = F.col("value")
-    scanned = materialise(
-        text.select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-            .otherwise(line)
-            .alias("line_text"),
+
+    spark: SparkSession
+    path: str
+    multiline: bool = False
+
+    def batch_ids(self) -> list[str]:
+        """The batches that have been delivered, oldest first."""
+        return sorted({*self._entries().values()})
+
+    def read(self, batch_ids: Collection[str] | None = None) -> Delivery:
+        """Read and number the lines of the given batches, or of all.
+
+        ``file_id`` is the path of a file, ``line_no`` the position of a line in its file and
+        ``arrival_seq`` its position in its batch. A task sees only its own block of a file, so the
+        lines are stored once with their position in the block, and the blocks are then added up.
+        """
+        text = self._scan(self._paths_of(batch_ids))
+        batch_id = _batch_of(F.col("file_id"), storage.depth(self.spark, self.path))
+        listed = small_frame(self.spark, [[path] for path in text.inputFiles()], "path string")
+        files = listed.select(_without_scheme(F.col("path")).alias("file_id"))
+
+        scanned = materialise(
+            text.select(
+                F.col("_metadata.file_path").alias("_path"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_row"),
+                "line_text",
+            )
         )
-    )
-    blocks = (
-        scanned.groupBy("_path", "_block")
-        .agg(F.min("_row").alias("_first_row"), F.count("*").alias("_lines"))
-        .withColumn("file_id", _without_scheme(F.col("_path")))
-        .withColumn("batch_id", batch_id)
-        .withColumns({"_in_file": _shift("batch_id", "_path"), "_in_batch": _shift("batch_id")})
-    )
-    lines = Lookup(blocks, ["_path", "_block"]).attach(scanned)
-    return Delivery(
-        files.withColumn("batch_id", batch_id),
-        lines.select(
-            "batch_id",
-            (F.col("_row") + F.col("_in_batch")).alias("arrival_seq"),
-            "file_id",
-            (F.col("_row") + F.col("_in_file")).alias("line_no"),
-            "line_text",
-        ),
-    )
+        shifts = {"_in_file": _shift("batch_id", "_path"), "_in_batch": _shift("batch_id")}
+        blocks = (
+            scanned.groupBy("_path", "_block")
+            .agg(F.min("_row").alias("_first_row"), F.count("*").alias("_lines"))
+            .withColumn("file_id", _without_scheme(F.col("_path")))
+            .withColumn("batch_id", batch_id)
+            .withColumns(shifts)
+        )
+        lines = Lookup(blocks, ["_path", "_block"]).attach(scanned)
+        return Delivery(
+            files.withColumn("batch_id", batch_id),
+            lines.select(
+                "batch_id",
+                (F.col("_row") + F.col("_in_batch")).alias("arrival_seq"),
+                "file_id",
+                (F.col("_row") + F.col("_in_file")).alias("line_no"),
+                "line_text",
+            ),
+        )
+
+    def _entries(self) -> dict[str, str]:
+        """The name of each entry with the id of its batch. Like Spark, this skips hidden ones."""
+        if not storage.exists(self.spark, self.path):
+            raise MissingBatchError(f"there is no inbox at {self.path}")
+        return {
+            name: re.sub(_AROUND_BATCH_ID, "", name)
+            for name in storage.child_names(self.spark, self.path)
+            if not name.startswith(("_", "."))
+        }
+
+    def _paths_of(self, batch_ids: Collection[str] | None) -> list[str]:
+        entries = self._entries()
+        delivered = {*entries.values()}
+        wanted = delivered if batch_ids is None else {*batch_ids}
+        if absent := sorted(wanted - delivered):
+            raise MissingBatchError(f"{self.path} has no batch {', '.join(absent)}")
+        if wanted == delivered:
+            return [self.path]
+        return [f"{self.path}/{name}" for name, batch_id in entries.items() if batch_id in wanted]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        """The text of every record, without its line end, as ``line_text``."""
+        line = F.col("value")
+        if self.multiline:
+            # Spark finds where the records end, and hands back the text of any with several fields.
+            reader = self.spark.read.format("csv").schema("only_field string, value string")
+            reader.options(multiLine=True, escape='"', columnNameOfCorruptRecord="value")
+            line = F.coalesce(line, "only_field", F.lit(""))
+        else:
+            reader = self.spark.read.format("text").option("lineSep", "\n")
+        text = load_listed(self.spark, reader.option("recursiveFileLookup", True), paths)
+        without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
+        return text.withColumn("line_text", without_return.otherwise(line))
 
 
 def write_inbox(lines: DataFrame, inbox: str, lines_per_file: int = LINES_PER_FILE) -> None:

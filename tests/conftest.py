@@ -6,6 +6,7 @@ import pytest
 
 from mealmill.operators import skew
 from mealmill.session import build_session, settings
+from mealmill.sources.inbox import Inbox
 from mealmill.sources.lake import Lake
 from tests.odd_snapshot import write_odd_snapshot
 
@@ -27,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -53,6 +55,12 @@ def odd_snapshot(tmp_path_factory):
     return write_odd_snapshot(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def inbox(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    return Inbox(spark, str(tmp_path / "inbox"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

@@ -6,6 +6,7 @@ All names, phones and addresses in the tests are made up.
 import math
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -90,11 +91,9 @@ def csv_line(**changes):
 
 
 def deliver_files(inbox, **lines_by_batch):
-    """Put a CSV file for each batch into the inbox, and return its path."""
-    inbox.mkdir(exist_ok=True)
+    """Put a CSV file for each batch into the inbox."""
     for batch_id, lines in lines_by_batch.items():
-        (inbox / f"{batch_id}.csv").write_text("\n".join(lines))
-    return str(inbox)
+        Path(inbox.path, f"{batch_id}.csv").write_text("\n".join(lines))
 
 
 def evaluate(spark, function, inputs, kind="string"):

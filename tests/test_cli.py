@@ -4,17 +4,17 @@ import pytest
 
 from mealmill.cli import BATCH_STOPPED, COULD_NOT_RUN, SUCCEEDED, main
 from mealmill.streaming.stages import DedupStream
-from tests.support import HEADER, csv_line, raw_orders, rows_of, values_of
+from tests.support import HEADER, csv_line, deliver_files, raw_orders, rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
 @pytest.fixture
-def inbox(tmp_path):
-    (tmp_path / "inbox").mkdir()
+def files(inbox):
+    """The path of an inbox with a valid order and one whose status is in the wrong case."""
     lines = [HEADER, csv_line(), csv_line(order_id="ORD2", order_status="Completed", price=900)]
-    (tmp_path / "inbox" / "20240105_230000.csv").write_text("\n".join(lines))
-    return str(tmp_path / "inbox")
+    deliver_files(inbox, **{"20240105_230000": lines})
+    return inbox.path
 
 
 def test_a_generated_batch_has_1800_clean_and_200_quarantined_orders(lake, tmp_path):
@@ -23,16 +23,16 @@ def test_a_generated_batch_has_1800_clean_and_200_quarantined_orders(lake, tmp_p
     assert (lake.landing.read().count(), lake.quarantine.read().count()) == (1800, 200)
 
 
-def test_a_second_run_over_the_same_files_adds_nothing(lake, inbox, capsys):
-    assert main(["run", inbox, lake.root]) == SUCCEEDED
+def test_a_second_run_over_the_same_files_adds_nothing(lake, files, capsys):
+    assert main(["run", files, lake.root]) == SUCCEEDED
     loaded = rows_of(lake.orders.read())
-    assert main(["run", inbox, lake.root]) == SUCCEEDED
+    assert main(["run", files, lake.root]) == SUCCEEDED
     assert len(loaded) == 1 and rows_of(lake.orders.read()) == loaded
     assert capsys.readouterr().out.count("|Tea House") == 2
 
 
-def test_stages_run_one_by_one_on_the_newest_batch(spark, lake, inbox, tmp_path):
-    assert main(["ingest", inbox, lake.root]) == SUCCEEDED
+def test_stages_run_one_by_one_on_the_newest_batch(spark, lake, files, tmp_path):
+    assert main(["ingest", files, lake.root]) == SUCCEEDED
     for command in ("replay-quarantine", "transform", "load", "summarise", "remask", "compact"):
         assert main([command, lake.root]) == SUCCEEDED
     assert values_of(lake.orders.read(), "order_id") == ["ORD2"]

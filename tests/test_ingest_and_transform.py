@@ -19,10 +19,10 @@ from tests.support import (
 )
 
 
-def test_each_file_is_landed_or_refused_on_its_own(lake, tmp_path, caplog):
+def test_each_file_is_landed_or_refused_on_its_own(lake, inbox, caplog):
     negative, broken = csv_line(price=-1), csv_line(price="abc")
-    inbox = deliver_files(
-        tmp_path / "inbox",
+    deliver_files(
+        inbox,
         dirty=[HEADER, negative, csv_line(), broken],
         empty=[],
         header_only=[HEADER],
@@ -46,16 +46,16 @@ def test_each_file_is_landed_or_refused_on_its_own(lake, tmp_path, caplog):
     assert "missing columns: phone,rating" in caplog.text
 
 
-def test_a_corrected_file_replaces_its_batch_in_both_zones(lake, tmp_path):
+def test_a_corrected_file_replaces_its_batch_in_both_zones(lake, inbox):
     for price in (-1, 1):
-        inbox = deliver_files(tmp_path / "inbox", b1=[HEADER, csv_line(), csv_line(price=price)])
+        deliver_files(inbox, b1=[HEADER, csv_line(), csv_line(price=price)])
         ingest_files(lake, inbox)
     assert values_of(lake.landing.read(), "price") == [1.0, 300.0]
     assert lake.quarantine.read().count() == 0
 
 
-def test_an_inbox_without_files_has_no_batches(lake, tmp_path):
-    result = ingest_files(lake, deliver_files(tmp_path / "inbox"))
+def test_an_inbox_without_files_has_no_batches(lake, inbox):
+    result = ingest_files(lake, inbox)
     assert (result.passed, result.stopped, result.batches.count()) == ([], [], 0)
 
 

@@ -81,10 +81,10 @@ def test_a_repaired_batch_goes_on_once_its_first_stage_is_retried(spark, lake, f
     assert values_of(lake.orders.read(), "order_id") == ["A", "B", "C", "D"]
 
 
-def test_each_night_reads_only_the_new_files_of_an_inbox(lake, tmp_path):
-    inbox = deliver_files(tmp_path / "inbox", b1=[HEADER, csv_line()], b2=["order_id", "ORD2"])
+def test_each_night_reads_only_the_new_files_of_an_inbox(lake, inbox):
+    deliver_files(inbox, b1=[HEADER, csv_line()], b2=["order_id", "ORD2"])
     NightlyRun(lake, FileFeed(inbox)).run(through=nightly.INGEST)
-    deliver_files(tmp_path / "inbox", b1=[HEADER], b3=[HEADER, csv_line(), csv_line(order_id="B")])
+    deliver_files(inbox, b1=[HEADER], b3=[HEADER, csv_line(), csv_line(order_id="B")])
 
     run = NightlyRun(lake, FileFeed(inbox))
     run.run(through=nightly.LOAD)

@@ -17,7 +17,7 @@ from mealmill.errors import MissingBatchError
 from mealmill.functions.csv_fields import MISSING_TEXTS
 from mealmill.session import settings, small_frame
 from mealmill.sources.csv_lines import check_headers, parse_files
-from mealmill.sources.inbox import read_inbox, write_inbox
+from mealmill.sources.inbox import Inbox, write_inbox
 from mealmill.sources.messages import parse_messages
 from tests.support import HEADER, ORDER, csv_line, rows_of, values_of
 
@@ -108,7 +108,7 @@ def test_inbox_lines_keep_their_order_however_the_files_are_split(spark, tmp_pat
     (tmp_path / "b2.csv.gz").write_bytes(gzip.compress(b"first\n\nthird\n"))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        delivery = read_inbox(spark, str(tmp_path))
+        delivery = Inbox(spark, str(tmp_path)).read()
 
     assert values_of(delivery.files, "batch_id") == ["b 1+%", "b 1+%", "b2"]
     assert rows_of(delivery.lines, "batch_id", "arrival_seq", "line_no", "line_text") == [
@@ -119,15 +119,30 @@ def test_inbox_lines_keep_their_order_however_the_files_are_split(spark, tmp_pat
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_multiline_inbox_keeps_quoted_line_breaks(spark, tmp_path, line_end):
+    addresses = ['1, "Mill"\nLane,\n\nEaston', "a long note\n" * 200_000, "\n", "back\\"]
+    orders = [ORDER | {"address": address} for address in addresses]
+    with open(tmp_path / "b1.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, sorted(ORDER, reverse=True), lineterminator=line_end)
+        writer.writeheader()
+        writer.writerows(orders)
+
+    lines = Inbox(spark, str(tmp_path), multiline=True).read().lines
+    records = parse_files(lines).records.orderBy("arrival_seq").collect()
+
+    assert [order_in(record) == order for record, order in zip(records, orders)] == [True] * 4
+
+
 def test_a_single_file_is_an_inbox_of_one_batch(spark, tmp_path):
     (tmp_path / "monday.csv").write_text(HEADER)
-    delivery = read_inbox(spark, str(tmp_path / "monday.csv"))
+    delivery = Inbox(spark, str(tmp_path / "monday.csv")).read()
     assert rows_of(delivery.lines, "batch_id", "line_text") == [("monday", HEADER)]
 
 
 def test_a_missing_inbox_is_named(spark, tmp_path):
     with pytest.raises(MissingBatchError, match="nowhere"):
-        read_inbox(spark, str(tmp_path / "nowhere"))
+        Inbox(spark, str(tmp_path / "nowhere")).read()
 
 
 def test_a_long_batch_is_restored_as_several_files_with_a_header_each(spark, tmp_path):
@@ -135,7 +150,7 @@ def test_a_long_batch_is_restored_as_several_files_with_a_header_each(spark, tmp
     archived = small_frame(spark, rows, "batch_id string, line_no long, line_text string")
     write_inbox(archived, str(tmp_path / "inbox"), lines_per_file=10)
 
-    lines = read_inbox(spark, str(tmp_path / "inbox")).lines.orderBy("arrival_seq").collect()
+    lines = Inbox(spark, str(tmp_path / "inbox")).read().lines.orderBy("arrival_seq").collect()
 
     assert [line.line_text for line in lines if line.line_no == 1] == ["line 1"] * 3
     assert [line.line_text for line in lines if line.line_no > 1] == [row[2] for row in rows[1:]]
