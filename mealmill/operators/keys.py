@@ -1,7 +1,7 @@
 """Checks of incoming order ids against the warehouse's key, which holds across all dates.
 
-Parquet has no index, so a check scans the table's id column. The table is first narrowed to the
-ids that come in: if those are few enough for Spark to broadcast, the table is not shuffled.
+Parquet has no index, so a check scans the table's id column. It shuffles only the part of the table
+that ``narrow_to_incoming`` leaves.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,10 @@ ID_KEY = "_id_key"
 # A check fetches one count per subset of its batches and the table, so 32,768 at most.
 BATCHES_PER_CHECK = 14
 
+# How many stems are broadcast at most, at eight bytes each, and how much a stem may cut off an id.
+MOST_STEMS = 1_000_000
+_CUT_CHARACTERS = (0, 2, 4, 6)
+
 COMPARED_FIELDS = (
     "customer_name",
     "phone",
@@ -57,6 +61,23 @@ def id_key() -> Column:
     return F.coalesce(F.concat("order_id", F.lit("#")), F.lit("")).alias(ID_KEY)
 
 
+def narrow_to_incoming(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Without a shuffle, leave out most stored rows whose id does not come in, and all without id.
+
+    A small load broadcasts hashes of its ids. A large one broadcasts hashes of their stems, the
+    ids less their last characters. Ids are issued in sequence, so a billion new ones have few
+    stems and share hardly any with the table. If even the stems are too many, all ids remain.
+    """
+    keyed = having(stored, "order_id")
+    for cut in _CUT_CHARACTERS:
+        stem = F.xxhash64(F.left("order_id", F.length("order_id") - cut)).alias("_stem")
+        stems = incoming.select(stem).distinct() if cut else incoming.select(stem)
+        if stems.count() <= MOST_STEMS:
+            near = keyed.select("*", stem).join(F.broadcast(stems), "_stem", "left_semi")
+            return near.drop("_stem")
+    return keyed
+
+
 def find_unseen(curated: DataFrame, stored: DataFrame) -> Unseen:
     """For each id that the table lacks, the row of its oldest batch. Null counts as one id.
 
@@ -67,8 +88,8 @@ def find_unseen(curated: DataFrame, stored: DataFrame) -> Unseen:
 
     # The table may hold any number of rows without an id, and one of them stands for all.
     ids = stored.select("order_id")
-    ids = having(ids, "order_id").unionByName(ids.where(F.isnull("order_id")).limit(1))
-    known = ids.select(id_key()).join(incoming, ID_KEY, "left_semi")
+    without_id = ids.where(F.isnull("order_id")).limit(1)
+    known = narrow_to_incoming(ids, curated).unionByName(without_id).select(id_key())
 
     table_first = Window.partitionBy(ID_KEY).orderBy(F.asc_nulls_first("batch_id"))
     skipped = materialise(
@@ -112,7 +133,7 @@ def check_in_turn(
     in_table = 1
 
     incoming = having(curated, "order_id").select("order_id", bit)
-    known = stored.select("order_id").join(incoming, "order_id", "left_semi")
+    known = narrow_to_incoming(stored.select("order_id"), curated)
     patterns = (
         incoming.unionByName(known.withColumn("places", F.lit(in_table)))
         .groupBy("order_id")
@@ -142,8 +163,7 @@ def explain_conflicts(curated: DataFrame, stored: DataFrame) -> DataFrame:
     an id once, so an id's window has at most one row per batch and one from the warehouse.
     """
     incoming = having(curated, "order_id").select("order_id", "batch_id", *COMPARED_FIELDS)
-    comparable = stored.select("order_id", *COMPARED_FIELDS)
-    in_warehouse = comparable.join(incoming, "order_id", "left_semi")
+    in_warehouse = narrow_to_incoming(stored.select("order_id", *COMPARED_FIELDS), curated)
     versions = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("batch_id"))
     known = F.col("known")
     differs = {name: ~F.col(name).eqNullSafe(known[name]) for name in COMPARED_FIELDS}

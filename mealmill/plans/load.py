@@ -17,7 +17,12 @@ from mealmill.analytics.warehouse import load_profile
 from mealmill.errors import LoadVerificationError
 from mealmill.functions.times import time_literal
 from mealmill.operators.dedup import keep_last
-from mealmill.operators.keys import BATCHES_PER_CHECK, check_in_turn, find_unseen
+from mealmill.operators.keys import (
+    BATCHES_PER_CHECK,
+    check_in_turn,
+    find_unseen,
+    narrow_to_incoming,
+)
 from mealmill.operators.skew import Lookup
 from mealmill.operators.tallies import having
 from mealmill.plans.results import LoadResult, UpsertResult
@@ -137,7 +142,7 @@ def upsert_orders(
     load = _Load(table, clock)
     with scratch_scope(table.spark):
         newest = materialise(keep_last(having(curated, "order_id"), ["order_id"], ["batch_id"]))
-        located = load.stored.select("order_id", "order_date")
+        located = narrow_to_incoming(load.stored.select("order_id", "order_date"), newest)
         outdated = Lookup(located.join(newest, "order_id", "left_semi"), ["order_id"])
         leaving, entering = _rows_by_date(outdated.rows), _rows_by_date(newest)
         if dates := in_date_order(leaving | entering):

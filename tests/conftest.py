@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from mealmill.operators import skew
+from mealmill.operators import keys, skew
 from mealmill.session import build_session, settings
 from mealmill.sources.inbox import Inbox
 from mealmill.sources.lake import Lake
@@ -68,8 +68,9 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
-    """Make small data take the plans of huge data: nothing is broadcast and hot keys are split."""
+    """Make small data take the plans of huge data: no table is broadcast, hot keys are split."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keys, "MOST_STEMS", 15)
     monkeypatch.setattr(skew, "SMALLEST_LANE_ROWS", 10)
     values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -6,9 +6,11 @@ import pytest
 
 from mealmill.analytics import exposure, reports, warehouse
 from mealmill.errors import LoadVerificationError, MissingBatchError
+from mealmill.operators import keys
 from mealmill.plans import maintenance
 from mealmill.plans.load import append_new_orders, load_batches, upsert_orders
 from mealmill.plans.summary import DailySummary
+from mealmill.session import small_frame
 from mealmill.sources.partitions import PartitionedFolder
 from tests.support import Crash, crash, curated_orders, rows_of, stored_orders, values_of
 
@@ -51,6 +53,20 @@ def test_a_batch_that_breaks_the_key_is_rejected_and_blocks_no_other(spark, lake
     assert values_of(table.read(), "order_id") == [None, None, "A", "B", "C"]
 
 
+@pytest.mark.parametrize(("most_stems", "remaining"), [(1000, 51), (10, 200), (0, 5000)])
+def test_a_key_check_sees_only_ids_near_incoming_ones(spark, monkeypatch, most_stems, remaining):
+    def ids(*numbers):
+        return small_frame(spark, [[n and f"ORD{n:06d}"] for n in numbers], "order_id string")
+
+    monkeypatch.setattr(keys, "MOST_STEMS", most_stems)
+    stored, incoming = ids(None, *range(1000, 6000)), ids(None, 1234, *range(5950, 6400))
+
+    narrowed = values_of(keys.narrow_to_incoming(stored, incoming), "order_id")
+
+    assert len(narrowed) == remaining
+    assert set(values_of(stored.join(incoming, "order_id"), "order_id")) <= set(narrowed)
+
+
 def test_a_replayed_load_adds_nothing(spark, table):
     curated = batches(spark, b1=["A", "C", None, ""], b2=["C", "D", None])
     first, second = append_new_orders(table, curated), append_new_orders(table, curated)
