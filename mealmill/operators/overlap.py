@@ -41,7 +41,13 @@ def most_similar(
         .withColumn("id", F.monotonically_increasing_id()),
         ["name"],
     )
-    pairs = _sharing_members(sets.attach(memberships.where(~is_hub)), min_shared, hub_sets)
+    ordinary = sets.attach(memberships.where(~is_hub)).drop("name")
+    if len(hubs) < MASK_BITS:
+        meetings = ordinary.join(_as_other(ordinary), "member")
+    else:
+        # The masks are full, so some widespread members are left among the ordinary ones.
+        meetings = _meet_in_blocks(ordinary, "member", hub_sets)
+    pairs = _sharing_members(meetings, min_shared)
     if len(hubs) >= min_shared:
         pairs = (
             pairs.unionByName(_sharing_hubs(sets.rows, limit, min_shared, hub_sets))
@@ -78,7 +84,7 @@ def _as_other(sets: DataFrame) -> DataFrame:
     return sets.withColumnsRenamed({name: f"other_{name}" for name in ("id", "size", "hubs")})
 
 
-def _meet(sets: DataFrame, key: str, block_rows: int) -> DataFrame:
+def _meet_in_blocks(sets: DataFrame, key: str, block_rows: int) -> DataFrame:
     """Join sets to the others with the same key; a key of many sets is shared out in blocks."""
     blocks = F.ceil(F.count("*").over(Window.partitionBy(key)) / block_rows)
     counted = sets.select(key, "id", "size", "hubs", blocks.alias("_block"))
@@ -87,11 +93,10 @@ def _meet(sets: DataFrame, key: str, block_rows: int) -> DataFrame:
     return dealt.join(_as_other(repeated), [key, "_block"])
 
 
-def _sharing_members(memberships: DataFrame, min_shared: int, block_rows: int) -> DataFrame:
+def _sharing_members(meetings: DataFrame, min_shared: int) -> DataFrame:
     """The neighbours that share at least one ordinary member, in both directions."""
     pairs = (
-        _meet(memberships, "member", block_rows)
-        .where(F.col("id") < F.col("other_id"))
+        meetings.where(F.col("id") < F.col("other_id"))
         .groupBy("id", "other_id")
         .agg(
             (F.count("*") + F.max(F.bit_count(_common_hubs()))).alias("shared"),
@@ -117,7 +122,7 @@ def _sharing_hubs(sets: DataFrame, limit: int, min_shared: int, block_rows: int)
     )
     is_first_common_hub = _common_hubs().bitwiseAND(_bit(F.col("hub")) - 1) == 0
     candidates = (
-        _meet(by_hub, "hub", block_rows)
+        _meet_in_blocks(by_hub, "hub", block_rows)
         .where(is_first_common_hub)
         .select("hubs", F.bit_count(_common_hubs()).alias("shared"), "other_id", "other_size")
         .where(F.col("shared") >= min_shared)

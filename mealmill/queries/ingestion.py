@@ -47,7 +47,7 @@ def land_csv_batches(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def route_records(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The zone of every raw order and the rules that it breaks."""
+    """The zone of every raw order and the rules that it breaks; ``split`` parts the two sides."""
     routed = validation.route(read_table(spark, snapshot, "raw_orders"))
     return routed.select("arrival_seq", "batch_id", "order_id", "zone", "reasons")
 

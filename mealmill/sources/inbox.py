@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from mealmill.errors import MissingBatchError
 from mealmill.operators.skew import Lookup
-from mealmill.session import small_frame
+from mealmill.session import shuffle_partitions, small_frame
 from mealmill.sources import storage
 from mealmill.sources.partitions import load_listed
 from mealmill.sources.scratch import materialise
 
-LINES_PER_FILE = 100_000
-
+_FEWEST_LINES_PER_FILE = 5_000
 _AROUND_BATCH_ID = r"^batch_id=|\.csv(\.\w+)?$"
 
 
@@ -124,11 +123,14 @@ class Inbox:
         return text.withColumn("line_text", without_return.otherwise(line))
 
 
-def write_inbox(lines: DataFrame, inbox: str, lines_per_file: int = LINES_PER_FILE) -> None:
+def write_inbox(lines: DataFrame, inbox: str, lines_per_file: int | None = None) -> None:
     """Restore archived lines (``batch_id``, ``line_no``, ``line_text``) as a new inbox.
 
     A long batch becomes several files, each with the header, so that no task writes all of it.
     """
+    if lines_per_file is None:
+        half_a_task = lines.count() // (2 * shuffle_partitions(lines.sparkSession))
+        lines_per_file = max(half_a_task, _FEWEST_LINES_PER_FILE)
     parted = lines.withColumn("part", F.floor(F.greatest("line_no", F.lit(0)) / lines_per_file))
     is_header = F.col("line_no") == 1
     headers = (

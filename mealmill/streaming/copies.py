@@ -6,18 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_redeliveries(messages: DataFrame) -> DataFrame:
+def drop_redeliveries(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Pass each ``message_id`` once. Redeliveries are identical, so any of them will do.
 
+    Ids are remembered for good, or for a ``horizon`` such as ``"7 days"`` after their arrival. A
+    horizon bounds the state, and is exact if the queue redelivers nothing later than that.
+
     Streaming deduplication shuffles every row to the task of its key. Copies are therefore first
     dropped per input partition, so that a storm of one message is absorbed by many tasks.
     """
-    return (
-        messages.withColumn("_source", F.spark_partition_id())
-        .dropDuplicates(["message_id", "_source"])
-        .drop("_source")
-        .dropDuplicates(["message_id"])
-    )
+    rows = messages.withColumn("_source", F.spark_partition_id())
+    if horizon:
+        rows = rows.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", horizon)
+    for keys in (["message_id", "_source"], ["message_id"]):
+        rows = rows.dropDuplicatesWithinWatermark(keys) if horizon else rows.dropDuplicates(keys)
+    return rows.select(messages.columns)
 
 
 def least_copies(

@@ -1,6 +1,6 @@
 """Hour-by-hour monitors of the order queue.
 
-They set no watermark: a delivery counts in the hour of its publication however late it comes.
+No hour is ever closed: a delivery counts in the hour of its publication however late it comes.
 """
 
 from abc import abstractmethod
@@ -21,13 +21,17 @@ from mealmill.streaming.sinks import latest_rows
 
 
 class HourlyMonitor(StreamJob):
-    """Keeps a table of metrics with one row per clock hour, in ``window_start``."""
+    """Keeps a table of metrics with one row per clock hour, in ``window_start``.
+
+    ``horizon`` limits how long a redelivery is recognised; see ``drop_redeliveries``.
+    """
 
     input_schema = MESSAGES
     metric_columns: ClassVar[str]
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, horizon: str | None = None):
         super().__init__(lake)
+        self.horizon = horizon
         schema = f"window_start timestamp_ntz, {self.metric_columns}"
         self.table = latest_rows(self.spark, self.path("metrics"), schema, ["window_start"])
 
@@ -55,14 +59,17 @@ class QualityMonitor(HourlyMonitor):
         "dirty_pct double, alert boolean"
     )
 
-    def __init__(self, lake: Lake, limit_pct: float = validation.DIRTY_LIMIT_PCT):
-        super().__init__(lake)
+    def __init__(
+        self, lake: Lake, horizon: str | None = None, limit_pct: float = validation.DIRTY_LIMIT_PCT
+    ):
+        super().__init__(lake, horizon)
         self.limit_pct = limit_pct
 
     def metrics(self, messages: DataFrame) -> DataFrame:
         routed = validation.route(parse_messages(messages))
+        verdicts = routed.select("message_id", "publish_time", "zone", "malformed")
         hours = _per_hour(
-            drop_redeliveries(routed.select("message_id", "publish_time", "zone", "malformed")),
+            drop_redeliveries(verdicts, self.horizon),
             total_messages=F.count("*"),
             quarantined_messages=F.count_if(~validation.is_clean()),
             malformed_messages=F.count_if("malformed"),
@@ -90,7 +97,7 @@ class DeliveryMonitor(HourlyMonitor):
         timed = parse_messages(messages).select("message_id", "publish_time", lag.alias("lag"))
 
         # Every message comes once with its id, and every delivery once without.
-        both = drop_redeliveries(timed).unionByName(
+        both = drop_redeliveries(timed, self.horizon).unionByName(
             messages.select("publish_time"), allowMissingColumns=True
         )
         deliveries = F.count_if(F.isnull("message_id"))

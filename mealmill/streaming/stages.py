@@ -72,15 +72,23 @@ class DedupStream(StreamJob):
 
 
 class CurationStream(StreamJob):
-    """Turns each valid message into a masked, enriched order. No personal data is stored."""
+    """Turns each valid message into a masked, enriched order. No personal data is stored.
+
+    ``horizon`` limits how long a redelivery is recognised; see ``drop_redeliveries``.
+    """
 
     name = "curate"
     input_schema = schemas.MESSAGES
 
+    def __init__(self, lake: Lake, horizon: str | None = None):
+        super().__init__(lake)
+        self.horizon = horizon
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         valid = validation.split(parse_messages(stream)).clean
-        curated = drop_redeliveries(refine(valid).select(*schemas.CURATED_MESSAGES.names))
-        return curated.writeStream.format("parquet").option("path", self.path("curated"))
+        curated = refine(valid).select(*schemas.CURATED_MESSAGES.names)
+        once = drop_redeliveries(curated, self.horizon)
+        return once.writeStream.format("parquet").option("path", self.path("curated"))
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(schemas.CURATED_MESSAGES).parquet(self.path("curated"))

@@ -112,6 +112,26 @@ def test_an_earlier_message_that_comes_later_takes_its_order_over(spark, lake):
     assert rows_of(job.result()) == [(date(2024, 1, 5), "Tea House", 1, 10.0, 10.0, 4.0)]
 
 
+def test_a_horizon_makes_a_stream_forget_old_messages(spark, lake):
+    job = stages.CurationStream(lake, horizon="1 millisecond")
+    first = message(spark, 1, published=10)
+    deliver(job, first.union(first))
+    deliver(job, message(spark, 2, published=10))
+    deliver(job, first)
+    assert values_of(job.result(), "message_id") == [1, 1, 2]
+
+
+def test_within_its_horizon_a_monitor_counts_late_messages_and_redeliveries(spark, lake):
+    job = monitors.DeliveryMonitor(lake, horizon="1 day")
+    first = message(spark, 1, published=10)
+    deliver(job, first)
+    deliver(job, first.union(message(spark, 2, published=9)))
+    assert rows_of(job.result(), F.hour("window_start"), "messages", "redeliveries") == [
+        (9, 1, 0),
+        (10, 1, 1),
+    ]
+
+
 def test_a_day_is_published_once_and_late_orders_are_set_aside(spark, lake):
     close = datetime(2024, 1, 6, 2)
     job = sales.DayCloseStream(lake, grace=timedelta(hours=2))
