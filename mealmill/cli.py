@@ -13,7 +13,6 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealmill.analytics.warehouse import load_profile
 from mealmill.errors import MealmillError
 from mealmill.operators.validation import DIRTY_LIMIT_PCT
 from mealmill.plans import load, maintenance, nightly, recovery
@@ -121,15 +120,14 @@ def _load(spark: SparkSession, options: Namespace) -> list[str]:
     """Load curated batches into the warehouse table."""
     lake = _lake(spark, options)
     wanted = None if options.all else options.batch or [lake.curated.latest_batch_id()]
-    batch_ids, stopped = lake.curated.batch_ids(wanted), []
+    batch_ids = lake.curated.batch_ids(wanted)
     if options.on_conflict == "reject":
-        stopped = _show_stages(loaded=load.load_batches(lake, batch_ids))
-    elif options.on_conflict == "skip":
-        _show_stages(loaded=load.append_new_orders(lake.orders, lake.curated.read(batch_ids)))
-    else:
-        load.upsert_orders(lake.orders, lake.curated.read(batch_ids))
-    _show("table", load_profile(lake.orders.read()))
-    return stopped
+        return _show_stages(loaded=load.load_batches(lake, batch_ids))
+    curated = lake.curated.read(batch_ids)
+    if options.on_conflict == "skip":
+        return _show_stages(loaded=load.append_new_orders(lake.orders, curated))
+    load.upsert_orders(lake.orders, curated)
+    return []
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:

@@ -6,9 +6,12 @@ There are three ways to treat an id that the table already holds: reject its bat
 """
 
 import logging
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +31,11 @@ from mealmill.operators.tallies import having
 from mealmill.plans.results import LoadResult, UpsertResult
 from mealmill.schemas import WAREHOUSE_ORDERS
 from mealmill.session import small_frame
+from mealmill.sources import storage
 from mealmill.sources.lake import Lake
 from mealmill.sources.scratch import materialise, scratch_scope
 from mealmill.sources.tables import DatedTable, in_date_order
+from mealmill.sources.zones import Zone
 
 Clock = Callable[[], datetime]
 
@@ -41,16 +46,31 @@ _LOAD_REPORT = (
     "rows_before long, rows_inserted long, rows_after long"
 )
 _APPEND_REPORT = "batch_id string, batch_rows long, inserted long, skipped long"
+_CLOSED = ".closed"
 
 log = logging.getLogger(__name__)
 
 
+class _Turn(NamedTuple):
+    """What a strict load did with one batch."""
+
+    batch_id: str
+    outcome: str
+    batch_rows: int
+    conflicting_rows: int
+    rows_before: int
+    rows_inserted: int
+    rows_after: int
+
+
 class _Load:
     """One load of a table: the rows stored so far, the stamp for new ones, and their check."""
 
     def __init__(self, table: DatedTable, clock: Clock):
         table.prepare()
         self.table = table
+        self._attempts = f"{table.path}/_attempts"
+        self._undo_open_attempts()
         self.stored = table.read()
         self.row_count, last_stamp = self.stored.agg(F.count("*"), F.max("loaded_at")).first()
         # Stamps always ascend, even if the clock does not, so a stamp identifies its load.
@@ -79,6 +99,25 @@ class _Load:
             )
         log.info("%d rows were added to %s, which now holds %d", added, self.table.path, expected)
 
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[None]:
+        """If the block does not reach its end, the next load takes out the rows of this stamp."""
+        attempt = f"{self._attempts}/{uuid.uuid4().hex}"
+        storage.create_text(self.table.spark, attempt, self.stamp.isoformat())
+        yield
+        storage.move(self.table.spark, attempt, attempt + _CLOSED)
+
+    def _undo_open_attempts(self) -> None:
+        spark, table = self.table.spark, self.table
+        names = storage.child_names(spark, self._attempts)
+        for attempt in [f"{self._attempts}/{name}" for name in names if "." not in name]:
+            stamp = datetime.fromisoformat(storage.read_text(spark, attempt))
+            is_from_attempt = F.col("loaded_at") == time_literal(stamp)
+            if dates := in_date_order(_rows_by_date(table.read().where(is_from_attempt))):
+                table.rewrite(table.read(dates).where(~is_from_attempt), dates)
+            storage.move(spark, attempt, attempt + _CLOSED)
+            log.warning("the unfinished load of %s was undone", stamp)
+
 
 def load_batches(
     lake: Lake, batch_ids: Iterable[str] | None = None, clock: Clock = datetime.now
@@ -86,27 +125,38 @@ def load_batches(
     """Append the given curated batches, or all, oldest first; reject those that break the key.
 
     A rejected batch changes nothing, so its ids block no later batch. Several batches share each
-    key check and each write, since the cost of both lies in the size of the table.
+    key check and each write, since the cost of both lies in the size of the table. A load that
+    stops half-way is undone by the next, so that its batches do not conflict with their own rows.
     """
     batch_ids = lake.curated.batch_ids(batch_ids)
     load = _Load(lake.orders, clock)
-    loaded, rejected, report = [], [], []
-    for wave in batched(batch_ids, BATCHES_PER_CHECK):
-        curated = lake.curated.read(wave)
-        rows = load.row_count
-        for batch_id, batch_rows, conflicts in check_in_turn(curated, load.stored, wave):
-            outcome, inserted = (REJECTED, 0) if conflicts else (LOADED, batch_rows)
-            before, rows = rows, rows + inserted
-            report.append((batch_id, outcome, batch_rows, conflicts, before, inserted, rows))
-            if conflicts:
-                rejected.append(batch_id)
-                log.error("batch %s is rejected; rows that break the key: %d", batch_id, conflicts)
-            else:
-                loaded.append(batch_id)
-        load.append(lake.curated.read({*wave} & {*loaded}), rows - load.row_count)
-    log.info("the table after the load: %s", load_profile(load.stored).first().asDict())
-    batches = small_frame(lake.spark, report, _LOAD_REPORT)
-    return LoadResult(loaded, rejected, batches, load.stamp, load.stored)
+    with load.all_or_nothing():
+        waves = batched(batch_ids, BATCHES_PER_CHECK)
+        turns = [turn for wave in waves for turn in _load_wave(load, lake.curated, wave)]
+    profile = load_profile(load.stored).first()
+    log.info("the table after the load: %s", profile.asDict())
+    return LoadResult(
+        passed=[turn.batch_id for turn in turns if turn.outcome == LOADED],
+        stopped=[turn.batch_id for turn in turns if turn.outcome == REJECTED],
+        batches=small_frame(lake.spark, turns, _LOAD_REPORT),
+        loaded_at=load.stamp,
+        table=load.stored,
+        profile=profile,
+    )
+
+
+def _load_wave(load: _Load, curated: Zone, batch_ids: Sequence[str]) -> list[_Turn]:
+    checks = check_in_turn(curated.read(batch_ids), load.stored, batch_ids)
+    turns, rows = [], load.row_count
+    for batch_id, batch_rows, conflicts in checks:
+        outcome, inserted = (REJECTED, 0) if conflicts else (LOADED, batch_rows)
+        before, rows = rows, rows + inserted
+        turns.append(_Turn(batch_id, outcome, batch_rows, conflicts, before, inserted, rows))
+        if conflicts:
+            log.error("batch %s is rejected; rows that break the key: %d", batch_id, conflicts)
+    accepted = [turn.batch_id for turn in turns if turn.outcome == LOADED]
+    load.append(curated.read(accepted), rows - load.row_count)
+    return turns
 
 
 def append_new_orders(

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
 @dataclass(frozen=True)
@@ -17,10 +17,14 @@ class StageResult:
 
 @dataclass(frozen=True)
 class LoadResult(StageResult):
-    """A load, with the stamp that marks its rows and the verified table as it stands afterwards."""
+    """A load, with the stamp that marks its rows and the verified table as it stands afterwards.
+
+    A strict load also reports the table's ``profile``; loads that run often spare that scan.
+    """
 
     loaded_at: datetime
     table: DataFrame
+    profile: Row | None = None
 
 
 @dataclass(frozen=True)

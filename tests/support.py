@@ -5,6 +5,7 @@ All names, phones and addresses in the tests are made up.
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -59,6 +60,20 @@ def crash(*arguments, **options):
     raise Crash
 
 
+@contextmanager
+def crashing_after_append(monkeypatch, table, condition):
+    """Let the block's first append store only the rows that meet the condition, and then crash."""
+    append = table.append
+
+    def append_some(rows):
+        append(rows.where(condition))
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(table, "append", append_some)
+        yield
+
+
 def _frame(spark, schema, base, changes):
     rows = [
         base | {"arrival_seq": number, "order_id": f"ORD{number}"} | change

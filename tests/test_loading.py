@@ -12,7 +12,15 @@ from mealmill.plans.load import append_new_orders, load_batches, upsert_orders
 from mealmill.plans.summary import DailySummary
 from mealmill.session import small_frame
 from mealmill.sources.partitions import PartitionedFolder
-from tests.support import Crash, crash, curated_orders, rows_of, stored_orders, values_of
+from tests.support import (
+    Crash,
+    crash,
+    crashing_after_append,
+    curated_orders,
+    rows_of,
+    stored_orders,
+    values_of,
+)
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -53,6 +61,21 @@ def test_a_batch_that_breaks_the_key_is_rejected_and_blocks_no_other(spark, lake
     assert values_of(table.read(), "order_id") == [None, None, "A", "B", "C"]
 
 
+def test_a_strict_load_that_stops_half_way_is_undone_by_the_next(spark, lake, table, monkeypatch):
+    on_monday = {"order_date": MONDAY}
+    lake.curated.replace(curated_orders(spark, on_monday, {"order_id": None}, {"order_id": "last"}))
+    with crashing_after_append(monkeypatch, table, "order_id is distinct from 'last'"):
+        load_batches(lake)
+    assert table.read().count() == 4
+
+    loaded = load_batches(lake)
+
+    assert rows_of(loaded.batches) == [("b1", "loaded", 3, 0, 2, 3, 5)]
+    assert loaded.profile.total_orders == 5
+    assert load_batches(lake).stopped == ["b1"]
+    assert values_of(table.read(), "order_id") == [None, "A", "B", "ORD1", "last"]
+
+
 @pytest.mark.parametrize(("most_stems", "remaining"), [(1000, 51), (10, 200), (0, 5000)])
 def test_a_key_check_sees_only_ids_near_incoming_ones(spark, monkeypatch, most_stems, remaining):
     def ids(*numbers):

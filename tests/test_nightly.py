@@ -11,8 +11,8 @@ from mealmill.plans.nightly import FileFeed, NightlyRun, OrderFeed
 from mealmill.plans.recovery import reprocess_landing
 from tests.support import (
     HEADER,
-    Crash,
     crash,
+    crashing_after_append,
     csv_line,
     deliver_files,
     raw_orders,
@@ -42,20 +42,9 @@ def feed(spark):
     return OrderFeed(raw_orders(spark, *FEED))
 
 
-def run_until_one_order_is_stored(job, lake, monkeypatch):
-    write = lake.orders.append
-
-    def write_one_then_crash(rows):
-        write(rows.where("order_id = 'A'"))
-        raise Crash
-
-    with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(lake.orders, "append", write_one_then_crash)
-        job()
-
-
 def test_a_run_that_stops_while_loading_resumes_without_redoing_stages(lake, feed, monkeypatch):
-    run_until_one_order_is_stored(NightlyRun(lake, feed).run, lake, monkeypatch)
+    with crashing_after_append(monkeypatch, lake.orders, "order_id = 'A'"):
+        NightlyRun(lake, feed).run()
     monkeypatch.setattr(nightly, "ingest_orders", crash)
     monkeypatch.setattr(nightly, "transform_batches", crash)
 
@@ -108,7 +97,8 @@ def test_a_single_stage_takes_the_newest_batch_and_needs_the_stages_before(lake,
 
 def test_reprocessing_completes_a_partly_written_load(lake, feed, monkeypatch):
     ingest_orders(lake, feed.orders)
-    run_until_one_order_is_stored(lambda: reprocess_landing(lake), lake, monkeypatch)
+    with crashing_after_append(monkeypatch, lake.orders, "order_id = 'A'"):
+        reprocess_landing(lake)
 
     result = reprocess_landing(lake)
 
