@@ -34,6 +34,14 @@ def job_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
     return by_file.drop("batch_id", "missing_columns")
 
 
+def sink_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Ingest the CSV files; every rejected line with its reasons, as the quarantine holds it."""
+    lake = fresh_lake(spark)
+    ingest_files(lake, restored_inbox(spark, snapshot))
+    file_id = file_id_of(F.col("batch_id")).alias("file_id")
+    return lake.quarantine.read().select(file_id, "order_id", "reasons", "original_text")
+
+
 def scan_latest_batch(spark: SparkSession, snapshot: str) -> DataFrame:
     """The newest batch of the landing zone."""
     return restored_lake(spark, snapshot, "landed_orders").landing.read_latest()

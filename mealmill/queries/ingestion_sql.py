@@ -66,6 +66,13 @@ FROM {_FILES} LEFT JOIN ({CSV_RECORDS}) USING (file_id)
 GROUP BY file_id, is_valid
 """
 
+QUARANTINED_LINES = f"""
+SELECT file_id, order_id, CASE WHEN malformed THEN 'malformed' ELSE {sql.REASONS} END AS reasons,
+    line_text AS original_text
+FROM ({CSV_RECORDS}) JOIN order_csv_lines USING (file_id, line_no)
+WHERE reasons <> ''
+"""
+
 LATEST_BATCH = """
 SELECT * FROM landed_orders WHERE batch_id = (SELECT max(batch_id) FROM landed_orders)
 """

@@ -22,6 +22,7 @@ STATEMENTS = {
     ingestion.scan_csv: ingestion_sql.CSV_RECORDS,
     ingestion.check_schema: ingestion_sql.HEADER_CHECK,
     ingestion.job_ingest: ingestion_sql.INGESTED_FILES,
+    ingestion.sink_quarantine: ingestion_sql.QUARANTINED_LINES,
     ingestion.scan_latest_batch: ingestion_sql.LATEST_BATCH,
     ingestion.land_csv_batches: ingestion_sql.LANDED_AS_CSV,
     ingestion.route_records: ingestion_sql.ROUTED_RECORDS,
