@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from mealmill.operators.skew import Lookup
 from mealmill.sources.scratch import materialise
 
-# The size at which a graph is no longer worth another pass over the cluster.
-EDGES_PER_TASK = 100_000
-
 
 def link_by_key(rows: DataFrame, node: str, key: str) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes sharing a non-null key.
@@ -25,40 +22,42 @@ def link_by_key(rows: DataFrame, node: str, key: str) -> DataFrame:
     return Lookup(shared, [key]).attach(rows).select("a", F.col(node).alias("b")).where("a != b")
 
 
-def with_component(
-    nodes: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: a node that is the same for all nodes that the edges connect.
 
-    The graph is contracted at random (Bögeholz, Brand and Todor, 2020): every node is renamed to
-    the neighbour, or itself, with the least hash. That removes a constant share of the nodes, so
-    the number of passes is logarithmic even for one long chain. Each pass is stored.
+    The graph is contracted at random until no edge is left (Łącki, Mirrokni and Włodarczyk, 2018):
+    every node is renamed to the one with the least hash within two steps. That folds a star at
+    once and removes a constant share of any graph, so the number of passes is logarithmic even for
+    one long chain. Each pass is stored.
     """
     renamings = []
-    edges = materialise(edges)
-    while edges.count() > edges_per_task:
-        renaming = Lookup(_least_hashed_neighbours(edges, seed=len(renamings)), ["node"])
+    edges = materialise(edges.where("a != b"))
+    while not edges.isEmpty():
+        renaming = _least_hashed_within_two_steps(edges, seed=len(renamings))
         renamings.append(renaming)
         renamed = _rename(_rename(edges, "a", renaming), "b", renaming).where("a != b")
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         edges = materialise(renamed.select(*ends).distinct())
 
-    labels = Lookup(_label_remainder(edges), ["node"])
+    labelled = nodes.withColumn("component", F.col(node))
+    if not renamings:
+        return labelled
+    labels = renamings.pop()
     for renaming in reversed(renamings):
         labels = Lookup(_rename(renaming.rows, "label", labels), ["node"])
-    return _rename(nodes.withColumn("component", F.col(node)), "component", labels)
-
+    return _rename(labelled, "component", labels)
 
-def _least_hashed_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def hashed(name: str):
-        return F.xxhash64(F.lit(seed), name)
 
-    lesser_end = F.when(hashed("a") <= hashed("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("label"))
-        .groupBy("node")
-        .agg(F.min_by("label", hashed("label")).alias("label"))
-    )
+def _least_hashed_within_two_steps(edges: DataFrame, seed: int) -> Lookup:
+    offers = [
+        F.struct(F.col(to).alias("node"), F.col(offered).alias("label"))
+        for to in "ab"
+        for offered in "ab"
+    ]
+    offers = edges.select(F.inline(F.array(*offers)))
+    least = F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")
+    one_step = Lookup(offers.groupBy("node").agg(least), ["node"])
+    return Lookup(_rename(offers, "label", one_step).groupBy("node").agg(least), ["node"])
 
 
 def _rename(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
@@ -66,29 +65,3 @@ def _rename(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     keyed = labels.with_rows(labels.rows.select("node", "label").toDF(column, "_to"), [column])
     renamed = keyed.attach(rows, "left").withColumn(column, F.coalesce("_to", column))
     return renamed.select(rows.columns)
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label what is left of the graph once it is known to be small enough for one task."""
-
-    # Defined here so that it travels with the task; executors need not have this package.
-    def label(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(b)] = root(a)
-        if parent:
-            columns = {"node": list(parent), "label": [root(node) for node in parent]}
-            kind = batch["a"].type
-            yield pa.record_batch({name: pa.array(nodes, kind) for name, nodes in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "label").schema)

@@ -27,7 +27,7 @@ class OwnFolder:
         self._files.delete(self._location, True)
 
 
-_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_scopes: ContextVar[tuple[OwnFolder, ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,14 +45,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which stays until the cluster clears it."""
-    return OwnFolder(spark, shared_folder(spark)).path
+    """A new, empty folder at a ``scratch_path``."""
+    path = scratch_path(spark)
+    storage.make_folder(spark, path)
+    return path
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path inside the current ``scratch_scope``, or in the shared folder outside one."""
-    scope = _scope.get()
-    parent = scope.path if scope else shared_folder(spark).rstrip("/")
+    return _unused_path(spark, _scopes.get())
+
+
+def _unused_path(spark: SparkSession, scopes: tuple[OwnFolder, ...]) -> str:
+    parent = scopes[-1].path if scopes else shared_folder(spark).rstrip("/")
     return f"{parent}/mealmill-{uuid.uuid4().hex}"
 
 
@@ -60,11 +65,11 @@ def scratch_path(spark: SparkSession) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove everything that is materialised inside the block when the block ends."""
     folder = OwnFolder(spark, shared_folder(spark))
-    token = _scope.set(folder)
+    token = _scopes.set((*_scopes.get(), folder))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         folder.remove()
 
 
@@ -81,5 +86,5 @@ def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Materialise a result that must stay readable after the current ``scratch_scope``."""
-    return materialise(rows, f"{new_folder(rows.sparkSession)}/rows")
+    """Materialise a result that outlives the current ``scratch_scope``, but not one around it."""
+    return materialise(rows, _unused_path(rows.sparkSession, _scopes.get()[:-1]))

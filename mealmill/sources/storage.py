@@ -65,13 +65,24 @@ def depth(spark: SparkSession, folder: str) -> int:
     return files.makeQualified(location).depth()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelt out."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which readers see whole or not at all."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which readers see whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"
     files, location = locate(spark, draft)
     stream = files.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)

@@ -35,14 +35,11 @@ def is_one_typo_apart(a, b):
     return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 20])
-def test_components_of_a_long_chain_a_star_and_stray_edges(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_stray_edges(spark):
     draws = random.Random(5)
     edges = [*pairwise(range(200)), *[(200, leaf) for leaf in range(201, 350)]]
     edges += [tuple(draws.sample(range(350, 500), 2)) for _ in range(70)]
-    found = with_component(
-        spark.range(500), "id", small_frame(spark, edges, "a long, b long"), edges_per_task
-    )
+    found = with_component(spark.range(500), "id", small_frame(spark, edges, "a long, b long"))
     assert sets_by_label(rows_of(found)) == connected_sets(range(500), edges)
 
 
