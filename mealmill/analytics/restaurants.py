@@ -186,7 +186,7 @@ def name_clusters(orders: DataFrame) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
         .select("id", F.explode(F.array(*digests)).alias("pattern"))
     )
-    clustered = with_component(names, "id", link_by_key(patterns, "id", "pattern"))
+    clustered = materialise(with_component(names, "id", link_by_key(patterns, "id", "pattern")))
     commonest = F.min_by("restaurant_name", F.struct(-F.col("order_rows"), "restaurant_name"))
     clusters = clustered.groupBy("component").agg(
         commonest.alias("canonical_name"),

@@ -1,20 +1,32 @@
 """For every set, the sets most similar to it by their shared members; exactly.
 
 Counting shared members means visiting, for each member, the pairs of sets that it is in. That is
-cheap for a member of a few sets and ruinous for a hub, a member of nearly all, such as the token of
-a guest account. Hubs are therefore never paired out. Each set carries its hubs as a bit mask, and
-the hubs that two sets share are read off their masks.
+cheap for a member of a few sets and ruinous for a hub, a member of very many, such as the token of
+a guest account. So only ordinary members are paired out, and each set carries its hubs as a bit
+mask, from which shared hubs are read off.
+
+Neighbours by hubs alone are then found with a prefix filter (Xiao et al., 2009). The neighbours
+known so far give each set a similarity to beat. Its hubs are ordered rarest first, and it is joined
+only on those from which enough hubs remain to beat that. The worst case stays quadratic, as for any
+exact method: many sets with unrelated masks and no close neighbour.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.operators.ranking import top_rows
 from mealmill.operators.skew import Lookup
+from mealmill.session import small_frame
 from mealmill.sources.scratch import materialise
 
 HUB_SETS = 200
-MASK_BITS = 63
+MOST_HUBS = 1024
+# How many sets with adjacent masks are compared for a first similarity to beat.
+_TRIAL_SETS = 64
+_SET = ("id", "size", "hubs")
 
 
 def most_similar(
@@ -27,111 +39,161 @@ def most_similar(
     ``similarity``. The most widespread members that are in over ``hub_sets`` sets are the hubs;
     the choice changes the cost and never the result.
     """
-    memberships = materialise(memberships.distinct())
+    memberships = materialise(memberships.dropna().distinct())
     spread = memberships.groupBy("member").count().where(F.col("count") > hub_sets)
-    hubs = [row.member for row in spread.orderBy(F.desc("count"), "member").take(MASK_BITS)]
-    is_hub = F.col("member").isin(hubs)
+    hubs = [row.member for row in spread.orderBy(F.desc("count"), "member").take(MOST_HUBS)]
+    rarest_first = small_frame(spread.sparkSession, enumerate(hubs[::-1]), "hub int, member string")
+    memberships = memberships.join(F.broadcast(rarest_first), "member", "left")
+    masks = _Masks(len(hubs))
 
     # Ids ascend with the names, so that ties can be broken before the names are joined back.
     sets = Lookup(
         memberships.groupBy("name")
-        .agg(F.count("*").alias("size"), F.bit_or(_hub_bit(hubs)).alias("hubs"))
+        .agg(F.count("*").alias("size"), masks.of_all(F.col("hub")).alias("hubs"))
         .where(F.col("size") >= min_shared)
         .orderBy("name")
         .withColumn("id", F.monotonically_increasing_id()),
         ["name"],
     )
-    ordinary = sets.attach(memberships.where(~is_hub)).drop("name")
-    if len(hubs) < MASK_BITS:
+    ordinary = sets.attach(memberships.where(F.isnull("hub"))).select("member", *_SET)
+    if len(hubs) < MOST_HUBS:
         meetings = ordinary.join(_as_other(ordinary), "member")
     else:
         # The masks are full, so some widespread members are left among the ordinary ones.
-        meetings = _meet_in_blocks(ordinary, "member", hub_sets)
-    pairs = _sharing_members(meetings, min_shared)
+        meetings = meet_in_blocks(ordinary, _as_other(ordinary), "member", hub_sets)
+    pairs = _sharing_members(meetings, masks, min_shared)
     if len(hubs) >= min_shared:
-        pairs = (
-            pairs.unionByName(_sharing_hubs(sets.rows, limit, min_shared, hub_sets))
-            .groupBy("id", "other_id", "sizes")
-            .agg(F.max("shared").alias("shared"))
-        )
+        eligible = sets.rows.select(*_SET).where(masks.count(F.col("hubs")) >= min_shared)
+        known = _best(_merged(pairs, _trial_pairs(eligible, masks, min_shared)), limit)
+        pairs = _merged(known, _sharing_hubs(eligible, known, masks, limit, min_shared, hub_sets))
 
-    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
-    scored = pairs.withColumn("similarity", similarity)
-    best = materialise(top_rows(scored, ["id"], [F.desc("similarity"), "other_id"], limit))
     names = sets.rows.select("id", "name")
     return (
         sets.with_rows(names.toDF("other_id", "neighbour"), ["other_id"])
-        .attach(best)
+        .attach(_best(pairs, limit))
         .join(names, "id")
         .select("name", "position", "neighbour", "shared", "similarity")
     )
 
 
-def _hub_bit(hubs: list[str]) -> Column:
-    place = F.array_position(F.lit(hubs).cast("array<string>"), F.col("member")).cast("int") - 1
-    return F.when(F.col("member").isin(hubs), _bit(place)).otherwise(0)
+def meet_in_blocks(rows: DataFrame, others: DataFrame, key: str, block_rows: int) -> DataFrame:
+    """Join two frames on a key, sharing the rows of a frequent key out in blocks."""
+    blocks = Lookup(rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_block")), [key])
+    own_block = F.pmod(F.xxhash64(*rows.columns), "_block")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_block") - 1))
+    dealt = blocks.attach(rows).withColumn("_block", own_block)
+    return dealt.join(blocks.attach(others).withColumn("_block", every_block), [key, "_block"])
+
+
+class _Masks:
+    """Expressions on sets of hubs, held as arrays of 64-bit words; hub 0 is the highest bit."""
+
+    def __init__(self, n_hubs: int):
+        self._n_hubs = n_hubs
+        self._words = range(max(-(-n_hubs // 64), 1))
 
+    def of_all(self, hub: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), 63 - hub % 64)
+        in_word = [F.when(F.shiftright(hub, 6) == word, bit).otherwise(0) for word in self._words]
+        return F.array(*map(F.bit_or, in_word))
 
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    def count(self, mask: Column) -> Column:
+        return reduce(add, [F.bit_count(mask[word]) for word in self._words])
 
+    def shared(self) -> Column:
+        common = [F.col("hubs")[word].bitwiseAND(F.col("other_hubs")[word]) for word in self._words]
+        return reduce(add, map(F.bit_count, common))
 
-def _common_hubs() -> Column:
-    return F.col("hubs").bitwiseAND(F.col("other_hubs"))
+    def by_hub(self, sets: DataFrame, left: str) -> DataFrame:
+        """A row per set and ``hub``, with the number of its hubs that are ``left`` from there on."""
+        hubs = F.filter(
+            F.sequence(F.lit(self._n_hubs - 1), F.lit(0)),
+            lambda hub: F.bit_get(F.col("hubs")[F.shiftright(hub, 6)], 63 - hub % 64) == 1,
+        )
+        exploded = sets.select("*", F.posexplode(hubs).alias(left, "hub"))
+        return exploded.withColumn(left, F.col(left) + 1)
 
 
 def _as_other(sets: DataFrame) -> DataFrame:
-    return sets.withColumnsRenamed({name: f"other_{name}" for name in ("id", "size", "hubs")})
+    return sets.withColumnsRenamed({name: f"other_{name}" for name in _SET})
+
+
+def _sizes() -> Column:
+    return (F.col("size") + F.col("other_size")).alias("sizes")
+
+
+def _similarity(shared: Column, sizes: Column) -> Column:
+    return shared / (sizes - shared)
 
 
-def _meet_in_blocks(sets: DataFrame, key: str, block_rows: int) -> DataFrame:
-    """Join sets to the others with the same key; a key of many sets is shared out in blocks."""
-    blocks = F.ceil(F.count("*").over(Window.partitionBy(key)) / block_rows)
-    counted = sets.select(key, "id", "size", "hubs", blocks.alias("_block"))
-    dealt = counted.withColumn("_block", F.pmod(F.xxhash64("id"), "_block"))
-    repeated = counted.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_block") - 1)))
-    return dealt.join(_as_other(repeated), [key, "_block"])
+def _merged(pairs: DataFrame, more: DataFrame) -> DataFrame:
+    """A pair that was found twice has its full count where ordinary members were counted too."""
+    together = pairs.select(more.columns).union(more)
+    return together.groupBy("id", "other_id", "sizes").agg(F.max("shared").alias("shared"))
 
 
-def _sharing_members(meetings: DataFrame, min_shared: int) -> DataFrame:
+def _best(pairs: DataFrame, limit: int) -> DataFrame:
+    scored = pairs.withColumn("similarity", _similarity(F.col("shared"), F.col("sizes")))
+    return materialise(top_rows(scored, ["id"], [F.desc("similarity"), "other_id"], limit))
+
+
+def _sharing_members(meetings: DataFrame, masks: _Masks, min_shared: int) -> DataFrame:
     """The neighbours that share at least one ordinary member, in both directions."""
     pairs = (
         meetings.where(F.col("id") < F.col("other_id"))
-        .groupBy("id", "other_id")
-        .agg(
-            (F.count("*") + F.max(F.bit_count(_common_hubs()))).alias("shared"),
-            F.max(F.col("size") + F.col("other_size")).alias("sizes"),
-        )
+        .groupBy("id", "other_id", _sizes())
+        .agg((F.count("*") + F.max(masks.shared())).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
     mirrored = F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id"))
     return pairs.select(F.inline(F.array(F.struct("id", "other_id"), mirrored)), "shared", "sizes")
 
 
-def _sharing_hubs(sets: DataFrame, limit: int, min_shared: int, block_rows: int) -> DataFrame:
-    """The neighbours by hubs alone that can make a ranking.
+def _trial_pairs(sets: DataFrame, masks: _Masks, min_shared: int) -> DataFrame:
+    """Some good neighbours at linear cost: sets whose masks sort together share their rare hubs."""
+    group = F.floor(F.monotonically_increasing_id() / _TRIAL_SETS)
+    grouped = materialise(sets.orderBy("hubs", "size", "id").withColumn("group", group))
+    return (
+        grouped.join(_as_other(grouped), "group")
+        .select("id", "other_id", masks.shared().alias("shared"), _sizes())
+        .where((F.col("id") != F.col("other_id")) & (F.col("shared") >= min_shared))
+    )
 
-    Of the sets that share equally many hubs with a given one, the smaller are the more similar.
-    So only the smallest ``limit``, and one more in case it is the given set itself, can be ranked
-    on hubs alone. That prunes first each mask's sets, and then each mask's candidates.
+
+def _sharing_hubs(
+    sets: DataFrame, known: DataFrame, masks: _Masks, limit: int, min_shared: int, block_rows: int
+) -> DataFrame:
+    """The neighbours by hubs alone that can still make a ranking.
+
+    Of the sets with one mask, the smaller are the more similar to any other. So only the smallest
+    ``limit``, and one more in case it is the given set itself, can be ranked on hubs alone. Sets
+    that are equal in mask and size search together.
     """
-    eligible = sets.where(F.bit_count("hubs") >= min_shared)
-    smallest = top_rows(eligible, ["hubs"], ["size", "id"], limit + 1)
-    by_hub = smallest.withColumn("hub", F.explode(F.lit(list(range(MASK_BITS))))).where(
-        F.bit_get("hubs", "hub") == 1
+    last_known = known.where(F.col("position") == limit).select("id", "similarity")
+    searches = (
+        sets.join(last_known, "id", "left")
+        .groupBy("hubs", "size")
+        .agg(F.min(F.zeroifnull("similarity")).alias("to_beat"))
     )
-    is_first_common_hub = _common_hubs().bitwiseAND(_bit(F.col("hub")) - 1) == 0
+    left, other_left, to_beat = F.col("left"), F.col("other_left"), F.col("to_beat")
+    probes = masks.by_hub(searches, "left")
+    probes = materialise(probes.where((left >= min_shared) & (left / F.col("size") >= to_beat)))
+    smallest = top_rows(sets, ["hubs"], ["size", "id"], limit + 1).drop("position")
+    entries = _as_other(masks.by_hub(smallest, "other_left").where(other_left >= min_shared))
+
+    # At its rarest common hub, a pair has all its common hubs left on both sides.
+    shared = masks.shared()
+    similarity = _similarity(shared, F.col("size") + F.col("other_size"))
     candidates = (
-        _meet_in_blocks(by_hub, "hub", block_rows)
-        .where(is_first_common_hub)
-        .select("hubs", F.bit_count(_common_hubs()).alias("shared"), "other_id", "other_size")
-        .where(F.col("shared") >= min_shared)
+        meet_in_blocks(probes, entries, "hub", block_rows)
+        .where(shared.between(min_shared, F.least(left, other_left)) & (similarity >= to_beat))
+        .select("hubs", "size", "other_id", shared.alias("shared"), _sizes())
         .distinct()
     )
-    best = top_rows(candidates, ["hubs", "shared"], ["other_size", "other_id"], limit + 1)
+    order = [_similarity(F.col("shared"), F.col("sizes")).desc(), "other_id"]
     return (
-        Lookup(best, ["hubs"])
-        .attach(eligible)
+        Lookup(top_rows(candidates, ["hubs", "size"], order, limit + 1), ["hubs", "size"])
+        .attach(sets)
         .where(F.col("id") != F.col("other_id"))
-        .select("id", "other_id", "shared", (F.col("size") + F.col("other_size")).alias("sizes"))
+        .select("id", "other_id", "shared", "sizes")
     )

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from mealmill.analytics.restaurants import name_clusters
+from mealmill.operators import overlap
 from mealmill.operators.components import with_component
 from mealmill.operators.overlap import most_similar
 from mealmill.session import small_frame
@@ -52,14 +53,7 @@ def test_name_clusters_are_the_chains_of_single_typos(spark):
     assert sets_by_label(found) == connected_sets(names, links)
 
 
-@pytest.mark.parametrize("hub_sets", [1000, 12, 1], ids=["no hubs", "few hubs", "mostly hubs"])
-def test_the_most_similar_sets_do_not_depend_on_the_choice_of_hubs(spark, hub_sets):
-    draws = random.Random(7)
-    chances = {f"member {number}": 0.7 if number < 5 else 0.08 for number in range(90)}
-    sets = {
-        f"set {number}": {member for member, chance in chances.items() if draws.random() < chance}
-        for number in range(60)
-    }
+def assert_ranks_like_all_pairs(spark, sets, hub_sets):
     expected = []
     for name, members in sorted(sets.items()):
         neighbours = sorted(
@@ -73,3 +67,36 @@ def test_the_most_similar_sets_do_not_depend_on_the_choice_of_hubs(spark, hub_se
     memberships = [(name, member) for name, members in sets.items() for member in members]
     rows = small_frame(spark, memberships * 2, "name string, member string")
     assert rows_of(most_similar(rows, limit=4, min_shared=3, hub_sets=hub_sets)) == expected
+
+
+@pytest.mark.parametrize(
+    ("hub_sets", "most_hubs"),
+    [(1000, 1024), (12, 1024), (1, 1024), (1, 63)],
+    ids=["no hubs", "few hubs", "mostly hubs", "full masks"],
+)
+def test_the_most_similar_sets_do_not_depend_on_the_choice_of_hubs(
+    spark, monkeypatch, hub_sets, most_hubs
+):
+    monkeypatch.setattr(overlap, "MOST_HUBS", most_hubs)
+    draws = random.Random(7)
+    chances = {f"member {number}": 0.7 if number < 5 else 0.08 for number in range(90)}
+    sets = {
+        f"set {number}": {member for member, chance in chances.items() if draws.random() < chance}
+        for number in range(60)
+    }
+    assert_ranks_like_all_pairs(spark, sets, hub_sets)
+
+
+def test_many_hubs_join_far_fewer_rows_than_a_self_join(spark, monkeypatch):
+    draws = random.Random(8)
+    hubs = [f"hub {number}" for number in range(30)]
+    sets = {f"set {number}": {hub for hub in hubs if draws.random() < 0.5} for number in range(600)}
+    meetings, meet = [], overlap.meet_in_blocks
+    monkeypatch.setattr(
+        overlap, "meet_in_blocks", lambda *given: meetings.append(meet(*given)) or meetings[-1]
+    )
+
+    assert_ranks_like_all_pairs(spark, sets, hub_sets=200)
+
+    self_join = sum(sum(hub in members for members in sets.values()) ** 2 for hub in hubs)
+    assert sum(rows.count() for rows in meetings) < 0.5 * self_join
