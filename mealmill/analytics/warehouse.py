@@ -55,6 +55,7 @@ def integrity_audit(orders: DataFrame) -> DataFrame:
     The surplus rows of an id are charged to the latest load that stored it.
     """
     moment, broken = F.col("order_timestamp"), validation.rules()
+    is_infinite = F.col("price") == float("inf")
     fits_calendar = (
         F.col("order_hour").eqNullSafe(F.hour(moment))
         & F.col("order_date").eqNullSafe(moment.cast("date"))
@@ -62,7 +63,7 @@ def integrity_audit(orders: DataFrame) -> DataFrame:
     )
     findings = {
         "missing_ids": F.isnull("order_id"),
-        "invalid_values": broken["price"] | broken["order_status"] | broken["rating"],
+        "invalid_values": broken["price"] | broken["order_status"] | broken["rating"] | is_infinite,
         "wrong_calendar": ~fits_calendar,
         "wrong_bucket": ~F.col("price_bucket").eqNullSafe(price_bucket(F.col("price"))),
         "future_orders": moment > F.col("loaded_at"),

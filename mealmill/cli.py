@@ -4,18 +4,22 @@ The exit status is 0 on success, 1 if the job could not run, 2 for wrong argumen
 was refused, failed or rejected while the others went on.
 """
 
+import inspect
 import json
 import logging
+import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mealmill.errors import MealmillError
+from mealmill.functions.times import STANDARD_FORMATS
 from mealmill.operators.validation import DIRTY_LIMIT_PCT
-from mealmill.plans import load, maintenance, nightly, recovery
+from mealmill.plans import load, maintenance, nightly, personal_data, recovery
 from mealmill.plans.end_to_end import run_end_to_end
 from mealmill.plans.ingest import ingest_files
 from mealmill.plans.report import Edition, report_on_lake, run_sql
@@ -29,11 +33,12 @@ from mealmill.sources.lake import Lake
 from mealmill.sources.scratch import scratch_scope
 from mealmill.sources.synthetic import write_trial_batch
 from mealmill.sources.zones import FILE_FORMATS, batch_id_at
-from mealmill.streaming import monitors, sales, stages
+from mealmill.streaming import monitors, queue, sales, stages
 
 SUCCEEDED, COULD_NOT_RUN, BATCH_STOPPED = 0, 1, 3
 
 SHOWN_ROWS = 50
+TOKEN_KEY_VARIABLE = "MEALMILL_TOKEN_KEY"
 
 STREAM_JOBS = {
     job.name: job
@@ -57,17 +62,24 @@ _ARGUMENTS = {
     "lake": {"help": "folder of the zones, tables and reports"},
     "source": {"help": "folder in which the job's input appears"},
     "snapshot": {"help": "folder of Parquet exports"},
+    "requests": {"help": "Parquet file or folder with the phone of each customer who asked"},
+    "loaded_at": {"type": datetime.fromisoformat, "help": "the stamp on the rows of the load"},
     "statement": {"help": "SQL text, with a :name marker for each parameter"},
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": queries_by_name(), "metavar": "name", "help": "a query listed below"},
     "--batch": {"action": "append", "help": "a batch to take; by default the newest"},
     "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "--all": {"action": "store_true", "help": "take every batch of the zone"},
-    "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
+    "--output": {"help": "write the whole result to this new folder, as Parquet"},
+    "--time-format": {
+        "action": "append",
+        "default": list(STANDARD_FORMATS),
+        "help": "a further format of order times, such as 'dd/MM/yyyy HH:mm'",
+    },
 }
 
-# A command returns the batches that it stopped, if it handles batches.
-Command = Callable[[SparkSession, Namespace], list[str] | None]
+# A command that handles batches returns whether it stopped any.
+Command = Callable[[SparkSession, Namespace], bool | None]
 
 log = logging.getLogger(__name__)
 
@@ -94,40 +106,44 @@ def _generate(spark: SparkSession, options: Namespace) -> None:
     print(f"{options.orders} orders were written to {folder}")
 
 
-def _run(spark: SparkSession, options: Namespace) -> list[str]:
+def _run(spark: SparkSession, options: Namespace) -> bool:
     """Take the CSV files of an inbox through every stage to the reports."""
-    run = run_end_to_end(Inbox(spark, options.inbox, options.multiline), _lake(spark, options))
-    stopped = _show_stages(ingested=run.ingested, transformed=run.transformed, loaded=run.loaded)
+    inbox = Inbox(spark, options.inbox, options.multiline)
+    run = run_end_to_end(inbox, _lake(spark, options), options.time_format)
+    stopped = _show_stages(
+        options, ingested=run.ingested, transformed=run.transformed, loaded=run.loaded
+    )
     _show_reports(run.edition)
     return stopped
 
 
-def _ingest(spark: SparkSession, options: Namespace) -> list[str]:
+def _ingest(spark: SparkSession, options: Namespace) -> bool:
     """Land the valid records of CSV files and quarantine the rest."""
     inbox = Inbox(spark, options.inbox, options.multiline)
     ingested = ingest_files(_lake(spark, options), inbox, limit_pct=options.alert_above)
-    return _show_stages(ingested=ingested)
+    return _show_stages(options, ingested=ingested)
 
 
-def _transform(spark: SparkSession, options: Namespace) -> list[str]:
+def _transform(spark: SparkSession, options: Namespace) -> bool:
     """Turn landed batches into curated ones."""
     lake = _lake(spark, options)
     batch_ids = None if options.all else options.batch or [lake.landing.latest_batch_id()]
-    return _show_stages(transformed=transform_batches(lake, batch_ids, not options.lenient_times))
+    transformed = transform_batches(lake, batch_ids, not options.lenient_times, options.time_format)
+    return _show_stages(options, transformed=transformed)
 
 
-def _load(spark: SparkSession, options: Namespace) -> list[str]:
+def _load(spark: SparkSession, options: Namespace) -> bool:
     """Load curated batches into the warehouse table."""
     lake = _lake(spark, options)
     wanted = None if options.all else options.batch or [lake.curated.latest_batch_id()]
-    batch_ids = lake.curated.batch_ids(wanted)
     if options.on_conflict == "reject":
-        return _show_stages(loaded=load.load_batches(lake, batch_ids))
-    curated = lake.curated.read(batch_ids)
+        return _show_stages(options, loaded=load.load_batches(lake, wanted))
+    lake.tokens.require_settled()
+    curated = lake.curated.read(lake.curated.sizes(wanted))
     if options.on_conflict == "skip":
-        return _show_stages(loaded=load.append_new_orders(lake.orders, curated))
+        return _show_stages(options, loaded=load.append_new_orders(lake.orders, curated))
     load.upsert_orders(lake.orders, curated)
-    return []
+    return False
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -135,29 +151,57 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     _show_reports(report_on_lake(_lake(spark, options), options.day))
 
 
-def _nightly(spark: SparkSession, options: Namespace) -> list[str]:
+def _nightly(spark: SparkSession, options: Namespace) -> bool:
     """Take the new batches of a feed through every stage, resuming after a stop."""
     if options.feed_format == "parquet":
         feed = nightly.OrderFeed(spark.read.parquet(options.feed))
     else:
         feed = nightly.FileFeed(Inbox(spark, options.feed, options.multiline))
-    run = nightly.NightlyRun(_lake(spark, options), feed)
+    run = nightly.NightlyRun(_lake(spark, options), feed, time_formats=options.time_format)
     if options.stage:
         run.run_stage(options.stage, options.batch)
     else:
         run.run()
-    _show("accounts", run.accounts())
-    return run.failed_batches()
+    return _show_stages(options, accounts=run.accounts())
+
+
+def _release(spark: SparkSession, options: Namespace) -> bool:
+    """Load the batches that the nightly run holds back for their unreadable times."""
+    run = nightly.NightlyRun(_lake(spark, options))
+    return _show_stages(options, released=run.release(options.time_format))
+
+
+def _settle_queue(spark: SparkSession, options: Namespace) -> None:
+    """Take the closed batches of the ingest stream through every stage to the reports."""
+    stream = stages.IngestStream(_lake(spark, options))
+    _show_reports(queue.settle_queue(stream, None if options.all else options.closed_by))
+
+
+def _rollback(spark: SparkSession, options: Namespace) -> None:
+    """Take a load out of the warehouse table and the daily summary."""
+    removed = recovery.rollback_load(_lake(spark, options), options.loaded_at)
+    print(f"{sum(removed.values())} rows were removed from {len(removed)} dates")
 
 
-def _reprocess(spark: SparkSession, options: Namespace) -> list[str]:
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Remove the personal fields of customers who ask for it from the zones and the table."""
+    personal_data.erase_customers(_lake(spark, options), spark.read.parquet(options.requests))
+
+
+def _rekey(spark: SparkSession, options: Namespace) -> None:
+    """Replace the stored phone hashes by tokens under the key in MEALMILL_TOKEN_KEY."""
+    personal_data.rekey_tokens(_lake(spark, options))
+
+
+def _reprocess(spark: SparkSession, options: Namespace) -> bool:
     """Curate the whole landing zone again and add the orders that the table lacks."""
-    return _show_stages(**recovery.reprocess_landing(_lake(spark, options))._asdict())
+    return _show_stages(options, **recovery.reprocess_landing(_lake(spark, options))._asdict())
 
 
 def _replay_quarantine(spark: SparkSession, options: Namespace) -> None:
     """Land the quarantined orders that pass once their status is standardised."""
-    replayed = recovery.replay_quarantine(_lake(spark, options), batch_id_at(datetime.now()))
+    batch_id = batch_id_at(datetime.now())
+    replayed = recovery.replay_quarantine(_lake(spark, options), batch_id, options.feed_wide_seq)
     _show("replayed", replayed.groupBy("disposition").count())
 
 
@@ -170,12 +214,15 @@ def _summarise(spark: SparkSession, options: Namespace) -> None:
 
 def _remask(spark: SparkSession, options: Namespace) -> None:
     """Mask personal data that has slipped into the warehouse table."""
-    maintenance.remask_leaks(_lake(spark, options).orders)
+    lake = _lake(spark, options)
+    maintenance.remask_leaks(lake.orders, lake.tokens.checked_key())
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files of the warehouse table."""
-    maintenance.compact(_lake(spark, options).orders)
+    """Merge the small files of the warehouse table and of its key index."""
+    table = _lake(spark, options).orders
+    maintenance.compact(table, options.file_rows)
+    table.reindex()
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -186,7 +233,12 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the Parquet files that appear in a folder."""
-    job = STREAM_JOBS[options.job](_lake(spark, options))
+    job_class = STREAM_JOBS[options.job]
+    given = {"grace": options.grace, "horizon": options.horizon, "limit_pct": options.alert_above}
+    given = {name: value for name, value in given.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(job_class).parameters.keys():
+        raise MealmillError(f"the {options.job} stream has no setting {', '.join(sorted(unknown))}")
+    job = job_class(_lake(spark, options), **given)
     job.start(job.file_source(options.source), options.every).awaitTermination()
 
 
@@ -207,6 +259,7 @@ def _parser() -> ArgumentParser:
             added.add_argument(argument, **_ARGUMENTS[argument])
         if "lake" in arguments:
             added.add_argument("--zone-format", choices=FILE_FORMATS, default="parquet")
+            added.add_argument("--table-name", help="keep the table in the catalog by this name")
         return added
 
     generate = command(_generate, "inbox")
@@ -215,32 +268,43 @@ def _parser() -> ArgumentParser:
     generate.add_argument("--seed", type=int, default=42)
     generate.add_argument("--batch", help="id of the batch; by default the current time")
 
-    command(_run, "inbox", "lake", "--multiline")
-    ingest = command(_ingest, "inbox", "lake", "--multiline")
+    command(_run, "inbox", "lake", "--multiline", "--time-format", "--output")
+    ingest = command(_ingest, "inbox", "lake", "--multiline", "--output")
     ingest.add_argument("--alert-above", type=float, default=DIRTY_LIMIT_PCT, metavar="PERCENT")
-    transform = command(_transform, "lake", "--batch", "--all")
+    transform = command(_transform, "lake", "--batch", "--all", "--time-format", "--output")
     transform.add_argument("--lenient-times", action="store_true", help="take bad times as missing")
-    loading = command(_load, "lake", "--batch", "--all")
+    loading = command(_load, "lake", "--batch", "--all", "--output")
     loading.add_argument("--on-conflict", choices=["reject", "skip", "replace"], default="reject")
     report = command(_report, "lake")
     report.add_argument("--day", type=date.fromisoformat, help="report on this order date only")
 
-    run_nightly = command(_nightly, "feed", "lake", "--multiline")
+    run_nightly = command(_nightly, "feed", "lake", "--multiline", "--time-format", "--output")
     run_nightly.add_argument("--feed-format", choices=["csv", "parquet"], default="csv")
     run_nightly.add_argument("--stage", choices=nightly.STAGES, help="run or retry this stage only")
     run_nightly.add_argument("--batch", help="the batch for --stage; by default the newest")
-    command(_reprocess, "lake")
-    command(_replay_quarantine, "lake")
+    command(_release, "lake", "--time-format", "--output")
+    command(_reprocess, "lake", "--output")
+    replay = command(_replay_quarantine, "lake")
+    replay.add_argument("--feed-wide-seq", action="store_true", help="arrival_seq spans batches")
+    command(_rollback, "lake", "loaded_at")
     summarise = command(_summarise, "lake")
     summarise.add_argument("--first", type=date.fromisoformat, help="first day of the ranking")
     summarise.add_argument("--last", type=date.fromisoformat, help="last day of the ranking")
     command(_remask, "lake")
-    command(_compact, "lake")
+    command(_erase, "lake", "requests")
+    command(_rekey, "lake")
+    compact = command(_compact, "lake")
+    compact.add_argument("--file-rows", type=int, default=maintenance.FILE_ROWS)
 
     sql = command(_sql, "lake", "statement", "--output")
     sql.add_argument("--parameter", type=_binding, action="append", default=[], help="name=value")
     stream = command(_stream, "job", "source", "lake")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    stream.add_argument("--grace", type=_hours, metavar="HOURS", help="how long a day stays open")
+    stream.add_argument("--horizon", help="forget message ids after a time such as '7 days'")
+    stream.add_argument("--alert-above", type=float, metavar="PERCENT")
+    settle = command(_settle_queue, "lake", "--all")
+    settle.add_argument("--closed-by", type=datetime.fromisoformat, default=datetime.now())
     query = command(_query, "name", "snapshot", "--output")
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in queries_by_name().items())
@@ -256,8 +320,16 @@ def _binding(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
-    return Lake(spark, options.lake, FILE_FORMATS[options.zone_format])
+    token_key = os.environ.get(TOKEN_KEY_VARIABLE)
+    lake = Lake(spark, options.lake, FILE_FORMATS[options.zone_format], token_key)
+    if options.table_name:
+        lake.orders.register(options.table_name)
+    return lake
 
 
 def _show(title: str, rows: DataFrame) -> None:
@@ -265,10 +337,14 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
-def _show_stages(**results: StageResult) -> list[str]:
+def _show_stages(options: Namespace, **results: StageResult) -> bool:
+    """Store every result whole, in the lake unless told otherwise, and show its newest batches."""
+    folder = options.output or f"{options.lake}/runs/{datetime.now():%Y%m%d_%H%M%S_%f}"
     for title, result in results.items():
-        _show(title, result.batches)
-    return [batch_id for result in results.values() for batch_id in result.stopped]
+        result.batches.write.parquet(f"{folder}/{title}")
+        _show(title, result.batches.orderBy(F.desc("batch_id")))
+    print(f"the figures of all batches were written to {folder}")
+    return not all(result.stopped.isEmpty() for result in results.values())
 
 
 def _show_reports(edition: Edition) -> None:

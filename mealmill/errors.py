@@ -23,3 +23,15 @@ class StageOrderError(MealmillError):
 
 class NoSharedFolderError(MealmillError):
     """The cluster names no folder for intermediate results."""
+
+
+class TableNameError(MealmillError):
+    """A name in the catalog is unknown, or stands for another table."""
+
+
+class TokenKeyError(MealmillError):
+    """A job would mix phone tokens that were made under different keys."""
+
+
+class StreamOrderError(MealmillError):
+    """A stream did not deliver its rows in the order or grouping that its job relies on."""

@@ -1,5 +1,7 @@
 """Replacements for the personal fields of an order."""
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,25 @@ def masked_name(name: Column) -> Column:
     return F.concat(first_word(name), F.lit(NAME_MASK))
 
 
-def phone_token(phone: Column) -> Column:
+def phone_token(phone: Column, key: str | None = None) -> Column:
     """A token that is the same for equal phone texts in every batch and run.
 
-    The hash is unsalted so that tokens match those already stored. Phone numbers can be
-    enumerated, so the token is a pseudonym and not anonymous.
+    Without a key it is a plain hash, which trying every phone number reverses. The keyed token is
+    made from that hash, so stored hashes can be keyed without knowing their phones.
     """
-    return F.substring(F.sha2(phone, 256), 1, TOKEN_DIGITS)
+    hashed = F.substring(F.sha2(phone, 256), 1, TOKEN_DIGITS)
+    return keyed_token(hashed, key) if key else hashed
+
+
+def keyed_token(text: Column, key: str) -> Column:
+    """The first digits of the text's HMAC-SHA-256 (RFC 2104)."""
+    secret = key.encode()
+    block = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+
+    def digest(pad: int, message: Column) -> Column:
+        return F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in block)), message), 256)
+
+    return F.substring(digest(0x5C, F.unhex(digest(0x36, text.cast("binary")))), 1, TOKEN_DIGITS)
 
 
 def city_of(address: Column) -> Column:

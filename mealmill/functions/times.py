@@ -4,11 +4,16 @@ Several built-ins (``date_trunc``, ``unix_timestamp``, ``timestamp_diff``) pass
 the session's zone and so move those that fall into a daylight-saving gap. These never do.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STANDARD_FORMATS = ("yyyy-MM-dd HH:mm:ss",)
+_FORMAT_PART = re.compile(r"(yyyy|MM|dd|HH|mm|ss)|'([^']*)'|([^A-Za-z'])")
+
 # Exactly yyyy-MM-dd HH:mm:ss. A plain cast also takes bare dates, fractions, zones and year 0.
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -17,14 +22,50 @@ _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _ALL_SECONDS = 10**12
 
 
-def parse_time(text: Column) -> Column:
-    """The time that the text names, or null if it is no real ``yyyy-MM-dd HH:mm:ss`` time."""
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+def parse_time(text: Column, formats: Sequence[str] = STANDARD_FORMATS) -> Column:
+    """The real time that the whole text names in the first format that it fits, or else null.
+
+    A format has the fields ``yyyy``, ``MM`` and ``dd``, and any of ``HH``, ``mm`` and ``ss``, which
+    are 0 if absent. Letters that stand for themselves are put in single quotes.
+    """
+    return F.coalesce(*[_parse_exactly(text, time_format) for time_format in formats])
+
+
+def format_number(text: Column, formats: Sequence[str]) -> Column:
+    """Which format, from 1, ``parse_time`` uses for the text; 0 for none and null without text."""
+    fitting = [
+        F.when(_parse_exactly(text, time_format).isNotNull(), number)
+        for number, time_format in enumerate(formats, start=1)
+    ]
+    return F.coalesce(*fitting, F.when(text.isNotNull(), 0))
 
 
-def is_unreadable_time(text: Column) -> Column:
+def is_unreadable_time(text: Column, formats: Sequence[str] = STANDARD_FORMATS) -> Column:
     """Whether there is text and ``parse_time`` cannot read it."""
-    return text.isNotNull() & parse_time(text).isNull()
+    return text.isNotNull() & parse_time(text, formats).isNull()
+
+
+def _parse_exactly(text: Column, time_format: str) -> Column:
+    if time_format not in STANDARD_FORMATS:
+        pattern, standard = _translation(time_format)
+        text = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, standard))
+    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+
+
+def _translation(time_format: str) -> tuple[str, str]:
+    """A pattern for texts in the format, and the replacement that gives the standard format."""
+    parts = _FORMAT_PART.findall(time_format)
+    fields = [field for field, _, _ in parts if field]
+    is_whole = not _FORMAT_PART.sub("", time_format) and {"yyyy", "MM", "dd"} <= {*fields}
+    if not is_whole or len(fields) > len({*fields}):
+        raise ValueError(f"{time_format} is no supported time format")
+    pattern = "".join(
+        rf"(?<{field}>\d{{{len(field)}}})" if field else re.escape(quoted + plain)
+        for field, quoted, plain in parts
+    )
+    groups = {field: f"${{{field}}}" for field in fields}
+    standard = re.sub(r"\w+", lambda field: groups.get(field[0], "00"), STANDARD_FORMATS[0])
+    return rf"\A{pattern}\z", standard
 
 
 def time_literal(moment: datetime | None) -> Column:

@@ -1,5 +1,6 @@
 """The steps that turn a valid order into a curated one."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,16 @@ from pyspark.sql import functions as F
 
 from mealmill.functions import privacy, text, times
 from mealmill.functions.amounts import price_bucket, sum_cents, without_nan
+from mealmill.functions.times import STANDARD_FORMATS
 from mealmill.operators.dedup import first_in_batch
+from mealmill.operators.ranking import medians
 from mealmill.operators.skew import Lookup
 from mealmill.operators.tallies import completed
 from mealmill.schemas import CURATED_ORDERS, LANDED_ORDERS, NUMBER_FIELDS
+from mealmill.sources.scratch import materialise
+
+# How many curated orders of a batch are brought together to become one file.
+FILE_ROWS = 2_000_000
 
 
 class Curation(NamedTuple):
@@ -36,24 +43,24 @@ def normalise_text(orders: DataFrame) -> DataFrame:
     )
 
 
-def pseudonymise(orders: DataFrame) -> DataFrame:
+def pseudonymise(orders: DataFrame, token_key: str | None = None) -> DataFrame:
     """Mask the name, replace the phone with its token and the address with its ``city``."""
     return orders.withColumns(
         {
             "customer_name": privacy.masked_name(F.col("customer_name")),
-            "phone": privacy.phone_token(F.col("phone")),
+            "phone": privacy.phone_token(F.col("phone"), token_key),
             "city": privacy.city_of(F.col("address")),
         }
     ).drop("address")
 
 
-def enrich(orders: DataFrame) -> DataFrame:
+def enrich(orders: DataFrame, time_formats: Sequence[str] = STANDARD_FORMATS) -> DataFrame:
     """Parse the order time, flag it if unreadable, and derive the columns that reports group by."""
     moment = F.col("order_timestamp")
     return orders.withColumns(
         {
-            "time_unreadable": times.is_unreadable_time(moment),
-            "order_timestamp": times.parse_time(moment),
+            "time_unreadable": times.is_unreadable_time(moment, time_formats),
+            "order_timestamp": times.parse_time(moment, time_formats),
         }
     ).withColumns(
         {
@@ -65,34 +72,26 @@ def enrich(orders: DataFrame) -> DataFrame:
     )
 
 
-def refine(orders: DataFrame) -> DataFrame:
+def refine(
+    orders: DataFrame, time_formats: Sequence[str] = STANDARD_FORMATS, token_key: str | None = None
+) -> DataFrame:
     """All steps that depend on the row alone; they work on streams too."""
-    return enrich(pseudonymise(normalise_text(clear_nan(orders))))
+    return enrich(pseudonymise(normalise_text(clear_nan(orders)), token_key), time_formats)
 
 
-def batch_statistics(landed: DataFrame) -> DataFrame:
-    """Per batch: its rows, and the count, median rating and unreadable times of its first copies.
+def batch_medians(kept: DataFrame) -> DataFrame:
+    """The exact ``batch_median`` of each batch that has ratings; no task sees a whole batch."""
+    rated = kept.select("batch_id", without_nan(F.col("rating")).alias("rating"))
+    return medians(rated, ["batch_id"], "rating").selectExpr("batch_id", "median AS batch_median")
 
-    Spark's exact median keeps one counter per different value and merges those across tasks.
-    Valid ratings lie on a short scale, so its state does not grow with the batch.
-    """
-    return (
-        landed.groupBy("order_id", "batch_id")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min_by(without_nan(F.col("rating")), "arrival_seq").alias("rating"),
-            F.min_by(times.is_unreadable_time(F.col("order_timestamp")), "arrival_seq").alias(
-                "time_unreadable"
-            ),
-        )
-        .groupBy("batch_id")
-        .agg(
-            F.sum("copies").alias("input_rows"),
-            F.count("*").alias("remaining_rows"),
-            F.count_if("time_unreadable").alias("unreadable_times"),
-            F.median("rating").alias("batch_median"),
-        )
+
+def batch_statistics(refined: DataFrame) -> DataFrame:
+    """Per batch of first copies: their count, unreadable times and median rating."""
+    counts = refined.groupBy("batch_id").agg(
+        F.count("*").alias("remaining_rows"),
+        F.count_if("time_unreadable").alias("unreadable_times"),
     )
+    return counts.join(batch_medians(refined), "batch_id", "left")
 
 
 def fill_ratings(orders: DataFrame) -> DataFrame:
@@ -105,8 +104,9 @@ def fill_ratings(orders: DataFrame) -> DataFrame:
 
 def first_copies_with_ratings(landed: DataFrame) -> DataFrame:
     """The first copy of each order in its batch, with missing ratings filled."""
-    batches = Lookup(batch_statistics(landed).select("batch_id", "batch_median"), ["batch_id"])
-    return fill_ratings(first_in_batch(batches.attach(landed)))
+    first_rating = F.min_by("rating", "arrival_seq").alias("rating")
+    batches = batch_medians(landed.groupBy("order_id", "batch_id").agg(first_rating))
+    return fill_ratings(first_in_batch(Lookup(batches, ["batch_id"]).attach(landed, "left")))
 
 
 def filling_effect(landed: DataFrame) -> DataFrame:
@@ -128,14 +128,25 @@ def filling_effect(landed: DataFrame) -> DataFrame:
     )
 
 
-def curate(landed: DataFrame, strict_times: bool = True) -> Curation:
+def curate(
+    landed: DataFrame,
+    strict_times: bool = True,
+    time_formats: Sequence[str] = STANDARD_FORMATS,
+    token_key: str | None = None,
+) -> Curation:
     """Deduplicate, normalise, mask, enrich and fill any number of batches, each on its own.
 
-    With ``strict_times`` a batch fails, and yields nothing, if it keeps an order whose time cannot
-    be read. Without, such a time counts as missing.
+    With ``strict_times`` a batch fails, and yields nothing, if it keeps an order whose time fits
+    none of the formats. Without, such a time counts as missing.
+
+    Copies are removed in one shuffle, and the statistics come from its stored, masked result. The
+    orders are returned in pieces of one batch and of ``FILE_ROWS`` at most.
     """
+    firsts = first_in_batch(landed.select(*LANDED_ORDERS.names))
+    refined = materialise(refine(firsts, time_formats, token_key).drop("arrival_seq"))
     failed = (F.col("unreadable_times") > 0) & F.lit(strict_times)
-    batches = Lookup(batch_statistics(landed).withColumn("failed", failed), ["batch_id"])
-    medians = batches.with_rows(batches.rows.where("not failed").select("batch_id", "batch_median"))
-    kept = first_in_batch(medians.attach(landed.select(*LANDED_ORDERS.names)))
-    return Curation(fill_ratings(refine(kept)).select(*CURATED_ORDERS.names), batches.rows)
+    batches = Lookup(batch_statistics(refined).withColumn("failed", failed), ["batch_id"])
+    piece = F.pmod(F.xxhash64("order_id"), F.ceil(F.col("remaining_rows") / FILE_ROWS))
+    filled = fill_ratings(batches.with_rows(batches.rows.where("not failed")).attach(refined))
+    in_pieces = filled.select(*CURATED_ORDERS.names, piece.alias("_piece"))
+    return Curation(in_pieces.hint("rebalance", "batch_id", "_piece").drop("_piece"), batches.rows)

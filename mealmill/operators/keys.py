@@ -1,7 +1,7 @@
 """Checks of incoming order ids against the warehouse's key, which holds across all dates.
 
-Parquet has no index, so a check scans the table's id column. It shuffles only the part of the table
-that ``narrow_to_incoming`` leaves.
+They take the stored orders that may matter, as ``narrow_to_incoming`` or the table's index finds
+them, and compare ids alone.
 """
 
 from collections.abc import Sequence
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from mealmill.functions.text import names_where
 from mealmill.operators.dedup import keep_first
 from mealmill.operators.tallies import having
+from mealmill.session import small_frame
 from mealmill.sources.scratch import materialise
 
 ID_KEY = "_id_key"
 
-# A check fetches one count per subset of its batches and the table, so 32,768 at most.
-BATCHES_PER_CHECK = 14
+# Turns are played through on one count per subset of so many batches and the table: 32,768 at most.
+BATCHES_PER_WAVE = 14
 
-# How many stems are broadcast at most, at eight bytes each, and how much a stem may cut off an id.
-MOST_STEMS = 1_000_000
-_CUT_CHARACTERS = (0, 2, 4, 6)
+# The most 64-bit words in a broadcast sieve. They tell apart some twenty million incoming ids.
+SIEVE_WORDS = 1 << 21
+_STEM_CUT = 6
 
 COMPARED_FIELDS = (
     "customer_name",
@@ -37,19 +38,11 @@ COMPARED_FIELDS = (
 )
 
 
-class KeyCheck(NamedTuple):
-    """How many of a batch's rows would break the key at the batch's turn."""
-
-    batch_id: str
-    batch_rows: int
-    conflicting_rows: int
-
-
 class Unseen(NamedTuple):
-    """The incoming orders that are new, and how many of each batch's rows are not."""
+    """The incoming orders that are new, and per batch its rows, ``inserted`` and ``skipped``."""
 
     orders: DataFrame
-    checks: list[KeyCheck]
+    batches: DataFrame
 
 
 def id_key() -> Column:
@@ -61,99 +54,120 @@ def id_key() -> Column:
     return F.coalesce(F.concat("order_id", F.lit("#")), F.lit("")).alias(ID_KEY)
 
 
+def id_stem() -> Column:
+    """The id less its last characters, which a million consecutive ids share."""
+    return F.left("order_id", F.length("order_id") - _STEM_CUT)
+
+
 def narrow_to_incoming(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Without a shuffle, leave out most stored rows whose id does not come in, and all without id.
 
-    A small load broadcasts hashes of its ids. A large one broadcasts hashes of their stems, the
-    ids less their last characters. Ids are issued in sequence, so a billion new ones have few
-    stems and share hardly any with the table. If even the stems are too many, all ids remain.
+    The incoming ids and their stems set bits in a Bloom filter of bounded size, which is broadcast.
+    The more ids it holds, the more other rows it lets through; it never loses one.
     """
-    keyed = having(stored, "order_id")
-    for cut in _CUT_CHARACTERS:
-        stem = F.xxhash64(F.left("order_id", F.length("order_id") - cut)).alias("_stem")
-        stems = incoming.select(stem).distinct() if cut else incoming.select(stem)
-        if stems.count() <= MOST_STEMS:
-            near = keyed.select("*", stem).join(F.broadcast(stems), "_stem", "left_semi")
-            return near.drop("_stem")
-    return keyed
+
+    def word(digest: Column) -> Column:
+        return F.pmod(F.shiftright(digest, 18), F.lit(SIEVE_WORDS))
+
+    def bits(digest: Column) -> Column:
+        places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(3)]
+        one, two, three = (F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places)
+        return one.bitwiseOR(two).bitwiseOR(three)
+
+    digests = F.xxhash64(id_stem(), F.lit("stem")), F.xxhash64("order_id")
+    sieve = (
+        incoming.select(F.explode(F.array(*digests)).alias("digest"))
+        .groupBy(word(F.col("digest")).alias("_word"))
+        .agg(F.bit_or(bits(F.col("digest"))).alias("_bits"))
+    )
+    near = having(stored, "order_id")
+    for digest in digests:
+        is_set = F.col("_bits").bitwiseAND(bits(digest)) == bits(digest)
+        near = near.join(F.broadcast(sieve), (word(digest) == F.col("_word")) & is_set, "left_semi")
+    return near
 
 
-def find_unseen(curated: DataFrame, stored: DataFrame) -> Unseen:
+def find_unseen(curated: DataFrame, stored: DataFrame, has_null_id: bool) -> Unseen:
     """For each id that the table lacks, the row of its oldest batch. Null counts as one id.
 
     The rows to skip are found from ids alone and are usually few, so whole orders need no shuffle.
-    A curated batch holds an id once, which leaves an id's window one row per batch at most.
     """
-    incoming = curated.select(id_key(), "batch_id")
-
-    # The table may hold any number of rows without an id, and one of them stands for all.
-    ids = stored.select("order_id")
-    without_id = ids.where(F.isnull("order_id")).limit(1)
-    known = narrow_to_incoming(ids, curated).unionByName(without_id).select(id_key())
-
+    null_id = small_frame(curated.sparkSession, [[""]] * has_null_id, f"{ID_KEY} string")
+    known = having(stored, "order_id").select(id_key()).union(null_id)
+    places = _places(curated.select(id_key(), "batch_id"), known)
     table_first = Window.partitionBy(ID_KEY).orderBy(F.asc_nulls_first("batch_id"))
+    is_first = F.row_number().over(table_first) == 1
     skipped = materialise(
-        incoming.unionByName(known, allowMissingColumns=True)
-        .withColumn("before", F.lag(F.struct("batch_id")).over(table_first))
-        .where(F.isnotnull("before") & F.isnotnull("batch_id"))
+        places.withColumn("skipped", F.col("copies") - is_first.cast("int"))
+        .where(F.col("batch_id").isNotNull() & (F.col("skipped") > 0))
     )
-    counts = sorted(
-        incoming.unionByName(skipped, allowMissingColumns=True)
+    rows, n_skipped = F.count_if(F.isnull("skipped")), F.zeroifnull(F.sum("skipped"))
+    figures = {"batch_rows": rows, "inserted": rows - n_skipped, "skipped": n_skipped}
+    batches = (
+        curated.select("batch_id")
+        .unionByName(skipped, allowMissingColumns=True)
         .groupBy("batch_id")
-        .agg(
-            F.count_if(F.isnull("before")).alias("rows"),
-            F.count("before").alias("skipped"),
-            F.bool_or(F.col("before.batch_id") == F.col("batch_id")).alias("repeats"),
-        )
-        .collect()
+        .agg(*[value.alias(name) for name, value in figures.items()])
     )
-    keyed = curated.select("*", id_key())
-    if any(batch.repeats for batch in counts):
-        # A batch was not deduplicated, so an id and a batch do not identify the rows to skip.
-        unseen = keep_first(keyed, [ID_KEY], ["batch_id"]).join(known, ID_KEY, "left_anti")
-    else:
-        unseen = keyed.join(skipped, [ID_KEY, "batch_id"], "left_anti")
-    checks = [KeyCheck(batch.batch_id, batch.rows, batch.skipped) for batch in counts]
-    return Unseen(unseen.select(curated.columns), checks)
-
-
-def check_in_turn(
-    curated: DataFrame, stored: DataFrame, batch_ids: Sequence[str]
-) -> list[KeyCheck]:
-    """Check batches as if each were loaded, unless it conflicts, before the next is checked.
-
-    Whether a batch conflicts depends on which earlier ones got in. One scan serves them all: ids
-    are counted by the set of batches that they occur in, and the turns are played through on
-    those counts. Null ids never conflict; an id that repeats within its batch does.
+    is_whole = F.col("skipped") == F.col("copies")
+    unseen = curated.select("*", id_key()).join(skipped.where(is_whole), [ID_KEY, "batch_id"], "anti")
+    if not skipped.where(~is_whole).isEmpty():
+        # A batch that was not deduplicated brings a new id more than once.
+        unseen = materialise(keep_first(unseen, [ID_KEY], ["batch_id"]))
+    return Unseen(unseen.select(curated.columns), batches)
+
+
+def check_in_turn(curated: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``conflicting_rows`` of each batch that is rejected if all are loaded oldest first.
+
+    Whether a batch conflicts depends on which earlier ones got in. One pass over all ids finds the
+    contested ones, usually few, and the turns are played through on those alone, in waves of the
+    batches that have any. Null ids never conflict; an id that repeats within its batch does.
     """
-    if len(batch_ids) > BATCHES_PER_CHECK:
-        raise ValueError(f"at most {BATCHES_PER_CHECK} batches can be checked at once")
-    turn = F.array_position(F.lit(list(batch_ids)), F.col("batch_id")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1), turn).alias("places")
-    in_table = 1
-
-    incoming = having(curated, "order_id").select("order_id", bit)
-    known = narrow_to_incoming(stored.select("order_id"), curated)
-    patterns = (
-        incoming.unionByName(known.withColumn("places", F.lit(in_table)))
-        .groupBy("order_id")
-        .agg(F.bit_or("places").alias("places"))
-        .groupBy("places")
-        .count()
-        .collect()
+    incoming = having(curated, "order_id").select(id_key(), "batch_id")
+    contested = materialise(
+        _places(incoming, having(stored, "order_id").select(id_key()))
+        .withColumn("all_copies", F.sum("copies").over(Window.partitionBy(ID_KEY)))
+        .where("all_copies > 1")
     )
-    counted = curated.groupBy("batch_id").agg(F.count("*"), F.count("order_id")).collect()
-    sizes = {batch_id: (rows, keyed_rows) for batch_id, rows, keyed_rows in counted}
-
-    checks = []
-    for number, batch_id in enumerate(batch_ids, start=1):
-        rows, keyed_rows = sizes.get(batch_id, (0, 0))
+    rejected = {}
+    while True:
+        waiting = having(contested, "batch_id").select("batch_id").distinct().orderBy("batch_id")
+        wave = [batch_id for batch_id, in waiting.take(BATCHES_PER_WAVE)]
+        rejected |= _play_turns(contested, wave) if wave else {}
+        if len(wave) < BATCHES_PER_WAVE:
+            schema = "batch_id string, conflicting_rows long"
+            return small_frame(curated.sparkSession, rejected.items(), schema)
+        # The accepted batches are part of the table now, whose rows have no batch.
+        later = F.when(~F.col("batch_id").isin(wave), F.col("batch_id"))
+        is_rejected = F.col("batch_id").isin(list(rejected.keys() & wave)).eqNullSafe(True)
+        contested = materialise(contested.where(~is_rejected).withColumn("batch_id", later))
+
+
+def _places(incoming: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``copies`` of each id in each batch, and in the table, whose ``batch_id`` is null."""
+    together = incoming.unionByName(known, allowMissingColumns=True)
+    return together.groupBy(ID_KEY, "batch_id").agg(F.count("*").alias("copies"))
+
+
+def _play_turns(contested: DataFrame, wave: Sequence[str]) -> dict[str, int]:
+    """Count the ids by the set of places that they occur in, and decide the batches on that."""
+    turn = F.array_position(F.lit(list(wave)), F.col("batch_id")).cast("int")
+    playing = contested.where(turn.isNull() | (turn > 0))
+    bit = F.call_function("shiftleft", F.lit(1), F.coalesce(turn, F.lit(0)))
+    places = playing.groupBy(ID_KEY).agg(F.bit_or(bit).alias("places"))
+    patterns = places.groupBy("places").count().collect()
+    rows = dict(playing.groupBy("batch_id").sum("copies").collect())
+
+    rejected, in_table = {}, 1
+    for number, batch_id in enumerate(wave, start=1):
         own = 1 << number
         new_ids = sum(ids for places, ids in patterns if places & own and not places & in_table)
-        checks.append(KeyCheck(batch_id, rows, keyed_rows - new_ids))
-        if new_ids == keyed_rows:
+        if new_ids == rows[batch_id]:
             in_table |= own
-    return checks
+        else:
+            rejected[batch_id] = rows[batch_id] - new_ids
+    return rejected
 
 
 def explain_conflicts(curated: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,6 +97,15 @@ def _running_counts(
     )
 
 
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the exact ``median`` of the values that are not null, and their ``group_rows``."""
+    lower_middle = fraction_up(1, 2)
+    middles = {"lower": lower_middle, "upper": lambda size: size + 1 - lower_middle(size)}
+    return values_at(rows, keys, value, middles).select(
+        *keys, ((F.col("lower") + F.col("upper")) / 2).alias("median"), "group_rows"
+    )
+
+
 def with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add the exact ``median`` of each row's group and its ``group_rows``; nothing may be null.
 
@@ -108,13 +118,8 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         return rows.withColumns(in_group)
 
     crowded = rows.where(hot.is_hot())
-    lower_middle = fraction_up(1, 2)
-    middles = {"lower": lower_middle, "upper": lambda size: size + 1 - lower_middle(size)}
-    medians = values_at(crowded, keys, value, middles).select(
-        *keys, ((F.col("lower") + F.col("upper")) / 2).alias("median"), "group_rows"
-    )
     ordinary = rows.where(~hot.is_hot()).withColumns(in_group)
-    return ordinary.unionByName(Lookup(medians, keys).attach(crowded))
+    return ordinary.unionByName(Lookup(medians(crowded, keys, value), keys).attach(crowded))
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -125,8 +130,7 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
 def with_stored_position(stored: DataFrame, name: str) -> DataFrame:
     """Number the rows of a Parquet folder from 1, in the order in which one job wrote them.
 
-    Parquet knows the place of a row in its file. Only the sizes of the files, one per task that
-    wrote them, are added up in one place and broadcast.
+    Parquet knows the place of a row in its file. So only the sizes of the files are added up.
     """
     placed = stored.withColumns(
         {"_file": F.col("_metadata.file_name"), name: F.col("_metadata.row_index") + 1}
@@ -134,11 +138,27 @@ def with_stored_position(stored: DataFrame, name: str) -> DataFrame:
     if len(stored.inputFiles()) <= 1:
         return placed.drop("_file")
     written = [F.regexp_extract("_file", _FILE_NUMBERS, part).cast("long") for part in (1, 2)]
-    before = F.sum("count").over(Window.orderBy(*written)) - F.col("count")
-    shifts = placed.groupBy("_file").count().select("_file", before.alias("_before"))
-    return placed.join(F.broadcast(shifts), "_file").select(
-        *stored.columns, (F.col(name) + F.col("_before")).alias(name)
+    sizes = placed.groupBy("_file").count().withColumn("_written", F.struct(*written))
+    shifts = with_running_total(sizes, "_written", "count", "_through").select(
+        "_file", (F.col("_through") - F.col("count")).alias("_before")
+    )
+    shifted = Lookup(shifts, ["_file"]).attach(placed)
+    return shifted.select(*stored.columns, (F.col(name) + F.col("_before")).alias(name))
+
+
+def with_running_total(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row; ``order`` must be unique.
+
+    The rows are cut into one range per shuffle partition, and only the ranges' totals meet.
+    """
+    sliced = materialise(
+        materialise(rows).repartitionByRange(order).withColumn("_slice", F.spark_partition_id())
     )
+    totals = dict(sliced.groupBy("_slice").sum(value).collect())
+    starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    start = F.lit(list(starts))[F.col("_slice")]
+    in_slice = F.sum(value).over(Window.partitionBy("_slice").orderBy(order))
+    return sliced.withColumn(name, start + in_slice).drop("_slice")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,7 +1,6 @@
 """The rules that decide whether an order lands or is quarantined."""
 
-import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from mealmill.errors import SchemaError
 from mealmill.functions.amounts import rounded_percentage, without_nan
 from mealmill.functions.text import names_where
+from mealmill.notices import alerts, announce
 from mealmill.schemas import LANDING, ORDER_FIELDS, QUARANTINE, STATUSES
 
 # Limits of validation: the rating scale, the fields that must be present, and the percentage of
@@ -22,8 +22,6 @@ DIRTY_LIMIT_PCT = 30
 
 MALFORMED = "malformed"
 
-alerts = logging.getLogger("mealmill.alerts")
-
 
 class Split(NamedTuple):
     """The valid orders, and the rejected ones with their ``reasons``."""
@@ -85,18 +83,25 @@ def dirty_share(dirty: Column, total: Column, limit_pct: float) -> dict[str, Col
     }
 
 
-def batch_quality(routed: DataFrame, limit_pct: float = DIRTY_LIMIT_PCT) -> DataFrame:
-    """Per batch of routed orders, the records on each side and whether too many are dirty."""
-    return (
-        routed.groupBy("batch_id")
-        .agg(F.count("*").alias("total_records"), F.count_if(is_clean()).alias("clean_records"))
-        .withColumn("quarantined_records", F.col("total_records") - F.col("clean_records"))
-        .withColumns(dirty_share(F.col("quarantined_records"), F.col("total_records"), limit_pct))
-    )
+def batch_quality(
+    routed: DataFrame, limit_pct: float = DIRTY_LIMIT_PCT, **further: Column
+) -> DataFrame:
+    """Per batch of routed orders, the records on each side and whether too many are dirty.
+
+    ``further`` are aggregates to add.
+    """
+    total, dirty = F.count("*"), F.count_if(~is_clean())
+    counts = {"total_records": total, "clean_records": total - dirty, "quarantined_records": dirty}
+    figures = counts | dirty_share(dirty, total, limit_pct) | further
+    return routed.groupBy("batch_id").agg(*[value.alias(name) for name, value in figures.items()])
+
+
+def raise_alerts(quality: DataFrame, subject: str = "batch_id") -> None:
+    """Warn on the ``mealmill.alerts`` logger about the flagged batches or hours, and go on."""
+    announce(quality.where("alert"), lambda flagged: alert_on(flagged, subject), subject)
 
 
-def raise_alerts(quality: Iterable[Row], subject: str = "batch_id") -> None:
-    """Warn on the ``mealmill.alerts`` logger about each flagged batch or hour, and go on."""
-    flagged = [(row[subject], row.dirty_pct) for row in quality if row.alert]
-    for label, dirty_pct in sorted(flagged):
-        alerts.warning("%s %s: %.1f%% of the records are dirty", subject, label, dirty_pct)
+def alert_on(flagged: Row, subject: str = "batch_id") -> None:
+    """Warn about one batch or hour."""
+    share = flagged.dirty_pct
+    alerts.warning("%s %s: %.1f%% of the records are dirty", subject, flagged[subject], share)

@@ -1,7 +1,9 @@
 """The whole way from CSV files to the reports, in one application."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
+from mealmill.functions.times import STANDARD_FORMATS
 from mealmill.plans.ingest import ingest_files
 from mealmill.plans.load import append_new_orders
 from mealmill.plans.report import Edition, report_on_lake
@@ -20,13 +22,13 @@ class Run(NamedTuple):
     edition: Edition
 
 
-def run_end_to_end(inbox: Inbox, lake: Lake) -> Run:
+def run_end_to_end(inbox: Inbox, lake: Lake, time_formats: Sequence[str] = STANDARD_FORMATS) -> Run:
     """Ingest, transform and load the batches of the inbox, then report on the whole table.
 
     A batch that is refused or fails goes no further and holds up no other. Orders that are
     already loaded are skipped, so a second run over the same files changes nothing.
     """
     ingested = ingest_files(lake, inbox)
-    transformed = transform_batches(lake, ingested.passed)
+    transformed = transform_batches(lake, ingested.passed, time_formats=time_formats)
     loaded = append_new_orders(lake.orders, lake.curated.read(transformed.passed))
     return Run(ingested, transformed, loaded, report_on_lake(lake))

@@ -1,29 +1,25 @@
 """Ingestion: land valid orders, quarantine the rest and alert on dirty batches."""
 
 import logging
+import math
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from mealmill.notices import alerts, announce
 from mealmill.operators import validation
+from mealmill.operators.skew import Lookup
 from mealmill.operators.validation import DIRTY_LIMIT_PCT
-from mealmill.plans.results import StageResult
-from mealmill.schemas import ORDER_FIELDS
-from mealmill.session import small_frame
+from mealmill.plans.results import LANDED, REFUSED, StageResult, is_stopped
+from mealmill.schemas import ORDER_FIELDS, ROUTED_ORDERS
 from mealmill.sources.csv_lines import missing_columns, parse_files
-from mealmill.sources.inbox import Inbox
+from mealmill.sources.inbox import Inbox, stable_blocks
 from mealmill.sources.lake import Lake
-from mealmill.sources.scratch import scratch_scope
-from mealmill.sources.zones import gather_small_batches
+from mealmill.sources.scratch import keep, scratch_scope
+from mealmill.sources.zones import pack_extra_fields
 
-LANDED, REFUSED = "landed", "refused"
-
-_REPORT = (
-    "batch_id string, outcome string, missing_columns string, total_records long, "
-    "clean_records long, quarantined_records long, dirty_pct double, alert boolean"
-)
-_NO_RECORDS = (0, 0, 0, None, False)
+_COUNTS = ("total_records", "clean_records", "quarantined_records")
 
 # A feed lies batch by batch, so larger batches than this are written as they come.
 _SMALL_BATCH_ROWS = 100_000
@@ -39,51 +35,88 @@ def ingest_files(
 ) -> StageResult:
     """Ingest the given batches of CSV files in the inbox, or all; a rerun leaves the same zones.
 
-    A batch with a file that lacks required columns is refused whole while the others go on.
-    Quarantined records keep their line in ``original_text``. The counts of the result are those
-    that the zones hold afterwards.
+    A batch with a file that lacks required columns is refused whole while the others go on, and
+    what an earlier delivery of it left in the zones is withdrawn. Quarantined records keep their
+    line in ``original_text``. The counts of the result are those that the zones hold afterwards.
     """
-    with scratch_scope(lake.spark):
+    with scratch_scope(lake.spark), stable_blocks(lake.spark):
         delivery = inbox.read(batch_ids)
-        parsed = parse_files(delivery.lines)
-        missing = _missing_by_batch(delivery.files, parsed.headers)
-        accepted = [batch_id for batch_id, names in missing.items() if not names]
-        refused = [batch_id for batch_id, names in missing.items() if names]
-        for batch_id in refused:
-            log.error("batch %s is refused; missing columns: %s", batch_id, missing[batch_id])
-
-        routed = validation.route(parsed.records.where(~F.col("batch_id").isin(refused)))
-        original = F.when(~validation.is_clean(), F.col("line_text"))
-        lake.received.replace(routed.withColumn("original_text", original), accepted)
+        parsed = parse_files(delivery.lines, delivery.first_lines)
+        batches = Lookup(_judge_headers(delivery.files, parsed.headers), ["batch_id"])
+        refused = batches.with_rows(batches.rows.where(is_stopped()))
 
-    quality = validation.batch_quality(lake.received.read(accepted), limit_pct).collect()
-    validation.raise_alerts(quality)
-    counts = {batch_id: figures for batch_id, *figures in quality}
-    report = [
-        (batch_id, REFUSED if names else LANDED, names, *counts.get(batch_id, _NO_RECORDS))
-        for batch_id, names in missing.items()
-    ]
-    return StageResult(accepted, refused, small_frame(lake.spark, report, _REPORT))
+        routed = validation.route(refused.attach(parsed.records, "left_anti"))
+        original = F.when(~validation.is_clean(), F.col("line_text"))
+        lake.receive(
+            routed.withColumn("original_text", original),
+            batches.rows.withColumn("is_present", ~is_stopped()),
+        )
+        quality = _quality(lake.received.read(batches.rows), limit_pct)
+        report = batches.rows.join(quality, "batch_id", "left")
+        report = keep(report.fillna(0, [*_COUNTS, "infinite_prices"]).fillna(False, ["alert"]))
+    return _announced(report)
 
 
 def ingest_orders(lake: Lake, orders: DataFrame, limit_pct: float = DIRTY_LIMIT_PCT) -> StageResult:
     """Ingest typed orders that carry their ``batch_id`` and ``arrival_seq``.
 
-    The zones' earlier content of those batches is replaced.
+    The zones' earlier content of those batches is replaced. A parser may pass on ``malformed`` and
+    ``original_text``; any further columns are kept in ``extra_fields``.
     """
     validation.require_columns(orders, ["batch_id", "arrival_seq", *ORDER_FIELDS])
-    routed = validation.route(orders).withColumn("original_text", F.lit(None).cast("string"))
-    quality = sorted(validation.batch_quality(routed, limit_pct).collect())
-    sizes = {row.batch_id: row.total_records for row in quality}
-    lake.received.replace(gather_small_batches(routed, sizes, _SMALL_BATCH_ROWS), list(sizes))
-    validation.raise_alerts(quality)
-    report = [(batch_id, LANDED, "", *figures) for batch_id, *figures in quality]
-    return StageResult(list(sizes), [], small_frame(lake.spark, report, _REPORT))
+    known = {*ROUTED_ORDERS.names, validation.MALFORMED} - {"reasons", "extra_fields"}
+    original = F.col("original_text") if "original_text" in orders.columns else F.lit(None)
+    routed = validation.route(
+        orders.withColumn("extra_fields", pack_extra_fields(orders.drop(*known).columns))
+    ).withColumn("original_text", original.cast("string"))
+
+    with scratch_scope(lake.spark):
+        quality = _quality(routed, limit_pct)
+        accepted = F.lit(LANDED).alias("outcome"), F.lit("").alias("missing_columns")
+        report = keep(quality.select("batch_id", *accepted, *quality.columns[1:]))
+        lake.receive(
+            _gather_small_batches(routed, report), report.withColumn("is_present", F.lit(True))
+        )
+    return _announced(report)
 
 
-def _missing_by_batch(files: DataFrame, headers: DataFrame) -> dict[str, str]:
-    """For each batch, oldest first, the required columns that any of its files lacks."""
+def _judge_headers(files: DataFrame, headers: DataFrame) -> DataFrame:
+    """For each batch its outcome and the required columns that any of its files lacks."""
     lacking = F.flatten(F.collect_set(missing_columns(F.coalesce("names", F.array()))))
     in_order = F.array_join(F.array_intersect(F.lit(list(ORDER_FIELDS)), lacking), ",")
-    named = files.join(headers, "file_id", "left")
-    return dict(sorted(named.groupBy("batch_id").agg(in_order).collect()))
+    outcome = F.when(F.col("missing_columns") == "", LANDED).otherwise(REFUSED)
+    return (
+        files.join(headers, "file_id", "left")
+        .groupBy("batch_id")
+        .agg(in_order.alias("missing_columns"))
+        .select("batch_id", outcome.alias("outcome"), "missing_columns")
+    )
+
+
+def _quality(routed: DataFrame, limit_pct: float) -> DataFrame:
+    """No rule rejects a price such as 1e999, but it would make every revenue infinite."""
+    is_infinite: Column = validation.is_clean() & (F.col("price") == math.inf)
+    return validation.batch_quality(routed, limit_pct, infinite_prices=F.count_if(is_infinite))
+
+
+def _gather_small_batches(routed: DataFrame, report: DataFrame) -> DataFrame:
+    """Bring each small batch to one task, so that it is written as one file and not as slivers."""
+    large = report.where(F.col("total_records") > _SMALL_BATCH_ROWS).select("batch_id")
+    if large.isEmpty():
+        return routed.hint("rebalance", "batch_id")
+    large = Lookup(large, ["batch_id"])
+    small = large.attach(routed, "left_anti").hint("rebalance", "batch_id")
+    return large.attach(routed, "left_semi").unionByName(small)
+
+
+def _announced(report: DataFrame) -> StageResult:
+    def say(batch: Row) -> None:
+        if batch.missing_columns:
+            log.error("batch %s is refused; missing columns: %s", batch[0], batch.missing_columns)
+        if batch.alert:
+            validation.alert_on(batch)
+        if batch.infinite_prices:
+            alerts.warning("batch_id %s: %d prices are infinite", batch[0], batch.infinite_prices)
+
+    announce(report.where(is_stopped() | F.col("alert") | (F.col("infinite_prices") > 0)), say)
+    return StageResult(report)

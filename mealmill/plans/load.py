@@ -3,15 +3,16 @@
 There are three ways to treat an id that the table already holds: reject its batch
 (``load_batches``), skip the row (``append_new_orders``) or replace the stored row
 (``upsert_orders``). Each stamps its rows with one ``loaded_at`` and verifies the row count.
+
+A load costs what it brings: it reads the key index, the dates on which that suspects its ids, and
+the dates that it writes to.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
-from itertools import batched
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,62 +20,39 @@ from pyspark.sql import functions as F
 from mealmill.analytics.warehouse import load_profile
 from mealmill.errors import LoadVerificationError
 from mealmill.functions.times import time_literal
+from mealmill.notices import announce
 from mealmill.operators.dedup import keep_last
-from mealmill.operators.keys import (
-    BATCHES_PER_CHECK,
-    check_in_turn,
-    find_unseen,
-    narrow_to_incoming,
-)
+from mealmill.operators.keys import check_in_turn, find_unseen
+from mealmill.operators.ranking import with_running_total
 from mealmill.operators.skew import Lookup
 from mealmill.operators.tallies import having
-from mealmill.plans.results import LoadResult, UpsertResult
-from mealmill.schemas import WAREHOUSE_ORDERS
-from mealmill.session import small_frame
+from mealmill.plans.results import LOADED, REJECTED, LoadResult, StageResult, UpsertResult
+from mealmill.session import side_by_side
 from mealmill.sources import storage
 from mealmill.sources.lake import Lake
-from mealmill.sources.scratch import materialise, scratch_scope
-from mealmill.sources.tables import DatedTable, in_date_order
-from mealmill.sources.zones import Zone
+from mealmill.sources.order_table import OrderTable, Totals
+from mealmill.sources.scratch import keep, materialise, scratch_scope
+from mealmill.sources.tables import in_date_order
+from mealmill.sources.zones import Batches
 
 Clock = Callable[[], datetime]
 
-LOADED, REJECTED = "loaded", "rejected"
-
-_LOAD_REPORT = (
-    "batch_id string, outcome string, batch_rows long, conflicting_rows long, "
-    "rows_before long, rows_inserted long, rows_after long"
-)
-_APPEND_REPORT = "batch_id string, batch_rows long, inserted long, skipped long"
 _CLOSED = ".closed"
 
 log = logging.getLogger(__name__)
 
 
-class _Turn(NamedTuple):
-    """What a strict load did with one batch."""
-
-    batch_id: str
-    outcome: str
-    batch_rows: int
-    conflicting_rows: int
-    rows_before: int
-    rows_inserted: int
-    rows_after: int
-
-
 class _Load:
-    """One load of a table: the rows stored so far, the stamp for new ones, and their check."""
+    """One load of a table: its totals beforehand, the stamp for new rows, and their check."""
 
-    def __init__(self, table: DatedTable, clock: Clock):
+    def __init__(self, table: OrderTable, clock: Clock):
         table.prepare()
         self.table = table
         self._attempts = f"{table.path}/_attempts"
         self._undo_open_attempts()
-        self.stored = table.read()
-        self.row_count, last_stamp = self.stored.agg(F.count("*"), F.max("loaded_at")).first()
+        self.before = table.totals()
         # Stamps always ascend, even if the clock does not, so a stamp identifies its load.
-        earliest = last_stamp + timedelta(seconds=1) if last_stamp else datetime.min
+        earliest = self.before.last_stamp + timedelta(seconds=1)
         self.stamp = max(clock(), earliest).replace(microsecond=0)
 
     def stamped(self, curated: DataFrame) -> DataFrame:
@@ -82,22 +60,24 @@ class _Load:
             "is_weekend": F.col("is_weekend").cast("int"),
             "loaded_at": time_literal(self.stamp),
         }
-        return curated.withColumns(columns).select(*WAREHOUSE_ORDERS.names)
+        return curated.withColumns(columns).select(*self.table.schema.names)
 
-    def append(self, curated: DataFrame, row_count: int) -> None:
-        if row_count:
+    def append(self, curated: DataFrame) -> None:
+        if entering := _rows_by_date(curated):
             self.table.append(self.stamped(curated))
-            self.verify(row_count)
+            is_new = F.col("loaded_at") == time_literal(self.stamp)
+            found = Totals.of(self.table.as_seen(entering).where(is_new))
+            self.verify(sum(entering.values()), found.rows, found.rows_without_id)
 
-    def verify(self, added: int) -> None:
-        expected = self.row_count + added
-        self.stored = self.table.read()
-        self.row_count = self.stored.count()
-        if self.row_count != expected:
+    def verify(self, expected: int, added: int, added_without_id: int = 0) -> None:
+        rows = self.before.rows + added
+        if added != expected:
             raise LoadVerificationError(
-                f"{self.table.path} holds {self.row_count} rows after a load, not {expected}"
+                f"{self.table.path} holds {rows} rows after a load, not {rows - added + expected}"
             )
-        log.info("%d rows were added to %s, which now holds %d", added, self.table.path, expected)
+        without_id = self.before.rows_without_id + added_without_id
+        self.table.note_totals(Totals(rows, without_id, self.stamp))
+        log.info("%d rows were added to %s, which now holds %d", added, self.table.path, rows)
 
     @contextmanager
     def all_or_nothing(self) -> Iterator[None]:
@@ -108,59 +88,61 @@ class _Load:
         storage.move(self.table.spark, attempt, attempt + _CLOSED)
 
     def _undo_open_attempts(self) -> None:
-        spark, table = self.table.spark, self.table
+        spark = self.table.spark
         names = storage.child_names(spark, self._attempts)
         for attempt in [f"{self._attempts}/{name}" for name in names if "." not in name]:
             stamp = datetime.fromisoformat(storage.read_text(spark, attempt))
-            is_from_attempt = F.col("loaded_at") == time_literal(stamp)
-            if dates := in_date_order(_rows_by_date(table.read().where(is_from_attempt))):
-                table.rewrite(table.read(dates).where(~is_from_attempt), dates)
+            remove_load(self.table, stamp)
             storage.move(spark, attempt, attempt + _CLOSED)
             log.warning("the unfinished load of %s was undone", stamp)
 
 
-def load_batches(
-    lake: Lake, batch_ids: Iterable[str] | None = None, clock: Clock = datetime.now
-) -> LoadResult:
+def load_batches(lake: Lake, batches: Batches = None, clock: Clock = datetime.now) -> LoadResult:
     """Append the given curated batches, or all, oldest first; reject those that break the key.
 
-    A rejected batch changes nothing, so its ids block no later batch. Several batches share each
-    key check and each write, since the cost of both lies in the size of the table. A load that
-    stops half-way is undone by the next, so that its batches do not conflict with their own rows.
+    A rejected batch changes nothing, so its ids block no later batch. All batches share one key
+    check and one write. A load that stops half-way is undone by the next, so that its batches do
+    not conflict with their own rows.
     """
-    batch_ids = lake.curated.batch_ids(batch_ids)
-    load = _Load(lake.orders, clock)
-    with load.all_or_nothing():
-        waves = batched(batch_ids, BATCHES_PER_CHECK)
-        turns = [turn for wave in waves for turn in _load_wave(load, lake.curated, wave)]
-    profile = load_profile(load.stored).first()
+    lake.tokens.require_settled()
+    table, sizes = lake.orders, lake.curated.sizes(batches)
+    load = _Load(table, clock)
+    with scratch_scope(lake.spark), load.all_or_nothing():
+        curated = lake.curated.read(batches)
+        sizes, conflicts = side_by_side(
+            lake.spark,
+            lambda: materialise(sizes),
+            lambda: check_in_turn(curated, table.near(curated)),
+        )
+        turns = StageResult(keep(_turns(sizes, conflicts, load.before.rows)))
+        load.append(lake.curated.read(turns.passed))
+    announce(
+        turns.stopped.select("batch_id", "conflicting_rows"),
+        lambda turn: log.error("batch %s is rejected; rows that break the key: %d", *turn),
+    )
+    profile = load_profile(table.read()).first()
     log.info("the table after the load: %s", profile.asDict())
-    return LoadResult(
-        passed=[turn.batch_id for turn in turns if turn.outcome == LOADED],
-        stopped=[turn.batch_id for turn in turns if turn.outcome == REJECTED],
-        batches=small_frame(lake.spark, turns, _LOAD_REPORT),
-        loaded_at=load.stamp,
-        table=load.stored,
-        profile=profile,
+    return LoadResult(turns.batches, load.stamp, profile)
+
+
+def _turns(sizes: DataFrame, conflicts: DataFrame, rows_at_start: int) -> DataFrame:
+    conflicting = F.zeroifnull("conflicting_rows")
+    inserted = F.when(conflicting == 0, F.col("batch_rows")).otherwise(0)
+    judged = sizes.join(conflicts, "batch_id", "left").withColumn("rows_inserted", inserted)
+    rows_after = F.col("so_far") + rows_at_start
+    return with_running_total(judged, "batch_id", "rows_inserted", "so_far").select(
+        "batch_id",
+        F.when(conflicting == 0, LOADED).otherwise(REJECTED).alias("outcome"),
+        "batch_rows",
+        conflicting.alias("conflicting_rows"),
+        (rows_after - F.col("rows_inserted")).alias("rows_before"),
+        "rows_inserted",
+        rows_after.alias("rows_after"),
     )
 
 
-def _load_wave(load: _Load, curated: Zone, batch_ids: Sequence[str]) -> list[_Turn]:
-    checks = check_in_turn(curated.read(batch_ids), load.stored, batch_ids)
-    turns, rows = [], load.row_count
-    for batch_id, batch_rows, conflicts in checks:
-        outcome, inserted = (REJECTED, 0) if conflicts else (LOADED, batch_rows)
-        before, rows = rows, rows + inserted
-        turns.append(_Turn(batch_id, outcome, batch_rows, conflicts, before, inserted, rows))
-        if conflicts:
-            log.error("batch %s is rejected; rows that break the key: %d", batch_id, conflicts)
-    accepted = [turn.batch_id for turn in turns if turn.outcome == LOADED]
-    load.append(curated.read(accepted), rows - load.row_count)
-    return turns
-
-
 def append_new_orders(
-    table: DatedTable,
+    table: OrderTable,
     curated: DataFrame,
     clock: Clock = datetime.now,
     before_write: Callable[[DataFrame], None] | None = None,
@@ -172,18 +154,17 @@ def append_new_orders(
     """
     load = _Load(table, clock)
     with scratch_scope(table.spark):
-        unseen = find_unseen(curated, load.stored)
-        report = [(key, rows, rows - skipped, skipped) for key, rows, skipped in unseen.checks]
-        batches = small_frame(table.spark, report, _APPEND_REPORT)
+        unseen = find_unseen(curated, table.near(curated), load.before.rows_without_id > 0)
+        figures = "batch_rows", "inserted", "skipped"
+        batches = keep(unseen.batches.select("batch_id", F.lit(LOADED).alias("outcome"), *figures))
         if before_write:
             before_write(batches)
-        load.append(unseen.orders, sum(inserted for _, _, inserted, _ in report))
-    log.info("%d rows with a known id were skipped", sum(skipped for *_, skipped in report))
-    return LoadResult([key for key, *_ in report], [], batches, load.stamp, load.stored)
+        load.append(unseen.orders)
+    return LoadResult(batches, load.stamp)
 
 
 def upsert_orders(
-    table: DatedTable, curated: DataFrame, clock: Clock = datetime.now
+    table: OrderTable, curated: DataFrame, clock: Clock = datetime.now
 ) -> UpsertResult:
     """Store the newest version of each order, in place of its stored row if there is one.
 
@@ -192,19 +173,34 @@ def upsert_orders(
     load = _Load(table, clock)
     with scratch_scope(table.spark):
         newest = materialise(keep_last(having(curated, "order_id"), ["order_id"], ["batch_id"]))
-        located = narrow_to_incoming(load.stored.select("order_id", "order_date"), newest)
+        located = table.near(newest).select("order_id", "order_date")
         outdated = Lookup(located.join(newest, "order_id", "left_semi"), ["order_id"])
         leaving, entering = _rows_by_date(outdated.rows), _rows_by_date(newest)
+        replaced = sum(leaving.values())
+        inserted = sum(entering.values()) - replaced
         if dates := in_date_order(leaving | entering):
-            staying = outdated.attach(table.read(dates), "left_anti")
+            stored = table.read(dates)
+            n_stored, _ = side_by_side(table.spark, stored.count, lambda: table.index.add(newest))
+            staying = outdated.attach(stored, "left_anti")
             # After a broadcast join the stored rows are still clustered.
             staying = staying if outdated.is_small else table.clustered(staying)
             table.rewrite(staying.unionByName(table.clustered(load.stamped(newest))), dates)
-    replaced = sum(leaving.values())
-    inserted = sum(entering.values()) - replaced
-    load.verify(inserted)
+            load.verify(inserted, table.as_seen(dates).count() - n_stored)
     log.info("%d orders were inserted and %d replaced", inserted, replaced)
-    return UpsertResult(inserted, replaced, dates, load.stamp, load.stored)
+    return UpsertResult(inserted, replaced, dates, load.stamp)
+
+
+def remove_load(table: OrderTable, loaded_at: datetime) -> dict[date | None, int]:
+    """Take the rows of one load out of the table, and count them by date.
+
+    Later loads accept their ids again. Rows that an upsert replaced do not come back.
+    """
+    table.prepare()
+    is_from_load = F.col("loaded_at") == time_literal(loaded_at)
+    removed = _rows_by_date(table.read().where(is_from_load))
+    if dates := in_date_order(removed):
+        table.rewrite(table.read(dates).where(~is_from_load), dates)
+    return removed
 
 
 def _rows_by_date(orders: DataFrame) -> dict[date | None, int]:

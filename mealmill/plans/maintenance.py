@@ -5,20 +5,31 @@ import math
 from datetime import date
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmill.analytics.exposure import leaks
 from mealmill.functions import privacy
-from mealmill.sources.tables import DatedTable, in_date_order
+from mealmill.operators.skew import Lookup
+from mealmill.sources.scratch import scratch_scope
+from mealmill.sources.tables import FILE_NUMBER, DatedTable, in_date_order
 
-FILE_BYTES = 128 * 1024**2
-SPARE_FILES = 3
+# About 128 MB of orders.
+FILE_ROWS = 5_000_000
 
 log = logging.getLogger(__name__)
 
 
-def remask_leaks(table: DatedTable) -> dict[date | None, int]:
+class DateSize(NamedTuple):
+    """The data files and the rows of one date."""
+
+    files: int
+    rows: int
+
+
+def remask_leaks(table: DatedTable, token_key: str | None = None) -> dict[date | None, int]:
     """Mask what the masking audit finds in the table; returns the repaired rows of each date.
 
     A phone becomes its token and an address the unknown city. A name is masked, and loses its
@@ -33,7 +44,7 @@ def remask_leaks(table: DatedTable) -> dict[date | None, int]:
     safe_name = F.when(privacy.is_leaking_name(masked), privacy.NAME_MASK).otherwise(masked)
     repairs = {
         "customer_name": F.when(found["name_leaks"], safe_name),
-        "phone": F.when(found["phone_leaks"], privacy.phone_token(F.col("phone"))),
+        "phone": F.when(found["phone_leaks"], privacy.phone_token(F.col("phone"), token_key)),
         "city": F.when(found["address_leaks"], privacy.UNKNOWN_CITY),
     }
     if dates := in_date_order(repaired):
@@ -43,29 +54,37 @@ def remask_leaks(table: DatedTable) -> dict[date | None, int]:
     return repaired
 
 
-def compact(
-    table: DatedTable, file_bytes: int = FILE_BYTES, spare_files: int = SPARE_FILES
-) -> list[date | None]:
+def files_by_date(table: DatedTable) -> dict[date | None, DateSize]:
+    """The size of each date that has rows."""
+    if not table.dates():
+        return {}
+    dates = _rows_by_file(table.read()).groupBy("order_date").agg(F.count("*"), F.sum("count"))
+    return {day: DateSize(files, rows) for day, files, rows in dates.collect()}
+
+
+def compact(table: DatedTable, file_rows: int = FILE_ROWS) -> list[date | None]:
     """Merge the small files that frequent loads leave behind; returns the rewritten dates.
 
-    A date is rewritten if it has ``spare_files`` more than twice the files that its size calls
-    for. That also restores its clustering, which holds only within the files of one load.
+    A date is rewritten if it has more files than its rows need at ``file_rows`` to a file. Whole
+    files are merged, and each new one is in the table's clustering order.
     """
     table.prepare()
-    if not table.partitions():
-        return []
-    fragmented = dict(
-        table.read()
-        .select("order_date", "_metadata.file_name", "_metadata.file_size")
-        .distinct()
-        .groupBy("order_date")
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("size"))
-        .where(F.col("files") > 2 * F.col("size") / file_bytes + spare_files)
-        .select("order_date", "size")
-        .collect()
-    )
-    if dates := in_date_order(fragmented):
-        tasks = math.ceil(sum(fragmented.values()) / file_bytes)
-        table.rewrite(table.clustered(table.read(dates), tasks), dates)
+    sizes = files_by_date(table).items()
+    dates = in_date_order(day for day, (files, rows) in sizes if files > math.ceil(rows / file_rows))
+    if dates:
+        with scratch_scope(table.spark):
+            stored = table.read(dates)
+            through = F.sum("count").over(Window.partitionBy("order_date").orderBy("_file"))
+            number = F.floor((through - F.col("count")) / file_rows).alias(FILE_NUMBER)
+            targets = Lookup(_rows_by_file(stored).select("_file", number), ["_file"])
+            table.rewrite(targets.attach(_with_file(stored)), dates)
     log.info("%d dates of %s were compacted", len(dates), table.path)
     return dates
+
+
+def _with_file(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("_file", F.col("_metadata.file_path"))
+
+
+def _rows_by_file(stored: DataFrame) -> DataFrame:
+    return _with_file(stored).groupBy("order_date", "_file").count()

@@ -4,30 +4,43 @@ Whatever starts the run each night only needs to start it again after a failure.
 which batch is due for which stage, and every stage can safely be done twice.
 """
 
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.errors import MissingBatchError, StageOrderError
+from mealmill.functions.times import STANDARD_FORMATS
+from mealmill.operators.skew import Lookup
 from mealmill.plans.ingest import ingest_files, ingest_orders
-from mealmill.plans.load import LOADED, append_new_orders
-from mealmill.plans.report import report_on_lake
-from mealmill.plans.results import StageResult
+from mealmill.plans.load import append_new_orders
+from mealmill.plans.report import Edition, report_on_lake
+from mealmill.plans.results import FAILED, LOADED, LoadResult, StageResult, is_stopped
 from mealmill.plans.transform import transform_batches
-from mealmill.session import small_frame
 from mealmill.sources.inbox import Inbox
-from mealmill.sources.journal import FAILED, FINISHED, STARTED, Entry, Journal
+from mealmill.sources.journal import Journal
 from mealmill.sources.lake import Lake
+from mealmill.sources.scratch import materialise
 
 INGEST, TRANSFORM, LOAD, REPORT = STAGES = ("ingest", "transform", "load", "report")
-PENDING = "pending"
+STARTED, FINISHED, PENDING = "started", "finished", "pending"
 
-_ACCOUNTS = (
-    "batch_id string, outcome string, received long, quarantined long, duplicates long, "
-    "held_back long, skipped long, inserted long"
-)
+# The last stage that took a batch, how that ended, and the rows left after each stage so far.
+_ENTRY = """
+    delivery long, stage string, state string, received long, landed long, kept long, inserted long
+"""
+
+
+class Feed(Protocol):
+    """A source of raw orders, whose batches are complete once they appear in it."""
+
+    def batches(self) -> DataFrame:
+        """Each ``batch_id`` with a ``delivery`` number, which changes if it must be taken anew."""
+
+    def ingest(self, lake: Lake, batches: DataFrame) -> StageResult:
+        """Land the given batches."""
 
 
 class OrderFeed(NamedTuple):
@@ -35,11 +48,11 @@ class OrderFeed(NamedTuple):
 
     orders: DataFrame
 
-    def batch_ids(self) -> list[str]:
-        return [row.batch_id for row in self.orders.select("batch_id").distinct().collect()]
+    def batches(self) -> DataFrame:
+        return self.orders.select("batch_id", F.lit(1).alias("delivery")).distinct()
 
-    def ingest(self, lake: Lake, batch_ids: Sequence[str]) -> StageResult:
-        return ingest_orders(lake, self.orders.where(F.col("batch_id").isin(batch_ids)))
+    def ingest(self, lake: Lake, batches: DataFrame) -> StageResult:
+        return ingest_orders(lake, Lookup(batches, ["batch_id"]).attach(self.orders, "left_semi"))
 
 
 class FileFeed(NamedTuple):
@@ -47,127 +60,146 @@ class FileFeed(NamedTuple):
 
     inbox: Inbox
 
-    def batch_ids(self) -> list[str]:
-        return self.inbox.batch_ids()
+    def batches(self) -> DataFrame:
+        return self.inbox.files().select("batch_id", F.lit(1).alias("delivery")).distinct()
 
-    def ingest(self, lake: Lake, batch_ids: Sequence[str]) -> StageResult:
-        return ingest_files(lake, self.inbox, batch_ids)
+    def ingest(self, lake: Lake, batches: DataFrame) -> StageResult:
+        # Spark's reader needs the names of the files that are due.
+        return ingest_files(lake, self.inbox, batches.toArrow()["batch_id"].to_pylist())
 
 
+@dataclass
 class NightlyRun:
-    """Processes a feed of raw orders, whose batches are complete once they appear in it.
+    """Processes a feed; the time options are those of ``transform_batches``.
 
     A stage takes all batches that are due for it in one pass. The outcome is that of taking them
-    one by one, oldest first, since an id goes to its oldest batch either way.
+    one by one, oldest first, since an id goes to its oldest batch either way. Releasing batches and
+    asking for the accounts need no feed.
     """
 
-    def __init__(self, lake: Lake, feed: OrderFeed | FileFeed):
-        self.lake = lake
-        self.feed = feed
-        self.journal = Journal(lake.spark, lake.path("journal"))
-        self._progress: dict[str, dict[str, Entry]] = {key: {} for key in feed.batch_ids()}
-        self._note(self.journal.entries())
+    lake: Lake
+    feed: Feed | None = None
+    strict_times: bool = True
+    time_formats: Sequence[str] = STANDARD_FORMATS
+    journal: Journal = field(init=False)
 
-    def run(self, through: str = REPORT) -> None:
-        """Do everything that is due, up to and including the given stage."""
+    def __post_init__(self):
+        self.journal = Journal(self.lake.spark, self.lake.path("journal"), _ENTRY)
+
+    def run(self, through: str = REPORT) -> dict[str, StageResult | Edition]:
+        """Do everything that is due, up to and including a stage; return what each stage did."""
+        done = {}
         for stage in STAGES[: STAGES.index(through) + 1]:
-            due = [batch_id for batch_id in sorted(self._progress) if self._is_due(batch_id, stage)]
-            if due:
-                self._run(stage, due)
+            due = materialise(self._due_for(stage))
+            if not due.isEmpty():
+                done[stage] = self._run(stage, due)
+        return done
 
     def run_stage(self, stage: str, batch_id: str | None = None) -> None:
         """Run or retry a stage for a batch, by default the newest; later stages fall due again."""
-        batch_id = batch_id or max(self._progress, default=None)
-        if batch_id not in self._progress:
+        batches = self._progress()
+        chosen = batches.where(F.col("batch_id") == batch_id) if batch_id else batches
+        chosen = materialise(chosen.orderBy(F.desc("batch_id")).limit(1))
+        if (batch := chosen.first()) is None:
             raise MissingBatchError(f"the feed has no batch {batch_id or 'at all'}")
-        if not self._is_ready(batch_id, stage):
-            raise StageOrderError(f"batch {batch_id} has not passed the stages before {stage}")
-        self._run(stage, [batch_id])
+        n_passed = STAGES.index(batch.stage) + (batch.state == FINISHED) if batch.stage else 0
+        if n_passed < STAGES.index(stage):
+            raise StageOrderError(f"batch {batch.batch_id} has not passed the stages before {stage}")
+        self._run(stage, chosen)
+
+    def release(self, time_formats: Sequence[str] = STANDARD_FORMATS) -> LoadResult:
+        """Load the batches that unreadable times hold back, reading those in further formats.
 
-    def failed_batches(self) -> list[str]:
-        """The batches that wait for someone to repair them and retry a stage."""
-        return [key for key in sorted(self._progress) if self._has_failed(key)]
+        A time that fits none counts as missing. The batches are taken from the landing zone.
+        """
+        lenient = replace(self, strict_times=False, time_formats=time_formats)
+        lenient._transform(materialise(self.journal.latest().where(_is_at(TRANSFORM, FAILED))))
+        return self._load(materialise(self._due_for(LOAD)))
 
-    def accounts(self) -> DataFrame:
+    def accounts(self) -> StageResult:
         """What became of the rows of every ingested batch; the five counts add up to ``received``.
 
-        ``held_back`` counts the rows of a batch that failed or has not been loaded yet.
+        ``held_back`` counts the rows of a batch that failed or has not been loaded yet. A failed
+        batch waits for someone to release it, or to repair it and retry a stage.
         """
-        accounts = []
-        for batch_id, stages in sorted(self._progress.items()):
-            if INGEST not in stages:
-                continue
-            received, landed = stages[INGEST].rows_in, stages[INGEST].rows_out
-            kept = stages[TRANSFORM].rows_out if TRANSFORM in stages else landed
-            if self._state(batch_id, LOAD) == FINISHED:
-                outcome, fates = LOADED, (0, kept - stages[LOAD].rows_out, stages[LOAD].rows_out)
-            else:
-                outcome = FAILED if self._has_failed(batch_id) else PENDING
-                fates = (kept, 0, 0)
-            accounts.append((batch_id, outcome, received, received - landed, landed - kept, *fates))
-        return small_frame(self.lake.spark, accounts, _ACCOUNTS)
-
-    def _run(self, stage: str, batch_ids: Sequence[str]) -> None:
+        received, landed, kept, inserted = map(F.col, ["received", "landed", "kept", "inserted"])
+        is_loaded = _is_at(LOAD, FINISHED) | _is_at(REPORT, FINISHED)
+        outcome = F.when(is_loaded, LOADED).when(F.col("state") == FAILED, FAILED).otherwise(PENDING)
+        offered, stored = (F.when(is_loaded, rows).otherwise(0) for rows in (kept, inserted))
+        return StageResult(
+            self.journal.latest().select(
+                "batch_id",
+                outcome.alias("outcome"),
+                received,
+                (received - landed).alias("quarantined"),
+                (landed - kept).alias("duplicates"),
+                (kept - offered).alias("held_back"),
+                (offered - stored).alias("skipped"),
+                stored.alias("inserted"),
+            )
+        )
+
+    def _progress(self) -> DataFrame:
+        """The journal's entry, if any, for each batch of the feed, and its delivery ``on_offer``."""
+        on_offer = self.feed.batches().withColumnRenamed("delivery", "on_offer")
+        return on_offer.join(self.journal.latest(), "batch_id", "full")
+
+    def _due_for(self, stage: str) -> DataFrame:
+        if stage == INGEST:
+            return self._progress().where(F.col("on_offer") != F.coalesce("delivery", F.lit(-1)))
+        before = STAGES[STAGES.index(stage) - 1]
+        return self.journal.latest().where(_is_at(before, FINISHED) | _is_at(stage, STARTED))
+
+    def _run(self, stage: str, due: DataFrame) -> StageResult | Edition:
         steps = dict(zip(STAGES, [self._ingest, self._transform, self._load, self._report]))
-        self._record(steps[stage](batch_ids))
+        return steps[stage](due)
+
+    def _ingest(self, due: DataFrame) -> StageResult:
+        result = self.feed.ingest(self.lake, due.select("batch_id"))
+        self._record(
+            due.join(result.batches, "batch_id"),
+            INGEST,
+            _state_after(),
+            delivery=F.col("on_offer"),
+            received=F.col("total_records"),
+            landed=F.col("clean_records"),
+            kept=F.col("clean_records"),
+        )
+        return result
+
+    def _transform(self, due: DataFrame) -> StageResult:
+        result = transform_batches(self.lake, due, self.strict_times, self.time_formats)
+        entries = due.join(result.batches, "batch_id")
+        self._record(entries, TRANSFORM, _state_after(), kept=F.col("remaining_rows"))
+        return result
+
+    def _load(self, due: DataFrame) -> LoadResult:
+        # The figures are recorded before the write. A retry would take the rows that an
+        # interrupted attempt has stored for known orders, and so keeps the first figures.
+        def record_intent(batches: DataFrame) -> None:
+            first_attempts = due.where(~_is_at(LOAD, STARTED)).drop("inserted")
+            entries = first_attempts.join(batches, "batch_id", "left")
+            self._record(entries, LOAD, F.lit(STARTED), inserted=F.zeroifnull("inserted"))
 
-    def _ingest(self, batch_ids: Sequence[str]) -> list[Entry]:
-        result = self.feed.ingest(self.lake, batch_ids)
-        return _entries_for(INGEST, result, "total_records", "clean_records")
+        self.lake.tokens.require_settled()
+        curated = self.lake.curated.read(due)
+        result = append_new_orders(self.lake.orders, curated, before_write=record_intent)
+        started = self.journal.latest().join(due, "batch_id", "left_semi")
+        self._record(started, LOAD, F.lit(FINISHED))
+        return result
 
-    def _transform(self, batch_ids: Sequence[str]) -> list[Entry]:
-        result = transform_batches(self.lake, batch_ids)
-        return _entries_for(TRANSFORM, result, "input_rows", "remaining_rows")
+    def _report(self, due: DataFrame) -> Edition:
+        edition = report_on_lake(self.lake)
+        self._record(due, REPORT, F.lit(FINISHED))
+        return edition
 
-    def _load(self, batch_ids: Sequence[str]) -> list[Entry]:
-        # The figures are recorded before the write. A retry would take the rows that an
-        # interrupted attempt has stored for known orders, and so keeps the first figures.
-        first_attempts = [key for key in batch_ids if self._state(key, LOAD) is None]
+    def _record(self, batches: DataFrame, stage: str, state: Column, **figures: Column) -> None:
+        self.journal.record(batches.withColumns({"stage": F.lit(stage), "state": state, **figures}))
 
-        def record_intent(batches: DataFrame) -> None:
-            counts = {row.batch_id: (row.batch_rows, row.inserted) for row in batches.collect()}
-            intents = [Entry(key, LOAD, STARTED, *counts.get(key, ())) for key in first_attempts]
-            self._record(intents)
-
-        curated = self.lake.curated.read(batch_ids)
-        append_new_orders(self.lake.orders, curated, before_write=record_intent)
-        return [self._progress[key][LOAD]._replace(state=FINISHED) for key in batch_ids]
-
-    def _report(self, batch_ids: Sequence[str]) -> list[Entry]:
-        report_on_lake(self.lake)
-        return [Entry(batch_id, REPORT, FINISHED) for batch_id in batch_ids]
-
-    def _record(self, entries: list[Entry]) -> None:
-        if entries:
-            self.journal.record(entries)
-            self._note(entries)
-
-    def _note(self, entries: Iterable[Entry]) -> None:
-        """Take entries into the progress. An entry voids those of the stages after its own."""
-        for entry in entries:
-            earlier = STAGES[: STAGES.index(entry.stage)]
-            stages = self._progress.get(entry.batch_id, {})
-            kept = {stage: stages[stage] for stage in earlier}
-            self._progress[entry.batch_id] = kept | {entry.stage: entry}
-
-    def _state(self, batch_id: str, stage: str) -> str | None:
-        entry = self._progress[batch_id].get(stage)
-        return entry and entry.state
-
-    def _is_ready(self, batch_id: str, stage: str) -> bool:
-        earlier = STAGES[: STAGES.index(stage)]
-        return all(self._state(batch_id, name) == FINISHED for name in earlier)
-
-    def _is_due(self, batch_id: str, stage: str) -> bool:
-        return self._is_ready(batch_id, stage) and self._state(batch_id, stage) in (None, STARTED)
-
-    def _has_failed(self, batch_id: str) -> bool:
-        return any(entry.state == FAILED for entry in self._progress[batch_id].values())
-
-
-def _entries_for(stage: str, result: StageResult, rows_in: str, rows_out: str) -> list[Entry]:
-    states = dict.fromkeys(result.passed, FINISHED) | dict.fromkeys(result.stopped, FAILED)
-    return [
-        Entry(row.batch_id, stage, states[row.batch_id], row[rows_in], row[rows_out])
-        for row in result.batches.collect()
-    ]
+
+def _is_at(stage: str, state: str) -> Column:
+    return (F.col("stage") == stage) & (F.col("state") == state)
+
+
+def _state_after() -> Column:
+    return F.when(is_stopped(), FAILED).otherwise(FINISHED)

@@ -1,6 +1,6 @@
-"""Recovery: win back orders after a failed run, and from the quarantine."""
+"""Recovery: win back orders after a failed run and from the quarantine, and undo a bad load."""
 
-from collections.abc import Iterable
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,14 @@ from mealmill.functions.text import lower_case
 from mealmill.operators import validation
 from mealmill.operators.dedup import keep_first
 from mealmill.operators.keys import ID_KEY, id_key
-from mealmill.plans.load import append_new_orders
+from mealmill.plans.load import append_new_orders, remove_load
 from mealmill.plans.results import LoadResult, StageResult
+from mealmill.plans.summary import DailySummary
 from mealmill.plans.transform import transform_batches
+from mealmill.session import small_frame
 from mealmill.sources.lake import Lake
-from mealmill.sources.scratch import keep
+from mealmill.sources.scratch import materialise
+from mealmill.sources.zones import Batches
 
 RECOVERED, SUPERSEDED, STILL_INVALID = "recovered", "superseded", "still_invalid"
 
@@ -26,27 +29,39 @@ class Reprocessing(NamedTuple):
     loaded: LoadResult
 
 
-def reprocess_landing(lake: Lake, batch_ids: Iterable[str] | None = None) -> Reprocessing:
+def reprocess_landing(lake: Lake, batches: Batches = None) -> Reprocessing:
     """Curate the given landed batches, or all, once more and add the orders that the table lacks.
 
     Whole batches are transformed before any row is skipped, so the orders get the same values
     wherever an earlier attempt stopped.
     """
-    transformed = transform_batches(lake, batch_ids)
+    transformed = transform_batches(lake, batches)
     loaded = append_new_orders(lake.orders, lake.curated.read(transformed.passed))
     return Reprocessing(transformed, loaded)
 
 
-def replay_quarantine(lake: Lake, batch_id: str) -> DataFrame:
+def rollback_load(lake: Lake, loaded_at: datetime) -> dict[date | None, int]:
+    """Take a load out of the table and of the daily summary, if there is one; count it by date."""
+    removed = remove_load(lake.orders, loaded_at)
+    summary = DailySummary(lake)
+    if summary.table.dates():
+        summary.refresh()
+    return removed
+
+
+def replay_quarantine(lake: Lake, batch_id: str, feed_wide_seq: bool = False) -> DataFrame:
     """Standardise the status of quarantined orders and land those that then pass as a new batch.
 
     An order is recovered once, and only if it never landed; other repaired rows are superseded.
     The quarantine keeps all its rows and reasons, as the record of what was received. Returns
     them with the standardised status and their ``disposition``.
+
+    Of several repaired copies the earliest is recovered. Files number their lines anew, so the
+    older batch comes first, unless ``feed_wide_seq`` says that ``arrival_seq`` spans all batches.
     """
     if batch_id in lake.landing.partitions():
         raise FileExistsError(f"the landing zone already has a batch {batch_id}")
-    position = ["arrival_seq", "batch_id"]
+    position = ["arrival_seq", "batch_id"] if feed_wide_seq else ["batch_id", "arrival_seq"]
     judged = validation.route(
         lake.quarantine.read().withColumn("order_status", lower_case(F.col("order_status")))
     )
@@ -54,12 +69,13 @@ def replay_quarantine(lake: Lake, batch_id: str) -> DataFrame:
 
     first = keep_first(repaired.select(id_key(), *position), [ID_KEY], position)
     landed = lake.landing.read().select(id_key()).distinct()
-    winners = keep(first.join(landed, ID_KEY, "left_anti").select(position))
+    winners = materialise(first.join(landed, ID_KEY, "left_anti").select(position))
 
     if not winners.isEmpty():
         recovered = repaired.join(winners, position, "left_semi")
         as_landed = {"batch_id": F.lit(batch_id), "original_text": F.lit(None).cast("string")}
-        lake.received.replace(recovered.withColumns(as_landed), [batch_id])
+        batch = small_frame(lake.spark, [(batch_id, True)], "batch_id string, is_present boolean")
+        lake.receive(recovered.withColumns(as_landed), batch)
 
     otherwise = F.when(validation.is_clean(), SUPERSEDED).otherwise(STILL_INVALID)
     return (

@@ -3,27 +3,40 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+# What a stage can do with a batch.
+LANDED, REFUSED = "landed", "refused"
+CURATED, FAILED = "curated", "failed"
+LOADED, REJECTED = "loaded", "rejected"
 
 
 @dataclass(frozen=True)
 class StageResult:
-    """The batches that a stage passed on, those that it stopped, and a row of figures for each."""
+    """A stored row for each batch of a stage, with its ``batch_id``, ``outcome`` and figures."""
 
-    passed: list[str]
-    stopped: list[str]
     batches: DataFrame
 
+    @property
+    def passed(self) -> DataFrame:
+        """The rows of the batches that go on; the next stage takes them as its choice."""
+        return self.batches.where(~is_stopped())
+
+    @property
+    def stopped(self) -> DataFrame:
+        """The rows of the batches that were refused, failed or rejected."""
+        return self.batches.where(is_stopped())
+
 
 @dataclass(frozen=True)
 class LoadResult(StageResult):
-    """A load, with the stamp that marks its rows and the verified table as it stands afterwards.
+    """A verified load, with the stamp that marks its rows.
 
     A strict load also reports the table's ``profile``; loads that run often spare that scan.
     """
 
     loaded_at: datetime
-    table: DataFrame
     profile: Row | None = None
 
 
@@ -35,4 +48,8 @@ class UpsertResult:
     replaced: int
     dates: list[date | None]
     loaded_at: datetime
-    table: DataFrame
+
+
+def is_stopped() -> Column:
+    """Whether a batch's ``outcome`` ends its way."""
+    return F.col("outcome").isin(REFUSED, FAILED, REJECTED)

@@ -43,7 +43,7 @@ class DailySummary:
         """Compute every date anew, from the lake's order table or from an export of it."""
         orders = self.orders.read() if orders is None else orders
         self.table.rebuild(add_up(completed(orders), *_KEYS))
-        self._note_covered(orders, self.orders.rewrite_ids())
+        self._note_covered(orders, self.orders.rewrites.ids())
 
     def refresh(self) -> set[date | None]:
         """Recompute the dates of the lake's order table that have changed, and return them."""
@@ -52,7 +52,8 @@ class DailySummary:
         self.orders.prepare()
         orders = self.orders.read()
         added = orders.where(F.col("loaded_at") > time_literal(since))
-        rewrites = {*self.orders.rewrite_ids()} - {*storage.child_names(self.spark, self._rewrites)}
+        known = storage.child_names(self.spark, self._rewrites)
+        rewrites = {*self.orders.rewrites.ids()} - {*known}
         dates = touched_dates(added).union(*map(self.orders.rewritten_dates, rewrites))
         self.recompute(orders, dates)
         self._note_covered(added, rewrites)

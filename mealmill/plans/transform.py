@@ -1,55 +1,59 @@
 """Transformation: turn landed batches into curated ones."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from mealmill.functions.times import STANDARD_FORMATS
+from mealmill.notices import announce
 from mealmill.operators.curation import curate
-from mealmill.plans.results import StageResult
-from mealmill.session import small_frame
+from mealmill.plans.results import CURATED, FAILED, StageResult, is_stopped
+from mealmill.session import side_by_side
 from mealmill.sources.lake import Lake
-from mealmill.sources.scratch import scratch_scope
-from mealmill.sources.zones import gather_small_batches
-
-CURATED, FAILED = "curated", "failed"
-
-_REPORT = (
-    "batch_id string, outcome string, input_rows long, duplicates_removed long, "
-    "remaining_rows long, unreadable_times long"
-)
+from mealmill.sources.scratch import keep, materialise, scratch_scope
+from mealmill.sources.zones import Batches
 
 log = logging.getLogger(__name__)
 
 
 def transform_batches(
-    lake: Lake, batch_ids: Iterable[str] | None = None, strict_times: bool = True
+    lake: Lake,
+    batches: Batches = None,
+    strict_times: bool = True,
+    time_formats: Sequence[str] = STANDARD_FORMATS,
 ) -> StageResult:
     """Curate the given landed batches, or all, replacing what earlier runs made of them.
 
     The batches share one pass over the data but not their fate: one that fails is reported and
-    nothing is written for it, while the others go on.
+    withdrawn from the curated zone, while the others go on.
     """
-    batch_ids = lake.landing.batch_ids(batch_ids)
+    token_key = lake.tokens.checked_key()
     with scratch_scope(lake.spark):
-        curation = curate(lake.landing.read(batch_ids), strict_times)
-        measured = {batch.batch_id: batch for batch in curation.batches.collect()}
-        failed = sorted(batch_id for batch_id, batch in measured.items() if batch.failed)
-        passed = sorted({*batch_ids} - {*failed})
-        sizes = {key: batch.remaining_rows for key, batch in measured.items() if not batch.failed}
-        lake.curated.replace(gather_small_batches(curation.orders, sizes), passed)
-    report = [_report_on(batch_id, measured.get(batch_id)) for batch_id in batch_ids]
-    return StageResult(passed, failed, small_frame(lake.spark, report, _REPORT))
-
-
-def _report_on(batch_id: str, batch: Row | None) -> tuple:
-    """Log what became of a batch, and return its row of the report. An empty one has no figures."""
-    if batch is None:
-        return batch_id, CURATED, 0, 0, 0, 0
-    removed, remaining = batch.input_rows - batch.remaining_rows, batch.remaining_rows
-    if batch.failed:
-        log.error("batch %s failed; unreadable times: %d", batch_id, batch.unreadable_times)
-    else:
-        log.info("batch %s: %d duplicates removed, %d rows remain", batch_id, removed, remaining)
-    outcome = FAILED if batch.failed else CURATED
-    return batch_id, outcome, batch.input_rows, removed, remaining, batch.unreadable_times
+        sizes = lake.landing.sizes(batches)
+        sizes, curation = side_by_side(
+            lake.spark,
+            lambda: materialise(sizes),
+            lambda: curate(lake.landing.read(batches), strict_times, time_formats, token_key),
+        )
+        result = StageResult(keep(_report(sizes, curation.batches)))
+        lake.curated.store(curation.orders, result.batches.withColumn("is_present", ~is_stopped()))
+    announce(result.stopped, _log_failure)
+    return result
+
+
+def _report(sizes: DataFrame, measured: DataFrame) -> DataFrame:
+    remaining = F.zeroifnull("remaining_rows")
+    return sizes.join(measured, "batch_id", "left").select(
+        "batch_id",
+        F.when(F.col("failed"), FAILED).otherwise(CURATED).alias("outcome"),
+        F.col("batch_rows").alias("input_rows"),
+        (F.col("batch_rows") - remaining).alias("duplicates_removed"),
+        remaining.alias("remaining_rows"),
+        F.zeroifnull("unreadable_times").alias("unreadable_times"),
+    )
+
+
+def _log_failure(batch: Row) -> None:
+    log.error("batch %s failed; unreadable times: %d", batch.batch_id, batch.unreadable_times)

@@ -5,7 +5,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealmill.queries import ingestion, insights, loading, reporting, streams, transformation
+from mealmill.queries import (
+    ingestion,
+    insights,
+    loading,
+    reporting,
+    streams,
+    transformation,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +22,7 @@ def queries_by_name() -> dict[str, Query]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (ingestion, transformation, loading, reporting, streams, insights)
+        for module in (ingestion, transformation, loading, upkeep, reporting, streams, insights)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -19,7 +19,7 @@ from mealmill.sources.zones import CSV, batch_id_at
 def scan_csv(spark: SparkSession, snapshot: str) -> DataFrame:
     """The typed records of the CSV files, bound by header name, with malformed lines flagged."""
     lines = read_table(spark, snapshot, "order_csv_lines")
-    return csv_lines.parse_files(lines).records.drop("line_text")
+    return csv_lines.parse_files(lines).records.drop("line_text", "extra_fields")
 
 
 def check_schema(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -31,7 +31,7 @@ def job_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
     """Ingest the CSV files; per file, its outcome and the records in each zone."""
     batches = ingest_files(fresh_lake(spark), restored_inbox(spark, snapshot)).batches
     by_file = batches.select(file_id_of(F.col("batch_id")).alias("file_id"), "*")
-    return by_file.drop("batch_id", "missing_columns")
+    return by_file.drop("batch_id", "missing_columns", "infinite_prices")
 
 
 def sink_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -64,7 +64,7 @@ def batch_quality(spark: SparkSession, snapshot: str) -> DataFrame:
     """The clean and quarantined records of every raw batch; dirty batches raise an alert."""
     routed = validation.route(read_table(spark, snapshot, "raw_orders"))
     quality = materialise(validation.batch_quality(routed))
-    validation.raise_alerts(quality.where("alert").collect())
+    validation.raise_alerts(quality)
     return quality
 
 
@@ -82,7 +82,7 @@ def quarantine_replay(spark: SparkSession, snapshot: str) -> DataFrame:
     """Ingest the raw orders and replay the quarantine; what became of each rejected row."""
     lake = fresh_lake(spark)
     ingest_orders(lake, read_table(spark, snapshot, "raw_orders"))
-    replayed = replay_quarantine(lake, batch_id_at(datetime.now()))
+    replayed = replay_quarantine(lake, batch_id_at(datetime.now()), feed_wide_seq=True)
     return replayed.select("arrival_seq", "order_id", "order_status", "disposition")
 
 

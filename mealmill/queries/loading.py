@@ -23,14 +23,14 @@ def append_new_orders(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the curated orders that the warehouse lacks; those orders as read back."""
     lake = restored_lake(spark, snapshot, "warehouse_orders")
     loaded = load.append_new_orders(lake.orders, read_table(spark, snapshot, "curated_orders"))
-    return added_since(loaded, loaded.table)
+    return added_since(loaded, lake.orders.read())
 
 
 def upsert_orders(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store the newest curated version of each order; all orders of the table afterwards."""
     lake = restored_lake(spark, snapshot, "warehouse_orders")
-    upserted = load.upsert_orders(lake.orders, read_table(spark, snapshot, "curated_orders"))
-    return upserted.table.where(F.col("order_id").isNotNull()).drop("loaded_at")
+    load.upsert_orders(lake.orders, read_table(spark, snapshot, "curated_orders"))
+    return lake.orders.read().where(F.col("order_id").isNotNull()).drop("loaded_at")
 
 
 def job_nightly_restart(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -40,7 +40,7 @@ def job_nightly_restart(spark: SparkSession, snapshot: str) -> DataFrame:
     nightly.NightlyRun(lake, feed).run(through=nightly.TRANSFORM)
     restarted = nightly.NightlyRun(lake, feed)
     restarted.run()
-    return restarted.accounts()
+    return restarted.accounts().batches
 
 
 def job_reprocess_landing(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -48,8 +48,8 @@ def job_reprocess_landing(spark: SparkSession, snapshot: str) -> DataFrame:
     lake = restored_lake(spark, snapshot, "warehouse_orders", "landed_orders")
     batch_ids = lake.landing.batch_ids()
     first = reprocess_landing(lake, batch_ids[: len(batch_ids) // 2])
-    second = reprocess_landing(lake)
-    return added_since(first.loaded, second.loaded.table)
+    reprocess_landing(lake)
+    return added_since(first.loaded, lake.orders.read())
 
 
 def load_conflicts(spark: SparkSession, snapshot: str) -> DataFrame:

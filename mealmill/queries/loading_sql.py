@@ -140,7 +140,7 @@ GROUP BY 1
 
 INTEGRITY_FINDINGS = f"""
 SELECT loaded_at, count(*) AS total_rows, count(*) - count(order_id) AS missing_ids,
-    count(*) FILTER (price < 0 OR rating NOT BETWEEN 1 AND 5
+    count(*) FILTER (price < 0 OR isinf(price) OR rating NOT BETWEEN 1 AND 5
         OR order_status NOT IN ('completed', 'cancelled', 'refunded')) AS invalid_values,
     count(*) FILTER (order_hour IS DISTINCT FROM hour(order_timestamp)
         OR order_date IS DISTINCT FROM order_timestamp::DATE

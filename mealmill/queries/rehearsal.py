@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmill.functions.times import time_literal
+from mealmill.operators import validation
 from mealmill.plans.results import LoadResult
-from mealmill.session import side_by_side
+from mealmill.schemas import LANDING, ROUTED_ORDERS
+from mealmill.session import empty_frame, side_by_side
 from mealmill.sources.inbox import Inbox, write_inbox
 from mealmill.sources.lake import Lake
 from mealmill.sources.partitions import PARQUET, FileFormat
 from mealmill.sources.scratch import new_folder
 from mealmill.sources.snapshot import read_table
+from mealmill.sources.tables import DatedTable
 
 _SMALLEST_LONG = -(2**63)
 
@@ -23,19 +26,40 @@ def fresh_lake(spark: SparkSession, zone_format: FileFormat = PARQUET) -> Lake:
 
 
 def restored_lake(spark: SparkSession, snapshot: str, *exports: str) -> Lake:
-    """A fresh lake in which the named exports are back in their zones and table."""
+    """A fresh lake in which the named exports are back in their zones and table.
+
+    Of ``raw_orders``, the rows that validation rejects are back in the quarantine.
+    """
     lake = fresh_lake(spark)
-    zones = {"landed_orders": lake.landing, "curated_orders": lake.curated}
+    tables = {export: read_table(spark, snapshot, export) for export in exports}
+    stores = {"curated_orders": lake.curated.replace, "warehouse_orders": lake.orders.rebuild}
+    steps = [partial(store, tables[export]) for export, store in stores.items() if export in tables]
+    if tables.keys() - stores.keys():
+        steps.append(partial(_restore_received, lake, tables))
+    side_by_side(spark, *steps)
+    return lake
 
-    def restore(export: str) -> None:
-        rows = read_table(spark, snapshot, export)
-        if export in zones:
-            rows.write.partitionBy("batch_id").parquet(zones[export].path)
-        else:
-            lake.orders.rebuild(rows)
 
-    side_by_side(spark, *[partial(restore, export) for export in exports])
-    return lake
+def _restore_received(lake: Lake, tables: dict[str, DataFrame]) -> None:
+    routed = empty_frame(lake.spark, f"zone string, {ROUTED_ORDERS.toDDL()}")
+    if "landed_orders" in tables:
+        landed = tables["landed_orders"].withColumn("zone", F.lit(LANDING))
+        routed = routed.unionByName(landed, allowMissingColumns=True)
+    if "raw_orders" in tables:
+        rejected = validation.route(tables["raw_orders"]).where(~validation.is_clean())
+        routed = routed.unionByName(rejected, allowMissingColumns=True)
+    lake.receive(routed, routed.select("batch_id", F.lit(True).alias("is_present")).distinct())
+
+
+def restore_loads(table: DatedTable, orders: DataFrame) -> None:
+    """Fill a new table as the orders' loads left it: with a file per date and load."""
+    table.prepare()
+    # A task of its own for each load makes one file in each of its dates.
+    stamps = sorted(stamp for stamp, in orders.select("loaded_at").distinct().collect())
+    turn = F.array_position(F.array(*map(time_literal, stamps)), F.col("loaded_at")).cast("int")
+    by_load = orders.repartitionById(len(stamps), turn - 1) if stamps else orders
+    in_order = by_load.sortWithinPartitions("order_date", "restaurant_name")
+    in_order.write.mode("append").partitionBy("order_date").parquet(table.path)
 
 
 def restored_inbox(spark: SparkSession, snapshot: str) -> Inbox:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmill.analytics import reports
-from mealmill.operators.keys import find_unseen
 from mealmill.plans.end_to_end import run_end_to_end
+from mealmill.plans.load import append_new_orders
 from mealmill.plans.report import publish_reports, report_on_lake, run_sql
-from mealmill.plans.summary import DailySummary, touched_dates
+from mealmill.plans.summary import DailySummary
 from mealmill.queries.rehearsal import fresh_lake, restored_inbox, restored_lake
 from mealmill.schemas import COMPLETED
 from mealmill.sources.scratch import new_folder
@@ -99,14 +99,12 @@ def daily_summary(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def daily_summary_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Refresh the stored summary for the new curated orders; its rows, refreshed ones marked."""
-    stored = _orders(spark, snapshot)
-    summary = DailySummary(fresh_lake(spark))
-    summary.rebuild(stored)
-    added = find_unseen(read_table(spark, snapshot, "curated_orders"), stored).orders
-    after_load = stored.unionByName(added.drop("is_weekend"), allowMissingColumns=True)
-    dates = touched_dates(added)
-    summary.recompute(after_load, dates)
+    """Load the new curated orders and refresh the summary; its rows, refreshed ones marked."""
+    lake = restored_lake(spark, snapshot, "warehouse_orders")
+    summary = DailySummary(lake)
+    summary.rebuild(_orders(spark, snapshot))
+    append_new_orders(lake.orders, read_table(spark, snapshot, "curated_orders"))
+    dates = summary.refresh()
     return summary.figures().withColumn("refreshed", is_dated(dates))
 
 

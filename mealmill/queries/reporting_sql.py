@@ -97,13 +97,14 @@ FROM ({" UNION ALL BY NAME ".join(_NUMBERED_REPORTS)})
 """
 
 
-def _reports_on(orders: str) -> str:
+def reports_on(orders: str) -> str:
+    """All seven reports on the rows of a statement."""
     return f"WITH reported AS MATERIALIZED ({orders}) " + ALL_REPORTS.replace(
         "warehouse_orders", "reported"
     )
 
 
-REPORTS_OF_LAST_DAY = _reports_on(
+REPORTS_OF_LAST_DAY = reports_on(
     f"SELECT * FROM warehouse_orders WHERE order_date = {sql.LAST_LOAD_DATE}"
 )
 
@@ -112,7 +113,7 @@ _LANDED_RECORDS = f"""(
     FROM ({CSV_RECORDS})
     WHERE {sql.REASONS} = '')"""
 
-REPORTS_FROM_FILES = _reports_on(f"""
+REPORTS_FROM_FILES = reports_on(f"""
     SELECT {sql.STORED_COLUMNS}
     FROM {sql.first_rows(sql.strictly_curated(_LANDED_RECORDS), "order_id", "batch_id")}""")
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from mealmill.functions.times import time_literal
 from mealmill.queries.rehearsal import fresh_lake, restored_lake
-from mealmill.sources.snapshot import read_table, table_path
+from mealmill.sources.snapshot import table_path
 from mealmill.streaming import monitors, sales, stages
 from mealmill.streaming.job import StreamJob
+from mealmill.streaming.queue import settle_queue
 from mealmill.streaming.replay import backfill
 
 
@@ -60,7 +61,13 @@ def stream_cancellation_rate(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the raw batches as they arrive; the orders that were added, as read back."""
     job = stages.LoadStream(restored_lake(spark, snapshot, "warehouse_orders"))
-    before = read_table(spark, snapshot, "warehouse_orders").agg(F.max("loaded_at")).first()[0]
+    before = job.lake.orders.totals().last_stamp
     table = backfill(job, table_path(snapshot, "raw_orders"))
-    added = table.where(F.col("loaded_at") > time_literal(before)) if before else table
-    return added.drop("loaded_at")
+    return table.where(F.col("loaded_at") > time_literal(before)).drop("loaded_at")
+
+
+def stream_end_to_end(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Take the queue's messages through the zones into the warehouse; the seven reports on it."""
+    job = stages.IngestStream(restored_lake(spark, snapshot, "warehouse_orders"))
+    _on_messages(job, snapshot)
+    return settle_queue(job).stacked()

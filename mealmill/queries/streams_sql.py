@@ -1,7 +1,7 @@
 """The final results of ``streams``, stated in DuckDB's SQL."""
 
 from mealmill.queries import common_sql as sql
-from mealmill.queries.reporting_sql import cancellation_rates
+from mealmill.queries.reporting_sql import cancellation_rates, reports_on
 from mealmill.schemas import NUMBER_FIELDS, ORDER_FIELDS
 
 
@@ -83,3 +83,13 @@ LIVE_CANCELLATION_RATES = cancellation_rates(
 STREAMED_ORDERS = f"""
 SELECT {sql.STORED_COLUMNS} FROM {sql.unseen(sql.curated(sql.VALID_RAW_ORDERS))}
 """
+
+_BATCHED_MESSAGES = f"""(
+    SELECT *, (publish_time + INTERVAL 1 HOUR)::DATE AS batch_id,
+        row_number() OVER (ORDER BY publish_time, message_id) AS arrival_seq
+    FROM {_VALID_MESSAGES})"""
+
+REPORTS_FROM_QUEUE = reports_on(f"""
+    SELECT {sql.STORED_COLUMNS} FROM warehouse_orders
+    UNION ALL
+    SELECT {sql.STORED_COLUMNS} FROM {sql.unseen(sql.curated(_BATCHED_MESSAGES))}""")

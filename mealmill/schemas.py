@@ -61,7 +61,12 @@ RAW_ORDERS = _schema(arrival_seq=_LONG, batch_id=_TEXT, received_at=_TIME, **_OR
 LANDED_ORDERS = _schema(arrival_seq=_LONG, batch_id=_TEXT, **_ORDER)
 
 ROUTED_ORDERS = _schema(
-    arrival_seq=_LONG, batch_id=_TEXT, **_ORDER, reasons=_TEXT, original_text=_TEXT
+    arrival_seq=_LONG,
+    batch_id=_TEXT,
+    **_ORDER,
+    reasons=_TEXT,
+    original_text=_TEXT,
+    extra_fields=_TEXT,
 )
 
 ROUTED_MESSAGES = _schema(
@@ -75,3 +80,5 @@ CURATED_MESSAGES = _schema(message_id=_LONG, **_MASKED, rating=_NUMBER, city=_TE
 WAREHOUSE_ORDERS = _schema(
     **_MASKED, **(_DERIVED | {"is_weekend": _INT}), rating=_NUMBER, city=_TEXT, loaded_at=_TIME
 )
+
+ERASURE_REQUESTS = _schema(request_id=_LONG, phone=_TEXT, requested_at=_TIME)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each setting that blocks have changed, the session's own value and then each block's.
+_in_force: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_settings_lock = Lock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master and resources come from ``spark-submit`` or the overrides."""
@@ -27,18 +32,33 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside the block and put the earlier ones back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
+    """Apply session settings inside the block and put the earlier ones back afterwards.
+
+    Blocks in different threads may overlap; the session's own value returns when the last ends.
+    """
+    block = object()
+    with _settings_lock:
+        for key, value in values.items():
+            _in_force.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key in values:
+                _restore(spark, key, block)
+
+
+def _restore(spark: SparkSession, key: str, ended: object) -> None:
+    blocks = _in_force[spark, key]
+    del blocks[ended]
+    if len(blocks) == 1:
+        del _in_force[spark, key]
+    if (value := [*blocks.values()][-1]) is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -42,20 +42,37 @@ def missing_columns(names: Column) -> Column:
     return F.array_except(F.lit(list(ORDER_FIELDS)), names)
 
 
-def parse_files(lines: DataFrame) -> ParsedFiles:
+def parse_files(lines: DataFrame, first_lines: DataFrame | None = None) -> ParsedFiles:
     """Bind the lines of every file that has all order fields to its header.
 
-    Each record keeps the columns of its line and gains ``malformed`` and the ten typed fields. A
-    line is malformed, and its fields null, if a quote stays open, it has more fields than the
-    header, or its price or rating is no number. Empty lines are skipped.
+    Each record keeps the columns of its line and gains ``malformed``, the ten typed fields and
+    ``extra_fields``, a JSON object of any others. A line is malformed, and its fields null, if a
+    quote stays open, it has more fields than the header, or its price or rating is no number.
+    Empty lines are skipped. Giving ``first_lines`` spares a pass to find the headers.
     """
-    names = F.col("names")
-    places = F.transform(F.lit(list(ORDER_FIELDS)), lambda name: F.array_position(names, name) - 1)
-    layout = [places.cast("array<int>").alias("_places"), F.size(names).alias("_width")]
-    headers = Lookup(_header_names(lines), ["file_id"])
+    names, required = F.col("names"), F.lit(list(ORDER_FIELDS))
+
+    def places_of(wanted: Column) -> Column:
+        return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+
+    extra = F.array_except(names, required)
+    layout = [
+        places_of(required).alias("_places"),
+        F.map_from_arrays(extra, places_of(extra)).alias("_extra_places"),
+        F.size(names).alias("_width"),
+    ]
+    headers = Lookup(_header_names(lines if first_lines is None else first_lines), ["file_id"])
     usable = headers.rows.where(F.size(missing_columns(names)) == 0).select("file_id", *layout)
     records = _bind(headers.with_rows(usable).attach(lines.where(_is_record())))
-    return ParsedFiles(headers.rows, records.select(*lines.columns, "malformed", *ORDER_FIELDS))
+    columns = *lines.columns, "malformed", *ORDER_FIELDS, _extra_fields().alias("extra_fields")
+    return ParsedFiles(headers.rows, records.select(*columns))
+
+
+def _extra_fields() -> Column:
+    texts = F.transform_values(
+        "_extra_places", lambda _, place: csv_fields.unquote(F.get("_fields", place))
+    )
+    return F.when((F.size("_extra_places") > 0) & ~F.col("malformed"), F.to_json(texts))
 
 
 def _is_record() -> Column:

@@ -7,6 +7,7 @@ taken in the order of their paths, and each starts with a header of its own.
 
 import re
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,20 +16,21 @@ from pyspark.sql import functions as F
 
 from mealmill.errors import MissingBatchError
 from mealmill.operators.skew import Lookup
-from mealmill.session import shuffle_partitions, small_frame
+from mealmill.session import core_count, settings, shuffle_partitions
 from mealmill.sources import storage
 from mealmill.sources.partitions import load_listed
-from mealmill.sources.scratch import materialise
 
+_FEWEST_TASKS = "spark.sql.files.minPartitionNum"
 _FEWEST_LINES_PER_FILE = 5_000
 _AROUND_BATCH_ID = r"^batch_id=|\.csv(\.\w+)?$"
 
 
 class Delivery(NamedTuple):
-    """The files of an inbox, empty ones included, and their lines."""
+    """The files of an inbox, empty ones included, all their lines, and the first of each."""
 
     files: DataFrame
     lines: DataFrame
+    first_lines: DataFrame
 
 
 @dataclass(frozen=True)
@@ -44,64 +46,66 @@ class Inbox:
     path: str
     multiline: bool = False
 
-    def batch_ids(self) -> list[str]:
-        """The batches that have been delivered, oldest first."""
-        return sorted({*self._entries().values()})
+    def files(self) -> DataFrame:
+        """The ``file_id`` and ``batch_id`` of every delivered file; none is read."""
+        return self._identified(storage.input_files(self._scan(self._paths_of(None))))
 
     def read(self, batch_ids: Collection[str] | None = None) -> Delivery:
         """Read and number the lines of the given batches, or of all.
 
         ``file_id`` is the path of a file, ``line_no`` the position of a line in its file and
-        ``arrival_seq`` its position in its batch. A task sees only its own block of a file, so the
-        lines are stored once with their position in the block, and the blocks are then added up.
+        ``arrival_seq`` its position in its batch. A task sees only its own block of a file, so a
+        first pass counts the lines of each block. The lines themselves are not copied: use them
+        inside ``stable_blocks``, or reading fails if Spark has cut the files differently by then.
         """
         text = self._scan(self._paths_of(batch_ids))
-        batch_id = _batch_of(F.col("file_id"), storage.depth(self.spark, self.path))
-        listed = small_frame(self.spark, [[path] for path in text.inputFiles()], "path string")
-        files = listed.select(_without_scheme(F.col("path")).alias("file_id"))
-
-        scanned = materialise(
-            text.select(
-                F.col("_metadata.file_path").alias("_path"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_row"),
-                "line_text",
-            )
+        scanned = text.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            "line_text",
+        )
+        counted = scanned.groupBy("path", "_block").agg(
+            F.min("_row").alias("_first_row"),
+            F.count("*").alias("_lines"),
+            F.min_by("line_text", "_row").alias("_first_line"),
+        )
+        shifts = {"_in_file": _shift("batch_id", "path"), "_in_batch": _shift("batch_id")}
+        blocks = Lookup(self._identified(counted).withColumns(shifts), ["path", "_block"])
+
+        in_block = F.col("_row") - F.col("_first_row")
+        row = F.when(in_block.between(0, F.col("_lines") - 1), F.col("_row")).otherwise(
+            F.raise_error(F.concat(F.lit("the blocks have changed since counting: "), "path"))
         )
-        shifts = {"_in_file": _shift("batch_id", "_path"), "_in_batch": _shift("batch_id")}
-        blocks = (
-            scanned.groupBy("_path", "_block")
-            .agg(F.min("_row").alias("_first_row"), F.count("*").alias("_lines"))
-            .withColumn("file_id", _without_scheme(F.col("_path")))
-            .withColumn("batch_id", batch_id)
-            .withColumns(shifts)
+        lines = blocks.attach(scanned, "left").select(
+            "batch_id",
+            (row + F.col("_in_batch")).alias("arrival_seq"),
+            F.when(row.isNotNull(), F.col("file_id")).alias("file_id"),
+            (row + F.col("_in_file")).alias("line_no"),
+            "line_text",
         )
-        lines = Lookup(blocks, ["_path", "_block"]).attach(scanned)
-        return Delivery(
-            files.withColumn("batch_id", batch_id),
-            lines.select(
-                "batch_id",
-                (F.col("_row") + F.col("_in_batch")).alias("arrival_seq"),
-                "file_id",
-                (F.col("_row") + F.col("_in_file")).alias("line_no"),
-                "line_text",
-            ),
+        first_lines = blocks.rows.where("_block = 0").selectExpr(
+            "file_id", "1 AS line_no", "_first_line AS line_text"
         )
+        return Delivery(self._identified(storage.input_files(text)), lines, first_lines)
+
+    def _identified(self, paths: DataFrame) -> DataFrame:
+        batch_id = _batch_of(F.col("file_id"), storage.depth(self.spark, self.path))
+        files = paths.withColumn("file_id", _without_scheme(F.col("path")))
+        return files.withColumn("batch_id", batch_id)
 
-    def _entries(self) -> dict[str, str]:
-        """The name of each entry with the id of its batch. Like Spark, this skips hidden ones."""
+    def _paths_of(self, batch_ids: Collection[str] | None) -> list[str]:
         if not storage.exists(self.spark, self.path):
             raise MissingBatchError(f"there is no inbox at {self.path}")
-        return {
+        if batch_ids is None:
+            return [self.path]
+        # Like Spark, this skips hidden entries.
+        entries = {
             name: re.sub(_AROUND_BATCH_ID, "", name)
             for name in storage.child_names(self.spark, self.path)
             if not name.startswith(("_", "."))
         }
-
-    def _paths_of(self, batch_ids: Collection[str] | None) -> list[str]:
-        entries = self._entries()
-        delivered = {*entries.values()}
-        wanted = delivered if batch_ids is None else {*batch_ids}
+        wanted, delivered = {*batch_ids}, {*entries.values()}
         if absent := sorted(wanted - delivered):
             raise MissingBatchError(f"{self.path} has no batch {', '.join(absent)}")
         if wanted == delivered:
@@ -123,6 +127,12 @@ class Inbox:
         return text.withColumn("line_text", without_return.otherwise(line))
 
 
+def stable_blocks(spark: SparkSession) -> AbstractContextManager:
+    """Make Spark cut files into the same blocks in each pass, even if executors come and go."""
+    fewest_tasks = spark.conf.get(_FEWEST_TASKS, None) or str(core_count(spark))
+    return settings(spark, {_FEWEST_TASKS: fewest_tasks})
+
+
 def write_inbox(lines: DataFrame, inbox: str, lines_per_file: int | None = None) -> None:
     """Restore archived lines (``batch_id``, ``line_no``, ``line_text``) as a new inbox.
 
@@ -153,7 +163,7 @@ def write_inbox(lines: DataFrame, inbox: str, lines_per_file: int | None = None)
 
 def _shift(*within: str) -> Column:
     """What to add to a block's row ids to number its lines from the start of a file or batch."""
-    so_far = F.sum("_lines").over(Window.partitionBy(*within).orderBy("_path", "_block"))
+    so_far = F.sum("_lines").over(Window.partitionBy(*within).orderBy("path", "_block"))
     return so_far - F.col("_lines") - F.col("_first_row") + 1
 
 

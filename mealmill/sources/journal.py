@@ -1,47 +1,72 @@
-"""The journal: a lasting record of which stage has done what with which batch."""
+"""Lasting records that are only ever added to: one for batches, and one for a whole dataset."""
 
 import json
-from collections.abc import Iterable
-from typing import NamedTuple
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mealmill.operators.dedup import keep_last
+from mealmill.session import as_schema
 from mealmill.sources import storage
+from mealmill.sources.partitions import PartitionedFolder
 
-STARTED, FINISHED, FAILED = "started", "finished", "failed"
+_BEGUN, _FINISHED = ".begun", ".json"
 
 
-class Entry(NamedTuple):
-    """The state of one stage for one batch, with the rows that it took and passed on."""
+class Journal:
+    """Numbered Parquet pages with a row per batch. The latest row of a batch is its state."""
 
-    batch_id: str
-    stage: str
-    state: str
-    rows_in: int = 0
-    rows_out: int = 0
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        self.spark = spark
+        self.path = path
+        self.schema = as_schema(f"batch_id string, {columns}")
+        paged = f"{self.schema.toDDL()}, page long"
+        self._pages = PartitionedFolder(spark, f"{path}/pages", paged, "page")
 
+    def record(self, entries: DataFrame) -> None:
+        """Add one page, whose entries appear together or not at all."""
+        draft = f"{self.path}/draft-{uuid.uuid4().hex}"
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        entries.select(*typed).write.parquet(draft)
+        storage.make_folder(self.spark, self._pages.path)
+        number = len(self._pages.partitions()) + 1
+        storage.move(self.spark, draft, f"{self._pages.path}/page={number}")
 
-class Journal:
-    """Numbered pages of JSON lines, which are only ever added."""
+    def latest(self) -> DataFrame:
+        """The state of every batch that has an entry."""
+        return keep_last(self._pages.read(), ["batch_id"], ["page"]).drop("page")
+
+
+class Ledger:
+    """A few facts about a dataset, which count only while no change to it is under way."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def record(self, entries: Iterable[Entry]) -> None:
-        """Add one page, whose entries appear together or not at all."""
-        page = f"{self.path}/{len(self._pages()) + 1:09d}.json"
-        lines = "".join(f"{json.dumps(entry._asdict())}\n" for entry in entries)
-        storage.create_text(self.spark, page, lines)
-
-    def entries(self) -> list[Entry]:
-        """All entries, oldest first: a few for each batch, however many orders it has."""
-        return [
-            Entry(**json.loads(line))
-            for page in self._pages()
-            for line in storage.read_text(self.spark, f"{self.path}/{page}").splitlines()
-        ]
-
-    def _pages(self) -> list[str]:
+    def begin(self) -> None:
+        """Note that a change starts. If it never finishes, the facts stay in doubt."""
+        self._add(_BEGUN, "")
+
+    def finish(self, **facts: object) -> None:
+        """Note the facts that hold now."""
+        self._add(_FINISHED, json.dumps(facts))
+
+    def is_settled(self) -> bool:
+        """Whether facts have been noted and no change has begun since."""
+        return any(name.endswith(_FINISHED) for name in self._entries()[-1:])
+
+    def facts(self) -> dict:
+        """The facts that were noted last, settled or not."""
+        noted = [name for name in self._entries() if name.endswith(_FINISHED)]
+        if not noted:
+            return {}
+        return json.loads(storage.read_text(self.spark, f"{self.path}/{noted[-1]}"))
+
+    def _add(self, kind: str, text: str) -> None:
+        storage.create_text(self.spark, f"{self.path}/{len(self._entries()):09d}{kind}", text)
+
+    def _entries(self) -> list[str]:
         names = storage.child_names(self.spark, self.path)
-        return [name for name in names if name.endswith(".json")]
+        return [name for name in names if name.endswith((_BEGUN, _FINISHED))]

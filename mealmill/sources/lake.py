@@ -1,25 +1,82 @@
 """The layout of the folder in which all jobs keep their data."""
 
-from pyspark.sql import SparkSession
+import hashlib
 
+from pyspark.sql import DataFrame, SparkSession
+
+from mealmill.errors import TokenKeyError
 from mealmill.schemas import CURATED_ORDERS
+from mealmill.sources.journal import Ledger
+from mealmill.sources.order_table import OrderTable
 from mealmill.sources.partitions import PARQUET, FileFormat
-from mealmill.sources.tables import order_table
 from mealmill.sources.zones import ReceivedZones, Zone
 
 
+class Tokens:
+    """Whether the lake's phone tokens are keyed, so that no job mixes two kinds of them.
+
+    The lake stores a slow digest by which to recognise the key, and never the key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str | None):
+        self.key = key
+        self._ledger = Ledger(spark, path)
+
+    def checked_key(self) -> str | None:
+        """The key under which new tokens equal the stored ones; none for plain hashes."""
+        self.require_settled()
+        if self._ledger.facts().get("digest") != self._digest():
+            raise TokenKeyError("the stored phone tokens were not made with the given token key")
+        return self.key
+
+    def require_settled(self) -> None:
+        """Fail while only some of the tokens are keyed."""
+        if self._ledger.facts().get("is_under_way"):
+            raise TokenKeyError("the phone tokens are being rekeyed; finish that job first")
+
+    def begin_rekeying(self) -> bool:
+        """Note the start of the change to the key, unless it has been made already."""
+        facts = self._ledger.facts()
+        if not self.key or facts.get("digest", self._digest()) != self._digest():
+            raise TokenKeyError("rekeying needs a token key, and the same one on every attempt")
+        if not facts:
+            self._ledger.finish(digest=self._digest(), is_under_way=True)
+        return facts.get("is_under_way", True)
+
+    def finish_rekeying(self) -> None:
+        """Note that every stored token is keyed."""
+        self._ledger.finish(digest=self._digest(), is_under_way=False)
+
+    def _digest(self) -> str | None:
+        if not self.key:
+            return None
+        return hashlib.scrypt(self.key.encode(), salt=b"phone tokens", n=2**14, r=8, p=1).hex()
+
+
 class Lake:
     """The zones and the warehouse table under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, zone_format: FileFormat = PARQUET):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        zone_format: FileFormat = PARQUET,
+        token_key: str | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.received = ReceivedZones(spark, self.path("received"), zone_format)
         self.landing = self.received.landing
         self.quarantine = self.received.quarantine
         self.curated = Zone(spark, self.path("curated"), CURATED_ORDERS, zone_format)
-        self.orders = order_table(spark, self.path("orders"))
+        self.orders = OrderTable(spark, self.path("orders"))
+        self.tokens = Tokens(spark, self.path("tokens"), token_key)
 
     def path(self, name: str) -> str:
         """The folder of that name inside the lake."""
         return f"{self.root}/{name}"
+
+    def receive(self, routed: DataFrame, batches: DataFrame) -> None:
+        """Store a delivery as ``ReceivedZones.store`` does; earlier curations of it are stale."""
+        self.curated.withdraw(batches)
+        self.received.store(routed, batches)

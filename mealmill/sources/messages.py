@@ -37,7 +37,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             "_members": F.from_json(in_doubt, variants, _STRICT_JSON),
         }
     )
-    is_order = (F.get("_values", 1)["order_id"] == seal) & _has_order_types("_members")
+    is_order = (F.get("_values", 1)["order_id"] == seal) & (
+        F.isnull("_members") | _has_order_types(F.col("_members"), F.get("_values", 0))
+    )
     order = F.when(is_order, F.get("_values", 0))
 
     # A filter cannot be pushed below a generator, so later filters never parse a payload again.
@@ -45,11 +47,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return checked.select(*messages.columns, F.isnull("_order").alias("malformed"), "_order.*")
 
 
-def _has_order_types(members: str) -> Column:
+def _has_order_types(members: Column, order: Column) -> Column:
+    """A value that makes no variant, such as an object with a repeated key, has no right type."""
+
+    def type_of(name: str) -> Column:
+        return F.coalesce(F.schema_of_variant(members[name]), F.when(order[name].isNotNull(), "?"))
+
     def all_of(names: Sequence[str], *types: str) -> Column:
-        found = F.concat_ws("", *[F.schema_of_variant(f"{members}.{name}") for name in names])
+        found = F.concat_ws("", *map(type_of, names))
         return found.rlike(rf"\A(?:{'|'.join(types)}|VOID)*+\z")
 
     texts = [name for name in ORDER_FIELDS if name not in NUMBER_FIELDS]
     are_numbers = all_of(NUMBER_FIELDS, r"DECIMAL\(\d+,\d+\)", "BIGINT", "DOUBLE")
-    return F.isnull(members) | (all_of(texts, "STRING") & are_numbers)
+    return all_of(texts, "STRING") & are_numbers

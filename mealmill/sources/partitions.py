@@ -83,11 +83,9 @@ class PartitionedFolder:
 
     def read(self, values: Iterable | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Files of other partitions are not listed."""
-        stored = self._folder_names()
-        chosen = stored if values is None else sorted({*map(self._name_of, values)} & {*stored})
-        if not chosen:
+        paths = self._paths_of(values)
+        if not paths:
             return empty_frame(self.spark, self.schema)
-        paths = [self.path] if chosen == stored else [f"{self.path}/{name}" for name in chosen]
         reader = self.file_format.reader(self.spark, self.schema).option("basePath", self.path)
         return load_listed(self.spark, reader, paths).select(*self.schema.names)
 
@@ -99,30 +97,35 @@ class PartitionedFolder:
 
     def replace(self, rows: DataFrame, values: Iterable = ()) -> None:
         """Replace the partitions that the rows fall into; other given ones become empty."""
-        with self.replacing(values), _sized_for_writing(self.spark):
+        with self._replacing(values), _sized_for_writing(self.spark):
             by_name = rows.select(*self.schema.names)
             self.file_format.replace_partitions(by_name, self.path, self.column)
 
     @contextmanager
-    def replacing(self, values: Iterable) -> Iterator[None]:
-        """After the block, the given partitions exist and hold only what the block wrote.
+    def _replacing(self, values: Iterable) -> Iterator[None]:
+        """After the block, the given partitions hold only what the block wrote.
 
-        Spark overwrites only the partitions for which it has rows. One that ought to become
-        empty would keep its old files, and a new empty one would not appear at all.
+        Spark overwrites only the partitions for which it has rows, so one that ought to become
+        empty would keep its old files.
         """
         values = list(values)
-        old_files = self._files(values)
+        old_files = self._files(values) if values else set()
         yield
         untouched = old_files & self._files(values) if old_files else set()
         for name in {unquote(file.split("/")[-2]) for file in untouched}:
             nothing = empty_frame(self.spark, self.schema).drop(self.column)
             self.file_format.writer(nothing).mode("overwrite").save(f"{self.path}/{name}")
-        for name in {*map(self._name_of, values)} - {*self._folder_names()}:
-            storage.make_folder(self.spark, f"{self.path}/{name}")
+
+    def _paths_of(self, values: Iterable | None) -> list[str]:
+        if values is None:
+            return [self.path] if storage.exists(self.spark, self.path) else []
+        wanted = {*map(self._name_of, values)}
+        stored = self._folder_names() if wanted else []
+        if stored and wanted.issuperset(stored):
+            return [self.path]
+        return [f"{self.path}/{name}" for name in stored if name in wanted]
 
     def _files(self, values: list) -> set[str]:
-        if {*map(self._name_of, values)}.isdisjoint(self._folder_names()):
-            return set()
         return set(PartitionedFolder.read(self, values).inputFiles())
 
     def _folder_names(self) -> list[str]:

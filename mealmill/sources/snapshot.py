@@ -11,6 +11,7 @@ TABLES = {
     "landed_orders": schemas.LANDED_ORDERS,
     "curated_orders": schemas.CURATED_ORDERS,
     "warehouse_orders": schemas.WAREHOUSE_ORDERS,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
 }
 
 

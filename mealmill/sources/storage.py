@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -40,6 +40,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark listed for a frame, without a detour through Python."""
+    spark = rows.sparkSession
+    paths = _java_class(spark, "org.apache.commons.collections4.IteratorUtils")
+    listed = paths.toList(paths.getIterator(rows._jdf.inputFiles()))
+    as_text = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark).toDF("path")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents unless they exist."""
     files, location = locate(spark, folder)

@@ -4,6 +4,7 @@ Plain Parquet has no transactions, so a table must have one writer at a time.
 """
 
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mealmill.errors import SchemaError
-from mealmill.schemas import WAREHOUSE_ORDERS
 from mealmill.sources import storage
 from mealmill.sources.partitions import PartitionedFolder
-from mealmill.sources.scratch import OwnFolder
+from mealmill.sources.rewrites import Rewrites
 
-_NO_DATE = "none"
-_PUBLISHED = ".published"
+# An optional column of rewritten rows. The rows of a date that share its value become one file.
+FILE_NUMBER = "_file_number"
 
 
 def in_date_order(dates: Iterable[date | None]) -> list[date | None]:
@@ -31,8 +31,8 @@ def is_dated(dates: Collection[date | None]) -> Column:
     return (day.isNotNull() & day.isin(list({*dates} - {None}))) | (day.isNull() & (None in dates))
 
 
-def _parse_dates(listed: str) -> list[date | None]:
-    return [None if day == _NO_DATE else date.fromisoformat(day) for day in listed.split()]
+def _parse_dates(listed: Iterable[str | None]) -> list[date | None]:
+    return [day and date.fromisoformat(day) for day in listed]
 
 
 class DatedTable(PartitionedFolder):
@@ -44,7 +44,7 @@ class DatedTable(PartitionedFolder):
         super().__init__(spark, path, schema, "order_date")
         self._order = [self.column, *cluster_by]
         self._definition = f"{path}/_schema"
-        self._rewrites = f"{path}/_rewrites"
+        self.rewrites = Rewrites(spark, f"{path}/_rewrites", self._publish)
 
     def prepare(self) -> None:
         """Create the table if it is absent, and complete a rewrite that was interrupted."""
@@ -53,76 +53,58 @@ class DatedTable(PartitionedFolder):
             storage.create_text(self.spark, self._definition, declared)
         elif (stored := storage.read_text(self.spark, self._definition)) != declared:
             raise SchemaError(f"{self.path} holds a table of {stored}, not of {declared}")
-        names = storage.child_names(self.spark, self._rewrites)
-        for name in {name for name in names if "." not in name} - {*self.rewrite_ids()}:
-            if storage.exists(self.spark, f"{self._rewrites}/{name}/dates"):
-                self._publish(f"{self._rewrites}/{name}")
+        self.rewrites.finish_interrupted()
 
-    def clustered(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    def dates(self) -> list[date | None]:
+        """The dates that have a folder, whether or not it holds rows."""
+        return _parse_dates(self.partitions())
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
         """Cut the rows into equal ranges, so that a busy date or restaurant spans many files."""
-        ranges = [tasks, *self._order] if tasks else self._order
         by_name = rows.select(*self.schema.names)
-        return by_name.repartitionByRange(*ranges).sortWithinPartitions(*self._order)
+        return by_name.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, binding columns by name."""
-        super().append(self.clustered(rows))
+        with self._changing(()):
+            super().append(self.clustered(rows))
 
-    def replace(self, rows: DataFrame, values: Iterable = ()) -> None:
+    def replace(self, rows: DataFrame, values: Collection[date | None] = ()) -> None:
         """Replace the dates that the rows fall into; other given ones become empty."""
-        super().replace(self.clustered(rows), values)
+        with self._changing(values):
+            super().replace(self.clustered(rows), values)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows, which must come from elsewhere."""
         self.prepare()
-        self.replace(rows, self.partitions())
+        self.replace(rows, self.dates())
 
-    def rewrite(self, rows: DataFrame, dates: Sequence[date | None]) -> None:
+    def rewrite(
+        self, rows: DataFrame, dates: Sequence[date | None], purpose: str | None = None
+    ) -> None:
         """Replace the given dates with clustered rows, which may come from the table itself.
 
-        Spark swaps partitions one by one, so a stop half-way could lose rows that exist nowhere
-        else. The new content is therefore stored in full first, and ``prepare`` finishes the swap
-        from that copy if need be.
+        If this stops half-way, ``prepare`` finishes it.
         """
-        staged = OwnFolder(self.spark, self._rewrites)
-        rows.select(*self.schema.names).write.parquet(f"{staged.path}/rows")
-        listed = " ".join(str(day or _NO_DATE) for day in dates)
-        storage.create_text(self.spark, f"{staged.path}/dates", listed)
-        self._publish(staged.path)
-        staged.remove()
-
-    def rewrite_ids(self) -> list[str]:
-        """The rewrites that the table has been through, for tables that are derived from it."""
-        names = storage.child_names(self.spark, self._rewrites)
-        return [name.removesuffix(_PUBLISHED) for name in names if name.endswith(_PUBLISHED)]
+        stored = [name for name in (*self.schema.names, FILE_NUMBER) if name in rows.columns]
+        listed = [day and str(day) for day in dates]
+        self.rewrites.apply(rows.select(*stored), dates=listed, purpose=purpose)
 
     def rewritten_dates(self, rewrite_id: str) -> list[date | None]:
-        """The dates that one rewrite replaced."""
-        record = f"{self._rewrites}/{rewrite_id}{_PUBLISHED}"
-        return _parse_dates(storage.read_text(self.spark, record))
-
-    def register(self, name: str) -> None:
-        """Declare the table in the session's catalog, or bring its partition list up to date."""
-        self.prepare()
-        table = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({self.column}) LOCATION '{location}'"
-        )
-        self.spark.catalog.recoverPartitions(table)
+        """The dates that one rewrite replaced, for tables that are derived from this one."""
+        return _parse_dates(self.rewrites.notes(rewrite_id)["dates"])
 
     def read_day(self, day: date) -> DataFrame:
         """The rows of one date, read from its partition alone."""
         return self.read([day]).where(F.col(self.column) == F.lit(day))
 
-    def _publish(self, staged: str) -> None:
-        listed = storage.read_text(self.spark, f"{staged}/dates")
-        rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
-        super().replace(rows.sortWithinPartitions(*self._order), _parse_dates(listed))
-        storage.create_text(self.spark, staged + _PUBLISHED, listed)
-
+    def _publish(self, rows: DataFrame, notes: dict) -> None:
+        if FILE_NUMBER in rows.columns:
+            rows = rows.repartition(self.column, FILE_NUMBER)
+        dates = _parse_dates(notes["dates"])
+        with self._changing(dates):
+            super().replace(rows.sortWithinPartitions(*self._order), dates)
 
-def order_table(spark: SparkSession, path: str) -> DatedTable:
-    """The warehouse table of orders, whose key is ``order_id``."""
-    return DatedTable(spark, path, WAREHOUSE_ORDERS, ("restaurant_name", "order_id"))
+    def _changing(self, dates: Collection[date | None]) -> AbstractContextManager:
+        """Surrounds every write; the dates are those that it may leave empty."""
+        return nullcontext()

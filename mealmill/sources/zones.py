@@ -1,18 +1,26 @@
 """Zones: folders of batches through which orders pass from one stage to the next."""
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mealmill.errors import MissingBatchError
 from mealmill.functions.amounts import without_nan
 from mealmill.functions.csv_fields import unless_missing
+from mealmill.operators.skew import Lookup
 from mealmill.schemas import LANDED_ORDERS, LANDING, QUARANTINE, ROUTED_ORDERS
+from mealmill.session import side_by_side, small_frame
+from mealmill.sources import storage
+from mealmill.sources.journal import Journal
 from mealmill.sources.partitions import PARQUET, FileFormat, PartitionedFolder
+from mealmill.sources.rewrites import Rewrites
+from mealmill.sources.scratch import materialise, scratch_scope
+
+# A choice of batches: their ids, a frame with a ``batch_id`` for each, or None for all.
+Batches = Iterable[str] | DataFrame | None
 
 # Spark's CSV defaults trim white space, treat backslashes as escapes and split values at line
 # breaks. Files with quoted line breaks cannot be split among tasks, so their size is limited.
@@ -31,7 +39,13 @@ CSV = FileFormat(
 
 FILE_FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV)}
 
-_LARGE_SHARE = 1 / 6
+# Up to so many batches of a frame are read by the names of their folders, and more by a join.
+MOST_NAMED_BATCHES = 1000
+
+_EXACT_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def batch_id_at(moment: datetime) -> str:
@@ -39,23 +53,25 @@ def batch_id_at(moment: datetime) -> str:
     return f"{moment:%Y%m%d_%H%M%S}"
 
 
-def gather_small_batches(
-    rows: DataFrame, sizes: Mapping[str, int], most_rows: float = math.inf
-) -> DataFrame:
-    """Bring each small batch to one task, so that it is written as one file and not as slivers.
+def pack_extra_fields(names: Sequence[str]) -> Column:
+    """The named columns as one JSON text, so that a zone's schema is the same for every feed."""
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in names]
+    return F.to_json(F.struct(*columns), _EXACT_JSON) if names else F.lit(None).cast("string")
 
-    Batches with a large share of the rows, or with over ``most_rows``, stay spread as they are.
-    """
-    limit = min(most_rows, sum(sizes.values()) * _LARGE_SHARE)
-    large = [batch_id for batch_id, size in sizes.items() if size > limit]
-    if len(large) == len(sizes):
-        return rows
-    is_large = F.col("batch_id").isin(large)
-    return rows.where(is_large).unionByName(rows.where(~is_large).hint("rebalance", "batch_id"))
+
+def with_extra_fields(stored: DataFrame, schema: str) -> DataFrame:
+    """Unpack the feed's extra columns that the schema names; those that a row lacks are null."""
+    unpacked = F.from_json("extra_fields", schema, _EXACT_JSON).alias("_extra")
+    return stored.select("*", unpacked).select(*stored.columns, "_extra.*")
 
 
 class Zone(PartitionedFolder):
-    """One sub-folder per ``batch_id``. Ids sort by age, and an empty batch is still a batch."""
+    """One sub-folder per ``batch_id``. Ids sort by age, and an empty batch is still a batch.
+
+    A manifest lists the batches that were stored, with or without rows, and those withdrawn. Spark
+    replaces only partitions for which it has a row, so a batch that loses all its rows is
+    overwritten with a blank one, which is never served. No step takes a call or a job per batch.
+    """
 
     def __init__(
         self,
@@ -64,27 +80,53 @@ class Zone(PartitionedFolder):
         schema: StructType,
         file_format: FileFormat = PARQUET,
         served_columns: Sequence[str] | None = None,
+        manifest: str | None = None,
     ):
         super().__init__(spark, path, schema, "batch_id", file_format)
         self.served_columns = served_columns or schema.names
+        self.manifest = Journal(spark, manifest or f"{path}/_manifest", "is_present boolean")
+        self.rewrites = Rewrites(spark, f"{path}/_rewrites", lambda rows, _: self._overwrite(rows))
+        self._never_null = "arrival_seq" if "arrival_seq" in schema.names else "is_weekend"
 
     def batch_ids(self, wanted: Iterable[str] | None = None) -> list[str]:
         """The wanted batches, or all, oldest first. Fails if the zone is empty or lacks one."""
-        stored = set(self.partitions())
-        if wanted is None and not stored:
-            raise MissingBatchError(f"there is no batch in {self.path}")
-        chosen = stored if wanted is None else set(wanted)
-        if absent := sorted(chosen - stored):
-            raise MissingBatchError(f"{self.path} has no batch {', '.join(absent)}")
-        return sorted(chosen)
+        return sorted(batch_id for batch_id, _ in self.sizes(wanted).collect())
 
     def latest_batch_id(self) -> str:
-        """The id that sorts last."""
-        return self.batch_ids()[-1]
-
-    def read(self, values: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all. In CSV the missing-value marks read as null."""
-        rows = super().read(values).select(*self.served_columns)
+        """The id that sorts last; no batch is read to find it."""
+        latest = self._listed().agg(F.max("batch_id")).first()[0]
+        if latest is None:
+            raise MissingBatchError(f"there is no batch in {self.path}")
+        return latest
+
+    def sizes(self, batches: Batches = None) -> DataFrame:
+        """The ``batch_rows`` of each chosen batch. Fails if the zone is empty or lacks an id."""
+        if batches is None:
+            self.latest_batch_id()
+            chosen = self._listed()
+        elif isinstance(batches, DataFrame):
+            chosen = batches.select("batch_id")
+        else:
+            chosen = self._frame_of(batches := list(batches))
+            if absent := sorted(batch_id for batch_id, in chosen.subtract(self._listed()).collect()):
+                raise MissingBatchError(f"{self.path} has no batch {', '.join(absent)}")
+        rows = self.stored(batches).select("batch_id", self._never_null)
+        with_empty_ones = rows.unionByName(chosen, allowMissingColumns=True)
+        return with_empty_ones.groupBy("batch_id").agg(F.count(self._never_null).alias("batch_rows"))
+
+    def stored(self, batches: Batches = None) -> DataFrame:
+        """The rows of the chosen batches, with all columns as they were written."""
+        if not isinstance(batches, DataFrame):
+            return super().read(batches).where(F.col(self._never_null).isNotNull())
+        named = batches.select("batch_id").take(MOST_NAMED_BATCHES + 1)
+        if len(named) <= MOST_NAMED_BATCHES:
+            return self.stored(batch_id for batch_id, in named)
+        chosen = Lookup(batches.select("batch_id"), ["batch_id"])
+        return chosen.attach(self.stored(), "left_semi").select(*self.schema.names)
+
+    def read(self, values: Batches = None) -> DataFrame:
+        """The orders of the chosen batches. In CSV the missing-value marks read as null."""
+        rows = self.stored(values).select(*self.served_columns)
         if self.file_format is not CSV:
             return rows
         readers = {"string": unless_missing, "double": without_nan}
@@ -100,29 +142,73 @@ class Zone(PartitionedFolder):
         """The rows of the newest batch; older ones are neither listed nor read."""
         return self.read([self.latest_batch_id()])
 
+    def replace(self, rows: DataFrame, values: Iterable[str] = ()) -> None:
+        """Replace the batches that the rows fall into; other given ones become empty."""
+        batches = rows.select("batch_id").union(self._frame_of(values)).distinct()
+        self.store(rows, batches.withColumn("is_present", F.lit(True)))
+
+    def store(self, rows: DataFrame, batches: DataFrame) -> None:
+        """Make the batches hold just the rows; those that are not ``is_present`` are withdrawn."""
+        self.blank(batches)
+        self._overwrite(rows)
+        self.manifest.record(batches)
+
+    def withdraw(self, batches: DataFrame) -> None:
+        """Take the batches out of the zone, so that no later stage finds them."""
+        if storage.exists(self.spark, self.path):
+            self.blank(batches)
+            self.manifest.record(batches.withColumn("is_present", F.lit(False)))
+
+    def blank(self, batches: DataFrame) -> None:
+        """Overwrite whatever rows the batches have so far."""
+        if not storage.exists(self.spark, self.path):
+            return
+        self.rewrites.finish_interrupted()
+        with scratch_scope(self.spark):
+            filled = materialise(self.stored(batches).select("batch_id").distinct())
+            if not filled.isEmpty():
+                self._overwrite(filled.unionByName(self.stored([]), allowMissingColumns=True))
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        super().replace(rows)
+
+    def _listed(self) -> DataFrame:
+        return self.manifest.latest().where("is_present").select("batch_id")
+
+    def _frame_of(self, batch_ids: Iterable[str]) -> DataFrame:
+        return small_frame(self.spark, [[batch_id] for batch_id in batch_ids], "batch_id string")
+
 
 class ReceivedZones:
-    """The landing zone and the quarantine, side by side so that one write fills both."""
+    """The landing zone and the quarantine, which share one write and one manifest."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
+        def zone(name: str, served: Sequence[str]) -> Zone:
+            manifest = f"{path}/_manifest"
+            return Zone(spark, f"{path}/zone={name}", ROUTED_ORDERS, file_format, served, manifest)
+
+        self.spark = spark
         self.path = path
         self.file_format = file_format
-        self.landing = Zone(
-            spark, f"{path}/zone={LANDING}", ROUTED_ORDERS, file_format, LANDED_ORDERS.names
-        )
-        self.quarantine = Zone(spark, f"{path}/zone={QUARANTINE}", ROUTED_ORDERS, file_format)
+        self.landing = zone(LANDING, LANDED_ORDERS.names)
+        self.quarantine = zone(QUARANTINE, ROUTED_ORDERS.names)
 
-    def replace(self, routed: DataFrame, batch_ids: Sequence[str]) -> None:
-        """Store each row in the zone that its ``zone`` column names, replacing the given batches.
+    def store(self, routed: DataFrame, batches: DataFrame) -> None:
+        """Like ``Zone.store``, with each row going to the zone that its ``zone`` column names.
 
         Both zones get every batch, even if one side has no rows.
         """
+        self.landing.blank(batches)
+        self.quarantine.blank(batches)
         rows = routed.select("zone", *ROUTED_ORDERS.names)
-        with self.landing.replacing(batch_ids), self.quarantine.replacing(batch_ids):
-            self.file_format.replace_partitions(rows, self.path, "zone", "batch_id")
+        self.file_format.replace_partitions(rows, self.path, "zone", "batch_id")
+        self.landing.manifest.record(batches)
 
-    def read(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
+    def read(self, batches: Batches = None) -> DataFrame:
         """The rows of both zones, told apart by ``zone``."""
-        landed = self.landing.read(batch_ids).withColumn("zone", F.lit(LANDING))
-        rejected = self.quarantine.read(batch_ids).withColumn("zone", F.lit(QUARANTINE))
+        landed, rejected = side_by_side(
+            self.spark,
+            lambda: self.landing.read(batches).withColumn("zone", F.lit(LANDING)),
+            lambda: self.quarantine.read(batches).withColumn("zone", F.lit(QUARANTINE)),
+        )
         return landed.unionByName(rejected, allowMissingColumns=True)

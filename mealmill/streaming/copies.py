@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How long a micro-batch's own record of its messages outlives it. Messages are lost if the clock
+# of the application steps back by more than this.
+LOCAL_MEMORY = "1 hour"
+
 
 def drop_redeliveries(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Pass each ``message_id`` once. Redeliveries are identical, so any of them will do.
@@ -13,14 +17,14 @@ def drop_redeliveries(messages: DataFrame, horizon: str | None = None) -> DataFr
     horizon bounds the state, and is exact if the queue redelivers nothing later than that.
 
     Streaming deduplication shuffles every row to the task of its key. Copies are therefore first
-    dropped per input partition, so that a storm of one message is absorbed by many tasks.
+    dropped per input partition and micro-batch, so that a storm of one message is absorbed by many
+    tasks. That first state soon expires, which leaves each id held once.
     """
-    rows = messages.withColumn("_source", F.spark_partition_id())
-    if horizon:
-        rows = rows.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", horizon)
-    for keys in (["message_id", "_source"], ["message_id"]):
-        rows = rows.dropDuplicatesWithinWatermark(keys) if horizon else rows.dropDuplicates(keys)
-    return rows.select(messages.columns)
+    marks = {"_source": F.spark_partition_id(), "_arrival": F.current_timestamp()}
+    rows = messages.withColumns(marks).withWatermark("_arrival", horizon or LOCAL_MEMORY)
+    rows = rows.dropDuplicates(["message_id", *marks])
+    once = rows.dropDuplicatesWithinWatermark if horizon else rows.drop(*marks).dropDuplicates
+    return once(["message_id"]).select(messages.columns)
 
 
 def least_copies(
@@ -55,5 +59,15 @@ def least_copies(
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """In update mode: the first row of each key, once, for a stream that arrives in ``order``."""
-    return least_copies(stream, keys, order).where("is_new").select(*stream.columns)
+    """In update mode: the first row of each key, once, for a stream that arrives in ``order``.
+
+    The stream stops if a copy comes that should have preceded one that was already passed on.
+    """
+    return require_in_order(least_copies(stream, keys, order)).where("is_new")[stream.columns]
+
+
+def require_in_order(least: DataFrame) -> DataFrame:
+    """The result of ``least_copies``, failing where a row overtakes one of an earlier micro-batch."""
+    complaint = F.raise_error(F.lit("an earlier copy of an order came in a later micro-batch"))
+    overtakes = F.col("is_fresh") & ~F.col("is_new")
+    return least.withColumn("is_new", F.when(overtakes, complaint).otherwise(F.col("is_new")))

@@ -79,8 +79,7 @@ class QualityMonitor(HourlyMonitor):
 
     def store(self, hours: DataFrame, micro_batch: int) -> None:
         super().store(hours, micro_batch)
-        flagged = self.table.changes.read([micro_batch]).where("alert")
-        validation.raise_alerts(flagged.collect(), "window_start")
+        validation.raise_alerts(self.table.changes_of(micro_batch), "window_start")
 
 
 class DeliveryMonitor(HourlyMonitor):

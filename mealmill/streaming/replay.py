@@ -1,33 +1,37 @@
 """Running a streaming job over stored rows, to backfill it or to try it out."""
 
 import math
-from bisect import bisect_left
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealmill.operators.ranking import with_running_total
 from mealmill.session import core_count, shuffle_partitions
 from mealmill.sources import storage
 from mealmill.sources.partitions import PartitionedFolder
+from mealmill.sources.scratch import scratch_scope
 from mealmill.streaming.job import StreamJob
 
 BYTES_PER_MICRO_BATCH = 256 * 1024**3
 BYTES_PER_STATE_PARTITION = 128 * 1024**2
+# Even a small backfill thus carries its state across a restart, as a large one does.
+FEWEST_INSTALMENTS = 2
 
 
 def backfill(job: StreamJob, export: str, max_bytes: int = BYTES_PER_MICRO_BATCH) -> DataFrame:
     """Stream a Parquet file or folder through the job, in micro-batches of about ``max_bytes``.
 
-    The export is read in place, unless the job needs its rows in order and they fill more than one
-    micro-batch. Returns the job's result. After a stop, the same call resumes the backfill.
+    A job that needs its rows in order gets them in instalments, whose number is all that the size
+    decides. Other jobs read the export in place. Returns the job's result. After a stop, the same
+    call resumes the backfill.
     """
     size = storage.size_in_bytes(job.spark, export)
     needed = max(core_count(job.spark), size // BYTES_PER_STATE_PARTITION)
     state_partitions = min(needed, shuffle_partitions(job.spark))
-    if job.arrives_by and size > max_bytes:
+    if job.arrives_by:
         rows = job.spark.read.schema(job.input_schema).parquet(export)
-        return replay(job, rows, job.arrives_by, math.ceil(size / max_bytes), state_partitions)
+        instalments = max(math.ceil(size / max_bytes), FEWEST_INSTALMENTS)
+        return replay(job, rows, job.arrives_by, instalments, state_partitions)
     job.catch_up(job.file_source(export, max_bytes), state_partitions)
     return job.result()
 
@@ -62,13 +66,14 @@ def replay(
 def _cuts(rows: DataFrame, order: str, instalments: int) -> list[Column]:
     """Constants that divide the rows about evenly. Text is taken to be ids of batches."""
     kind = dict(rows.dtypes)[order]
-    shares = [number / instalments for number in range(1, instalments)]
     if kind == "string":
-        batches = sorted(rows.groupBy(order).count().collect())
-        reached = list(accumulate(size for _, size in batches))
-        places = [bisect_left(reached, share * reached[-1]) for share in shares if batches]
-        cuts = [batches[place][order] for place in places]
+        with scratch_scope(rows.sparkSession):
+            batches = with_running_total(rows.groupBy(order).count(), order, "count", "through")
+            begins_in = F.floor((F.col("through") - F.col("count")) * instalments / rows.count())
+            ends = batches.groupBy(begins_in).agg(F.max(order)).collect()
+        cuts = [last_batch for _, last_batch in sorted(ends)[:-1]]
     else:
+        shares = [number / instalments for number in range(1, instalments)]
         quantiles = F.percentile_approx(order, F.lit(shares).cast("array<double>"))
         cuts = rows.agg(quantiles.cast("array<string>")).first()[0] or []
     return [F.lit(cut).cast(kind) for cut in dict.fromkeys(cuts)]

@@ -18,9 +18,10 @@ from mealmill.operators.tallies import add_up, completed
 from mealmill.session import small_frame
 from mealmill.sources.lake import Lake
 from mealmill.sources.messages import parse_messages
+from mealmill.sources.partitions import PARQUET, PartitionedFolder
 from mealmill.sources.scratch import materialise, scratch_scope
 from mealmill.sources.tables import DatedTable
-from mealmill.streaming.copies import first_copies, least_copies
+from mealmill.streaming.copies import first_copies, least_copies, require_in_order
 from mealmill.streaming.job import StreamJob
 from mealmill.streaming.sinks import MICRO_BATCH, MicroBatchFolder, running_tallies
 
@@ -75,7 +76,9 @@ class DailyRevenueStream(StreamJob):
     """Keeps each restaurant's daily sales from the queue; an order counts however late it comes.
 
     Of an order's messages the one published first counts. Messages arrive out of order, so one
-    that has been counted can be overtaken, and is then taken back out of the totals.
+    that has been counted can be overtaken, and is then taken back out of the totals. Counted
+    messages are filed under the micro-batch in which their order first came, which the state
+    knows. An overtaking message thus reads that one folder, however long the stream has run.
     """
 
     name = "daily_revenue"
@@ -83,8 +86,8 @@ class DailyRevenueStream(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        counted = f"{_SALE}, is_new boolean, seen_at long, key_seen_at long"
-        self.counted = MicroBatchFolder(self.spark, self.path("counted"), counted)
+        counted = f"{_SALE}, key_seen_at long, {MICRO_BATCH} long"
+        self.counted = PartitionedFolder(self.spark, self.path("counted"), counted, "key_seen_at")
         self.totals = running_tallies(self.spark, self.path("totals"), _DAY_KEYS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -97,22 +100,20 @@ class DailyRevenueStream(StreamJob):
         return self.totals.read().select("order_date", "restaurant_name", *tallies.sales_measures())
 
     def _count(self, leading: DataFrame, micro_batch: int) -> None:
-        self.counted.write(leading, micro_batch)
-        leading = self.counted.read([micro_batch])
-        changes = _by_day(leading)
-
-        overtaking = leading.where(~F.col("is_new"))
-        since = overtaking.agg(F.min("key_seen_at")).first()[0]
-        if since is not None:
+        with scratch_scope(self.spark):
+            leading = materialise(leading.withColumn(MICRO_BATCH, F.lit(micro_batch).cast("long")))
+            overtaking = leading.where(~F.col("is_new"))
+            folders = overtaking.select("key_seen_at").distinct().collect()
             earlier = (
-                self.counted.read()
-                .where((F.col(MICRO_BATCH) < micro_batch) & (F.col("seen_at") >= since))
+                self.counted.read(first_seen for first_seen, in folders)
+                .where(F.col(MICRO_BATCH) < micro_batch)
                 .select("*", id_key())
                 .join(overtaking.select(id_key()), ID_KEY, "left_semi")
             )
-            overtaken = keep_last(earlier, [ID_KEY], [MICRO_BATCH])
-            changes = changes.unionByName(tallies.negated(_by_day(overtaken)))
-        self.totals.update(changes, micro_batch)
+            taken_back = tallies.negated(_by_day(keep_last(earlier, [ID_KEY], [MICRO_BATCH])))
+            self.totals.update(_by_day(leading).unionByName(taken_back), micro_batch)
+            filed = leading.select(*self.counted.schema.names)
+            PARQUET.replace_partitions(filed, self.counted.path, "key_seen_at", MICRO_BATCH)
 
 
 class DayCloseStream(StreamJob):
@@ -143,7 +144,7 @@ class DayCloseStream(StreamJob):
         rows = _sales(validation.route(stream), *arrival, validation.is_clean().alias("is_valid"))
         rows = rows.withColumn("order_id", F.when(F.col("is_valid"), F.col("order_id")))
         latest = F.max("received_at").alias("latest")
-        orders = least_copies(rows, ["order_id", "is_valid"], arrival, latest)
+        orders = require_in_order(least_copies(rows, ["order_id", "is_valid"], arrival, latest))
         return orders.writeStream.outputMode("update").foreachBatch(self._advance)
 
     def result(self) -> DataFrame:

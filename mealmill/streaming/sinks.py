@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from mealmill.operators.dedup import keep_last
 from mealmill.operators.tallies import TALLY_SCHEMA, add_up
 from mealmill.session import as_schema
+from mealmill.sources.journal import Ledger
 from mealmill.sources.partitions import PartitionedFolder
 
 MICRO_BATCH = "micro_batch"
@@ -36,30 +37,54 @@ class ResultTable:
     """A table whose rows change as a stream goes on.
 
     A micro-batch writes only its changes, and reading folds them into the current rows. Every so
-    often the folded table is stored, so that a reader never needs more than a few changes.
+    often the folded table is stored, so that a reader never needs more than a few changes. Changes
+    and versions take turns in a fixed number of slots, so the table does not grow with its age.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]
     ):
-        self.changes = MicroBatchFolder(spark, f"{path}/changes", schema)
-        self.versions = MicroBatchFolder(spark, f"{path}/versions", schema)
+        slotted = f"{schema}, {MICRO_BATCH} long, slot int"
+        self._changes = PartitionedFolder(spark, f"{path}/changes", slotted, "slot")
+        self._versions = PartitionedFolder(spark, f"{path}/versions", slotted, "slot")
+        self._ledger = Ledger(spark, f"{path}/ledger")
         self.fold = fold
 
     def update(self, changes: DataFrame, micro_batch: int) -> None:
         """Apply the changes of a micro-batch."""
-        self.changes.write(changes, micro_batch)
-        if (micro_batch + 1) % COMPACT_EVERY == 0:
-            earlier = [number for number in self.versions.numbers() if number < micro_batch]
-            self.versions.write(self._from_version(max(earlier, default=-1)), micro_batch)
+        self._changes.replace(_slotted(changes, micro_batch, _change_slot(micro_batch)))
+        if (micro_batch + 1) % COMPACT_EVERY == 0 and self._version() < micro_batch:
+            slot = _version_slot(micro_batch)
+            self._versions.replace(_slotted(self.read(), micro_batch, slot))
+            self._ledger.finish(version=micro_batch)
+
+    def changes_of(self, micro_batch: int) -> DataFrame:
+        """The changes of a recent micro-batch."""
+        in_slot = self._changes.read([_change_slot(micro_batch)])
+        return in_slot.where(F.col(MICRO_BATCH) == micro_batch)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._from_version(max(self.versions.numbers(), default=-1))
+        version, number = self._version(), F.col(MICRO_BATCH)
+        folded = self._versions.read([_version_slot(version)]).where(number == version)
+        slots = map(_change_slot, range(version + 1, version + 1 + COMPACT_EVERY))
+        later = self._changes.read(slots).where(number > version)
+        return self.fold(folded.unionByName(later).drop("slot")).drop(MICRO_BATCH)
+
+    def _version(self) -> int:
+        return self._ledger.facts().get("version", -1)
+
+
+def _slotted(rows: DataFrame, micro_batch: int, slot: int) -> DataFrame:
+    return rows.withColumns({MICRO_BATCH: F.lit(micro_batch).cast("long"), "slot": F.lit(slot)})
+
+
+def _change_slot(micro_batch: int) -> int:
+    return micro_batch % (2 * COMPACT_EVERY)
+
 
-    def _from_version(self, version: int) -> DataFrame:
-        later = self.changes.read(number for number in self.changes.numbers() if number > version)
-        return self.fold(self.versions.read([version]).unionByName(later)).drop(MICRO_BATCH)
+def _version_slot(micro_batch: int) -> int:
+    return micro_batch // COMPACT_EVERY % 2
 
 
 def latest_rows(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> ResultTable:

@@ -1,14 +1,19 @@
 """The stages from the queue to the warehouse, as streams."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mealmill import schemas
+from mealmill.errors import StreamOrderError
 from mealmill.operators import validation
-from mealmill.operators.curation import curate, refine
+from mealmill.operators.curation import refine
+from mealmill.plans.ingest import ingest_orders
 from mealmill.plans.load import append_new_orders
-from mealmill.session import side_by_side
+from mealmill.plans.transform import transform_batches
+from mealmill.sources.journal import Journal
 from mealmill.sources.lake import Lake
 from mealmill.sources.messages import parse_messages
 from mealmill.sources.scratch import materialise, scratch_scope
@@ -16,11 +21,20 @@ from mealmill.streaming.copies import drop_redeliveries, first_copies
 from mealmill.streaming.job import StreamJob
 from mealmill.streaming.sinks import MICRO_BATCH, MicroBatchFolder
 
+CLOSING_HOUR = 23
+
+
+def closing_batch(moment: Column) -> Column:
+    """The id of the daily batch that closes first after a time."""
+    day = (moment + F.lit(timedelta(hours=24 - CLOSING_HOUR))).cast("date").cast("string")
+    return F.concat(F.replace(day, F.lit("-")), F.lit(f"_{CLOSING_HOUR:02d}0000"))
+
 
 class IngestStream(StreamJob):
     """Parses messages, lands the valid ones and quarantines the rest with their payload.
 
     The two zones are partitions of one file sink, so a micro-batch commits to both or to neither.
+    ``mealmill.streaming.queue`` takes each closed batch on from there.
     """
 
     name = "ingest"
@@ -31,13 +45,18 @@ class IngestStream(StreamJob):
             validation.route(parse_messages(stream))
             .withColumn("payload", F.when(~validation.is_clean(), F.col("payload")))
             .select(*schemas.ROUTED_MESSAGES.names)
+            .withColumn("batch_id", closing_batch(F.col("publish_time")))
         )
         sink = routed.writeStream.format("parquet").option("path", self.path("zones"))
-        return sink.partitionBy("zone")
+        return sink.partitionBy("zone", "batch_id")
+
+    def deliveries(self) -> DataFrame:
+        """The result, with the batch to which each delivery belongs however late it came."""
+        schema = f"{schemas.ROUTED_MESSAGES.toDDL()}, batch_id string"
+        return self.spark.read.schema(schema).parquet(self.path("zones"))
 
     def result(self) -> DataFrame:
-        routed = self.spark.read.schema(schemas.ROUTED_MESSAGES).parquet(self.path("zones"))
-        return routed.select(*schemas.ROUTED_MESSAGES.names)
+        return self.deliveries().select(*schemas.ROUTED_MESSAGES.names)
 
 
 class DedupStream(StreamJob):
@@ -86,8 +105,8 @@ class CurationStream(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         valid = validation.split(parse_messages(stream)).clean
-        curated = refine(valid).select(*schemas.CURATED_MESSAGES.names)
-        once = drop_redeliveries(curated, self.horizon)
+        curated = refine(valid, token_key=self.lake.tokens.checked_key())
+        once = drop_redeliveries(curated.select(*schemas.CURATED_MESSAGES.names), self.horizon)
         return once.writeStream.format("parquet").option("path", self.path("curated"))
 
     def result(self) -> DataFrame:
@@ -95,21 +114,21 @@ class CurationStream(StreamJob):
 
 
 class LoadStream(StreamJob):
-    """Validates, curates and loads raw batches as they arrive.
+    """Takes raw batches through the lake's zones into its table as they arrive.
 
-    A batch must arrive within one micro-batch, because its median rating is taken over all of it.
-    An unreadable order time counts as missing, so that one order cannot stop the stream. The
-    table's own key is the only state, which makes a repeated micro-batch harmless.
+    An unreadable order time counts as missing, so that one order cannot stop the stream. A batch
+    must arrive within one micro-batch, because its median rating is taken over all of it. If one
+    returns unchanged, it adds nothing; if it returns with other rows, the stream stops.
     """
 
     name = "load"
     input_schema = schemas.RAW_ORDERS
     arrives_by = "batch_id"
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, limit_pct: float = validation.DIRTY_LIMIT_PCT):
         super().__init__(lake)
-        rejected = f"{self.input_schema.toDDL()}, reasons string"
-        self.quarantine = MicroBatchFolder(self.spark, self.path("quarantine"), rejected)
+        self.limit_pct = limit_pct
+        self.taken = Journal(self.spark, self.path("batches"), "checksum decimal(38, 0)")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._load)
@@ -118,11 +137,19 @@ class LoadStream(StreamJob):
         return self.lake.orders.read()
 
     def _load(self, orders: DataFrame, micro_batch: int) -> None:
-        clean, quarantined = validation.split(orders)
         with scratch_scope(self.spark):
-            curated, _ = side_by_side(
-                self.spark,
-                lambda: materialise(curate(clean, strict_times=False).orders),
-                lambda: self.quarantine.write(quarantined, micro_batch),
+            self._require_whole_batches(orders)
+            landed = ingest_orders(self.lake, orders, self.limit_pct)
+            curated = transform_batches(self.lake, landed.passed, strict_times=False)
+            append_new_orders(self.lake.orders, self.lake.curated.read(curated.passed))
+
+    def _require_whole_batches(self, orders: DataFrame) -> None:
+        checksum = F.sum(F.xxhash64("arrival_seq").cast("decimal(38, 0)")).alias("checksum")
+        batches = materialise(orders.groupBy("batch_id").agg(checksum))
+        earlier = self.taken.latest().withColumnRenamed("checksum", "earlier")
+        if split := batches.join(earlier, "batch_id").where("checksum != earlier").first():
+            raise StreamOrderError(
+                f"batch {split.batch_id} was loaded from a part of its rows; undo that load and "
+                "deliver the batch whole"
             )
-            append_new_orders(self.lake.orders, curated)
+        self.taken.record(batches)

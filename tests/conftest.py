@@ -6,6 +6,7 @@ import pytest
 
 from mealmill.operators import keys, skew
 from mealmill.session import build_session, settings
+from mealmill.sources import zones
 from mealmill.sources.inbox import Inbox
 from mealmill.sources.lake import Lake
 from tests.odd_snapshot import write_odd_snapshot
@@ -40,14 +41,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def snapshot():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def snapshots():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_snapshot():
+def snapshot(snapshots):
+    return os.path.join(snapshots, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_snapshot(snapshots):
     """Enough orders for models and estimates to be judged."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(snapshots, "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -70,7 +78,8 @@ def lake(spark, tmp_path):
 def as_if_huge(spark, monkeypatch):
     """Make small data take the plans of huge data: no table is broadcast, hot keys are split."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(keys, "MOST_STEMS", 15)
+    monkeypatch.setattr(keys, "SIEVE_WORDS", 8)
+    monkeypatch.setattr(zones, "MOST_NAMED_BATCHES", 2)
     monkeypatch.setattr(skew, "SMALLEST_LANE_ROWS", 10)
     values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

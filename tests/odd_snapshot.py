@@ -135,6 +135,7 @@ def write_odd_snapshot(folder):
         "order_messages": _messages(draws),
         "curated_orders": _curated_orders(draws),
         "warehouse_orders": _warehouse_orders(draws),
+        "erasure_requests": _erasure_requests(),
     }
     for name, rows in tables.items():
         rows = list(rows)
@@ -238,3 +239,9 @@ def _warehouse_orders(draws):
         loaded_at = START + timedelta(days=draws.randrange(20), hours=23)
         order["is_weekend"] = int(order["is_weekend"])
         yield order | {"order_id": order_id, "loaded_at": loaded_at}
+
+
+def _erasure_requests():
+    phones = [None, "", "none", "0000000000", "+1 2", "+1 2", " 007", *map("00{}".format, range(6))]
+    for request_id, phone in enumerate(phones):
+        yield {"request_id": request_id, "phone": phone, "requested_at": START}

@@ -10,10 +10,12 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from mealmill import schemas
 from mealmill.session import small_frame
+from mealmill.sources.partitions import PartitionedFolder
 from mealmill.sources.snapshot import TABLES, table_path
 
 HEADER = ",".join(schemas.ORDER_FIELDS)
@@ -74,6 +76,30 @@ def crashing_after_append(monkeypatch, table, condition):
         yield
 
 
+@contextmanager
+def crashing_while_swapping(monkeypatch, folder):
+    """Let the block's first overwrite of the folder keep one row of those it got, and then crash."""
+    replace = PartitionedFolder.replace
+
+    def lose_rows(target, rows, values=()):
+        replace(target, rows.limit(1) if target is folder else rows, values)
+        if target is folder:
+            raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(PartitionedFolder, "replace", lose_rows)
+        yield
+
+
+def everything_stored(root):
+    """The content of every file below a folder, as one text."""
+    files = [file for file in Path(root).rglob("[!.]*") if file.is_file()]
+    return " ".join(
+        str(pq.ParquetFile(file).read().to_pylist()) if file.suffix == ".parquet" else file.read_text()
+        for file in files
+    )
+
+
 def _frame(spark, schema, base, changes):
     rows = [
         base | {"arrival_seq": number, "order_id": f"ORD{number}"} | change
@@ -126,6 +152,10 @@ def values_of(frame, column):
     return [value for value, in rows_of(frame, column)]
 
 
+def ids_of(batches):
+    return values_of(batches, "batch_id")
+
+
 def run_in_duckdb(snapshot, statement):
     """The column names and rows of a statement over the snapshot's tables."""
     with duckdb.connect() as connection:

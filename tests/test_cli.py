@@ -1,8 +1,12 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
+from mealmill import cli
 from mealmill.cli import BATCH_STOPPED, COULD_NOT_RUN, SUCCEEDED, main
+from mealmill.streaming.sales import DayCloseStream
 from mealmill.streaming.stages import DedupStream
 from tests.support import HEADER, csv_line, deliver_files, raw_orders, rows_of, values_of
 
@@ -67,3 +71,44 @@ def test_a_stream_catches_up_and_stops(spark, lake, tmp_path):
 def test_a_query_is_found_by_its_name(snapshot, capsys):
     assert main(["query", "status_distribution", snapshot]) == SUCCEEDED
     assert "refunded" in capsys.readouterr().out
+
+
+def test_the_newest_batches_are_shown_and_all_are_stored(spark, lake, inbox, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "SHOWN_ROWS", 1)
+    deliver_files(inbox, oldest=[HEADER], tonight=[HEADER])
+    assert main(["ingest", inbox.path, lake.root]) == SUCCEEDED
+    assert "|tonight" in capsys.readouterr().out
+    stored = spark.read.parquet(lake.path("runs/*/ingested"))
+    assert values_of(stored, "batch_id") == ["oldest", "tonight"]
+
+
+def test_commands_leave_nothing_in_the_shared_folder(spark, lake, files, snapshot):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert main(["ingest", files, lake.root]) == SUCCEEDED
+    assert main(["replay-quarantine", lake.root]) == SUCCEEDED
+    assert main(["query", "scan_latest_batch", snapshot]) == SUCCEEDED
+    assert set(shared.iterdir()) == before
+
+
+def test_a_stream_takes_its_own_settings_only(spark, lake, tmp_path):
+    raw_orders(spark, {}).write.parquet(source := str(tmp_path / "feed"))
+    assert main(["stream", "dedup", source, lake.root, "--grace", "0"]) == COULD_NOT_RUN
+    assert main(["stream", "day_close", source, lake.root, "--grace", "0"]) == SUCCEEDED
+    assert values_of(DayCloseStream(lake).result(), "total_orders") == [1]
+
+
+def test_a_named_table_is_loaded_keyed_erased_and_rolled_back(spark, lake, inbox, monkeypatch):
+    deliver_files(inbox, b1=[HEADER, csv_line(order_timestamp="2024-01-05T12:00:00")])
+    raw_orders(spark, {}).write.parquet(requests := lake.path("requests"))
+    named = [lake.root, "--table-name", "orders_from_commands"]
+
+    assert main(["nightly", inbox.path, *named]) == BATCH_STOPPED
+    assert main(["release", *named, "--time-format", "yyyy-MM-dd'T'HH:mm:ss"]) == SUCCEEDED
+    monkeypatch.setenv(cli.TOKEN_KEY_VARIABLE, "made up for the test")
+    assert main(["rekey", *named]) == main(["erase", *named, requests]) == SUCCEEDED
+
+    [order] = spark.table("orders_from_commands").collect()
+    assert (order.order_hour, order.phone) == (12, None)
+    assert main(["rollback", *named, str(order.loaded_at)]) == SUCCEEDED
+    assert spark.table("orders_from_commands").isEmpty()

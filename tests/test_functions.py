@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from mealmill.functions import amounts, privacy, text, times
@@ -149,3 +150,23 @@ def test_sums_and_means_agree_with_decimal_arithmetic(spark):
 def test_an_absurd_amount_does_not_overflow_a_total(spark):
     rows = small_frame(spark, [[1e30], [1e30], [1.0]], "amount double")
     assert rows.agg(amounts.sum_cents(rows.amount) / 100).first()[0] > 1.9e30
+
+
+def test_further_time_formats_must_fit_exactly_and_the_first_counts(spark):
+    formats = ["dd/MM/yyyy HH:mm", "MM/dd/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss", "yyyyMMdd"]
+    readings = {
+        "10/03/2024 02:30": (1, datetime(2024, 3, 10, 2, 30)),
+        "03/13/2024 02:30": (2, datetime(2024, 3, 13, 2, 30)),
+        "2024-01-05T12:00:59": (3, datetime(2024, 1, 5, 12, 0, 59)),
+        "20240229": (4, datetime(2024, 2, 29)),
+        None: (None, None),
+    }
+    unreadable = ["30/02/2024 10:00", "1/3/2024 02:30", "10/03/2024 24:00", "20240229\n"]
+
+    def read(text):
+        return F.struct(times.format_number(text, formats), times.parse_time(text, formats))
+
+    assert_maps(spark, read, readings | dict.fromkeys(unreadable, (0, None)))
+    for unsupported in "yyyy-MM", "yyyy-MM-dd hh", "dd dd MM yyyy":
+        with pytest.raises(ValueError):
+            times.parse_time(F.lit(""), [unsupported])

@@ -1,18 +1,26 @@
 """The jobs that fill the landing, quarantine and curated zones, and the quarantine's replay."""
 
+import json
+from datetime import datetime
+
 import pytest
 
+from mealmill import notices
 from mealmill.errors import MissingBatchError
 from mealmill.plans.ingest import ingest_files, ingest_orders
+from mealmill.plans.load import append_new_orders, load_batches
 from mealmill.plans.recovery import replay_quarantine
 from mealmill.plans.transform import transform_batches
+from mealmill.sources import storage, zones
 from mealmill.sources.lake import Lake
-from mealmill.sources.zones import CSV
+from mealmill.sources.zones import CSV, with_extra_fields
 from tests.support import (
     CURATED_ORDER,
     HEADER,
     csv_line,
     deliver_files,
+    everything_stored,
+    ids_of,
     raw_orders,
     rows_of,
     values_of,
@@ -30,7 +38,7 @@ def test_each_file_is_landed_or_refused_on_its_own(lake, inbox, caplog):
     )
     result = ingest_files(lake, inbox)
 
-    assert rows_of(result.batches) == [
+    assert rows_of(result.batches.drop("infinite_prices")) == [
         ("dirty", "landed", "", 3, 1, 2, 66.7, True),
         ("empty", "refused", HEADER, 0, 0, 0, None, False),
         ("header_only", "landed", "", 0, 0, 0, None, False),
@@ -56,7 +64,7 @@ def test_a_corrected_file_replaces_its_batch_in_both_zones(lake, inbox):
 
 def test_an_inbox_without_files_has_no_batches(lake, inbox):
     result = ingest_files(lake, inbox)
-    assert (result.passed, result.stopped, result.batches.count()) == ([], [], 0)
+    assert (ids_of(result.passed), ids_of(result.stopped), result.batches.count()) == ([], [], 0)
 
 
 def test_transforming_an_empty_zone_fails(lake):
@@ -81,7 +89,7 @@ def test_a_failed_batch_is_reported_and_a_rerun_adds_no_rows(spark, lake):
         ("b2", "failed", 1, 0, 1, 1),
         ("b3", "curated", 0, 0, 0, 0),
     ]
-    assert lake.curated.batch_ids() == result.passed == ["b1", "b3"]
+    assert lake.curated.batch_ids() == ids_of(result.passed) == ["b1", "b3"]
     assert [row.asDict() for row in lake.curated.read().collect()] == [CURATED_ORDER]
 
 
@@ -115,3 +123,76 @@ def test_the_quarantine_gives_an_order_back_only_once(spark, lake):
         ("replay1", "lost", "refunded"),
     ]
     assert (5, "price,order_status") in rows_of(lake.quarantine.read(), "arrival_seq", "reasons")
+
+
+def test_the_copy_from_the_earlier_file_is_recovered(lake, inbox):
+    early, late = (csv_line(order_status="Completed", price=price) for price in (1, 2))
+    deliver_files(inbox, b1=[HEADER, csv_line(order_id="other"), early], b2=[HEADER, late])
+    ingest_files(lake, inbox)
+    replay_quarantine(lake, "replay")
+    assert values_of(lake.landing.read(["replay"]), "price") == [1.0]
+
+
+def test_a_batch_that_passed_before_and_fails_now_is_not_loaded(spark, lake):
+    ingest_orders(lake, raw_orders(spark, {"order_timestamp": "soon"}, {"batch_id": "b0"}))
+    transform_batches(lake, strict_times=False)
+
+    assert ids_of(transform_batches(lake).stopped) == ["b1"]
+
+    assert lake.curated.latest_batch_id() == "b0"
+    assert ids_of(load_batches(lake).batches) == ["b0"]
+    assert values_of(lake.orders.read(), "order_id") == ["ORD2"]
+
+
+def test_a_batch_that_is_refused_on_redelivery_leaves_all_zones(lake, inbox):
+    outdated = [csv_line(order_id="outdated", price=price) for price in (100, -1)]
+    deliver_files(inbox, b1=[HEADER, *outdated], b2=[HEADER, csv_line()])
+    transform_batches(lake, ingest_files(lake, inbox).passed)
+    deliver_files(inbox, b1=["order_id", "ORD9"])
+
+    result = ingest_files(lake, inbox, ["b1"])
+
+    assert rows_of(result.batches, "outcome", "total_records") == [("refused", 0)]
+    assert "outdated" not in everything_stored(lake.root)
+    assert ids_of(lake.received.read()) == lake.curated.batch_ids() == ["b2"]
+    assert ids_of(transform_batches(lake).batches) == ["b2"]
+
+
+def test_no_step_fetches_a_row_or_makes_a_call_for_each_file(lake, inbox, monkeypatch):
+    kinds = [[HEADER], ["order_id"], [HEADER, csv_line()], [HEADER, csv_line(price=-1)]]
+    deliver_files(inbox, **{f"b{number:03d}": kinds[number % 4] for number in range(240)})
+    monkeypatch.setattr(zones, "MOST_NAMED_BATCHES", 5)
+    monkeypatch.setattr(notices, "MOST_NOTICES", 5)
+    fetched, calls = [], []
+
+    def watch(owner, name, record):
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: record(found := original(*given)) or found)
+
+    watch(type(lake.spark.range(0)), "collect", fetched.append)
+    watch(storage, "child_names", fetched.append)
+    watch(storage, "locate", calls.append)
+
+    transformed = transform_batches(lake, ingest_files(lake, inbox).passed)
+    loaded = append_new_orders(lake.orders, lake.curated.read(transformed.passed))
+
+    assert max(map(len, fetched)) <= 10 and len(calls) < 150
+    assert (transformed.batches.count(), loaded.batches.count()) == (180, 60)
+
+
+def test_an_infinite_price_lands_and_raises_an_alert(lake, inbox, caplog):
+    deliver_files(inbox, b1=[HEADER, csv_line(price="1e999")])
+    assert rows_of(ingest_files(lake, inbox).batches, "clean_records", "infinite_prices") == [(1, 1)]
+    assert "b1: 1 prices are infinite" in caplog.text
+
+
+def test_extra_columns_stay_in_the_landing_zone_and_the_quarantine(spark, lake, inbox):
+    moment = {"received_at": datetime(2024, 3, 10, 2, 30, 0, 123456)}
+    ingest_orders(lake, raw_orders(spark, moment, moment | {"phone": None}))
+    for zone in lake.landing, lake.quarantine:
+        unpacked = with_extra_fields(zone.stored(), "received_at timestamp_ntz")
+        assert values_of(unpacked, "received_at") == [moment["received_at"]]
+
+    deliver_files(inbox, b2=[f"note,{HEADER}", f'"ring, ""twice""",{csv_line()}'])
+    ingest_files(lake, inbox)
+    assert json.loads(lake.landing.stored(["b2"]).first().extra_fields) == {"note": 'ring, "twice"'}

@@ -1,7 +1,9 @@
 """The three ways of loading the warehouse table, its summary and its upkeep."""
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from mealmill.analytics import exposure, reports, warehouse
@@ -9,20 +11,23 @@ from mealmill.errors import LoadVerificationError, MissingBatchError
 from mealmill.operators import keys
 from mealmill.plans import maintenance
 from mealmill.plans.load import append_new_orders, load_batches, upsert_orders
+from mealmill.plans.recovery import rollback_load
 from mealmill.plans.summary import DailySummary
-from mealmill.session import small_frame
 from mealmill.sources.partitions import PartitionedFolder
 from tests.support import (
     Crash,
     crash,
     crashing_after_append,
+    crashing_while_swapping,
     curated_orders,
+    ids_of,
     rows_of,
     stored_orders,
     values_of,
 )
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
+FIGURES = ("batch_id", "batch_rows", "inserted", "skipped")
 
 
 @pytest.fixture
@@ -72,35 +77,71 @@ def test_a_strict_load_that_stops_half_way_is_undone_by_the_next(spark, lake, ta
 
     assert rows_of(loaded.batches) == [("b1", "loaded", 3, 0, 2, 3, 5)]
     assert loaded.profile.total_orders == 5
-    assert load_batches(lake).stopped == ["b1"]
+    assert ids_of(load_batches(lake).stopped) == ["b1"]
     assert values_of(table.read(), "order_id") == [None, "A", "B", "ORD1", "last"]
 
 
-@pytest.mark.parametrize(("most_stems", "remaining"), [(1000, 51), (10, 200), (0, 5000)])
-def test_a_key_check_sees_only_ids_near_incoming_ones(spark, monkeypatch, most_stems, remaining):
-    def ids(*numbers):
-        return small_frame(spark, [[n and f"ORD{n:06d}"] for n in numbers], "order_id string")
+@pytest.mark.parametrize("order_id", ["format_string('ORD%06d', id)", "md5(string(id))"])
+@pytest.mark.parametrize(("sieve_words", "most_remaining"), [(1000, 55), (1, 5000)])
+def test_a_key_check_sees_only_ids_near_incoming_ones(
+    spark, monkeypatch, order_id, sieve_words, most_remaining
+):
+    def ids(start, end):
+        return spark.range(start, end).selectExpr(f"if(id = 5999, NULL, {order_id}) AS order_id")
 
-    monkeypatch.setattr(keys, "MOST_STEMS", most_stems)
-    stored, incoming = ids(None, *range(1000, 6000)), ids(None, 1234, *range(5950, 6400))
+    monkeypatch.setattr(keys, "SIEVE_WORDS", sieve_words)
+    stored, incoming = ids(1000, 6000), ids(5950, 6400)
 
     narrowed = values_of(keys.narrow_to_incoming(stored, incoming), "order_id")
 
-    assert len(narrowed) == remaining
+    assert len(narrowed) <= most_remaining and None not in narrowed
     assert set(values_of(stored.join(incoming, "order_id"), "order_id")) <= set(narrowed)
 
 
+def test_a_small_load_opens_no_file_of_a_date_that_it_does_not_touch(spark, table):
+    for file in Path(table.path, f"order_date={TUESDAY}").glob("*.parquet"):
+        file.write_text("deliberately corrupted, so that reading it would fail")
+
+    loaded = append_new_orders(table, batches(spark, b1=["A", "C", None]))
+    upsert_orders(table, batches(spark, b2=["A"]))
+
+    assert rows_of(loaded.batches, *FIGURES) == [("b1", 3, 2, 1)]
+    assert table.totals()[:2] == (4, 1)
+
+
+def test_the_key_holds_after_a_crash_between_the_index_and_the_table(spark, table, monkeypatch):
+    curated = batches(spark, b1=["C", "D"])
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(table, "clustered", crash)
+        append_new_orders(table, curated)
+
+    assert rows_of(append_new_orders(table, curated).batches, *FIGURES) == [("b1", 2, 2, 0)]
+    table.index.ledger.begin()
+    assert rows_of(append_new_orders(table, curated).batches, *FIGURES) == [("b1", 2, 0, 2)]
+    assert values_of(table.read(), "order_id") == ["A", "B", "C", "D"]
+
+
+def test_any_number_of_batches_share_one_look_at_the_table(spark, lake, table, monkeypatch):
+    chain = {f"b{number:02d}": [f"N{number}", f"N{number + 1}"] for number in range(31)}
+    lake.curated.replace(batches(spark, **chain))
+    looks, near = [], table.near
+    monkeypatch.setattr(table, "near", lambda incoming: looks.append(1) or near(incoming))
+
+    assert ids_of(load_batches(lake).passed) == list(chain)[::2]
+    assert len(looks) == 1
+
+
 def test_a_replayed_load_adds_nothing(spark, table):
     curated = batches(spark, b1=["A", "C", None, ""], b2=["C", "D", None])
     first, second = append_new_orders(table, curated), append_new_orders(table, curated)
-    assert rows_of(first.batches) == [("b1", 4, 3, 1), ("b2", 3, 1, 2)]
-    assert rows_of(second.batches) == [("b1", 4, 0, 4), ("b2", 3, 0, 3)]
+    assert rows_of(first.batches, *FIGURES) == [("b1", 4, 3, 1), ("b2", 3, 1, 2)]
+    assert rows_of(second.batches, *FIGURES) == [("b1", 4, 0, 4), ("b2", 3, 0, 3)]
     assert values_of(table.read(), "order_id") == [None, "", "A", "B", "C", "D"]
 
 
 def test_a_batch_that_was_not_deduplicated_adds_each_order_once(spark, table):
     loaded = append_new_orders(table, batches(spark, b1=["C"], b2=["A", "A", "C", "D", "D"]))
-    assert rows_of(loaded.batches) == [("b1", 1, 1, 0), ("b2", 5, 1, 4)]
+    assert rows_of(loaded.batches, *FIGURES) == [("b1", 1, 1, 0), ("b2", 5, 1, 4)]
     assert values_of(table.read(), "order_id") == ["A", "B", "C", "D"]
 
 
@@ -195,6 +236,40 @@ def test_compaction_merges_small_files_and_changes_no_row(spark, table):
     assert maintenance.compact(table) == []
 
 
+def test_a_compaction_that_stops_is_finished_with_full_and_ordered_files(spark, table, monkeypatch):
+    for name in "ZYXWVU":
+        order = {"order_id": name, "restaurant_name": name, "order_date": MONDAY}
+        table.append(stored_orders(spark, order))
+    before = rows_of(table.read())
+    with crashing_while_swapping(monkeypatch, table):
+        maintenance.compact(table, file_rows=3)
+
+    assert maintenance.compact(table, file_rows=3) == []
+    assert rows_of(table.read()) == before
+    assert maintenance.files_by_date(table)[MONDAY].files <= 3
+    for file in Path(table.path).glob("order_date=*/*.parquet"):
+        names = pq.ParquetFile(file).read()["restaurant_name"].to_pylist()
+        assert names == sorted(names)
+
+
+def test_a_load_that_was_rolled_back_can_be_loaded_again(spark, lake, table, monkeypatch):
+    summary, before = DailySummary(lake), rows_of(table.read())
+    lake.curated.replace(curated_orders(spark, {"order_date": MONDAY}, {"order_date": None}))
+    stamp = load_batches(lake).loaded_at
+    summary.rebuild()
+    with crashing_while_swapping(monkeypatch, table):
+        rollback_load(lake, stamp)
+
+    rollback_load(lake, stamp)
+
+    assert rows_of(table.read()) == before
+    assert rows_of(summary.figures(), "order_date", "total_orders") == [(MONDAY, 1), (TUESDAY, 1)]
+    assert rows_of(load_batches(lake, clock=lambda: stamp).batches) == [
+        ("b1", "loaded", 2, 0, 2, 2, 4)
+    ]
+    assert summary.refresh() == {MONDAY, None}
+
+
 def test_remasking_leaves_the_audit_nothing_to_find(spark, table):
     leaks = [
         {"customer_name": "Ann Lee", "phone": "9000000001"},
@@ -218,3 +293,8 @@ def test_the_integrity_audit_charges_a_repeated_id_to_the_later_load(spark):
         (datetime(2024, 1, 6, 23), 0, 0),
         (datetime(2024, 2, 1), 1, 1),
     ]
+
+
+def test_the_integrity_audit_counts_an_infinite_price(spark):
+    audit = warehouse.integrity_audit(stored_orders(spark, {}, {"price": float("inf")}))
+    assert values_of(audit, "invalid_values") == [1]

@@ -15,6 +15,7 @@ from tests.support import (
     crashing_after_append,
     csv_line,
     deliver_files,
+    ids_of,
     raw_orders,
     rows_of,
     values_of,
@@ -49,12 +50,12 @@ def test_a_run_that_stops_while_loading_resumes_without_redoing_stages(lake, fee
     monkeypatch.setattr(nightly, "transform_batches", crash)
 
     restarted = NightlyRun(lake, feed)
-    assert values_of(restarted.accounts(), "outcome") == ["failed", "pending", "pending"]
+    assert values_of(restarted.accounts().batches, "outcome") == ["failed", "pending", "pending"]
     restarted.run()
     NightlyRun(lake, feed).run()
 
-    assert rows_of(restarted.accounts()) == ACCOUNTS
-    assert restarted.failed_batches() == ["b2"]
+    assert rows_of(restarted.accounts().batches) == ACCOUNTS
+    assert ids_of(restarted.accounts().stopped) == ["b2"]
     assert values_of(lake.orders.read(), "order_id") == ["A", "B", "D"]
     assert len(list(Path(lake.path("reports/all")).glob("*/*"))) == 7
 
@@ -66,7 +67,7 @@ def test_a_repaired_batch_goes_on_once_its_first_stage_is_retried(spark, lake, f
     run.run_stage(nightly.INGEST, "b2")
     run.run(through=nightly.LOAD)
 
-    assert run.failed_batches() == []
+    assert ids_of(run.accounts().stopped) == []
     assert values_of(lake.orders.read(), "order_id") == ["A", "B", "C", "D"]
 
 
@@ -78,7 +79,7 @@ def test_each_night_reads_only_the_new_files_of_an_inbox(lake, inbox):
     run = NightlyRun(lake, FileFeed(inbox))
     run.run(through=nightly.LOAD)
 
-    assert rows_of(run.accounts()) == [
+    assert rows_of(run.accounts().batches) == [
         ("b1", "loaded", 1, 0, 0, 0, 0, 1),
         ("b2", "failed", 0, 0, 0, 0, 0, 0),
         ("b3", "loaded", 2, 0, 0, 0, 1, 1),
@@ -102,5 +103,20 @@ def test_reprocessing_completes_a_partly_written_load(lake, feed, monkeypatch):
 
     result = reprocess_landing(lake)
 
-    assert result.transformed.stopped == ["b2"]
+    assert ids_of(result.transformed.stopped) == ["b2"]
     assert rows_of(lake.orders.read(), "order_id", "rating") == [("A", 2), ("B", 2), ("D", 4)]
+
+
+def test_a_held_back_batch_is_released_once_with_further_time_formats(spark, lake):
+    times = ["05/01/2024 18:30", "2024-01-05 12:00:00", "soon"]
+    run = NightlyRun(lake, OrderFeed(raw_orders(spark, *[{"order_timestamp": t} for t in times])))
+    run.run()
+    landed = lake.landing.read().inputFiles()
+
+    first = run.release(["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm"])
+
+    assert rows_of(first.batches) == [("b1", "loaded", 3, 3, 0)]
+    assert run.release().batches.isEmpty()
+    assert values_of(lake.orders.read(), "order_hour") == [None, 12, 18]
+    assert rows_of(run.accounts().batches) == [("b1", "loaded", 3, 0, 0, 0, 0, 3)]
+    assert lake.landing.read().inputFiles() == landed

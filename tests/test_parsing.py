@@ -190,6 +190,7 @@ def test_anything_but_one_well_typed_object_is_malformed(spark):
     payloads += [None, "", " ", "null", "7", '"text"', f"[{valid}]", valid.replace('"', "'")]
     payloads += [valid[:-1], f"{valid} x", f"{valid},{valid}", f"{valid}]", valid[:-1] + ",}"]
     payloads += [valid.replace("300.0", "0300"), valid.replace("300.0", "3.0.0")]
+    payloads += ['{"order_id":{"a":1,"a":2},"price":1}', '{"phone":[{"a":1,"a":2}],"address":7}']
 
     parsed = messages_of(spark, *payloads)
 

@@ -15,6 +15,8 @@ from mealmill.queries import (
     streams_sql,
     transformation,
     transformation_sql,
+    upkeep,
+    upkeep_sql,
 )
 from tests.support import assert_matches_sql
 
@@ -79,6 +81,13 @@ STATEMENTS = {
     streams.stream_day_close: streams_sql.CLOSED_DAYS,
     streams.stream_cancellation_rate: streams_sql.LIVE_CANCELLATION_RATES,
     streams.stream_load: streams_sql.STREAMED_ORDERS,
+    streams.stream_end_to_end: streams_sql.REPORTS_FROM_QUEUE,
+    upkeep.erase_customers: upkeep_sql.ERASED_STORES,
+    upkeep.rekey_tokens: upkeep_sql.KEYED_STORES,
+    upkeep.job_release_batches: upkeep_sql.RELEASED_ORDERS,
+    upkeep.compact_table: upkeep_sql.COMPACTED_ORDERS,
+    upkeep.register_table: upkeep_sql.ROWS_AROUND_LOAD,
+    upkeep.rollback_load: upkeep_sql.DATES_WITHOUT_LAST_LOAD,
     insights.restaurant_scorecard: insights_sql.SCORECARD,
     insights.restaurant_trend: insights_sql.REVENUE_TREND,
     insights.cancellation_spikes: insights_sql.CANCELLATION_SPIKES,

@@ -9,10 +9,12 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from mealmill.errors import MissingBatchError, NoSharedFolderError, SchemaError
+from mealmill.errors import MissingBatchError, NoSharedFolderError, SchemaError, TableNameError
 from mealmill.functions.csv_fields import MISSING_TEXTS
+from mealmill.plans.load import append_new_orders, remove_load
 from mealmill.schemas import LANDED_ORDERS
 from mealmill.sources import scratch
+from mealmill.sources.order_table import OrderTable
 from mealmill.sources.tables import DatedTable
 from mealmill.sources.zones import CSV, Zone
 from tests.support import curated_orders, landed_orders, rows_of, stored_orders, values_of
@@ -101,6 +103,30 @@ def test_a_registered_table_can_be_queried_by_name(spark, lake):
     assert values_of(spark.table("registered_orders"), "order_date") == [None, MONDAY]
 
 
+def test_readers_of_a_name_see_loads_and_only_dates_with_rows(spark, lake, tmp_path):
+    lake.orders.rebuild(stored_orders(spark, {"order_id": "old", "order_date": MONDAY}))
+    lake.orders.register("named_orders")
+    assert spark.table("named_orders").count() == 1
+
+    table = OrderTable.named(spark, "named_orders")
+    curated = curated_orders(spark, *[{"order_date": day} for day in (MONDAY, TUESDAY, None)])
+    loaded = append_new_orders(table, curated)
+    assert rows_of(spark.table("named_orders"), *table.schema.names) == rows_of(table.read())
+    remove_load(table, loaded.loaded_at)
+
+    assert table.listed_dates() == [MONDAY]
+    with pytest.raises(TableNameError):
+        OrderTable(spark, str(tmp_path / "another")).register("named_orders")
+
+
+def test_a_kept_result_outlives_its_own_scope_but_not_the_one_around_it(spark):
+    with scratch.scratch_scope(spark):
+        with scratch.scratch_scope(spark):
+            kept = scratch.keep(spark.range(3))
+        assert kept.count() == 3
+    assert not any(Path(file.removeprefix("file://")).exists() for file in kept.inputFiles())
+
+
 def test_a_scratch_scope_removes_its_own_files_and_no_others(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outside = scratch.materialise(spark.range(3))

@@ -5,14 +5,17 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from mealmill import schemas
+from mealmill.plans.recovery import replay_quarantine
 from mealmill.queries import streams_sql
 from mealmill.session import small_frame
 from mealmill.sources import storage
 from mealmill.sources.snapshot import read_table, table_path
-from mealmill.streaming import monitors, sales, sinks, stages
+from mealmill.streaming import copies, monitors, sales, sinks, stages
+from mealmill.streaming.queue import settle_queue
 from mealmill.streaming.replay import backfill, replay
 from tests.support import ORDER, Crash, assert_matches_sql, crash, raw_orders, rows_of, values_of
 
@@ -87,7 +90,7 @@ def test_batches_may_be_loaded_in_any_grouping(spark, lake, odd_snapshot):
 
     added = table.exceptAll(stored).drop("loaded_at")
     assert_matches_sql(added, odd_snapshot, streams_sql.STREAMED_ORDERS)
-    rejected = values_of(job.quarantine.read(), "arrival_seq")
+    rejected = values_of(lake.quarantine.read(), "arrival_seq")
     assert rejected and len(rejected) == len(set(rejected))
 
 
@@ -165,4 +168,79 @@ def test_a_result_table_reads_only_the_changes_since_its_last_version(spark, tmp
         table.update(small_frame(spark, [(name, micro_batch)], schema), micro_batch)
 
     assert rows_of(table.read()) == [("a", 2), ("b", 1)]
-    assert not any("changes/micro_batch=0" in file for file in table.read().inputFiles())
+    assert not any("changes/slot=0" in file for file in table.read().inputFiles())
+
+    for micro_batch in range(3, 9):
+        changes = [("c", micro_batch)] * (micro_batch != 8)
+        table.update(small_frame(spark, changes, schema), micro_batch)
+    assert rows_of(table.read()) == [("a", 2), ("b", 1), ("c", 7)]
+    assert len(list(tmp_path.glob("*/slot=*"))) == 6
+
+
+def test_an_overtaking_message_reads_only_the_folder_of_its_order(spark, lake):
+    job = sales.DailyRevenueStream(lake)
+    deliver(job, message(spark, 2, published=12))
+    deliver(job, message(spark, 3, published=12, order_id="other", price=1))
+    for file in max(Path(job.counted.path).glob("key_seen_at=*")).rglob("*.parquet"):
+        file.write_text("deliberately corrupted, so that reading it would fail")
+    deliver(job, message(spark, 1, published=10, price=10))
+    assert values_of(job.result(), "total_revenue") == [11.0]
+
+
+def test_in_the_long_run_each_message_id_is_held_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(copies, "LOCAL_MEMORY", "1 millisecond")
+    job = stages.CurationStream(lake)
+    for message_id in 1, 2, 1:
+        deliver(job, message(spark, message_id, published=10))
+
+    state = spark.read.format("statestore").option("path", job.path("checkpoint"))
+    held = [state.option("operatorId", number).load().select("key.message_id") for number in (0, 1)]
+    assert values_of(held[0].union(held[1]), "message_id").count(2) == 1
+    assert values_of(job.result(), "message_id") == [1, 2]
+
+
+def test_even_a_small_ordered_backfill_resumes_from_its_checkpoint(spark, lake, tmp_path):
+    raw_orders(spark, {}, {}, {}, {"order_id": "ORD1"}).write.parquet(str(tmp_path / "export"))
+    job = stages.DedupStream(lake)
+    assert values_of(backfill(job, str(tmp_path / "export")), "arrival_seq") == [1, 2, 3]
+    assert storage.exists(spark, job.path("checkpoint/commits/1"))
+
+
+def test_a_first_copy_that_comes_too_late_stops_the_stream(spark, lake):
+    job = stages.DedupStream(lake)
+    deliver(job, raw_orders(spark, {"arrival_seq": 5}))
+    with pytest.raises(StreamingQueryException, match="earlier copy"):
+        deliver(job, raw_orders(spark, {"arrival_seq": 4}))
+
+
+def test_a_streamed_batch_alerts_and_may_return_but_not_in_parts(spark, lake, caplog):
+    job, batch = stages.LoadStream(lake), raw_orders(spark, {}, {"price": -1.0})
+    deliver(job, batch)
+    deliver(job, batch)
+    with pytest.raises(StreamingQueryException, match="b1 was loaded from a part"):
+        deliver(job, raw_orders(spark, {"arrival_seq": 3, "order_id": "rest", "rating": None}))
+
+    assert values_of(job.result(), "order_id") == ["ORD1"]
+    assert "b1: 50.0% of the records are dirty" in caplog.text
+
+
+def test_queue_messages_reach_the_reports_only_as_whole_batches(spark, lake, caplog):
+    stream = forgetful(stages.IngestStream(lake))
+    unrated = message(spark, 5, published=22, order_id="unrated", rating=None)
+    deliver(stream, unrated.union(message(spark, 4, published=12, rating=5.0)))
+    deliver(stream, unrated.union(message(spark, 6, published=23, order_id="next day")))
+    deliver(stream, message(spark, 9, published=11, rating=1.0))
+    for message_id in 7, 8:
+        deliver(stream, message(spark, message_id, 9, order_id="shouted", order_status="COMPLETED"))
+
+    edition = settle_queue(stream, closed_by=datetime(2024, 1, 6, 23))
+
+    assert rows_of(lake.orders.read(), "order_id", "rating") == [("ORD1", 1.0), ("unrated", 1.0)]
+    assert values_of(edition.reports()["top_restaurants"], "total_orders") == [2]
+    assert "20240106_230000: 40.0% of the records are dirty" in caplog.text
+    assert all("shouted" in text for text in values_of(lake.quarantine.read(), "original_text"))
+
+    deliver(stream, message(spark, 1, published=8, order_id="days late"))
+    settle_queue(stages.IngestStream(lake))
+    assert values_of(lake.orders.read(), "order_id") == ["ORD1", "days late", "next day", "unrated"]
+    assert values_of(replay_quarantine(lake, "again"), "disposition") == ["recovered", "superseded"]
