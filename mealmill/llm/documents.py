@@ -37,5 +37,8 @@ def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFr
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The rows of the ``size`` keys with the least hashes, however the rows are partitioned."""
     rank = F.xxhash64(key)
-    least = rows.select(rank.alias("rank")).distinct().orderBy("rank").limit(size)
+    # Only a few times ``size`` keys pass this first cut, so only those are sorted.
+    share = 4 * (size + 8) / (rows.agg(F.approx_count_distinct(key)).first()[0] + 1)
+    near = rows.where(rank <= min(int(share * 2**64), 2**64 - 1) - 2**63)
+    least = near.select(rank.alias("rank")).distinct().orderBy("rank").limit(size)
     return rows.where(rank <= F.lit(least.agg(F.max("rank")).first()[0]))

@@ -272,17 +272,26 @@ def _rewrite(documents: DataFrame, key: str, backwards: bool) -> DataFrame:
     if not key:
         raise ValueError("pseudonyms need a key")
     secret = hashlib.sha256(key.encode()).hexdigest()
-    text = F.col("text")
+    text, found = F.col("text"), F.col("pseudonyms")
     candidates = regex_matches(F.when(text.rlike(r"[\d@]"), text), _CANDIDATE)
     replaced = F.transform(candidates, lambda match: _replacement(match, secret, backwards))
-    found = documents.withColumn("pseudonyms", F.array_compact(replaced))
-    return found.withColumn("text", _overwrite(text, F.col("pseudonyms")))
+    rewritten = _interleave(F.split(text, _CANDIDATE), found["value"])
+    return documents.withColumn("pseudonyms", replaced).withColumns(
+        {
+            "text": F.when(F.size(found) > 0, rewritten).otherwise(text),
+            "pseudonyms": F.filter(found, lambda each: each["kind"].isNotNull()),
+        }
+    )
 
 
 def _replacement(match: Column, secret: str, backwards: bool) -> Column:
-    """The match with its kind and its new value, or null if it is not valid."""
+    """The match with its kind and its new value; one that is not valid stays and has no kind."""
     value = match["value"]
 
+    def placed(kind: Column, new_value: Column) -> Column:
+        place = match["start"].alias("start"), match["end"].alias("end")
+        return F.struct(kind.cast("string").alias("kind"), *place, new_value.alias("value"))
+
     def replace(number: Column) -> Column:
         def by_format(part: Callable[[Format], Column]) -> Column:
             return F.coalesce(*[F.when(number == n, part(f)) for n, f in enumerate(FORMATS)])
@@ -294,32 +303,13 @@ def _replacement(match: Column, secret: str, backwards: bool) -> Column:
             lambda radices: feistel(digits, radices, F.concat(F.lit(secret), kind), backwards),
         )
         rendered = bind(permuted, lambda new: by_format(lambda each: each.render(value, new)))
-        place = match["start"].alias("start"), match["end"].alias("end")
-        return F.when(
-            by_format(lambda each: each.is_valid(value)),
-            F.struct(kind.alias("kind"), *place, rendered.alias("value")),
-        )
+        is_valid = by_format(lambda each: each.is_valid(value))
+        return F.when(is_valid, placed(kind, rendered)).otherwise(placed(F.lit(None), value))
 
     numbers = [F.when(value.rlike(f"^(?:{f.pattern})$"), n) for n, f in enumerate(FORMATS)]
     return bind(F.coalesce(*numbers), replace)
 
 
-def _overwrite(text: Column, replacements: Column) -> Column:
-    """The text with the ordered ``(start, end, value)`` replacements made."""
-
-    def assemble(signs: Column) -> Column:
-        def gap(before: Column, end: Column) -> Column:
-            start = F.coalesce(F.get(replacements, before)["end"], F.lit(0))
-            return F.array_join(F.slice(signs, start + 1, end - start), "")
-
-        parts = F.transform(
-            replacements, lambda each, at: F.concat(gap(at - 1, each["start"]), each["value"])
-        )
-        return F.concat(F.array_join(parts, ""), gap(F.size(replacements) - 1, F.size(signs)))
-
-    return F.when(F.size(replacements) > 0, bind(characters(text), assemble)).otherwise(text)
-
-
 def _number(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
@@ -334,7 +324,9 @@ def _groups(value: Column) -> Column:
 
 def _refill(value: Column, number: Column) -> Column:
     """The value with its digits replaced by those of the number, and everything else in place."""
-    between = F.split(value, r"\d")
-    return F.array_join(
-        F.zip_with(between, characters(number), lambda gap, digit: F.concat_ws("", gap, digit)), ""
-    )
+    return _interleave(F.split(value, r"\d"), characters(number))
+
+
+def _interleave(gaps: Column, values: Column) -> Column:
+    """The text that has a value between each two gaps."""
+    return F.array_join(F.zip_with(gaps, values, lambda gap, new: F.concat_ws("", gap, new)), "")

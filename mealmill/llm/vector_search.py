@@ -6,6 +6,7 @@ of pages. A query first searches one shard of its own region. The k-th score fou
 the other trees turn it away early, mostly at their roots if the data are clustered.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +19,7 @@ from mealmill.llm.documents import bounded_sample
 from mealmill.llm.mtree import NO_SCORE, BestFirstSearch, MTree, Page, squared_norms
 from mealmill.llm.ragged import from_lists, offsets_of
 from mealmill.llm.tasks import with_computed
+from mealmill.operators.skew import Lookup
 from mealmill.sources.scratch import keep, materialise, scratch_scope
 
 SHARD_VECTORS = 8192
@@ -103,45 +105,36 @@ class VectorIndex:
         ``queries`` has the columns and follows the rules of the indexed rows. Ties go to the
         smaller ``vec_id``.
         """
-        search = partial(_search_tree, k, skip_own_id)
+        visit = partial(self._visit, partial(_search_tree, k, skip_own_id), block_queries)
+        n_shards = int(self.regions.first_shards[-1])
         with scratch_scope(queries.sparkSession):
             queries = materialise(self.regions.with_shard(_usable(queries)))
-            no_floor = queries.withColumn("floor", F.lit(NO_SCORE))
-            at_home = queries.groupBy("shard").agg(F.count("*").alias("n_queries"))
-            near = materialise(self._visit(no_floor, at_home, block_queries, search))
+            at_home = queries.withColumn("floor", F.lit(NO_SCORE))
+            near = materialise(visit(at_home, queries.groupBy("shard").count()))
 
             kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
             floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
-            n_shards = int(self.regions.first_shards[-1])
-            elsewhere = (
-                queries.withColumnRenamed("shard", "home")
-                .join(floors, "vec_id", "left")
-                .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards))))
-                .where((F.col("shard") != F.col("home")) & (F.col("shard") < n_shards))
+            shards = F.sequence(F.lit(0), F.lit(n_shards - 1).cast("long"))
+            elsewhere = queries.join(floors, "vec_id", "left").withColumn(
+                "shard", F.explode(F.array_remove(shards, F.col("shard")))
             )
-            far = self._visit(elsewhere, queries.count(), block_queries, search)
+            everywhere = queries.sparkSession.range(n_shards).toDF("shard")
+            far = visit(elsewhere, everywhere.withColumn("count", F.lit(queries.count())))
 
             best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
             ranked = near.union(far).withColumn("rank", F.row_number().over(best_first))
             return keep(ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score"))
 
     def _visit(
-        self, queries: DataFrame, n_queries: DataFrame | int, block_queries: int, search
+        self, search: Callable, block_queries: int, queries: DataFrame, counts: DataFrame
     ) -> DataFrame:
-        """Run each query on its ``shard``, given the number of queries per shard or for all."""
-
-        def with_blocks(rows: DataFrame) -> DataFrame:
-            if isinstance(n_queries, int):
-                rows = rows.withColumn("n_queries", F.lit(n_queries))
-            else:
-                rows = rows.join(n_queries, "shard")
-            return rows.withColumn("blocks", F.floor(F.col("n_queries") / block_queries) + 1)
-
-        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-        pages = with_blocks(self.pages).select(*self.pages.columns, every_block.alias("block"))
-        own_block = F.pmod(F.hash("vec_id"), F.col("blocks")).alias("block")
-        blocks = with_blocks(queries).select("shard", own_block, "vec_id", "vector", "floor")
-        paired = pages.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+        """Run each query on its ``shard``, in as many blocks as the shard's ``count`` calls for."""
+        n_blocks = F.floor(F.col("count") / block_queries) + 1
+        blocks = Lookup(counts.select("shard", n_blocks.alias("block")), ["shard"])
+        every_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
+        pages = blocks.attach(self.pages).withColumn("block", every_block)
+        dealt = blocks.attach(queries).withColumn("block", F.pmod(F.hash("vec_id"), "block"))
+        paired = pages.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block"))
         return paired.applyInArrow(lambda tree, block: search(tree, block), _RESULTS)
 
 
