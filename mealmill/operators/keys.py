@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mealmill.functions.text import names_where
 from mealmill.operators.dedup import keep_first
 from mealmill.operators.tallies import having
-from mealmill.session import small_frame
+from mealmill.session import side_by_side, small_frame
 from mealmill.sources.scratch import materialise
 
 ID_KEY = "_id_key"
@@ -156,8 +156,11 @@ def _play_turns(contested: DataFrame, wave: Sequence[str]) -> dict[str, int]:
     playing = contested.where(turn.isNull() | (turn > 0))
     bit = F.call_function("shiftleft", F.lit(1), F.coalesce(turn, F.lit(0)))
     places = playing.groupBy(ID_KEY).agg(F.bit_or(bit).alias("places"))
-    patterns = places.groupBy("places").count().collect()
-    rows = dict(playing.groupBy("batch_id").sum("copies").collect())
+    patterns, rows = side_by_side(
+        contested.sparkSession,
+        places.groupBy("places").count().collect,
+        lambda: dict(playing.groupBy("batch_id").sum("copies").collect()),
+    )
 
     rejected, in_table = {}, 1
     for number, batch_id in enumerate(wave, start=1):

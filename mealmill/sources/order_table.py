@@ -58,6 +58,8 @@ class KeyIndex:
 
     def dates_of(self, incoming: DataFrame) -> list[date | None]:
         """The dates that may hold any of the incoming ids."""
+        if not self.entries.partitions():
+            return []
         buckets = having(incoming, "order_id").select(_bucket()).distinct().collect()
         near = narrow_to_incoming(self.entries.read(bucket for bucket, in buckets), incoming)
         return [day for day, in near.select("order_date").distinct().collect()]
@@ -117,7 +119,8 @@ class OrderTable(DatedTable):
         """The stored orders whose id comes in, and a few others. Other dates are not read."""
         if not self.index.ledger.is_settled():
             self.reindex()
-        return narrow_to_incoming(self.read(self.index.dates_of(incoming)), incoming)
+        dates = self.index.dates_of(incoming)
+        return narrow_to_incoming(self.read(dates), incoming) if dates else self.read([])
 
     def reindex(self) -> None:
         """Build the key index from the table, which also merges its files and drops stale ids."""
