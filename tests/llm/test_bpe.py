@@ -94,8 +94,9 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
 def test_any_ids_are_decoded_as_the_library_does(spark, vocabulary, library):
     draws = random.Random(3)
     lists = [[draws.randrange(draws.choice([256, 50_300])) for _ in range(9)] for _ in range(200)]
-    rows = enumerate([*lists, None, [None, -1, 64]])
-    decoded = with_decoded_text(small_frame(spark, rows, "doc_id int, token_ids array<int>"), vocabulary)
+    odd = [None, [None, -1, 64]]
+    rows = small_frame(spark, enumerate(lists + odd), "doc_id int, token_ids array<int>")
+    decoded = with_decoded_text(rows, vocabulary)
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
     assert by_id(decoded, "decoded") == dict(enumerate([*expected, "", "a"]))
 
