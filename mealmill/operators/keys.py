@@ -110,7 +110,8 @@ def find_unseen(curated: DataFrame, stored: DataFrame, has_null_id: bool) -> Uns
         .agg(*[value.alias(name) for name, value in figures.items()])
     )
     is_whole = F.col("skipped") == F.col("copies")
-    unseen = curated.select("*", id_key()).join(skipped.where(is_whole), [ID_KEY, "batch_id"], "anti")
+    keyed = curated.select("*", id_key())
+    unseen = keyed.join(skipped.where(is_whole), [ID_KEY, "batch_id"], "left_anti")
     if not skipped.where(~is_whole).isEmpty():
         # A batch that was not deduplicated brings a new id more than once.
         unseen = materialise(keep_first(unseen, [ID_KEY], ["batch_id"]))

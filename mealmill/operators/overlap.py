@@ -105,7 +105,7 @@ class _Masks:
         return reduce(add, map(F.bit_count, common))
 
     def by_hub(self, sets: DataFrame, left: str) -> DataFrame:
-        """A row per set and ``hub``, with the number of its hubs that are ``left`` from there on."""
+        """A row per set and ``hub``, with how many of its hubs are ``left`` from there on."""
         hubs = F.filter(
             F.sequence(F.lit(self._n_hubs - 1), F.lit(0)),
             lambda hub: F.bit_get(F.col("hubs")[F.shiftright(hub, 6)], 63 - hub % 64) == 1,

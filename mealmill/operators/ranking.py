@@ -151,7 +151,8 @@ def with_running_total(rows: DataFrame, order: str, value: str, name: str) -> Da
 
     The rows are cut into one range per shuffle partition, and only the ranges' totals meet.
     """
-    sliced = materialise(rows.repartitionByRange(order).withColumn("_slice", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(order)
+    sliced = materialise(ranges.withColumn("_slice", F.spark_partition_id()))
     totals = dict(sliced.groupBy("_slice").sum(value).collect())
     starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
     start = F.lit(list(starts))[F.col("_slice")]

@@ -69,8 +69,11 @@ def compact(table: DatedTable, file_rows: int = FILE_ROWS) -> list[date | None]:
     files are merged, and each new one is in the table's clustering order.
     """
     table.prepare()
-    sizes = files_by_date(table).items()
-    dates = in_date_order(day for day, (files, rows) in sizes if files > math.ceil(rows / file_rows))
+    dates = in_date_order(
+        day
+        for day, size in files_by_date(table).items()
+        if size.files > math.ceil(size.rows / file_rows)
+    )
     if dates:
         with scratch_scope(table.spark):
             stored = table.read(dates)

@@ -104,7 +104,7 @@ class NightlyRun:
             raise MissingBatchError(f"the feed has no batch {batch_id or 'at all'}")
         n_passed = STAGES.index(batch.stage) + (batch.state == FINISHED) if batch.stage else 0
         if n_passed < STAGES.index(stage):
-            raise StageOrderError(f"batch {batch.batch_id} has not passed the stages before {stage}")
+            raise StageOrderError(f"batch {batch.batch_id} has not got as far as {stage}")
         self._run(stage, chosen)
 
     def release(self, time_formats: Sequence[str] = STANDARD_FORMATS) -> LoadResult:
@@ -124,7 +124,8 @@ class NightlyRun:
         """
         received, landed, kept, inserted = map(F.col, ["received", "landed", "kept", "inserted"])
         is_loaded = _is_at(LOAD, FINISHED) | _is_at(REPORT, FINISHED)
-        outcome = F.when(is_loaded, LOADED).when(F.col("state") == FAILED, FAILED).otherwise(PENDING)
+        has_failed = F.col("state") == FAILED
+        outcome = F.when(is_loaded, LOADED).when(has_failed, FAILED).otherwise(PENDING)
         offered, stored = (F.when(is_loaded, rows).otherwise(0) for rows in (kept, inserted))
         return StageResult(
             self.journal.latest().select(
@@ -140,7 +141,7 @@ class NightlyRun:
         )
 
     def _progress(self) -> DataFrame:
-        """The journal's entry, if any, for each batch of the feed, and its delivery ``on_offer``."""
+        """Each batch's entry in the journal, if any, and the delivery that is ``on_offer``."""
         on_offer = self.feed.batches().withColumnRenamed("delivery", "on_offer")
         return on_offer.join(self.journal.latest(), "batch_id", "full")
 

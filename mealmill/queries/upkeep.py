@@ -37,7 +37,7 @@ def erase_customers(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def rekey_tokens(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Key the phone tokens in two attempts, of which the first stops; every masked row afterwards."""
+    """Key the phone tokens in two attempts, the first stopping; every masked row afterwards."""
     root = restored_lake(spark, snapshot, "curated_orders", "warehouse_orders").root
     lake = Lake(spark, root, token_key=REHEARSAL_KEY)
     next(personal_data.rekeying(lake))
@@ -60,13 +60,13 @@ def job_release_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     )
     values = "order_timestamp", "order_hour", "order_date", "is_weekend", "rating"
     curated = lake.curated.read(released.batches).select(id_key(), "batch_id", *values)
-    added = added_since(released, lake.orders.read()).select(id_key(), F.lit(True).alias("is_added"))
+    added = added_since(released, lake.orders.read()).select(id_key())
     is_oldest = F.col("batch_id") == F.min("batch_id").over(Window.partitionBy(ID_KEY))
     outcome = F.when(F.col("is_added") & is_oldest, "inserted").otherwise("skipped")
     return (
         kept.select("*", id_key())
         .join(curated, [ID_KEY, "batch_id"])
-        .join(added, ID_KEY, "left")
+        .join(added.withColumn("is_added", F.lit(True)), ID_KEY, "left")
         .select(*kept.columns, *values, outcome.alias("outcome"))
     )
 

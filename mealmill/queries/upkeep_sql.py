@@ -34,15 +34,17 @@ def _padded_key(pad: int) -> str:
 
 KEYED_STORES = f"""
 SELECT store, batch_id, order_id, customer_name,
-    sha256({_padded_key(0x5C)} || unhex(sha256({_padded_key(0x36)} || encode(phone))))[:16] AS phone,
+    sha256({_padded_key(0x5C)} || unhex(sha256({_padded_key(0x36)} || encode(phone))))[:16]
+        AS phone,
     price, order_date, loaded_at
 FROM ({_MASKED_STORES})
 """
 
 _TIME_PATTERNS = ("%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%d/%m/%Y %H:%M")
 _READINGS = ", ".join(
-    f"""CASE WHEN strftime(try_strptime(order_timestamp, '{pattern}'), '{pattern}') = order_timestamp
-        AND year(try_strptime(order_timestamp, '{pattern}')) > 0
+    f"""CASE
+        WHEN strftime(try_strptime(order_timestamp, '{pattern}'), '{pattern}') = order_timestamp
+            AND year(try_strptime(order_timestamp, '{pattern}')) > 0
         THEN try_strptime(order_timestamp, '{pattern}') END"""
     for pattern in _TIME_PATTERNS
 )
@@ -87,7 +89,8 @@ GROUP BY order_date
 """
 
 DATES_WITHOUT_LAST_LOAD = f"""
-SELECT order_date, count(*) FILTER (NOT stays) AS rows_removed, count(*) FILTER (stays) AS rows_left,
+SELECT order_date, count(*) FILTER (NOT stays) AS rows_removed,
+    count(*) FILTER (stays) AS rows_left,
     count(DISTINCT [restaurant_name]) FILTER (is_summed) AS summary_rows,
     {sql.total("if(is_summed, price, NULL)")} AS total_revenue
 FROM (

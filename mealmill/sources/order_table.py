@@ -31,7 +31,8 @@ class Totals(NamedTuple):
     @classmethod
     def of(cls, orders: DataFrame) -> "Totals":
         """Count stored orders."""
-        rows, keyed, stamp = orders.agg(F.count("*"), F.count("order_id"), F.max("loaded_at")).first()
+        counted = orders.agg(F.count("*"), F.count("order_id"), F.max("loaded_at"))
+        rows, keyed, stamp = counted.first()
         return cls(rows, rows - keyed, stamp or datetime.min)
 
 

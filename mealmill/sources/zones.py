@@ -108,11 +108,12 @@ class Zone(PartitionedFolder):
             chosen = batches.select("batch_id")
         else:
             chosen = self._frame_of(batches := list(batches))
-            if absent := sorted(batch_id for batch_id, in chosen.subtract(self._listed()).collect()):
+            unlisted = chosen.subtract(self._listed()).collect()
+            if absent := sorted(batch_id for batch_id, in unlisted):
                 raise MissingBatchError(f"{self.path} has no batch {', '.join(absent)}")
         rows = self.stored(batches).select("batch_id", self._never_null)
-        with_empty_ones = rows.unionByName(chosen, allowMissingColumns=True)
-        return with_empty_ones.groupBy("batch_id").agg(F.count(self._never_null).alias("batch_rows"))
+        with_empty = rows.unionByName(chosen, allowMissingColumns=True)
+        return with_empty.groupBy("batch_id").agg(F.count(self._never_null).alias("batch_rows"))
 
     def stored(self, batches: Batches = None) -> DataFrame:
         """The rows of the chosen batches, with all columns as they were written."""

@@ -67,7 +67,7 @@ def first_copies(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def require_in_order(least: DataFrame) -> DataFrame:
-    """The result of ``least_copies``, failing where a row overtakes one of an earlier micro-batch."""
+    """The result of ``least_copies``, failing if a row overtakes an earlier micro-batch's."""
     complaint = F.raise_error(F.lit("an earlier copy of an order came in a later micro-batch"))
     overtakes = F.col("is_fresh") & ~F.col("is_new")
     return least.withColumn("is_new", F.when(overtakes, complaint).otherwise(F.col("is_new")))

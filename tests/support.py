@@ -78,7 +78,7 @@ def crashing_after_append(monkeypatch, table, condition):
 
 @contextmanager
 def crashing_while_swapping(monkeypatch, folder):
-    """Let the block's first overwrite of the folder keep one row of those it got, and then crash."""
+    """Let the block's first overwrite of the folder store only one row, and then crash."""
     replace = PartitionedFolder.replace
 
     def lose_rows(target, rows, values=()):
@@ -93,11 +93,13 @@ def crashing_while_swapping(monkeypatch, folder):
 
 def everything_stored(root):
     """The content of every file below a folder, as one text."""
-    files = [file for file in Path(root).rglob("[!.]*") if file.is_file()]
-    return " ".join(
-        str(pq.ParquetFile(file).read().to_pylist()) if file.suffix == ".parquet" else file.read_text()
-        for file in files
-    )
+
+    def content(file):
+        if file.suffix == ".parquet":
+            return str(pq.ParquetFile(file).read().to_pylist())
+        return file.read_text()
+
+    return " ".join(content(file) for file in Path(root).rglob("[!.]*") if file.is_file())
 
 
 def _frame(spark, schema, base, changes):

@@ -182,7 +182,8 @@ def test_no_step_fetches_a_row_or_makes_a_call_for_each_file(lake, inbox, monkey
 
 def test_an_infinite_price_lands_and_raises_an_alert(lake, inbox, caplog):
     deliver_files(inbox, b1=[HEADER, csv_line(price="1e999")])
-    assert rows_of(ingest_files(lake, inbox).batches, "clean_records", "infinite_prices") == [(1, 1)]
+    batches = ingest_files(lake, inbox).batches
+    assert rows_of(batches, "clean_records", "infinite_prices") == [(1, 1)]
     assert "b1: 1 prices are infinite" in caplog.text
 
 

@@ -40,7 +40,7 @@ def requests(spark, *phones):
     return small_frame(spark, [[phone] for phone in phones], "phone string")
 
 
-def test_an_interrupted_erasure_ends_without_a_trace_of_the_customer(spark, lake, inbox, monkeypatch):
+def test_an_interrupted_erasure_leaves_no_trace_of_the_customer(spark, lake, inbox, monkeypatch):
     leaving = {"customer_name": "Zed Gone", "address": "7 Secret Row"}
     guest = {"phone": "0000000000", "order_timestamp": "2024-02-01 10:00:00"}
     own = [csv_line(**leaving), csv_line(**leaving, price=-1)]

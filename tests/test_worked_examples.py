@@ -70,7 +70,8 @@ def test_null_empty_and_differently_cased_cities_are_separate(answer):
 
 
 def test_duplicate_counts_take_null_as_one_id(answer):
-    orders = each(order_id=["A", None, None, None, "A", None, "a"], batch_id=["b1"] * 4 + ["b2"] * 3)
+    ids = ["A", None, None, None, "A", None, "a"]
+    orders = each(order_id=ids, batch_id=["b1"] * 4 + ["b2"] * 3)
     assert rows_of(answer(transformation.dedup_metrics, landed=orders)) == [
         ("b1", 4, 2, 2, 3, 0),
         ("b2", 3, 0, 3, 1, 2),
@@ -201,8 +202,9 @@ def test_an_outlier_lies_strictly_beyond_four_times_the_median(answer):
 
 
 def test_scorecard_ranks_share_ties_and_need_ten_orders(answer):
-    changes = {"A": [{}, *[CANCELLED] * 8, REFUNDED], "B": [NO_ID], "C": [CANCELLED] * 9, None: [{}]}
+    changes = {"A": [{}, *[CANCELLED] * 8, REFUNDED], "B": [NO_ID], "C": [CANCELLED] * 9}
     orders = [{"restaurant_name": name} | change for name in changes for change in changes[name]]
+    orders.append({"restaurant_name": None})
     assert rows_of(answer(insights.restaurant_scorecard, warehouse=orders)) == [
         ("A", 10, 1, 8, 1, 300.0, 2700.0, 4.0, 1, 1),
         ("B", 1, 1, 0, 0, 300.0, 0.0, 4.0, 1, None),
@@ -255,7 +257,7 @@ def test_city_leaders_put_null_names_and_null_revenue_last(answer):
     found = answer(insights.daily_city_leaders, warehouse=[*orders, {"city": None}])
     assert rows_of(found, "city", "position", "restaurant_name") == [
         (None, 1, "Tea House"),
-        *[("Easton", position, name) for position, name in enumerate(["C", "b", None, "A", "D"], 1)],
+        *[("Easton", place, name) for place, name in enumerate(["C", "b", None, "A", "D"], 1)],
     ]
 
 
