@@ -165,7 +165,7 @@ def _partition(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[li
         for row, shingles in enumerate(scheme.shingle_sets(part["text"])):
             digest = xxhash.xxh3_128_digest(shingles)
             for place, cut in enumerate(scheme.partitions(shingles)):
-                filled = cut.signatures[cut.sizes > 0]
+                filled = cut.filled_signatures()
                 rows.append((row, len(shingles), digest, place == 0, cut.tolerance, filled))
         owners, *columns = map(list, zip(*rows))
         yield [part["document"].take(owners), *columns]
@@ -173,7 +173,7 @@ def _partition(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[li
 
 def _signatures(scheme: Scheme, texts: pa.Array) -> list:
     cuts = map(scheme.partitions, scheme.shingle_sets(texts))
-    return [[np.concatenate([cut.signatures for cut in bands]) for bands in cuts]]
+    return [[np.concatenate([cut.filled_signatures() for cut in bands]) for bands in cuts]]
 
 
 def _probe_keys(scheme: Scheme, texts: pa.Array, rivals: pa.MapArray) -> list:

@@ -20,6 +20,7 @@ from mealmill.llm.words import NON_SPACE_WORDS, Words, mix
 
 # Marks the index entries that stand for a segment less one shingle.
 _SHORTENED = 0x5BD1E9955BD1E995
+_LAST_RESORT = 1 << 50
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,10 @@ class Partition:
         self.signatures = seeds.copy()
         np.add.at(self.signatures, self._segments, shingles)
 
+    def filled_signatures(self) -> np.ndarray:
+        """The signatures of the segments that are not empty."""
+        return self.signatures[self.sizes > 0]
+
     def index_keys(self) -> np.ndarray:
         """The keys under which the set is found: its segments and their one-deletion neighbours."""
         return np.concatenate([self.signatures, self._deletions() ^ _SHORTENED])
@@ -89,9 +94,12 @@ class Partition:
         """The cheapest keys that find every set within so many differences.
 
         ``rivals`` counts the other sets that have each segment. They are the cost of a segment's
-        first unit. The second costs as much again, plus the keys that it adds.
+        first unit. The second costs as much again, plus the keys that it adds. A key that stands
+        for an empty segment comes last, since it matches a fixed share of all sets in the band.
         """
-        costs = np.concatenate([rivals, rivals + self.sizes + 1])
+        rivals = rivals + _LAST_RESORT * (self.sizes == 0)
+        further = self.sizes + 1 + _LAST_RESORT * (self.sizes == 1)
+        costs = np.concatenate([rivals, rivals + further])
         bought = np.zeros(len(costs), bool)
         bought[np.argsort(costs, kind="stable")[: differences + 1]] = True
         first, second = bought.reshape(2, -1)

@@ -102,6 +102,14 @@ def test_allocation_avoids_crowded_segments():
     assert not np.isin(own.signatures[is_crowded], probes).any()
 
 
+def test_a_set_from_a_large_group_finds_no_unrelated_set():
+    scheme, draws = Scheme(1, Fraction(4, 5)), np.random.default_rng(3)
+    own, *unrelated = (scheme.partitions(draws.integers(0, 2**62, 220))[0] for _ in range(50))
+    rivals = np.where(own.sizes > 0, 10**6, 0)
+    probes = own.probe_keys(rivals, scheme.most_differences(220, 220))
+    assert not any(np.isin(probes, other.index_keys()).any() for other in unrelated)
+
+
 def test_a_block_of_near_copies_gives_one_edge_each():
     base = " ".join(prose(random.Random(3), 100))
     keys = [[7]] * 500
