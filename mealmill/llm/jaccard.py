@@ -11,6 +11,9 @@ A cell too large for a task is cut into blocks. Linking within blocks connects n
 group at linear cost. Only the sets that this leaves out are then compared with every block. Many
 sets that are all almost, but not quite, similar to each other thus take quadratic time, in tasks
 of bounded size.
+
+Aggregates are stored before they are joined back to their rows. Both sides of such a join then come
+straight from a shuffle, which lets adaptive execution split a frequent key.
 """
 
 from collections.abc import Iterator
@@ -205,8 +208,7 @@ def _match(sets: DataFrame, scheme: Scheme) -> DataFrame:
     cells = keyed.groupBy("key").agg(F.when(pairs_sets, F.min("home")).alias("cell")).dropna()
     share = F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(0.5))
     members = materialise(
-        Lookup(cells, ["key"])
-        .attach(keyed)
+        keyed.join(materialise(cells), "key")
         .groupBy("cell", "set_id")
         .agg(
             F.collect_list(F.when(~is_entry, F.col("key"))).alias("probes"),
@@ -231,8 +233,7 @@ def _allocate(sets: DataFrame, scheme: Scheme) -> DataFrame:
         .where("rivals > 0")
     )
     costs = (
-        Lookup(shared, ["signature"])
-        .attach(held)
+        held.join(materialise(shared), "signature")
         .groupBy("set_id")
         .agg(
             F.map_from_entries(F.collect_set(F.struct("signature", "rivals"))).alias("rivals"),

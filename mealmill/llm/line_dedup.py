@@ -1,7 +1,8 @@
 """Removing passages that repeat anywhere in a corpus, in Spark's built-in functions alone.
 
 Only hashes and line numbers are shuffled to find the repeats. However often a passage occurs, its
-first place comes from an aggregation that every task has already reduced to one row.
+first place comes from an aggregation that every task has already reduced to one row. These places
+are stored before they are joined back, which lets adaptive execution split a frequent window.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from mealmill.llm.arrays import bind, covered_positions, merge_spans, span
 from mealmill.llm.documents import join_findings, keyed_texts
-from mealmill.operators.skew import Lookup
 from mealmill.sources.scratch import keep, materialise, scratch_scope
 
 
@@ -33,8 +33,7 @@ def repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame:
             .where("occurrences > 1")
         )
         return keep(
-            Lookup(originals.drop("occurrences"), ["hash"])
-            .attach(windows)
+            windows.join(materialise(originals.drop("occurrences")), "hash")
             .where(place != F.col("original"))
             .groupBy("document")
             .agg(F.collect_set(span(F.col("line"), F.col("line") + window_lines)).alias("spans"))
