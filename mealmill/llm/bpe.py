@@ -129,6 +129,22 @@ def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spelt = with_computed(
         rows, lambda ids: [shared.value.decode(ids)], "decoded binary", inputs=["token_ids"]
     )
+    return _as_text(spelt)
+
+
+def with_round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded_text``, with one Python worker for both."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids = shared.value.encode(texts)
+        return [ids, shared.value.decode(ids)]
+
+    added = "token_ids array<int>, decoded binary"
+    return _as_text(with_computed(documents, there_and_back, added))
+
+
+def _as_text(spelt: DataFrame) -> DataFrame:
     return spelt.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 

@@ -72,10 +72,8 @@ def pseudonymised_texts(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, snapshot: str) -> DataFrame:
     """Per document the number of tokens, and digests of the ids and of their decoded text."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.with_token_ids(_texts(spark, snapshot), vocabulary).drop("text")
     decimal_ids = F.col("token_ids").cast("array<string>")
-    return bpe.with_decoded_text(encoded, vocabulary).select(
+    return bpe.with_round_trip(_texts(spark, snapshot), standard_vocabulary()).select(
         "doc_id",
         _count(F.col("token_ids")).alias("n_tokens"),
         F.sha2(F.array_join(decimal_ids, ","), 256).alias("ids_sha256"),

@@ -66,6 +66,8 @@ def map_batches(
     def run(batches):
         for columns in step(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and would otherwise keep the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
