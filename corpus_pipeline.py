@@ -43,14 +43,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text, and tell whether decoding the ids gives it back."""
-    vocabulary = queries.standard_vocabulary()
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
-    encoded = bpe.with_token_ids(docs.select("doc_id", "text", digest), vocabulary).drop("text")
-    return bpe.with_decoded_text(encoded, vocabulary).select(
+    texts = docs.select("doc_id", "text")
+    return bpe.with_round_trip(texts, queries.standard_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.sha2("decoded", 256) == F.col("digest")).alias("is_lossless"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless"),
     )
 
 
