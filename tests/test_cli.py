@@ -95,7 +95,7 @@ def test_a_stream_takes_its_own_settings_only(spark, lake, tmp_path):
     raw_orders(spark, {}).write.parquet(source := str(tmp_path / "feed"))
     assert main(["stream", "dedup", source, lake.root, "--grace", "0"]) == COULD_NOT_RUN
     assert main(["stream", "day_close", source, lake.root, "--grace", "0"]) == SUCCEEDED
-    assert values_of(DayCloseStream(lake).result(), "total_orders") == [1]
+    assert values_of(DayCloseStream(lake).late_orders.read(), "order_id") == ["ORD1"]
 
 
 def test_a_named_table_is_loaded_keyed_erased_and_rolled_back(spark, lake, inbox, monkeypatch):

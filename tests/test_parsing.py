@@ -11,6 +11,7 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from mealmill import schemas
 from mealmill.errors import MissingBatchError
@@ -109,9 +110,12 @@ def test_inbox_lines_keep_their_order_however_the_files_are_split(spark, tmp_pat
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         delivery = Inbox(spark, str(tmp_path)).read()
+        numbered = rows_of(delivery.lines, "batch_id", "arrival_seq", "line_no", "line_text")
 
+    with pytest.raises(SparkRuntimeException, match="the blocks have changed"):
+        rows_of(delivery.lines, "line_no")
     assert values_of(delivery.files, "batch_id") == ["b 1+%", "b 1+%", "b2"]
-    assert rows_of(delivery.lines, "batch_id", "arrival_seq", "line_no", "line_text") == [
+    assert numbered == [
         *[("b 1+%", place + 1, place % 200 + 1, line) for place, line in enumerate(lines)],
         ("b2", 1, 1, "first"),
         ("b2", 2, 2, ""),
