@@ -7,8 +7,8 @@
 3. Verify. Sets that meet under a key go to one cell, and the keys of a group of near copies to the
    same cell, so a text travels once however many candidates it has. Pairs are never listed.
 
-A cell too large for a task is cut into blocks. Linking within blocks connects nearly all of a
-group at linear cost. Only the sets that this leaves out are then compared with every block. Many
+A large cell is cut into lots. Linking within each lot connects nearly all of a group at linear
+cost. Only the sets that this leaves out are then compared with the whole cell, block by block. Many
 sets that are all almost, but not quite, similar to each other thus take quadratic time, in tasks
 of bounded size.
 
@@ -39,6 +39,8 @@ from mealmill.sources.scratch import keep, materialise, scratch_scope
 
 BLOCK_BYTES = 4 * 1024 * 1024
 BLOCK_SETS = 1024
+# The first pass copies no set but the anchor, so it can afford to spread a cell more thinly.
+LOT_SETS = 128
 
 
 def near_duplicate_groups(
@@ -219,6 +221,7 @@ def _match(sets: DataFrame, scheme: Scheme) -> DataFrame:
     )
     sizes = members.groupBy("cell").agg(
         F.ceil(F.sum("weight") / BLOCK_SETS).alias("blocks"),
+        F.ceil(F.sum("weight") / LOT_SETS).alias("lots"),
         F.max_by("set_id", F.struct(F.size("entries"), "set_id")).alias("anchor"),
     )
     return Lookup(sizes, ["cell"]).attach(members).withColumn("component", F.col("set_id"))
@@ -256,14 +259,14 @@ def _connect(sets: DataFrame, members: DataFrame, scheme: Scheme) -> DataFrame:
     def link(blocks) -> DataFrame:
         return blocks.applyInArrow(lambda rows: spanning_links(scheme, rows), "a long, b long")
 
-    # The anchor of a cell is in all its blocks, and so ties together what they find.
-    blocks = F.when(F.col("set_id") == F.col("anchor"), _all_of("blocks"))
-    blocks = F.explode(blocks.otherwise(F.array(_one_of("blocks"))))
-    edges = link(members.withColumn("block", blocks).groupBy("cell", "block"))
+    # The anchor of a cell is in all its lots, and so ties together what they find.
+    lots = F.when(F.col("set_id") == F.col("anchor"), _all_of("lots"))
+    lots = F.explode(lots.otherwise(F.array(_one_of("lots"))))
+    edges = link(members.withColumn("lot", lots).groupBy("cell", "lot"))
     labelled = materialise(with_component(sets, "set_id", edges))
 
     crowded = (
-        members.where("blocks > 1")
+        members.where("lots > 1")
         .drop("component")
         .join(labelled.select("set_id", "component"), "set_id")
     )

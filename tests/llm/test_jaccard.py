@@ -61,6 +61,7 @@ def families(seed):
 @pytest.mark.parametrize("size, percent, block_sets", [(3, 90, 1024), (3, 90, 16), (5, 80, 16)])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, percent, block_sets):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(jaccard, "LOT_SETS", block_sets // 4)
     texts = families(seed=size + block_sets)
     sets, _, labels = every_pair(texts, size, percent)
     found = jaccard.near_duplicate_groups(corpus(spark, texts), size, percent / 100)
