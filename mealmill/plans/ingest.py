@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from mealmill.notices import alerts, announce
@@ -47,7 +47,8 @@ def ingest_files(
 
         routed = validation.route(refused.attach(parsed.records, "left_anti"))
         original = F.when(~validation.is_clean(), F.col("line_text"))
-        lake.receive(
+        lake.curated.withdraw(refused.rows)
+        lake.received.store(
             routed.withColumn("original_text", original),
             batches.rows.withColumn("is_present", ~is_stopped()),
         )
@@ -74,7 +75,7 @@ def ingest_orders(lake: Lake, orders: DataFrame, limit_pct: float = DIRTY_LIMIT_
         quality = _quality(routed, limit_pct)
         accepted = F.lit(LANDED).alias("outcome"), F.lit("").alias("missing_columns")
         report = keep(quality.select("batch_id", *accepted, *quality.columns[1:]))
-        lake.receive(
+        lake.received.store(
             _gather_small_batches(routed, report), report.withColumn("is_present", F.lit(True))
         )
     return _announced(report)
@@ -95,7 +96,7 @@ def _judge_headers(files: DataFrame, headers: DataFrame) -> DataFrame:
 
 def _quality(routed: DataFrame, limit_pct: float) -> DataFrame:
     """No rule rejects a price such as 1e999, but it would make every revenue infinite."""
-    is_infinite: Column = validation.is_clean() & (F.col("price") == math.inf)
+    is_infinite = validation.is_clean() & (F.col("price") == math.inf)
     return validation.batch_quality(routed, limit_pct, infinite_prices=F.count_if(is_infinite))
 
 

@@ -64,7 +64,7 @@ def rekeying(lake: Lake) -> Iterator[str]:
     keyed = privacy.keyed_token(F.col("phone"), lake.tokens.key)
     zone, table = lake.curated, lake.orders
 
-    zone.rewrites.finish_interrupted()
+    zone.rewrites.finish()
     if not zone.rewrites.has_served(_REKEYING):
         zone.rewrites.apply(zone.stored().withColumn("phone", keyed), purpose=_REKEYING)
     yield zone.path
@@ -77,7 +77,7 @@ def rekeying(lake: Lake) -> Iterator[str]:
 
 
 def _erase_in_zone(zone: Zone, requested: Lookup) -> int:
-    zone.rewrites.finish_interrupted()
+    zone.rewrites.finish()
     matches = materialise(requested.attach(zone.stored(), "semi").groupBy("batch_id").count())
     n_erased = matches.agg(F.sum("count")).first()[0] or 0
     if n_erased:

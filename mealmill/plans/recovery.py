@@ -75,7 +75,7 @@ def replay_quarantine(lake: Lake, batch_id: str, feed_wide_seq: bool = False) ->
         recovered = repaired.join(winners, position, "left_semi")
         as_landed = {"batch_id": F.lit(batch_id), "original_text": F.lit(None).cast("string")}
         batch = small_frame(lake.spark, [(batch_id, True)], "batch_id string, is_present boolean")
-        lake.receive(recovered.withColumns(as_landed), batch)
+        lake.received.store(recovered.withColumns(as_landed), batch)
 
     otherwise = F.when(validation.is_clean(), SUPERSEDED).otherwise(STILL_INVALID)
     return (

@@ -74,7 +74,8 @@ class KeyIndex:
 class OrderTable(DatedTable):
     """The orders, keyed by ``order_id`` across all dates.
 
-    Once the table has a ``name``, every write through this object also updates the catalog.
+    Once the table has a ``name``, every write through this object also updates the catalog. A
+    ``rewrite`` that brings new ids or moves orders to other dates must add them to ``index`` first.
     """
 
     def __init__(self, spark: SparkSession, path: str):

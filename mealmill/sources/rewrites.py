@@ -2,18 +2,21 @@
 
 Spark swaps partitions one by one, so a stop half-way could lose rows that exist nowhere else. The
 new content is therefore stored in full first, and the swap is finished from that copy if need be.
+
+A rewrite removes the copy that it made. There is just one place for copies, so one that outlives a
+stop holds nothing older than the dataset's last rewrite, and the next takes its place.
 """
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealmill.session import empty_frame
 from mealmill.sources import storage
-from mealmill.sources.scratch import OwnFolder
+from mealmill.sources.scratch import written_for_now
 
-_PUBLISHED, _CLEARED = ".published", ".cleared"
+_STAGED, _PUBLISHED = ".staged", ".published"
 
 
 class Rewrites:
@@ -22,30 +25,28 @@ class Rewrites:
     def __init__(self, spark: SparkSession, path: str, publish: Callable[[DataFrame, dict], None]):
         self.spark = spark
         self.path = path
-        self._publish_rows = publish
+        self._copy = f"{path}/rows"
+        self._publish = publish
 
     def apply(self, rows: DataFrame, **notes: object) -> None:
         """Stage the rows and swap them in. The notes go to ``publish`` and stay on record."""
-        staged = OwnFolder(self.spark, self.path)
-        rows.write.parquet(f"{staged.path}/rows")
-        storage.create_text(self.spark, f"{staged.path}/notes", json.dumps(notes))
-        self._publish(staged.path)
-        staged.remove()
-
-    def finish_interrupted(self) -> None:
-        """Complete the rewrites that were staged in full, and leave no rows in any staged copy."""
-        names = storage.child_names(self.spark, self.path)
-        for name in [name for name in names if "." not in name and name + _CLEARED not in names]:
-            staged = f"{self.path}/{name}"
-            if name + _PUBLISHED not in names and storage.exists(self.spark, f"{staged}/notes"):
-                self._publish(staged)
-            empty_frame(self.spark, "nothing int").write.parquet(f"{staged}/rows", "overwrite")
-            storage.create_text(self.spark, staged + _CLEARED, "")
+        if self._ids(_STAGED):
+            raise RuntimeError(f"the rows were read before the rewrite in {self.path} was finished")
+        with written_for_now(rows, self._copy):
+            record = f"{self.path}/{uuid.uuid4().hex}{_STAGED}"
+            storage.create_text(self.spark, record, json.dumps(notes))
+            self.finish()
+
+    def finish(self) -> None:
+        """Swap in the rewrite, if any, that has been staged in full."""
+        for record in [f"{self.path}/{rewrite_id}" for rewrite_id in self._ids(_STAGED)]:
+            notes = json.loads(storage.read_text(self.spark, record + _STAGED))
+            self._publish(self.spark.read.parquet(self._copy), notes)
+            storage.move(self.spark, record + _STAGED, record + _PUBLISHED)
 
     def ids(self) -> list[str]:
         """The rewrites that the dataset has been through."""
-        names = storage.child_names(self.spark, self.path)
-        return [name.removesuffix(_PUBLISHED) for name in names if name.endswith(_PUBLISHED)]
+        return self._ids(_PUBLISHED)
 
     def notes(self, rewrite_id: str) -> dict:
         """What was noted with one of them."""
@@ -55,7 +56,6 @@ class Rewrites:
         """Whether a rewrite with that ``purpose`` in its notes has been swapped in."""
         return any(self.notes(rewrite_id).get("purpose") == purpose for rewrite_id in self.ids())
 
-    def _publish(self, staged: str) -> None:
-        notes = storage.read_text(self.spark, f"{staged}/notes")
-        self._publish_rows(self.spark.read.parquet(f"{staged}/rows"), json.loads(notes))
-        storage.create_text(self.spark, staged + _PUBLISHED, notes)
+    def _ids(self, state: str) -> list[str]:
+        names = storage.child_names(self.spark, self.path)
+        return [name.removesuffix(state) for name in names if name.endswith(state)]

@@ -88,3 +88,12 @@ def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
 def keep(rows: DataFrame) -> DataFrame:
     """Materialise a result that outlives the current ``scratch_scope``, but not one around it."""
     return materialise(rows, _unused_path(rows.sparkSession, _scopes.get()[:-1]))
+
+
+@contextmanager
+def written_for_now(rows: DataFrame, path: str) -> Iterator[None]:
+    """Make a folder of the rows, and remove it once the block has succeeded."""
+    rows.write.parquet(path, mode="overwrite")
+    yield
+    files, location = storage.locate(rows.sparkSession, path)
+    files.delete(location, True)

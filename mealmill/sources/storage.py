@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mealmill.session import empty_frame
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -29,22 +31,41 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside the folder; none if it does not exist."""
-    files, location = locate(spark, folder)
-    if not files.exists(location):
+    if not exists(spark, folder):
         return []
     # The names come over as one text; a call per entry would take minutes for a large zone.
-    entries = files.listStatus(location)
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    paths = _java_class(spark, "org.apache.commons.collections4.IteratorUtils").getIterator(paths)
-    listed = _java_class(spark, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+    listed = _java_class(spark, "java.lang.String").join("\0", _child_paths(spark, folder))
     return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
+def children(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each entry of a folder that may be too large to list in Python."""
+    if not exists(spark, folder):
+        return empty_frame(spark, "path string")
+    return _path_frame(spark, _child_paths(spark, folder))
+
+
 def input_files(rows: DataFrame) -> DataFrame:
-    """The ``path`` of each file that Spark listed for a frame, without a detour through Python."""
+    """The ``path`` of each file that Spark listed for a frame, empty files included."""
     spark = rows.sparkSession
-    paths = _java_class(spark, "org.apache.commons.collections4.IteratorUtils")
-    listed = paths.toList(paths.getIterator(rows._jdf.inputFiles()))
+    return _path_frame(spark, _as_texts(spark, rows._jdf.inputFiles()))
+
+
+def _child_paths(spark: SparkSession, folder: str):
+    files, location = locate(spark, folder)
+    entries = files.listStatus(location)
+    return _as_texts(spark, _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries))
+
+
+def _as_texts(spark: SparkSession, java_array):
+    """The items of a Java array as a Java list of strings."""
+    iterators = _java_class(spark, "org.apache.commons.collections4.IteratorUtils")
+    transformers = _java_class(spark, "org.apache.commons.collections4.TransformerUtils")
+    items, to_text = iterators.getIterator(java_array), transformers.stringValueTransformer()
+    return iterators.toList(iterators.transformedIterator(items, to_text))
+
+
+def _path_frame(spark: SparkSession, listed) -> DataFrame:
     as_text = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark).toDF("path")
 

@@ -53,7 +53,7 @@ class DatedTable(PartitionedFolder):
             storage.create_text(self.spark, self._definition, declared)
         elif (stored := storage.read_text(self.spark, self._definition)) != declared:
             raise SchemaError(f"{self.path} holds a table of {stored}, not of {declared}")
-        self.rewrites.finish_interrupted()
+        self.rewrites.finish()
 
     def dates(self) -> list[date | None]:
         """The dates that have a folder, whether or not it holds rows."""

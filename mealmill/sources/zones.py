@@ -156,7 +156,7 @@ class Zone(PartitionedFolder):
 
     def withdraw(self, batches: DataFrame) -> None:
         """Take the batches out of the zone, so that no later stage finds them."""
-        if storage.exists(self.spark, self.path):
+        if storage.exists(self.spark, self.path) and not batches.isEmpty():
             self.blank(batches)
             self.manifest.record(batches.withColumn("is_present", F.lit(False)))
 
@@ -164,17 +164,30 @@ class Zone(PartitionedFolder):
         """Overwrite whatever rows the batches have so far."""
         if not storage.exists(self.spark, self.path):
             return
-        self.rewrites.finish_interrupted()
-        with scratch_scope(self.spark):
-            filled = materialise(self.stored(batches).select("batch_id").distinct())
-            if not filled.isEmpty():
-                self._overwrite(filled.unionByName(self.stored([]), allowMissingColumns=True))
+        self.rewrites.finish()
+        filled = self.stored(batches).select("batch_id")
+        if not filled.isEmpty():
+            with scratch_scope(self.spark):
+                blanks = materialise(filled.distinct())
+                self._overwrite(blanks.unionByName(self.stored([]), allowMissingColumns=True))
 
     def _overwrite(self, rows: DataFrame) -> None:
         super().replace(rows)
 
     def _listed(self) -> DataFrame:
-        return self.manifest.latest().where("is_present").select("batch_id")
+        """The batches that the manifest calls present, and folders of which it knows nothing."""
+        name = F.regexp_extract("path", "/batch_id=([^/]+)$", 1)
+        batch_id = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("batch_id")
+        return (
+            storage.children(self.spark, self.path)
+            .where(name != "")
+            .select(batch_id, F.lit(True).alias("is_present"))
+            .union(self.manifest.latest())
+            .groupBy("batch_id")
+            .agg(F.every("is_present").alias("is_present"))
+            .where("is_present")
+            .select("batch_id")
+        )
 
     def _frame_of(self, batch_ids: Iterable[str]) -> DataFrame:
         return small_frame(self.spark, [[batch_id] for batch_id in batch_ids], "batch_id string")
