@@ -4,9 +4,9 @@ One zstandard dictionary is trained on toxic texts and one on ordinary texts. A
 counts as toxic if the first compresses it to fewer bytes than the second, by a calibrated margin.
 
 Only a few words of a toxic text are toxic, and two choices keep them from drowning in noise. Words
-and their stems are spelt as 8-byte codes, so chance matches between syllables save nothing. And a
-dictionary is filled with the terms that set its class apart: zstandard's own trainer picks the
-most frequent ones, which both classes share.
+and their stems are spelt as 8-byte codes, so chance matches between syllables save nothing. And
+each dictionary gets the frequent terms that both classes use alike, plus those that set its own
+class apart. Zstandard's built-in trainer would pick by frequency alone and miss the latter.
 """
 
 from dataclasses import dataclass
@@ -27,11 +27,11 @@ from mealmill.sources.scratch import materialise, scratch_scope
 
 WINDOW_WORDS = 32
 STEM_BYTES = 6
-DICTIONARY_TERMS = 8_000
+COMMON_TERMS, TELLING_TERMS = 1_000, 7_000
 # The bytes by which the toxic dictionary may have to win a window; calibration picks one.
 MARGINS = (1, 3, 5, 8, 12)
-# A term sets its class apart if a G-test says so at p < 0.001.
-_LEAST_G = 10.83
+# A term sets its class apart if a G-test says so at p < 0.0001; very many terms are tested.
+_LEAST_G = 15.14
 _LEAST_TOXIC_RATIO = 16
 _BYTES_PER_WORD = 16
 # A run of zeros makes every window compressible, so that none is stored raw and its saving hidden.
@@ -134,8 +134,8 @@ def _families(texts: pa.Array) -> list:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    # The compressor does not index the first and last bytes of a dictionary.
-    framed = b"\1" * 8 + content + b"\1" * 16
+    # At equal lengths both dictionaries index their common terms alike. The ends are not indexed.
+    framed = content.rjust(8 * (COMMON_TERMS + TELLING_TERMS + 1), b"\1") + b"\1" * 16
     return zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(framed, zstandard.DICT_TYPE_RAWCONTENT),
         compression_params=zstandard.ZstdCompressionParameters(**_COMPRESSION),
@@ -153,27 +153,28 @@ def _train_dictionaries(examples: DataFrame) -> Dictionaries:
     if not n_toxic or not n_ordinary:
         return Dictionaries(b"", b"")
     share = n_toxic / (n_toxic + n_ordinary)
-    return Dictionaries(
-        _telling_terms(counts, F.col("toxic"), F.col("ordinary"), share, _LEAST_TOXIC_RATIO),
-        _telling_terms(counts, F.col("ordinary"), F.col("toxic"), 1 - share, 2),
-    )
+    toxic, ordinary = F.col("toxic") / share, F.col("ordinary") / (1 - share)
 
+    def surprise(count: str, scaled: Column) -> Column:
+        ratio = scaled / (F.col("toxic") + F.col("ordinary"))
+        return F.when(F.col(count) > 0, F.col(count) * F.log(ratio)).otherwise(0)
 
-def _telling_terms(
-    counts: DataFrame, own: Column, other: Column, share: float, least_ratio: float
-) -> bytes:
-    """The terms that a class uses ``least_ratio`` times as often as the other, strongest last."""
+    g = 2 * (surprise("toxic", toxic) + surprise("ordinary", ordinary))
+    alike = counts.where((toxic < 2 * ordinary) & (ordinary < 2 * toxic))
+    common = _spelt(alike, F.least(toxic, ordinary), COMMON_TERMS)
 
-    def surprise(count: Column, expected_share: float) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)) / ((own + other) * expected_share))
+    def dictionary(is_own: Column) -> bytes:
+        return _spelt(counts.where(is_own & (g >= _LEAST_G)), g, TELLING_TERMS) + common
 
-    g = 2 * (surprise(own, share) + surprise(other, 1 - share))
-    strongest = (
-        counts.where((g >= _LEAST_G) & (own / share >= least_ratio * other / (1 - share)))
-        .orderBy(g.desc(), "term")
-        .limit(DICTIONARY_TERMS)
+    return Dictionaries(
+        dictionary(toxic >= _LEAST_TOXIC_RATIO * ordinary), dictionary(ordinary >= 2 * toxic)
     )
-    return np.array([row.term for row in strongest.collect()][::-1], np.int64).tobytes()
+
+
+def _spelt(terms: DataFrame, worth: Column, most: int) -> bytes:
+    """The codes of the worthiest terms, the best last, where they are cheapest to refer to."""
+    best = terms.orderBy(worth.desc(), "term").limit(most).collect()
+    return np.array([row.term for row in reversed(best)], np.int64).tobytes()
 
 
 def _measure(dictionaries: Dictionaries, texts: pa.Array) -> list:
