@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from mealmill.functions.times import time_literal
 from mealmill.operators import validation
 from mealmill.plans.results import LoadResult
-from mealmill.schemas import LANDING, ROUTED_ORDERS
-from mealmill.session import empty_frame, side_by_side
+from mealmill.session import side_by_side
 from mealmill.sources.inbox import Inbox, write_inbox
 from mealmill.sources.lake import Lake
 from mealmill.sources.partitions import PARQUET, FileFormat
@@ -31,26 +30,21 @@ def restored_lake(spark: SparkSession, snapshot: str, *exports: str) -> Lake:
     Of ``raw_orders``, the rows that validation rejects are back in the quarantine.
     """
     lake = fresh_lake(spark)
-    tables = {export: read_table(spark, snapshot, export) for export in exports}
-    stores = {"curated_orders": lake.curated.replace, "warehouse_orders": lake.orders.rebuild}
-    steps = [partial(store, tables[export]) for export, store in stores.items() if export in tables]
-    if tables.keys() - stores.keys():
-        steps.append(partial(_restore_received, lake, tables))
-    side_by_side(spark, *steps)
+    zones = {"landed": lake.landing, "raw": lake.quarantine, "curated": lake.curated}
+
+    def restore(export: str) -> None:
+        rows = read_table(spark, snapshot, export)
+        if export == "raw_orders":
+            rows = validation.split(rows).quarantined
+        if zone := zones.get(export.removesuffix("_orders")):
+            rows.write.partitionBy("batch_id").parquet(zone.path)
+        else:
+            lake.orders.rebuild(rows)
+
+    side_by_side(spark, *[partial(restore, export) for export in exports])
     return lake
 
 
-def _restore_received(lake: Lake, tables: dict[str, DataFrame]) -> None:
-    routed = empty_frame(lake.spark, f"zone string, {ROUTED_ORDERS.toDDL()}")
-    if "landed_orders" in tables:
-        landed = tables["landed_orders"].withColumn("zone", F.lit(LANDING))
-        routed = routed.unionByName(landed, allowMissingColumns=True)
-    if "raw_orders" in tables:
-        rejected = validation.route(tables["raw_orders"]).where(~validation.is_clean())
-        routed = routed.unionByName(rejected, allowMissingColumns=True)
-    lake.receive(routed, routed.select("batch_id", F.lit(True).alias("is_present")).distinct())
-
-
 def restore_loads(table: DatedTable, orders: DataFrame) -> None:
     """Fill a new table as the orders' loads left it: with a file per date and load."""
     table.prepare()
