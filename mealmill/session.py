@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Recording the Python call site of every column expression slows the building of plans.
+# A job is many small plans. These settings spare each the recording of Python call sites, a long
+# description, a class loader per session, and compiling code that an earlier one has compiled.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 # For each setting that blocks have changed, the session's own value and then each block's.

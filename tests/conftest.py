@@ -27,7 +27,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.session.timeZone": "America/New_York",
