@@ -1,6 +1,7 @@
 """The session and the folders that the tests share."""
 
 import os
+import threading
 
 import pytest
 
@@ -18,6 +19,9 @@ JVM_OPTIONS = (
     "-XX:+UseParallelGC",
 )
 
+LOSSES = 25
+SECONDS_BETWEEN_LOSSES = 0.2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -87,3 +91,22 @@ def as_if_huge(spark, monkeypatch):
     }
     with settings(spark, values):
         yield
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Keep making Spark forget its shuffle output, as it does when an executor disappears."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    executor = spark.conf.get("spark.executor.id")
+    finished = threading.Event()
+
+    def lose():
+        for _ in range(LOSSES):
+            if not finished.wait(SECONDS_BETWEEN_LOSSES):
+                tracker.removeOutputsOnExecutor(executor)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

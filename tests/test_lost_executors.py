@@ -1,35 +1,11 @@
 """Results stay the same when shuffle output is lost and Spark has to compute it again."""
 
-import threading
-
 import pytest
 
 from mealmill.queries import insights, loading, streams
 from tests.support import assert_matches_sql
 from tests.test_queries import STATEMENTS
 
-LOSSES = 25
-SECONDS_BETWEEN_LOSSES = 0.2
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Keep making Spark forget its shuffle output, as it does when an executor disappears."""
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    executor = spark.conf.get("spark.executor.id")
-    finished = threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if not finished.wait(SECONDS_BETWEEN_LOSSES):
-                tracker.removeOutputsOnExecutor(executor)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.usefixtures("as_if_huge", "losing_shuffle_output")
 @pytest.mark.parametrize(
