@@ -23,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -256,13 +256,10 @@ def _allocate(sets: DataFrame, scheme: Scheme) -> DataFrame:
 def _connect(sets: DataFrame, members: DataFrame, scheme: Scheme) -> DataFrame:
     """Add ``component`` to the sets: a label that those share which links connect."""
 
-    def link(blocks) -> DataFrame:
+    def link(blocks: GroupedData) -> DataFrame:
         return blocks.applyInArrow(lambda rows: spanning_links(scheme, rows), "a long, b long")
 
-    # The anchor of a cell is in all its lots, and so ties together what they find.
-    lots = F.when(F.col("set_id") == F.col("anchor"), _all_of("lots"))
-    lots = F.explode(lots.otherwise(F.array(_one_of("lots"))))
-    edges = link(members.withColumn("lot", lots).groupBy("cell", "lot"))
+    edges = link(_in_lots(members))
     labelled = materialise(with_component(sets, "set_id", edges))
 
     crowded = (
@@ -289,7 +286,22 @@ def _connect(sets: DataFrame, members: DataFrame, scheme: Scheme) -> DataFrame:
     return materialise(with_component(parts, "part", edges).drop("part"))
 
 
-def _across_blocks(some: DataFrame, members: DataFrame):
+def _in_lots(members: DataFrame) -> GroupedData:
+    """The lots of each cell. Its anchor is in all of them, and so ties together what they find.
+
+    The anchor is copied in two steps, so that no single task makes the copies for a huge cell.
+    """
+    lot, lots, stride = F.col("lot"), F.col("lots"), F.ceil(F.sqrt("lots"))
+    anchors = (
+        members.where("set_id = anchor AND lots > 1")
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1, stride)))
+        .repartition("cell", "lot")
+        .withColumn("lot", F.explode(F.sequence(lot, F.least(lot + stride, lots) - 1)))
+    )
+    return members.withColumn("lot", _one_of("lots")).unionByName(anchors).groupBy("cell", "lot")
+
+
+def _across_blocks(some: DataFrame, members: DataFrame) -> GroupedData:
     """Groups in which each of ``some``, cut into ``rows`` blocks, meets every block of its cell."""
     across = some.withColumns({"row": _one_of("rows"), "block": F.explode(_all_of("blocks"))})
     down = members.withColumns({"row": F.explode(_all_of("rows")), "block": _one_of("blocks")})

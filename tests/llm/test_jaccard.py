@@ -58,8 +58,15 @@ def families(seed):
     return [draws.choice([" ", "\t\n"]).join(words) for words in texts]
 
 
-@pytest.mark.parametrize("size, percent, block_sets", [(3, 90, 1024), (3, 90, 16), (5, 80, 16)])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, percent, block_sets):
+@pytest.mark.parametrize(
+    "size, percent, block_sets, loses_executors",
+    [(3, 90, 1024, True), (3, 90, 16, False), (5, 80, 16, False)],
+)
+def test_groups_equal_those_of_all_pairs(
+    spark, request, monkeypatch, size, percent, block_sets, loses_executors
+):
+    if loses_executors:
+        request.getfixturevalue("losing_shuffle_output")
     monkeypatch.setattr(jaccard, "BLOCK_SETS", block_sets)
     monkeypatch.setattr(jaccard, "LOT_SETS", block_sets // 4)
     texts = families(seed=size + block_sets)
