@@ -7,6 +7,7 @@ from mealmill.analytics.reports import TOP, report_order
 from mealmill.functions.amounts import sum_cents
 from mealmill.operators import tallies
 from mealmill.operators.ranking import top_rows
+from mealmill.operators.skew import HotKeys
 from mealmill.operators.tallies import add_up, completed
 
 ACTIVE_PERIODS = (1, 7, 28)
@@ -29,13 +30,19 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
 
     ``cube`` with a distinct count would shuffle every customer's rows sixteen times over. Here the
     cells that a customer has ordered in are brought together first, and are rolled up and made
-    distinct where they then lie.
+    distinct where they then lie. Only a token too frequent for one task takes the usual way.
     """
     dimensions = ["order_month", "city", "is_weekend", "price_bucket"]
     cell = ["rolled_up", *dimensions]
     sold = completed(orders).withColumn("order_month", F.trunc("order_date", "month"))
-    visits = sold.select(*dimensions, "phone").distinct().repartition("phone")
-    customers = _with_subtotals(visits, dimensions).distinct().groupBy(*cell).count()
+    visits, hot = sold.select(*dimensions, "phone").distinct(), HotKeys.of(sold, ["phone"])
+
+    def count_customers(some_visits: DataFrame) -> DataFrame:
+        return _with_subtotals(some_visits, dimensions).distinct().groupBy(*cell).count()
+
+    customers = count_customers(visits.where(~hot.is_hot()).repartition("phone"))
+    if hot.lanes:
+        customers = customers.union(count_customers(visits.where(hot.is_hot())))
     return (
         _with_subtotals(add_up(sold, *dimensions), dimensions)
         .unionByName(customers, allowMissingColumns=True)
