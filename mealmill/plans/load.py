@@ -62,8 +62,8 @@ class _Load:
         }
         return curated.withColumns(columns).select(*self.table.schema.names)
 
-    def append(self, curated: DataFrame) -> None:
-        if entering := _rows_by_date(curated):
+    def append(self, curated: DataFrame, entering: dict[date | None, int]) -> None:
+        if entering:
             self.table.append(self.stamped(curated))
             is_new = F.col("loaded_at") == time_literal(self.stamp)
             found = Totals.of(self.table.as_seen(entering).where(is_new))
@@ -114,8 +114,12 @@ def load_batches(lake: Lake, batches: Batches = None, clock: Clock = datetime.no
             lambda: materialise(sizes),
             lambda: check_in_turn(curated, table.near(curated)),
         )
-        turns = StageResult(keep(_turns(sizes, conflicts, load.before.rows)))
-        load.append(lake.curated.read(turns.passed))
+        accepted = lake.curated.read(sizes.join(conflicts, "batch_id", "left_anti"))
+        turns, _ = side_by_side(
+            lake.spark,
+            lambda: StageResult(keep(_turns(sizes, conflicts, load.before.rows))),
+            lambda: load.append(accepted, _rows_by_date(accepted)),
+        )
     announce(
         turns.stopped.select("batch_id", "conflicting_rows"),
         lambda turn: log.error("batch %s is rejected; rows that break the key: %d", *turn),
@@ -156,10 +160,13 @@ def append_new_orders(
     with scratch_scope(table.spark):
         unseen = find_unseen(curated, table.near(curated), load.before.rows_without_id > 0)
         figures = "batch_rows", "inserted", "skipped"
-        batches = keep(unseen.batches.select("batch_id", F.lit(LOADED).alias("outcome"), *figures))
+        report = unseen.batches.select("batch_id", F.lit(LOADED).alias("outcome"), *figures)
+        batches, entering = side_by_side(
+            table.spark, lambda: keep(report), lambda: _rows_by_date(unseen.orders)
+        )
         if before_write:
             before_write(batches)
-        load.append(unseen.orders)
+        load.append(unseen.orders, entering)
     return LoadResult(batches, load.stamp)
 
 
