@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.functions import privacy, text, times
@@ -79,19 +79,28 @@ def refine(
     return enrich(pseudonymise(normalise_text(clear_nan(orders)), token_key), time_formats)
 
 
-def batch_medians(kept: DataFrame) -> DataFrame:
-    """The exact ``batch_median`` of each batch that has ratings; no task sees a whole batch."""
-    rated = kept.select("batch_id", without_nan(F.col("rating")).alias("rating"))
-    return medians(rated, ["batch_id"], "rating").selectExpr("batch_id", "median AS batch_median")
+def batch_statistics(kept: DataFrame, **further: Column) -> Lookup:
+    """Per batch of first copies, the exact ``batch_median`` rating and the further aggregates.
 
-
-def batch_statistics(refined: DataFrame) -> DataFrame:
-    """Per batch of first copies: their count, unreadable times and median rating."""
-    counts = refined.groupBy("batch_id").agg(
-        F.count("*").alias("remaining_rows"),
-        F.count_if("time_unreadable").alias("unreadable_times"),
+    Spark's median keeps one counter per different value, so it only gets ratings in hundredths, of
+    which the scale has 401. A batch with finer ratings gets its median from ``medians`` instead.
+    """
+    kept = kept.withColumn("rating", without_nan(F.col("rating")))
+    in_hundredths = F.rint(F.col("rating") * 100) / 100
+    coarse = kept.groupBy("batch_id").agg(
+        F.median(in_hundredths).alias("batch_median"),
+        F.bool_or(F.col("rating") != in_hundredths).alias("_is_finer"),
+        *[aggregate.alias(name) for name, aggregate in further.items()],
     )
-    return counts.join(batch_medians(refined), "batch_id", "left")
+    batches = Lookup(coarse, ["batch_id"])
+    finer = batches.with_rows(batches.rows.where("_is_finer"))
+    if finer.rows.isEmpty():
+        return batches.with_rows(batches.rows.drop("_is_finer"))
+    exact = medians(finer.attach(kept, "left_semi"), ["batch_id"], "rating")
+    mended = batches.rows.join(exact, "batch_id", "left").withColumn(
+        "batch_median", F.coalesce("median", "batch_median")
+    )
+    return Lookup(mended.select("batch_id", "batch_median", *further), ["batch_id"])
 
 
 def fill_ratings(orders: DataFrame) -> DataFrame:
@@ -105,8 +114,8 @@ def fill_ratings(orders: DataFrame) -> DataFrame:
 def first_copies_with_ratings(landed: DataFrame) -> DataFrame:
     """The first copy of each order in its batch, with missing ratings filled."""
     first_rating = F.min_by("rating", "arrival_seq").alias("rating")
-    batches = batch_medians(landed.groupBy("order_id", "batch_id").agg(first_rating))
-    return fill_ratings(first_in_batch(Lookup(batches, ["batch_id"]).attach(landed, "left")))
+    batches = batch_statistics(landed.groupBy("order_id", "batch_id").agg(first_rating))
+    return fill_ratings(first_in_batch(batches.attach(landed)))
 
 
 def filling_effect(landed: DataFrame) -> DataFrame:
@@ -144,8 +153,13 @@ def curate(
     """
     firsts = first_in_batch(landed.select(*LANDED_ORDERS.names))
     refined = materialise(refine(firsts, time_formats, token_key).drop("arrival_seq"))
-    failed = (F.col("unreadable_times") > 0) & F.lit(strict_times)
-    batches = Lookup(batch_statistics(refined).withColumn("failed", failed), ["batch_id"])
+    unreadable = F.count_if("time_unreadable")
+    batches = batch_statistics(
+        refined,
+        remaining_rows=F.count("*"),
+        unreadable_times=unreadable,
+        failed=(unreadable > 0) & F.lit(strict_times),
+    )
     piece = F.pmod(F.xxhash64("order_id"), F.ceil(F.col("remaining_rows") / FILE_ROWS))
     filled = fill_ratings(batches.with_rows(batches.rows.where("not failed")).attach(refined))
     in_pieces = filled.select(*CURATED_ORDERS.names, piece.alias("_piece"))

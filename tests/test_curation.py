@@ -33,6 +33,13 @@ def test_the_median_comes_from_the_kept_rows_of_the_same_batch(spark):
     assert values_of(curate(orders).orders, "rating") == [None, 1.0, 2.0, 3.0, 4.0, 5.0]
 
 
+def test_the_median_of_finer_ratings_is_exact_too(spark):
+    finer = [{"rating": rating} for rating in (4.0001, 4.0005, 4.0003, None)]
+    usual = [{"batch_id": "b2", "rating": rating} for rating in (1.0, 2.0, None)]
+    filled = curate(landed_orders(spark, *finer, *usual)).orders
+    assert values_of(filled.where("order_id in ('ORD4', 'ORD7')"), "rating") == [1.5, 4.0003]
+
+
 def test_an_unreadable_time_fails_its_batch_only_if_its_row_is_kept(spark):
     orders = landed_orders(
         spark,
