@@ -6,14 +6,21 @@ that is compatible with the one before, and steps back when there is none. Every
 encoding, hence no position is entered twice.
 
 Tokens are numbered by age here: the 256 bytes, then one per merge. All pieces of a slice advance in
-step, so that each step is a few array operations.
+step, so that each step is a few array operations. A long piece, such as a gene sequence, would
+advance alone. It is cut into stretches instead, whose encodings fit together exactly where the
+tokens at a seam are compatible; the other seams are encoded again with their surroundings.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 
+from mealmill.llm.ragged import ranges
+
 NONE = -1
+STRETCH_BYTES = 512
+# How many tokens on each side of a broken seam are encoded again, before the whole piece is.
+_MENDING_REACHES = (4, 32)
 _BYTES = 256
 _PAIR_SLOT_BITS = 21
 
@@ -48,10 +55,10 @@ class LongestMatches:
             self._row[states[~has_row]] = self._row[fallbacks[~has_row]]
             self._match[states[~has_match]] = self._match[fallbacks[~has_match]]
 
-    def in_pieces(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-        """For each byte the longest token that starts there and ends within its piece."""
+    def in_spans(self, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """For each byte of the spans the longest token that starts there and ends within them."""
         longest = np.full(len(data) + 1, NONE, np.int32)
-        starts, places = offsets[:-1], offsets[1:] - 1
+        places = ends - 1
         states = np.zeros(len(starts), np.int32)
         while len(going := np.flatnonzero(places >= starts)):
             starts, places = starts[going], places[going]
@@ -142,9 +149,41 @@ class BacktrackingEncoder:
 
     def encode(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and tokens of the pieces that the given offsets cut the bytes into."""
-        longest = self._matches.in_pieces(offsets, data)
         ending_at = np.full(len(data) + 1, NONE, np.int32)
-        starts, ends = offsets[:-1], offsets[1:]
+        n_seams = np.maximum(np.diff(offsets) - 1, 0) // STRETCH_BYTES
+        seams = np.repeat(offsets[:-1], n_seams)
+        seams += STRETCH_BYTES * ranges(np.ones_like(n_seams), n_seams)
+        cuts = np.insert(offsets, np.searchsorted(offsets, seams), seams)
+        self._encode_spans(cuts[:-1], cuts[1:], data, ending_at)
+
+        for reach in (*_MENDING_REACHES, len(data)):
+            if not len(seams):
+                break
+            starts, ends = self._around_broken(seams, reach, offsets, ending_at)
+            ending_at[ranges(starts + 1, ends - starts)] = NONE
+            self._encode_spans(starts, ends, data, ending_at)
+            seams = np.setdiff1d(np.concatenate([starts, ends]), offsets)
+        token_ends = np.flatnonzero(ending_at != NONE)
+        return np.searchsorted(token_ends, offsets, "right"), ending_at[token_ends]
+
+    def _around_broken(
+        self, seams: np.ndarray, reach: int, offsets: np.ndarray, ending_at: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Disjoint spans that hold ``reach`` tokens of the piece around each incompatible seam."""
+        bounds = np.append(0, np.flatnonzero(ending_at != NONE))
+        at = np.searchsorted(bounds, seams)
+        at = at[~self._pairs.compatible(ending_at[seams], ending_at[bounds[at + 1]])]
+        next_piece = np.searchsorted(offsets, bounds[at])
+        starts = np.maximum(bounds.take(at - reach, mode="clip"), offsets[next_piece - 1])
+        ends = np.minimum(bounds.take(at + reach, mode="clip"), offsets[next_piece])
+        overlapping = np.flatnonzero(starts[1:] < ends[:-1])
+        return np.delete(starts, overlapping + 1), np.delete(ends, overlapping)
+
+    def _encode_spans(
+        self, starts: np.ndarray, ends: np.ndarray, data: np.ndarray, ending_at: np.ndarray
+    ) -> None:
+        """Encode each span by itself, and note every token at the offset where it ends."""
+        longest = self._matches.in_spans(starts, ends, data)
         places, candidates = starts, longest[starts]
         while len(going := np.flatnonzero(places < ends)):
             starts, ends = starts[going], ends[going]
@@ -162,5 +201,3 @@ class BacktrackingEncoder:
                 ending_at[places[stuck]] = NONE
                 places[stuck] -= self._length[undone]
                 candidates[stuck] = self._shorter[undone]
-        token_ends = np.flatnonzero(ending_at != NONE)
-        return np.searchsorted(token_ends, offsets, "right"), ending_at[token_ends]

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from mealmill.llm import backtracking
 from mealmill.llm.backtracking import BacktrackingEncoder
 from mealmill.llm.bpe import Vocabulary, with_decoded_text, with_token_ids
 from mealmill.llm.ragged import as_lists, from_binary
@@ -59,8 +60,10 @@ def test_dense_mixtures_of_awkward_fragments(vocabulary, library):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == encode_with(library, texts)
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, backtracking.STRETCH_BYTES])
 @pytest.mark.parametrize("seed", range(8))
-def test_backtracking_equals_merging_for_arbitrary_merges(seed):
+def test_backtracking_equals_merging_for_arbitrary_merges(seed, stretch_bytes, monkeypatch):
+    monkeypatch.setattr(backtracking, "STRETCH_BYTES", stretch_bytes)
     draws = random.Random(seed)
     spellings, merges = {97: b"a", 98: b"b"}, []
     while len(merges) < 25:
@@ -80,6 +83,25 @@ def test_very_long_texts_and_pieces(vocabulary, library):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == encode_with(library, texts)
 
 
+def test_a_shift_at_the_start_of_a_long_run_reaches_its_end(vocabulary, library):
+    texts = [" " + "a" * 5_000, "x" + "ha" * 3_000, " " + "=" * 40_001, "1" + "0" * 9_999]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == encode_with(library, texts)
+
+
+def test_the_steps_of_an_unbroken_text_do_not_grow_with_it(vocabulary, library, monkeypatch):
+    steps, compatible = [], backtracking.PairTable.compatible
+
+    def counted(table, left, right):
+        steps.append(len(left))
+        return compatible(table, left, right)
+
+    monkeypatch.setattr(backtracking.PairTable, "compatible", counted)
+    draws = random.Random(4)
+    texts = ["".join(draws.choices(signs, k=200_000)) for signs in ("acgt", "0123456789", "中文字")]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == encode_with(library, texts)
+    assert len(steps) < 5_000
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     rows = documents(spark, [(1, None), (None, ""), (2, "é <|endoftext|>"), (2, "é <|endoftext|>")])
     encoded = with_token_ids(rows.withColumn("token_ids", F.lit("clash")), vocabulary)
