@@ -15,7 +15,7 @@ FANOUT = 8
 NO_SCORE = -np.iinfo(np.int64).max
 NO_ID = np.iinfo(np.int64).max
 # Bounds are loosened by this share of the largest distance, which far exceeds any rounding error.
-_TOLERANCE = 1e-6
+TOLERANCE = 1e-6
 
 
 @dataclass
@@ -127,11 +127,10 @@ class BestFirstSearch:
         is_good = (scores >= self._to_beat(rows)[:, None]) & (scores != NO_SCORE)
         with_good, good = is_good.any(axis=1), is_good.any(axis=0)
         rows, scores = rows[with_good], np.where(is_good, scores, NO_SCORE)[with_good][:, good]
-        ids = np.hstack([self.ids[rows], np.broadcast_to(ids[good], scores.shape)])
-        scores = np.hstack([self.scores[rows], scores])
-        best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
-        self.ids[rows] = np.take_along_axis(ids, best, axis=1)
-        self.scores[rows] = np.take_along_axis(scores, best, axis=1)
+        ids, k = np.broadcast_to(ids[good], scores.shape), self.ids.shape[1]
+        self.ids[rows], self.scores[rows] = best_of(
+            [self.ids[rows], ids], [self.scores[rows], scores], k
+        )
 
     def _to_beat(self, rows: np.ndarray) -> np.ndarray:
         return np.maximum(self.scores[rows, -1], self._floors[rows])
@@ -139,7 +138,14 @@ class BestFirstSearch:
     def _reach(self, rows: np.ndarray) -> np.ndarray:
         """The distance beyond which no vector can be among a query's results."""
         extent = self._extent[rows]
-        return _distance(extent, self._to_beat(rows)) + _TOLERANCE * np.sqrt(extent)
+        return _distance(extent, self._to_beat(rows)) + TOLERANCE * np.sqrt(extent)
+
+
+def best_of(ids: list[np.ndarray], scores: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """The ids and scores of each row's ``k`` best among several matrices; ties to the least id."""
+    ids, scores = np.hstack(ids), np.hstack(scores)
+    best = np.lexsort((ids, -scores))[:, :k]
+    return [np.take_along_axis(values, best, axis=1) for values in (ids, scores)]
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:

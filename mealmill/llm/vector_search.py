@@ -2,11 +2,14 @@
 
 Vectors go to the region of their nearest pivot, and a region is split by id into shards of bounded
 size, so even a third of all rows being equal fills no task. Each shard is one tree, stored as rows
-of pages. A query first searches one shard of its own region. The k-th score found there then lets
-the other trees turn it away early, mostly at their roots if the data are clustered.
+of pages. A query first searches one shard of its own region. It then travels only to the regions
+whose covering radius leaves room for a vector as good as the k-th that it found at home.
+
+Where radii rule little out, as among random vectors, every query must meet every tree. A task
+therefore takes a grove of several trees and a large block of queries, so that both are copied as
+seldom as its memory allows.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,16 +18,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mealmill.llm.arrays import covered_positions
 from mealmill.llm.documents import bounded_sample
-from mealmill.llm.mtree import NO_SCORE, BestFirstSearch, MTree, Page, squared_norms
-from mealmill.llm.ragged import from_lists, offsets_of
+from mealmill.llm.mtree import (
+    NO_ID,
+    NO_SCORE,
+    TOLERANCE,
+    BestFirstSearch,
+    MTree,
+    Page,
+    best_of,
+    squared_norms,
+)
+from mealmill.llm.ragged import as_lists, from_lists, offsets_of
 from mealmill.llm.tasks import with_computed
 from mealmill.operators.skew import Lookup
+from mealmill.session import core_count
 from mealmill.sources.scratch import keep, materialise, scratch_scope
 
 SHARD_VECTORS = 8192
-BLOCK_QUERIES = 4096
 MOST_PIVOTS = 1024
+# What one task may hold of vectors with up to 64 components; of longer ones it gets fewer.
+GROVE_TREES = 16
+BLOCK_QUERIES = 32_768
+_USUAL_WIDTH = 64
+_TASKS_PER_CORE = 4
+_NO_SHARD = -1
 _ENTRY_COLUMNS = {"targets": "long", "vectors": "long", "radii": "double", "to_parent": "double"}
 _PAGES = "shard long, page long, sphere double, is_leaf boolean, " + ", ".join(
     f"{name} array<{kind}>" for name, kind in _ENTRY_COLUMNS.items()
@@ -42,25 +61,68 @@ def quantise(embedding: Column, scale: int = 64) -> Column:
 
 @dataclass(frozen=True)
 class Regions:
-    """The pivots, at most ``MOST_PIVOTS``, and the first shard of each one's region."""
+    """The pivots, at most ``MOST_PIVOTS``, with the first shard and the radius of each region."""
 
     pivots: np.ndarray
     first_shards: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: DataFrame, shard_vectors: int) -> "Regions":
+        """Draw the pivots from the vectors, and measure their regions on all of them."""
+        n_pivots = min(vectors.count() // shard_vectors + 1, MOST_PIVOTS)
+        sample = bounded_sample(vectors, "vec_id", n_pivots).orderBy("vec_id").collect()
+        lists = pa.array([row.vector for row in sample] or [[]], pa.list_(pa.int64()))
+        pivots = _matrix(lists).astype(float)
+
+        sizes, radii = np.ones(len(pivots), np.int64), np.zeros(len(pivots))
+        placed = cls(pivots, offsets_of(sizes), radii).with_shard(vectors)
+        measured = placed.groupBy("shard").agg(F.count("*"), F.max("to_pivot"))
+        for region, size, radius in measured.collect():
+            sizes[region], radii[region] = size, radius
+        return cls(pivots, offsets_of(-(-sizes // shard_vectors)), radii)
 
     def with_shard(self, vectors: DataFrame) -> DataFrame:
-        """Add ``shard``: one of the shards around the nearest pivot, chosen by ``vec_id``."""
+        """Add ``shard``, chosen by ``vec_id`` around the nearest pivot, and ``to_pivot``."""
         shared = vectors.sparkSession.sparkContext.broadcast(self)
         return with_computed(
             vectors.withColumn("shard", F.xxhash64("vec_id")),
-            lambda lists, hashes: [shared.value._shards(lists, hashes.to_numpy())],
-            "shard long",
+            lambda lists, hashes: shared.value._place(lists, hashes.to_numpy()),
+            "shard long, to_pivot double",
             inputs=["vector", "shard"],
         )
 
-    def _shards(self, vectors: pa.ListArray, hashes: np.ndarray) -> np.ndarray:
-        products = _matrix(vectors, self.pivots.shape[1]).astype(float) @ self.pivots.T
-        regions = (squared_norms(self.pivots) - 2 * products).argmin(axis=1)
-        return self.first_shards[regions] + hashes % np.diff(self.first_shards)[regions]
+    def with_groves(self, queries: DataFrame, grove_trees: int) -> DataFrame:
+        """Add ``groves``: the spans of those in which a score may reach the query's ``floor``."""
+        shared = queries.sparkSession.sparkContext.broadcast(self)
+        return with_computed(
+            queries,
+            lambda lists, floors: [shared.value._reach(lists, floors.to_numpy(), grove_trees)],
+            "groves array<struct<start: long, end: long>>",
+            inputs=["vector", "floor"],
+        )
+
+    def _place(self, vectors: pa.ListArray, hashes: np.ndarray) -> list[np.ndarray]:
+        apart = squared_norms(self.pivots) - 2 * self._products(vectors)
+        regions = apart.argmin(axis=1)
+        return [
+            self.first_shards[regions] + hashes % np.diff(self.first_shards)[regions],
+            np.sqrt(np.maximum(squared_norms(_matrix(vectors)) + apart.min(axis=1), 0)),
+        ]
+
+    def _reach(self, queries: pa.ListArray, floors: np.ndarray, grove_trees: int) -> pa.ListArray:
+        """No vector within ``r`` of the pivot ``p`` scores more than ``q·p + |q| r``."""
+        radii = self.radii + TOLERANCE * (self.radii + np.sqrt(squared_norms(self.pivots)))
+        lengths = np.sqrt(squared_norms(_matrix(queries)))
+        is_reached = self._products(queries) + np.outer(lengths, radii) >= floors[:, None]
+        rows, borders = np.nonzero(np.diff(is_reached, axis=1, prepend=False, append=False))
+        starts, ends = self.first_shards[borders].reshape(-1, 2).T
+        spans = [starts // grove_trees, -(-ends // grove_trees)]
+        offsets = np.searchsorted(rows[::2], np.arange(len(queries) + 1))
+        return as_lists(offsets, pa.StructArray.from_arrays(spans, ["start", "end"]))
+
+    def _products(self, vectors: pa.ListArray) -> np.ndarray:
+        return _matrix(vectors, self.pivots.shape[1]).astype(float) @ self.pivots.T
 
 
 @dataclass(frozen=True)
@@ -80,16 +142,7 @@ class VectorIndex:
         """
         with scratch_scope(vectors.sparkSession):
             vectors = materialise(_usable(vectors))
-            n_pivots = min(vectors.count() // shard_vectors + 1, MOST_PIVOTS)
-            sample = bounded_sample(vectors, "vec_id", n_pivots).orderBy("vec_id").collect()
-            lists = pa.array([row.vector for row in sample] or [[]], pa.list_(pa.int64()))
-            pivots = _matrix(lists).astype(float)
-
-            sizes = np.ones(len(pivots), np.int64)
-            unsplit = Regions(pivots, offsets_of(sizes))
-            for region, size in unsplit.with_shard(vectors).groupBy("shard").count().collect():
-                sizes[region] = size
-            regions = Regions(pivots, offsets_of(-(-sizes // shard_vectors)))
+            regions = Regions.of(vectors, shard_vectors)
             pages = regions.with_shard(vectors).groupBy("shard").applyInArrow(_load_tree, _PAGES)
             return cls(keep(pages), regions)
 
@@ -98,44 +151,64 @@ class VectorIndex:
         queries: DataFrame,
         k: int,
         skip_own_id: bool = True,
-        block_queries: int = BLOCK_QUERIES,
+        block_queries: int | None = None,
+        grove_trees: int | None = None,
     ) -> DataFrame:
         """The ``k`` best ``(query_id, rank, vec_id, score)`` of each query, or all if fewer.
 
         ``queries`` has the columns and follows the rules of the indexed rows. Ties go to the
-        smaller ``vec_id``.
+        smaller ``vec_id``. ``block_queries`` and ``grove_trees`` size the tasks, by default to fit
+        the vectors and the cluster; they never change the result.
         """
-        visit = partial(self._visit, partial(_search_tree, k, skip_own_id), block_queries)
-        n_shards = int(self.regions.first_shards[-1])
+        width = max(self.regions.pivots.shape[1], _USUAL_WIDTH)
+        block_queries = block_queries or max(BLOCK_QUERIES * _USUAL_WIDTH // width, 1)
+        visit = partial(self._visit, k, skip_own_id, block_queries)
         with scratch_scope(queries.sparkSession):
             queries = materialise(self.regions.with_shard(_usable(queries)))
-            at_home = queries.withColumn("floor", F.lit(NO_SCORE))
-            near = materialise(visit(at_home, queries.groupBy("shard").count()))
-
-            kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
-            floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
-            shards = F.sequence(F.lit(0), F.lit(n_shards - 1).cast("long"))
-            elsewhere = queries.join(floors, "vec_id", "left").withColumn(
-                "shard", F.explode(F.array_remove(shards, F.col("shard")))
-            )
-            everywhere = queries.sparkSession.range(n_shards).toDF("shard")
-            far = visit(elsewhere, everywhere.withColumn("count", F.lit(queries.count())))
+            unbounded = {"floor": F.lit(NO_SCORE), "searched": F.lit(_NO_SHARD)}
+            at_home = queries.withColumnRenamed("shard", "grove").withColumns(unbounded)
+            near = materialise(visit(at_home, grove_trees=1))
+
+            grove_trees = grove_trees or self._grove_trees(queries.count() // block_queries + 1)
+            far = visit(self._travels(queries, near, k, grove_trees), grove_trees)
 
             best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
             ranked = near.union(far).withColumn("rank", F.row_number().over(best_first))
             return keep(ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score"))
 
+    def _grove_trees(self, n_blocks: int) -> int:
+        """As many trees as a task can hold, unless that would leave cores without work."""
+        fitting = GROVE_TREES * _USUAL_WIDTH // max(self.regions.pivots.shape[1], _USUAL_WIDTH)
+        n_tasks = _TASKS_PER_CORE * core_count(self.pages.sparkSession)
+        return max(min(int(self.regions.first_shards[-1]) * n_blocks // n_tasks, fitting), 1)
+
+    def _travels(self, queries: DataFrame, near: DataFrame, k: int, grove_trees: int) -> DataFrame:
+        """A row per query and ``grove`` that may improve on what it found ``near`` its home."""
+        kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
+        bounded = (
+            queries.withColumnRenamed("shard", "searched")
+            .join(floors, "vec_id", "left")
+            .withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+        )
+        routed = materialise(self.regions.with_groves(bounded, grove_trees))
+        return routed.withColumn("grove", F.explode(covered_positions(F.col("groves"))))
+
     def _visit(
-        self, search: Callable, block_queries: int, queries: DataFrame, counts: DataFrame
+        self, k: int, skip_own_id: bool, block_queries: int, queries: DataFrame, grove_trees: int
     ) -> DataFrame:
-        """Run each query on its ``shard``, in as many blocks as the shard's ``count`` calls for."""
-        n_blocks = F.floor(F.col("count") / block_queries) + 1
-        blocks = Lookup(counts.select("shard", n_blocks.alias("block")), ["shard"])
+        """Run each query on its ``grove``, in as many blocks as the grove's visitors call for."""
+        queries = queries.select("grove", "vec_id", "vector", "floor", "searched")
+        n_blocks = F.ceil(F.count("*") / block_queries).alias("block")
+        blocks = Lookup(queries.groupBy("grove").agg(n_blocks), ["grove"])
         every_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
-        pages = blocks.attach(self.pages).withColumn("block", every_block)
+        pages = self.pages.withColumn("grove", F.floor(F.col("shard") / grove_trees))
+        pages = blocks.attach(pages).withColumn("block", every_block)
         dealt = blocks.attach(queries).withColumn("block", F.pmod(F.hash("vec_id"), "block"))
-        paired = pages.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block"))
-        return paired.applyInArrow(lambda tree, block: search(tree, block), _RESULTS)
+        paired = pages.groupBy("grove", "block").cogroup(dealt.groupBy("grove", "block"))
+        return paired.applyInArrow(
+            lambda trees, block: _search_grove(k, skip_own_id, trees, block), _RESULTS
+        )
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -184,13 +257,21 @@ def _read_tree(rows: pa.Table) -> MTree:
     return MTree(pages, rows["sphere"][0].as_py())
 
 
-def _search_tree(k: int, skip_own_id: bool, pages: pa.Table, queries: pa.Table) -> pa.Table:
-    columns = [np.zeros(0, np.int64)] * 3
-    if len(pages) and len(queries):
-        tree, query_ids = _read_tree(pages), queries["vec_id"].to_numpy()
-        vectors = _matrix(queries["vector"].combine_chunks(), tree.pages[0].vectors.shape[1])
-        floors = queries["floor"].fill_null(NO_SCORE).to_numpy()
-        found = BestFirstSearch(tree, query_ids, vectors, floors, k).run(skip_own_id)
-        rows, places = np.nonzero(found.scores != NO_SCORE)
-        columns = [query_ids[rows], found.ids[rows, places], found.scores[rows, places]]
+def _search_grove(k: int, skip_own_id: bool, pages: pa.Table, queries: pa.Table) -> pa.Table:
+    """Search tree after tree; what a query finds in one raises its floor for the next."""
+    query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
+    ids, scores = np.full((len(queries), k), NO_ID), np.full((len(queries), k), NO_SCORE)
+    shards = pages["shard"].to_numpy()
+    for shard in np.unique(shards):
+        rows = np.flatnonzero(queries["searched"].to_numpy() != shard)
+        if not len(rows):
+            continue
+        tree = _read_tree(pages.filter(shards == shard))
+        lists = queries["vector"].take(rows).combine_chunks()
+        vectors = _matrix(lists, tree.pages[0].vectors.shape[1])
+        to_beat = np.maximum(floors[rows], scores[rows, -1])
+        found = BestFirstSearch(tree, query_ids[rows], vectors, to_beat, k).run(skip_own_id)
+        ids[rows], scores[rows] = best_of([ids[rows], found.ids], [scores[rows], found.scores], k)
+    rows, places = np.nonzero(scores != NO_SCORE)
+    columns = [query_ids[rows], ids[rows, places], scores[rows, places]]
     return pa.table(columns, names=["query_id", "vec_id", "score"])

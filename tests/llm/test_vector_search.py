@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from mealmill.llm.arrays import total_length
 from mealmill.llm.mtree import NO_SCORE, BestFirstSearch, MTree
 from mealmill.llm.vector_search import VectorIndex, quantise
 from mealmill.session import small_frame
@@ -43,17 +45,42 @@ def test_clustered_data_needs_few_products():
     assert search.run(skip_own_id=True).n_products < 0.4 * 100 * 8000
 
 
-def test_many_shards_and_blocks_with_a_hot_vector(spark):
+@pytest.mark.parametrize("grove_trees", [None, 4])
+def test_many_shards_and_blocks_with_a_hot_vector(spark, grove_trees):
     vectors = dict(enumerate(np.random.default_rng(3).integers(-9, 10, (900, 6)).tolist()))
     vectors |= dict.fromkeys(range(0, 900, 3), vectors[1])
     rows = frame_of(spark, vectors.items())
     index = VectorIndex.build(rows, shard_vectors=150)
     leaves = index.pages.where("is_leaf").selectExpr("shard", "size(targets) AS size")
     assert max(size for _, size in leaves.groupBy("shard").sum("size").collect()) < 200
-    found = index.search(rows.where("vec_id % 20 = 0"), k=20, block_queries=16)
+    queries = rows.where("vec_id % 20 = 0")
+    found = index.search(queries, k=20, block_queries=16, grove_trees=grove_trees)
     assert rows_of(found) == every_pair(vectors, range(0, 900, 20), 20)
 
 
+def test_queries_do_not_travel_to_regions_that_cannot_beat_their_floor(spark):
+    draws = np.random.default_rng(4)
+    clustered = np.tile(1000 * np.eye(4, dtype=int), (300, 1)) + draws.integers(-3, 4, (1200, 4))
+    vectors = dict(enumerate(clustered.tolist()))
+    rows = frame_of(spark, vectors.items())
+    index, queries = VectorIndex.build(rows, shard_vectors=50), rows.where("vec_id % 49 = 0")
+    expected = every_pair(vectors, range(0, 1200, 49), 5)
+    assert rows_of(index.search(queries, k=5, grove_trees=3)) == expected
+
+    floor = F.lit(min(score for *_, score in expected)).cast("long")
+    routed = index.regions.with_groves(queries.withColumn("floor", floor), grove_trees=1)
+    most_visited = routed.agg(F.max(total_length(F.col("groves")))).first()[0]
+    assert 0 < most_visited < 0.4 * index.regions.first_shards[-1]
+
+
+def test_vectors_that_are_longer_than_every_pivot_are_found(spark):
+    vectors = {number: [number % 5, 1] for number in range(60)} | {60: [0, 0, 90], 61: [9, 0, 70]}
+    rows = frame_of(spark, vectors.items())
+    index = VectorIndex.build(rows, shard_vectors=20)
+    assert index.regions.pivots.shape[1] == 2
+    assert rows_of(index.search(rows, k=2)) == every_pair(vectors, vectors, 2)
+
+
 def test_odd_rows_take_no_part_or_count_once(spark):
     usable = {1: [1, 2], 2: [3], 3: [], 4: [-1, 0, 5], 5: [0, 0]}
     odd = [(1, [1, 2]), (2, [4]), (None, [1]), (6, None), (7, [1, None]), (8, [2**40])]
