@@ -22,6 +22,7 @@ STRETCH_BYTES = 512
 # How many tokens on each side of a broken seam are encoded again, before the whole piece is.
 _MENDING_REACHES = (4, 32)
 _BYTES = 256
+_NIBBLES = 16
 _PAIR_SLOT_BITS = 21
 
 
@@ -29,6 +30,9 @@ class LongestMatches:
     """An Aho-Corasick automaton over reversed tokens.
 
     Run backwards over a piece, it tells the longest token that starts at each byte.
+
+    A state's transitions differ from its fallback's in a byte or two. They are therefore held in
+    blocks of 16, one for each high half of a byte, and the two share all blocks that agree.
     """
 
     def __init__(self, tokens: dict[bytes, int]):
@@ -44,14 +48,15 @@ class LongestMatches:
         branching = np.unique(parents)
         self._row = np.full(len(suffixes), NONE)
         self._row[branching] = np.arange(len(branching))
-        self._next = np.zeros((len(branching), _BYTES), np.int32)
+        self._block_of = np.zeros((len(branching), _NIBBLES), np.int32)
+        self._blocks = np.zeros((1, _NIBBLES), np.int32)
         for depth in range(1, depths[-1] + 1):
             states = np.flatnonzero(depths == depth)
-            edges = self._row[parents[states]], entered_by[states]
-            fallbacks = self._next[edges]
-            self._next[edges] = states
+            fallbacks = self._follow(parents[states], entered_by[states])
+            self._redirect(parents[states], entered_by[states], states)
             has_row, has_match = self._row[states] != NONE, self._match[states] != NONE
-            self._next[self._row[states[has_row]]] = self._next[self._row[fallbacks[has_row]]]
+            inherited = self._block_of[self._row[fallbacks[has_row]]]
+            self._block_of[self._row[states[has_row]]] = inherited
             self._row[states[~has_row]] = self._row[fallbacks[~has_row]]
             self._match[states[~has_match]] = self._match[fallbacks[~has_match]]
 
@@ -62,11 +67,22 @@ class LongestMatches:
         states = np.zeros(len(starts), np.int32)
         while len(going := np.flatnonzero(places >= starts)):
             starts, places = starts[going], places[going]
-            states = self._next[self._row[states[going]], data[places]]
+            states = self._follow(states[going], data[places])
             longest[places] = self._match[states]
             places = places - 1
         return longest
 
+    def _follow(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
+        return self._blocks[self._block_of[self._row[states], read >> 4], read & 15]
+
+    def _redirect(self, states: np.ndarray, read: np.ndarray, targets: np.ndarray) -> None:
+        """Change transitions, in copies of the blocks that hold them."""
+        slots = self._row[states] * _NIBBLES + (read >> 4)
+        changed, n_blocks = np.unique(slots), len(self._blocks)
+        self._blocks = np.concatenate([self._blocks, self._blocks[self._block_of.flat[changed]]])
+        self._block_of.flat[changed] = n_blocks + np.arange(len(changed))
+        self._blocks[self._block_of.flat[slots], read & 15] = targets
+
 
 class PairTable:
     """Which tokens may stand side by side.
