@@ -19,6 +19,8 @@ from mealmill.sources import storage
 from mealmill.sources.scratch import OwnFolder, shared_folder
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 2 * SLICE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "mealmill-tasks.zip"
 
 
@@ -58,8 +60,15 @@ def map_batches(
     step: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
     schema: StructType | str,
 ) -> DataFrame:
-    """``mapInArrow`` for a step that yields plain lists of columns."""
-    ship_package(rows.sparkSession)
+    """``mapInArrow`` for a step that yields plain lists of columns.
+
+    Spark's batches of 64 MB are held several times over, all outside the heap. Unless the session
+    has chosen a size, it gets ``BATCH_BYTES`` from here on, since the frame may run at any time.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     schema = as_schema(schema)
     arrow_schema = to_arrow_schema(schema)
 
