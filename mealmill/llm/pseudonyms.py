@@ -9,7 +9,7 @@ get equal pseudonyms in all documents without any shared table, and the key undo
 import hashlib
 import string
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -207,13 +207,16 @@ class Email(Format):
 
 
 _EMAIL = Email("email", r"[\p{L}\d_.%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}")
+_MONTH_FIRST = Date("date", r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy")
+_DAY_FIRST = Date("date", _MONTH_FIRST.pattern, "dd/MM/yyyy")
 _NUMBERS = (
     Iban("iban", r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)"),
     Card("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     SocialSecurityNumber("ssn", r"\d{3}-\d{2}-\d{4}"),
     Date("date", r"\d{4}-\d{2}-\d{2}", "yyyy-MM-dd"),
     Date("date", r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy"),
-    Date("date", r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy"),
+    Date("date", r"\d{4}/\d{2}/\d{2}", "yyyy/MM/dd"),
+    _MONTH_FIRST,
     IpAddress("ip", r"\d{1,3}(?:\.\d{1,3}){3}"),
     Phone(
         "phone",
@@ -229,18 +232,19 @@ _CANDIDATE = (
 )
 
 
-def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
+def pseudonymise(documents: DataFrame, key: str, day_first: bool = False) -> DataFrame:
     """Replace the personal data in ``text`` and add ``pseudonyms``: kind, start, end and value.
 
     Each row is handled alone. Look-alikes that fail validation stay, as do null and empty texts,
     which get no pseudonyms. A digest of the key is part of the plan, so guard the event logs.
+    A date such as 03/04/2020 has its month first, unless the corpus is said to be ``day_first``.
     """
-    return _rewrite(documents, key, backwards=False)
+    return _rewrite(documents, key, day_first, backwards=False)
 
 
-def restore(documents: DataFrame, key: str) -> DataFrame:
-    """Undo ``pseudonymise`` with the same key."""
-    return _rewrite(documents, key, backwards=True).drop("pseudonyms")
+def restore(documents: DataFrame, key: str, day_first: bool = False) -> DataFrame:
+    """Undo ``pseudonymise`` with the same key and order of dates."""
+    return _rewrite(documents, key, day_first, backwards=True).drop("pseudonyms")
 
 
 def feistel(digits: Column, radices: Column, secret: Column, backwards: bool = False) -> Column:
@@ -268,13 +272,14 @@ def feistel(digits: Column, radices: Column, secret: Column, backwards: bool = F
     return F.aggregate(F.lit(passes), digits, one_pass)
 
 
-def _rewrite(documents: DataFrame, key: str, backwards: bool) -> DataFrame:
+def _rewrite(documents: DataFrame, key: str, day_first: bool, backwards: bool) -> DataFrame:
     if not key:
         raise ValueError("pseudonyms need a key")
     secret = hashlib.sha256(key.encode()).hexdigest()
     text, found = F.col("text"), F.col("pseudonyms")
     candidates = regex_matches(F.when(text.rlike(r"[\d@]"), text), _CANDIDATE)
-    replaced = F.transform(candidates, lambda match: _replacement(match, secret, backwards))
+    formats = [_DAY_FIRST if day_first and each is _MONTH_FIRST else each for each in FORMATS]
+    replaced = F.transform(candidates, lambda each: _replacement(each, formats, secret, backwards))
     rewritten = _interleave(F.split(text, _CANDIDATE), found["value"])
     return documents.withColumn("pseudonyms", replaced).withColumns(
         {
@@ -284,7 +289,7 @@ def _rewrite(documents: DataFrame, key: str, backwards: bool) -> DataFrame:
     )
 
 
-def _replacement(match: Column, secret: str, backwards: bool) -> Column:
+def _replacement(match: Column, formats: Sequence[Format], secret: str, backwards: bool) -> Column:
     """The match with its kind and its new value; one that is not valid stays and has no kind."""
     value = match["value"]
 
@@ -294,7 +299,7 @@ def _replacement(match: Column, secret: str, backwards: bool) -> Column:
 
     def replace(number: Column) -> Column:
         def by_format(part: Callable[[Format], Column]) -> Column:
-            return F.coalesce(*[F.when(number == n, part(f)) for n, f in enumerate(FORMATS)])
+            return F.coalesce(*[F.when(number == n, part(f)) for n, f in enumerate(formats)])
 
         kind = by_format(lambda each: F.lit(each.kind))
         digits = by_format(lambda each: each.digits(value))
@@ -306,7 +311,7 @@ def _replacement(match: Column, secret: str, backwards: bool) -> Column:
         is_valid = by_format(lambda each: each.is_valid(value))
         return F.when(is_valid, placed(kind, rendered)).otherwise(placed(F.lit(None), value))
 
-    numbers = [F.when(value.rlike(f"^(?:{f.pattern})$"), n) for n, f in enumerate(FORMATS)]
+    numbers = [F.when(value.rlike(f"^(?:{f.pattern})$"), n) for n, f in enumerate(formats)]
     return bind(F.coalesce(*numbers), replace)
 
 

@@ -115,3 +115,12 @@ def test_look_alikes_and_odd_rows_stay(spark):
 def test_a_key_is_required(spark):
     with pytest.raises(ValueError):
         pseudonymise(corpus(spark, []), "")
+
+
+def test_dates_with_slashes_link_with_the_same_day_in_other_layouts(spark):
+    # A made-up date of birth.
+    text = "1990-12-25 1990/12/25 25/12/1990"
+    hidden = pseudonymise(corpus(spark, [text]), KEY, day_first=True).first().text
+    year, month, day = hidden[:10].split("-")
+    assert text != hidden == f"{year}-{month}-{day} {year}/{month}/{day} {day}/{month}/{year}"
+    assert restore(corpus(spark, [hidden]), KEY, day_first=True).first().text == text
