@@ -11,11 +11,16 @@ from mealmill.session import as_schema
 from mealmill.sources import storage
 from mealmill.sources.partitions import PartitionedFolder
 
+FULL_PAGE_EVERY = 16
 _BEGUN, _FINISHED = ".begun", ".json"
 
 
 class Journal:
-    """Numbered Parquet pages with a row per batch. The latest row of a batch is its state."""
+    """Numbered Parquet pages with a row per batch. The latest row of a batch is its state.
+
+    Every so often a page repeats the state of all batches. A reader starts at the last such page,
+    and so opens only a few however many runs or micro-batches have gone before.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
         self.spark = spark
@@ -28,14 +33,24 @@ class Journal:
         """Add one page, whose entries appear together or not at all."""
         draft = f"{self.path}/draft-{uuid.uuid4().hex}"
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        entries.select(*typed).write.parquet(draft)
+        number, page = len(self._pages.partitions()) + 1, entries.select(*typed)
+        if number % FULL_PAGE_EVERY == 0:
+            page = _folded(self._recent_pages().union(page.withColumn("page", F.lit(number))))
+        page.write.parquet(draft)
         storage.make_folder(self.spark, self._pages.path)
-        number = len(self._pages.partitions()) + 1
         storage.move(self.spark, draft, f"{self._pages.path}/page={number}")
 
     def latest(self) -> DataFrame:
         """The state of every batch that has an entry."""
-        return keep_last(self._pages.read(), ["batch_id"], ["page"]).drop("page")
+        return _folded(self._recent_pages())
+
+    def _recent_pages(self) -> DataFrame:
+        last = len(self._pages.partitions())
+        return self._pages.read(range(last - last % FULL_PAGE_EVERY, last + 1))
+
+
+def _folded(pages: DataFrame) -> DataFrame:
+    return keep_last(pages, ["batch_id"], ["page"]).drop("page")
 
 
 class Ledger:
