@@ -183,8 +183,8 @@ def _signatures(scheme: Scheme, texts: pa.Array) -> list:
 
 def _probe_keys(scheme: Scheme, texts: pa.Array, rivals: pa.MapArray) -> list:
     keys = []
-    for shingles, counts in zip(scheme.shingle_sets(texts), map(dict, rivals.to_pylist())):
-        own = scheme.partitions(shingles)[0]
+    for shingles, shared in zip(scheme.shingle_sets(texts), rivals.to_pylist()):
+        own, counts = scheme.partitions(shingles)[0], dict(shared or ())
         costs = np.array([counts.get(signature, 0) for signature in own.signatures.tolist()])
         keys.append(own.probe_keys(costs, scheme.most_differences(len(shingles), len(shingles))))
     return [keys]
@@ -228,7 +228,11 @@ def _match(sets: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _allocate(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each set's probe keys, and its ``home``: the set that is most often first in its segments."""
+    """Each set's probe keys, and its ``home``: the set that is most often first in its segments.
+
+    A set that shares no filled segment is its own home. It must still probe, since a partner may
+    differ in each of those segments. If they are too many for that, it gets no keys.
+    """
     held = sets.select("set_id", F.explode("signatures").alias("signature"))
     shared = (
         held.groupBy("signature")
@@ -243,8 +247,9 @@ def _allocate(sets: DataFrame, scheme: Scheme) -> DataFrame:
             F.mode("home", deterministic=True).alias("home"),
         )
     )
+    home = F.coalesce("home", "set_id")
     probes = with_computed(
-        sets[["set_id", "text"]].join(costs, "set_id"),
+        sets[["set_id", "text"]].join(costs, "set_id", "left").withColumn("home", home),
         partial(_probe_keys, scheme),
         "keys array<long>",
         inputs=["text", "rivals"],

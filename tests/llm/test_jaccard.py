@@ -87,6 +87,36 @@ def test_no_link_between_different_sets_is_lost(spark, monkeypatch):
     assert found == sorted(link for link in expected if link[2] < 1)
 
 
+@pytest.mark.parametrize(
+    "size, percent, start, n_words, ending",
+    [(5, 80, 128, 9, []), (5, 80, 30675, 13, ["end"]), (3, 90, 61419, 12, [])],
+)
+def test_sets_that_agree_only_in_empty_segments_link(spark, size, percent, start, n_words, ending):
+    words = [str(start + at) for at in range(n_words)]
+    texts = [" ".join(words), " ".join(words[:-1] + ending)]
+    scheme = Scheme(size, Fraction(percent, 100))
+    cuts = map(scheme.partitions, scheme.shingle_sets(pa.array(texts)))
+    filled = [np.concatenate([cut.filled_signatures() for cut in bands]) for bands in cuts]
+    assert not np.isin(*filled).any()
+    found = jaccard.near_duplicate_groups(corpus(spark, texts), size, percent / 100)
+    assert by_id(found, "component_id") == {0: 0, 1: 0}
+
+
+def test_no_link_between_short_texts_is_lost(spark):
+    texts, expected = [], []
+    # No two pairs have a word in common, so all links lie within pairs.
+    for number in range(4200):
+        words = [f"p{number}w{at}" for at in range(8 + number % 7)]
+        pair = [" ".join(words), " ".join(words[:-1] + [f"p{number}end"] * (number % 2))]
+        _, links, _ = every_pair(pair, 5, 80)
+        expected += [(len(texts) + a, len(texts) + b, s) for a, b, s in links]
+        texts += pair
+    frame = corpus(spark, texts)
+    assert rows_of(jaccard.similar_pairs(frame)) == expected
+    kept = by_id(jaccard.drop_near_duplicates(frame), "text")
+    assert set(kept) == set(range(len(texts))) - {b for _, b, _ in expected}
+
+
 @pytest.mark.parametrize("similarity", ["1/2", "4/5", "9/10", "1"])
 def test_any_allocation_finds_every_similar_set(similarity):
     scheme, draws = Scheme(1, Fraction(similarity)), np.random.default_rng(1)
