@@ -1,5 +1,7 @@
 """Analyses of demand and revenue by city, for dashboards."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from mealmill.operators import tallies
 from mealmill.operators.ranking import top_rows
 from mealmill.operators.skew import HotKeys
 from mealmill.operators.tallies import add_up, completed
+from mealmill.session import core_count
 
 ACTIVE_PERIODS = (1, 7, 28)
+CUBE_ORDERS_PER_TASK = 100_000
 
 
 def daily_leaders(orders: DataFrame, limit: int = TOP) -> DataFrame:
@@ -31,16 +35,20 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
     ``cube`` with a distinct count would shuffle every customer's rows sixteen times over. Here the
     cells that a customer has ordered in are brought together first, and are rolled up and made
     distinct where they then lie. Only a token too frequent for one task takes the usual way.
+
+    The number of those tasks follows the number of orders. Spark would size them by their shuffled
+    bytes, which are a small fraction of what a task holds once the subtotals are added.
     """
     dimensions = ["order_month", "city", "is_weekend", "price_bucket"]
     cell = ["rolled_up", *dimensions]
     sold = completed(orders).withColumn("order_month", F.trunc("order_date", "month"))
-    visits, hot = sold.select(*dimensions, "phone").distinct(), HotKeys.of(sold, ["phone"])
+    visits, hot = sold.select(*dimensions, "phone"), HotKeys.of(sold, ["phone"])
+    tasks = max(core_count(orders.sparkSession), math.ceil(hot.row_count / CUBE_ORDERS_PER_TASK))
 
     def count_customers(some_visits: DataFrame) -> DataFrame:
-        return _with_subtotals(some_visits, dimensions).distinct().groupBy(*cell).count()
+        return _with_subtotals(some_visits.distinct(), dimensions).distinct().groupBy(*cell).count()
 
-    customers = count_customers(visits.where(~hot.is_hot()).repartition("phone"))
+    customers = count_customers(visits.where(~hot.is_hot()).repartition(tasks, "phone"))
     if hot.lanes:
         customers = customers.union(count_customers(visits.where(hot.is_hot())))
     return (

@@ -39,15 +39,17 @@ class HotKeys:
 
     keys: Sequence[str]
     lanes: dict[int, int]
+    row_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Measure the rows with one pass over their key columns."""
         sizes = bucket_sizes(rows, keys)
+        row_count = sum(sizes.values())
         all_lanes = min(_LANES_PER_TASK * shuffle_partitions(rows.sparkSession), KEY_BUCKETS // 4)
-        lane_rows = max(sum(sizes.values()) / all_lanes, SMALLEST_LANE_ROWS)
+        lane_rows = max(row_count / all_lanes, SMALLEST_LANE_ROWS)
         lanes = {bucket: math.ceil(size / lane_rows) for bucket, size in sizes.items()}
-        return cls(keys, {bucket: count for bucket, count in lanes.items() if count > 1})
+        return cls(keys, {bucket: count for bucket, count in lanes.items() if count > 1}, row_count)
 
     def is_hot(self) -> Column:
         """Whether a row's key falls into a bucket that is split."""

@@ -3,14 +3,16 @@
 import random
 import statistics
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from mealmill.analytics import cities
 from mealmill.operators import ranking
 from mealmill.operators.skew import HotKeys, Lookup
 from mealmill.session import settings, small_frame
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, stored_orders
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -49,6 +51,26 @@ def test_a_large_lookup_is_joined_without_a_broadcast(spark, rows, how):
     assert rows_of(joined) == rows_of(rows.join(labels, "key", how))
 
 
+def test_the_cube_counts_hot_and_rare_customers_once_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cities, "CUBE_ORDERS_PER_TASK", 25)
+    choices = {
+        "order_date": [date(2024, 1, 1), date(2024, 2, 1), None],
+        "city": ["Easton", "Weston", None],
+        "is_weekend": [0, 1],
+        "price_bucket": ["budget", "mid", None],
+    }
+    draws = random.Random(5)
+    changes = [
+        {"phone": key} | {name: draws.choice(values) for name, values in choices.items()}
+        for _, key, _ in ROWS
+    ]
+    orders = stored_orders(spark, *changes)
+    expected = orders.cube(*choices).agg(F.grouping_id(), F.count("*"), F.count_distinct("phone"))
+    cell = ["order_month", "city", "is_weekend", "price_bucket", "rolled_up"]
+    found = cities.revenue_cube(orders)
+    assert rows_of(found, *cell, "total_orders", "customers") == rows_of(expected)
+
+
 def test_medians(rows):
     found = ranking.with_median(rows, ["key"], "value")
     assert rows_of(found, "number", "median", "group_rows") == [

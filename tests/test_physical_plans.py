@@ -4,8 +4,9 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from mealmill.analytics import reports
+from mealmill.analytics import cities, reports
 from mealmill.queries import ingestion, insights, reporting, transformation
 from mealmill.session import settings
 from tests.support import physical_plan, stored_orders
@@ -71,6 +72,16 @@ def test_the_cube_does_not_shuffle_a_customer_once_per_subtotal(plan_of):
     assert not any("rolled_up" in shuffle and "phone" in shuffle for shuffle in keys)
 
 
+@pytest.mark.parametrize("size", [2_000_000, 8_000_000])
+def test_more_orders_give_the_cube_more_tasks_and_not_larger_ones(spark, size):
+    phones = spark.range(size).select(F.hex("id").alias("phone"))
+    orders = phones.crossJoin(stored_orders(spark, {}).drop("phone"))
+    plan = physical_plan(cities.revenue_cube(orders))
+    [(tasks, origin)] = re.findall(r"hashpartitioning\(phone#\d+, (\d+)\), (\w+)", plan)
+    assert size / int(tasks) <= 100_000
+    assert origin == "REPARTITION_BY_NUM", "adaptive execution may merge the tasks again"
+
+
 def test_the_report_of_a_day_touches_only_its_partition(spark, lake):
     day = date(2024, 1, 1)
     lake.orders.rebuild(stored_orders(spark, {"order_date": day}, {}, {"order_date": None}))
