@@ -14,7 +14,7 @@ from mealmill.functions.text import names_where
 from mealmill.operators.dedup import keep_first
 from mealmill.operators.tallies import having
 from mealmill.session import side_by_side, small_frame
-from mealmill.sources.scratch import materialise
+from mealmill.sources.scratch import keep, materialise
 
 ID_KEY = "_id_key"
 
@@ -39,10 +39,14 @@ COMPARED_FIELDS = (
 
 
 class Unseen(NamedTuple):
-    """The incoming orders that are new, and per batch its rows, ``inserted`` and ``skipped``."""
+    """The incoming orders that are new, and per batch its rows, ``inserted`` and ``skipped``.
+
+    ``dates`` has the number ``inserted`` for each ``order_date`` of the new orders.
+    """
 
     orders: DataFrame
     batches: DataFrame
+    dates: DataFrame
 
 
 def id_key() -> Column:
@@ -91,6 +95,7 @@ def find_unseen(curated: DataFrame, stored: DataFrame, has_null_id: bool) -> Uns
     """For each id that the table lacks, the row of its oldest batch. Null counts as one id.
 
     The rows to skip are found from ids alone and are usually few, so whole orders need no shuffle.
+    The figures per batch outlive the current ``scratch_scope``.
     """
     null_id = small_frame(curated.sparkSession, [[""]] * has_null_id, f"{ID_KEY} string")
     known = having(stored, "order_id").select(id_key()).union(null_id)
@@ -101,21 +106,33 @@ def find_unseen(curated: DataFrame, stored: DataFrame, has_null_id: bool) -> Uns
         places.withColumn("skipped", F.col("copies") - is_first.cast("int"))
         .where(F.col("batch_id").isNotNull() & (F.col("skipped") > 0))
     )
-    rows, n_skipped = F.count_if(F.isnull("skipped")), F.zeroifnull(F.sum("skipped"))
-    figures = {"batch_rows": rows, "inserted": rows - n_skipped, "skipped": n_skipped}
-    batches = (
-        curated.select("batch_id")
-        .unionByName(skipped, allowMissingColumns=True)
-        .groupBy("batch_id")
-        .agg(*[value.alias(name) for name, value in figures.items()])
-    )
     is_whole = F.col("skipped") == F.col("copies")
     keyed = curated.select("*", id_key())
     unseen = keyed.join(skipped.where(is_whole), [ID_KEY, "batch_id"], "left_anti")
-    if not skipped.where(~is_whole).isEmpty():
+
+    # One pass counts by batch and by date. What the join has taken out is known from ``skipped``.
+    passing, n_skipped = F.count_if(F.isnull("skipped")), F.zeroifnull(F.sum("skipped"))
+    repeats = F.zeroifnull(F.sum(F.when(~is_whole, F.col("skipped"))))
+    figures = {
+        "batch_rows": passing - repeats + n_skipped,
+        "inserted": passing - repeats,
+        "skipped": n_skipped,
+        "repeats": repeats,
+        "by_batch": F.grouping("batch_id") == 0,
+    }
+    counts = keep(
+        unseen.select("batch_id", "order_date")
+        .unionByName(skipped, allowMissingColumns=True)
+        .groupingSets([["batch_id"], ["order_date"]], "batch_id", "order_date")
+        .agg(*[value.alias(name) for name, value in figures.items()])
+    )
+    batches = counts.where("by_batch").select("batch_id", "batch_rows", "inserted", "skipped")
+    dates = counts.where("not by_batch and inserted > 0").select("order_date", "inserted")
+    if not counts.where("repeats > 0").isEmpty():
         # A batch that was not deduplicated brings a new id more than once.
         unseen = materialise(keep_first(unseen, [ID_KEY], ["batch_id"]))
-    return Unseen(unseen.select(curated.columns), batches)
+        dates = unseen.groupBy("order_date").agg(F.count("*").alias("inserted"))
+    return Unseen(unseen.select(curated.columns), batches, dates)
 
 
 def check_in_turn(curated: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import logging
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mealmill.notices import alerts, announce
@@ -58,11 +58,20 @@ def ingest_files(
     return _announced(report)
 
 
-def ingest_orders(lake: Lake, orders: DataFrame, limit_pct: float = DIRTY_LIMIT_PCT) -> StageResult:
+def ingest_orders(
+    lake: Lake,
+    orders: DataFrame,
+    limit_pct: float = DIRTY_LIMIT_PCT,
+    before_write: Callable[[DataFrame], None] | None = None,
+    **further: Column,
+) -> StageResult:
     """Ingest typed orders that carry their ``batch_id`` and ``arrival_seq``.
 
     The zones' earlier content of those batches is replaced. A parser may pass on ``malformed`` and
     ``original_text``; any further columns are kept in ``extra_fields``.
+
+    ``further`` are aggregates to add to the figures per batch, which ``before_write`` is given
+    while the zones are still unchanged.
     """
     validation.require_columns(orders, ["batch_id", "arrival_seq", *ORDER_FIELDS])
     known = {*ROUTED_ORDERS.names, validation.MALFORMED} - {"reasons", "extra_fields"}
@@ -72,9 +81,11 @@ def ingest_orders(lake: Lake, orders: DataFrame, limit_pct: float = DIRTY_LIMIT_
     ).withColumn("original_text", original.cast("string"))
 
     with scratch_scope(lake.spark):
-        quality = _quality(routed, limit_pct)
+        quality = _quality(routed, limit_pct, **further)
         accepted = F.lit(LANDED).alias("outcome"), F.lit("").alias("missing_columns")
         report = keep(quality.select("batch_id", *accepted, *quality.columns[1:]))
+        if before_write:
+            before_write(report)
         lake.received.store(
             _gather_small_batches(routed, report), report.withColumn("is_present", F.lit(True))
         )
@@ -94,10 +105,10 @@ def _judge_headers(files: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _quality(routed: DataFrame, limit_pct: float) -> DataFrame:
+def _quality(routed: DataFrame, limit_pct: float, **further: Column) -> DataFrame:
     """No rule rejects a price such as 1e999, but it would make every revenue infinite."""
-    is_infinite = validation.is_clean() & (F.col("price") == math.inf)
-    return validation.batch_quality(routed, limit_pct, infinite_prices=F.count_if(is_infinite))
+    infinite = F.count_if(validation.is_clean() & (F.col("price") == math.inf))
+    return validation.batch_quality(routed, limit_pct, infinite_prices=infinite, **further)
 
 
 def _gather_small_batches(routed: DataFrame, report: DataFrame) -> DataFrame:

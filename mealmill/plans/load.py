@@ -62,12 +62,13 @@ class _Load:
         }
         return curated.withColumns(columns).select(*self.table.schema.names)
 
-    def append(self, curated: DataFrame, entering: dict[date | None, int]) -> None:
+    def append(self, curated: DataFrame, entering: dict[date | None, int]) -> list[date | None]:
         if entering:
             self.table.append(self.stamped(curated))
             is_new = F.col("loaded_at") == time_literal(self.stamp)
             found = Totals.of(self.table.as_seen(entering).where(is_new))
             self.verify(sum(entering.values()), found.rows, found.rows_without_id)
+        return in_date_order(entering)
 
     def verify(self, expected: int, added: int, added_without_id: int = 0) -> None:
         rows = self.before.rows + added
@@ -115,7 +116,7 @@ def load_batches(lake: Lake, batches: Batches = None, clock: Clock = datetime.no
             lambda: check_in_turn(curated, table.near(curated)),
         )
         accepted = lake.curated.read(sizes.join(conflicts, "batch_id", "left_anti"))
-        turns, _ = side_by_side(
+        turns, dates = side_by_side(
             lake.spark,
             lambda: StageResult(keep(_turns(sizes, conflicts, load.before.rows))),
             lambda: load.append(accepted, _rows_by_date(accepted)),
@@ -126,7 +127,7 @@ def load_batches(lake: Lake, batches: Batches = None, clock: Clock = datetime.no
     )
     profile = load_profile(table.read()).first()
     log.info("the table after the load: %s", profile.asDict())
-    return LoadResult(turns.batches, load.stamp, profile)
+    return LoadResult(turns.batches, load.stamp, dates, profile)
 
 
 def _turns(sizes: DataFrame, conflicts: DataFrame, rows_at_start: int) -> DataFrame:
@@ -160,14 +161,12 @@ def append_new_orders(
     with scratch_scope(table.spark):
         unseen = find_unseen(curated, table.near(curated), load.before.rows_without_id > 0)
         figures = "batch_rows", "inserted", "skipped"
-        report = unseen.batches.select("batch_id", F.lit(LOADED).alias("outcome"), *figures)
-        batches, entering = side_by_side(
-            table.spark, lambda: keep(report), lambda: _rows_by_date(unseen.orders)
-        )
+        batches = unseen.batches.select("batch_id", F.lit(LOADED).alias("outcome"), *figures)
+        entering = _rows_by_date(unseen.dates, copies="inserted")
         if before_write:
             before_write(batches)
-        load.append(unseen.orders, entering)
-    return LoadResult(batches, load.stamp)
+        dates = load.append(unseen.orders, entering)
+    return LoadResult(batches, load.stamp, dates)
 
 
 def upsert_orders(
@@ -210,5 +209,7 @@ def remove_load(table: OrderTable, loaded_at: datetime) -> dict[date | None, int
     return removed
 
 
-def _rows_by_date(orders: DataFrame) -> dict[date | None, int]:
-    return dict(orders.groupBy("order_date").count().collect())
+def _rows_by_date(orders: DataFrame, copies: str | None = None) -> dict[date | None, int]:
+    """``copies`` names a column that says how many rows each stands for."""
+    rows = F.sum(copies) if copies else F.count("*")
+    return dict(orders.groupBy("order_date").agg(rows).collect())

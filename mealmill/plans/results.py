@@ -31,12 +31,13 @@ class StageResult:
 
 @dataclass(frozen=True)
 class LoadResult(StageResult):
-    """A verified load, with the stamp that marks its rows.
+    """A verified load, with the stamp that marks its rows and the dates that hold them.
 
     A strict load also reports the table's ``profile``; loads that run often spare that scan.
     """
 
     loaded_at: datetime
+    dates: list[date | None]
     profile: Row | None = None
 
 

@@ -10,9 +10,8 @@ from mealmill.functions.times import STANDARD_FORMATS
 from mealmill.notices import announce
 from mealmill.operators.curation import curate
 from mealmill.plans.results import CURATED, FAILED, StageResult, is_stopped
-from mealmill.session import side_by_side
 from mealmill.sources.lake import Lake
-from mealmill.sources.scratch import keep, materialise, scratch_scope
+from mealmill.sources.scratch import keep, scratch_scope
 from mealmill.sources.zones import Batches
 
 log = logging.getLogger(__name__)
@@ -23,20 +22,18 @@ def transform_batches(
     batches: Batches = None,
     strict_times: bool = True,
     time_formats: Sequence[str] = STANDARD_FORMATS,
+    counted_in: str | None = None,
 ) -> StageResult:
     """Curate the given landed batches, or all, replacing what earlier runs made of them.
 
     The batches share one pass over the data but not their fate: one that fails is reported and
-    withdrawn from the curated zone, while the others go on.
+    withdrawn from the curated zone, while the others go on. ``counted_in`` names a column of
+    ``batches`` with their landed rows, which spares counting those again.
     """
     token_key = lake.tokens.checked_key()
     with scratch_scope(lake.spark):
-        sizes = lake.landing.sizes(batches)
-        sizes, curation = side_by_side(
-            lake.spark,
-            lambda: materialise(sizes),
-            lambda: curate(lake.landing.read(batches), strict_times, time_formats, token_key),
-        )
+        sizes = lake.landing.sizes(batches, counted_in)
+        curation = curate(lake.landing.read(batches), strict_times, time_formats, token_key)
         result = StageResult(keep(_report(sizes, curation.batches)))
         lake.curated.store(curation.orders, result.batches.withColumn("is_present", ~is_stopped()))
     announce(result.stopped, _log_failure)

@@ -62,7 +62,8 @@ def stream_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the raw batches as they arrive; the orders that were added, as read back."""
     job = stages.LoadStream(restored_lake(spark, snapshot, "warehouse_orders"))
     before = job.lake.orders.totals().last_stamp
-    table = backfill(job, table_path(snapshot, "raw_orders"))
+    backfill(job, table_path(snapshot, "raw_orders"))
+    table = job.lake.orders.read(job.loaded_dates)
     return table.where(F.col("loaded_at") > time_literal(before)).drop("loaded_at")
 
 

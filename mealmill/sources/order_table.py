@@ -16,6 +16,7 @@ from mealmill.session import side_by_side
 from mealmill.sources import storage
 from mealmill.sources.journal import Ledger
 from mealmill.sources.partitions import PartitionedFolder
+from mealmill.sources.scratch import materialise
 from mealmill.sources.tables import DatedTable, is_dated
 
 INDEX_BUCKETS = 1024
@@ -57,13 +58,13 @@ class KeyIndex:
         """Index the orders anew, in few files. The caller settles the ledger."""
         self.entries.replace(self._laid_out(orders))
 
-    def dates_of(self, incoming: DataFrame) -> list[date | None]:
-        """The dates that may hold any of the incoming ids."""
+    def dates_of(self, incoming: DataFrame) -> DataFrame:
+        """Each incoming id that may be stored, and a few others, with its possible dates."""
         if not self.entries.partitions():
-            return []
+            return self.entries.read([]).drop("bucket")
         buckets = having(incoming, "order_id").select(_bucket()).distinct().collect()
         near = narrow_to_incoming(self.entries.read(bucket for bucket, in buckets), incoming)
-        return [day for day, in near.select("order_date").distinct().collect()]
+        return materialise(near.drop("bucket"))
 
     @staticmethod
     def _laid_out(orders: DataFrame) -> DataFrame:
@@ -121,8 +122,10 @@ class OrderTable(DatedTable):
         """The stored orders whose id comes in, and a few others. Other dates are not read."""
         if not self.index.ledger.is_settled():
             self.reindex()
-        dates = self.index.dates_of(incoming)
-        return narrow_to_incoming(self.read(dates), incoming) if dates else self.read([])
+        # The index misses no stored id, so the table is sieved by its hits, which are usually few.
+        hits = self.index.dates_of(incoming)
+        dates = [day for day, in hits.select("order_date").distinct().collect()]
+        return narrow_to_incoming(self.read(dates), hits) if dates else self.read([])
 
     def reindex(self) -> None:
         """Build the key index from the table, which also merges its files and drops stale ids."""

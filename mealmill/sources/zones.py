@@ -99,8 +99,14 @@ class Zone(PartitionedFolder):
             raise MissingBatchError(f"there is no batch in {self.path}")
         return latest
 
-    def sizes(self, batches: Batches = None) -> DataFrame:
-        """The ``batch_rows`` of each chosen batch. Fails if the zone is empty or lacks an id."""
+    def sizes(self, batches: Batches = None, counted_in: str | None = None) -> DataFrame:
+        """The ``batch_rows`` of each chosen batch. Fails if the zone is empty or lacks an id.
+
+        If a frame of batches has the counts from when they were stored, ``counted_in`` names that
+        column, and the zone is not read.
+        """
+        if counted_in:
+            return batches.select("batch_id", F.col(counted_in).alias("batch_rows"))
         if batches is None:
             self.latest_batch_id()
             chosen = self._listed()

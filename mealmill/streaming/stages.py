@@ -1,6 +1,6 @@
 """The stages from the queue to the warehouse, as streams."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from mealmill.plans.transform import transform_batches
 from mealmill.sources.journal import Journal
 from mealmill.sources.lake import Lake
 from mealmill.sources.messages import parse_messages
-from mealmill.sources.scratch import materialise, scratch_scope
+from mealmill.sources.scratch import scratch_scope
 from mealmill.streaming.copies import drop_redeliveries, first_copies
 from mealmill.streaming.job import StreamJob
 from mealmill.streaming.sinks import MICRO_BATCH, MicroBatchFolder
@@ -119,6 +119,8 @@ class LoadStream(StreamJob):
     An unreadable order time counts as missing, so that one order cannot stop the stream. A batch
     must arrive within one micro-batch, because its median rating is taken over all of it. If one
     returns unchanged, it adds nothing; if it returns with other rows, the stream stops.
+
+    ``loaded_dates`` are the dates to which this object has added orders, over all its starts.
     """
 
     name = "load"
@@ -129,6 +131,7 @@ class LoadStream(StreamJob):
         super().__init__(lake)
         self.limit_pct = limit_pct
         self.taken = Journal(self.spark, self.path("batches"), "checksum decimal(38, 0)")
+        self.loaded_dates: set[date | None] = set()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._load)
@@ -137,15 +140,18 @@ class LoadStream(StreamJob):
         return self.lake.orders.read()
 
     def _load(self, orders: DataFrame, micro_batch: int) -> None:
+        checksum = F.sum(F.xxhash64("arrival_seq").cast("decimal(38, 0)"))
         with scratch_scope(self.spark):
-            self._require_whole_batches(orders)
-            landed = ingest_orders(self.lake, orders, self.limit_pct)
-            curated = transform_batches(self.lake, landed.passed, strict_times=False)
-            append_new_orders(self.lake.orders, self.lake.curated.read(curated.passed))
-
-    def _require_whole_batches(self, orders: DataFrame) -> None:
-        checksum = F.sum(F.xxhash64("arrival_seq").cast("decimal(38, 0)")).alias("checksum")
-        batches = materialise(orders.groupBy("batch_id").agg(checksum))
+            landed = ingest_orders(
+                self.lake, orders, self.limit_pct, self._require_whole_batches, checksum=checksum
+            )
+            curated = transform_batches(
+                self.lake, landed.passed, strict_times=False, counted_in="clean_records"
+            )
+            loaded = append_new_orders(self.lake.orders, self.lake.curated.read(curated.passed))
+        self.loaded_dates.update(loaded.dates)
+
+    def _require_whole_batches(self, batches: DataFrame) -> None:
         earlier = self.taken.latest().withColumnRenamed("checksum", "earlier")
         if split := batches.join(earlier, "batch_id").where("checksum != earlier").first():
             raise StreamOrderError(

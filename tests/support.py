@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mealmill import schemas
 from mealmill.session import small_frame
@@ -91,6 +92,26 @@ def crashing_while_swapping(monkeypatch, folder):
         yield
 
 
+def counting_passes(frame):
+    """The same rows, and a function that tells how often Spark has gone through them."""
+    size, seen = frame.count(), frame.sparkSession.sparkContext.accumulator(0)
+    note = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+    return frame.where(note()), lambda: seen.value / size
+
+
+def recording_reads(monkeypatch, folder):
+    """A list that gets an entry whenever the folder is opened for reading."""
+    reads, read = [], PartitionedFolder.read
+
+    def record(target, values=None):
+        if target is folder:
+            reads.append(target.path)
+        return read(target, values)
+
+    monkeypatch.setattr(PartitionedFolder, "read", record)
+    return reads
+
+
 def everything_stored(root):
     """The content of every file below a folder, as one text."""
 

@@ -16,6 +16,7 @@ from mealmill.plans.summary import DailySummary
 from mealmill.sources.partitions import PartitionedFolder
 from tests.support import (
     Crash,
+    counting_passes,
     crash,
     crashing_after_append,
     crashing_while_swapping,
@@ -145,6 +146,39 @@ def test_a_batch_that_was_not_deduplicated_adds_each_order_once(spark, table):
     assert values_of(table.read(), "order_id") == ["A", "B", "C", "D"]
 
 
+def test_an_append_sieves_and_counts_its_orders_only_once(spark, table):
+    curated, passes = counting_passes(batches(spark, b1=["A", "C"], b2=["C", "D"]))
+    append_new_orders(table, curated)
+    # Buckets, sieve, key check, counts, index, range bounds and the write.
+    assert passes() <= 7
+    assert values_of(table.read(), "order_id") == ["A", "B", "C", "D"]
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_load_names_only_the_dates_that_got_orders(spark, table, copies):
+    changes = [
+        {"order_id": "A", "order_date": TUESDAY},
+        {"order_id": "A", "order_date": MONDAY},
+        *[{"order_id": None, "order_date": None}] * copies,
+        {"batch_id": "b2", "order_id": None, "order_date": TUESDAY},
+        {"batch_id": None, "order_id": "C", "order_date": WEDNESDAY},
+    ]
+    loaded = append_new_orders(table, curated_orders(spark, *changes))
+
+    assert loaded.dates == [WEDNESDAY, None]
+    assert rows_of(loaded.batches, *FIGURES) == [
+        (None, 1, 1, 0),
+        ("b1", 2 + copies, 1, 1 + copies),
+        ("b2", 1, 0, 1),
+    ]
+
+
+@pytest.mark.parametrize("ids", [[], ["A", "B"]])
+def test_a_load_without_new_orders_names_no_date(spark, table, ids):
+    assert append_new_orders(table, batches(spark, b1=ids)).dates == []
+    assert values_of(table.read(), "order_id") == ["A", "B"]
+
+
 def test_stamps_are_whole_seconds_and_ascend_even_if_the_clock_stands_still(spark, lake):
     def clock():
         return datetime(2024, 3, 10, 2, 30, 0, 999)

@@ -10,14 +10,25 @@ from pyspark.sql import functions as F
 
 from mealmill import schemas
 from mealmill.plans.recovery import replay_quarantine
-from mealmill.queries import streams_sql
+from mealmill.queries import streams, streams_sql
 from mealmill.session import small_frame
 from mealmill.sources import storage
 from mealmill.sources.snapshot import read_table, table_path
 from mealmill.streaming import copies, monitors, sales, sinks, stages
 from mealmill.streaming.queue import settle_queue
 from mealmill.streaming.replay import backfill, replay
-from tests.support import ORDER, Crash, assert_matches_sql, crash, raw_orders, rows_of, values_of
+from tests.support import (
+    ORDER,
+    Crash,
+    assert_matches_sql,
+    counting_passes,
+    crash,
+    raw_orders,
+    recording_reads,
+    rows_of,
+    stored_orders,
+    values_of,
+)
 
 
 def forgetful(job):
@@ -221,9 +232,34 @@ def test_a_streamed_batch_alerts_and_may_return_but_not_in_parts(spark, lake, ca
         deliver(job, raw_orders(spark, {"arrival_seq": 3, "order_id": "rest", "rating": None}))
 
     assert values_of(job.result(), "order_id") == ["ORD1"]
+    assert values_of(lake.landing.read(), "order_id") == ["ORD1"]
     assert "b1: 50.0% of the records are dirty" in caplog.text
 
 
+def test_a_micro_batch_is_counted_once_on_its_way_to_the_curated_zone(spark, lake, monkeypatch):
+    orders, passes = counting_passes(raw_orders(spark, {}, {"order_id": None}, {"phone": None}))
+    landing_reads = recording_reads(monkeypatch, lake.landing)
+
+    stages.LoadStream(lake)._load(orders, 0)
+
+    assert (passes(), len(landing_reads)) == (2, 1)
+    assert values_of(lake.orders.read(), "order_id") == [None, "ORD1"]
+
+
+def test_streamed_orders_are_read_back_from_their_dates_alone(spark, tmp_path):
+    # Java's old calendar lacks this day.
+    early = {"batch_id": "b2", "order_timestamp": "1582-10-10 12:00:00"}
+    raw = raw_orders(spark, {}, {"order_timestamp": None}, early)
+    raw.write.parquet(table_path(tmp_path, "raw_orders"))
+    stored = stored_orders(spark, {"order_id": "A"}, {"order_id": "B", "order_date": date.max})
+    stored.write.parquet(table_path(tmp_path, "warehouse_orders"))
+
+    added = streams.stream_load(spark, str(tmp_path))
+
+    assert values_of(added, "order_id") == ["ORD1", "ORD2", "ORD3"]
+    assert not any(f"order_date={date.max}" in file for file in added.inputFiles())
+
+
 def test_queue_messages_reach_the_reports_only_as_whole_batches(spark, lake, caplog):
     stream = forgetful(stages.IngestStream(lake))
     unrated = message(spark, 5, published=22, order_id="unrated", rating=None)
