@@ -68,6 +68,13 @@ class FileFeed(NamedTuple):
         return ingest_files(lake, self.inbox, batches.toArrow()["batch_id"].to_pylist())
 
 
+class _Step(NamedTuple):
+    """What a stage did, and the entries that it made in the journal."""
+
+    result: StageResult | Edition
+    entries: DataFrame
+
+
 @dataclass
 class NightlyRun:
     """Processes a feed; the time options are those of ``transform_batches``.
@@ -87,12 +94,21 @@ class NightlyRun:
         self.journal = Journal(self.lake.spark, self.lake.path("journal"), _ENTRY)
 
     def run(self, through: str = REPORT) -> dict[str, StageResult | Edition]:
-        """Do everything that is due, up to and including a stage; return what each stage did."""
-        done = {}
+        """Do everything that is due, up to and including a stage; return what each stage did.
+
+        The journal is consulted once. After that, each stage hands its finished batches on.
+        """
+        progress = materialise(self._progress().withColumn("next_stage", self._next_stage()))
+        awaited = {stage for stage, in progress.select("next_stage").distinct().collect()}
+        done, due = {}, progress.limit(0)
         for stage in STAGES[: STAGES.index(through) + 1]:
-            due = materialise(self._due_for(stage))
-            if not due.isEmpty():
-                done[stage] = self._run(stage, due)
+            if stage in awaited:
+                waiting = progress.where(F.col("next_stage") == stage)
+                due = due.unionByName(waiting, allowMissingColumns=True)
+            elif due.isEmpty():
+                continue
+            done[stage], entries = self._run(stage, due)
+            due = entries.where(F.col("state") == FINISHED)
         return done
 
     def run_stage(self, stage: str, batch_id: str | None = None) -> None:
@@ -114,7 +130,7 @@ class NightlyRun:
         """
         lenient = replace(self, strict_times=False, time_formats=time_formats)
         lenient._transform(materialise(self.journal.latest().where(_is_at(TRANSFORM, FAILED))))
-        return self._load(materialise(self._due_for(LOAD)))
+        return self._load(materialise(self.journal.latest().where(self._due_for(LOAD)))).result
 
     def accounts(self) -> StageResult:
         """What became of the rows of every ingested batch; the five counts add up to ``received``.
@@ -145,19 +161,24 @@ class NightlyRun:
         on_offer = self.feed.batches().withColumnRenamed("delivery", "on_offer")
         return on_offer.join(self.journal.latest(), "batch_id", "full")
 
-    def _due_for(self, stage: str) -> DataFrame:
+    def _next_stage(self) -> Column:
+        """The first stage that a batch is due for, so that a new delivery starts over."""
+        return F.coalesce(*[F.when(self._due_for(stage), stage) for stage in STAGES])
+
+    @staticmethod
+    def _due_for(stage: str) -> Column:
         if stage == INGEST:
-            return self._progress().where(F.col("on_offer") != F.coalesce("delivery", F.lit(-1)))
+            return F.col("on_offer") != F.coalesce("delivery", F.lit(-1))
         before = STAGES[STAGES.index(stage) - 1]
-        return self.journal.latest().where(_is_at(before, FINISHED) | _is_at(stage, STARTED))
+        return _is_at(before, FINISHED) | _is_at(stage, STARTED)
 
-    def _run(self, stage: str, due: DataFrame) -> StageResult | Edition:
+    def _run(self, stage: str, due: DataFrame) -> _Step:
         steps = dict(zip(STAGES, [self._ingest, self._transform, self._load, self._report]))
         return steps[stage](due)
 
-    def _ingest(self, due: DataFrame) -> StageResult:
+    def _ingest(self, due: DataFrame) -> _Step:
         result = self.feed.ingest(self.lake, due.select("batch_id"))
-        self._record(
+        entries = self._record(
             due.join(result.batches, "batch_id"),
             INGEST,
             _state_after(),
@@ -166,36 +187,42 @@ class NightlyRun:
             landed=F.col("clean_records"),
             kept=F.col("clean_records"),
         )
-        return result
+        return _Step(result, entries)
+
+    def _transform(self, due: DataFrame) -> _Step:
+        result = transform_batches(
+            self.lake, due, self.strict_times, self.time_formats, counted_in="landed"
+        )
+        curated = due.join(result.batches, "batch_id")
+        entries = self._record(curated, TRANSFORM, _state_after(), kept=F.col("remaining_rows"))
+        return _Step(result, entries)
 
-    def _transform(self, due: DataFrame) -> StageResult:
-        result = transform_batches(self.lake, due, self.strict_times, self.time_formats)
-        entries = due.join(result.batches, "batch_id")
-        self._record(entries, TRANSFORM, _state_after(), kept=F.col("remaining_rows"))
-        return result
+    def _load(self, due: DataFrame) -> _Step:
+        started = None
 
-    def _load(self, due: DataFrame) -> LoadResult:
         # The figures are recorded before the write. A retry would take the rows that an
         # interrupted attempt has stored for known orders, and so keeps the first figures.
         def record_intent(batches: DataFrame) -> None:
-            first_attempts = due.where(~_is_at(LOAD, STARTED)).drop("inserted")
-            entries = first_attempts.join(batches, "batch_id", "left")
-            self._record(entries, LOAD, F.lit(STARTED), inserted=F.zeroifnull("inserted"))
+            nonlocal started
+            entries = due.join(batches.withColumnRenamed("inserted", "new"), "batch_id", "left")
+            is_retry = _is_at(LOAD, STARTED)
+            inserted = F.when(is_retry, F.col("inserted")).otherwise(F.zeroifnull("new"))
+            started = self._record(entries, LOAD, F.lit(STARTED), inserted=inserted)
 
         self.lake.tokens.require_settled()
         curated = self.lake.curated.read(due)
         result = append_new_orders(self.lake.orders, curated, before_write=record_intent)
-        started = self.journal.latest().join(due, "batch_id", "left_semi")
-        self._record(started, LOAD, F.lit(FINISHED))
-        return result
+        return _Step(result, self._record(started, LOAD, F.lit(FINISHED)))
 
-    def _report(self, due: DataFrame) -> Edition:
+    def _report(self, due: DataFrame) -> _Step:
         edition = report_on_lake(self.lake)
-        self._record(due, REPORT, F.lit(FINISHED))
-        return edition
+        return _Step(edition, self._record(due, REPORT, F.lit(FINISHED)))
 
-    def _record(self, batches: DataFrame, stage: str, state: Column, **figures: Column) -> None:
-        self.journal.record(batches.withColumns({"stage": F.lit(stage), "state": state, **figures}))
+    def _record(
+        self, batches: DataFrame, stage: str, state: Column, **figures: Column
+    ) -> DataFrame:
+        entries = batches.withColumns({"stage": F.lit(stage), "state": state, **figures})
+        return self.journal.record_and_read(entries)
 
 
 def _is_at(stage: str, state: str) -> Column:

@@ -40,6 +40,13 @@ class Journal:
         storage.make_folder(self.spark, self._pages.path)
         storage.move(self.spark, draft, f"{self._pages.path}/page={number}")
 
+    def record_and_read(self, entries: DataFrame) -> DataFrame:
+        """Record the entries and return them, read from their page unless that is a full one."""
+        self.record(entries)
+        number = len(self._pages.partitions())
+        recorded = self._pages.read([number]) if number % FULL_PAGE_EVERY else entries
+        return recorded.select(*self.schema.names)
+
     def latest(self) -> DataFrame:
         """The state of every batch that has an entry."""
         return _folded(self._recent_pages())

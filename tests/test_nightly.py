@@ -9,6 +9,7 @@ from mealmill.plans import nightly
 from mealmill.plans.ingest import ingest_orders
 from mealmill.plans.nightly import FileFeed, NightlyRun, OrderFeed
 from mealmill.plans.recovery import reprocess_landing
+from mealmill.sources import journal
 from tests.support import (
     HEADER,
     crash,
@@ -17,6 +18,7 @@ from tests.support import (
     deliver_files,
     ids_of,
     raw_orders,
+    recording_reads,
     rows_of,
     values_of,
 )
@@ -60,6 +62,42 @@ def test_a_run_that_stops_while_loading_resumes_without_redoing_stages(lake, fee
     assert len(list(Path(lake.path("reports/all")).glob("*/*"))) == 7
 
 
+def test_a_run_consults_its_journal_and_reads_the_landing_zone_once(lake, feed, monkeypatch):
+    run = NightlyRun(lake, feed)
+    folds, latest = [], run.journal.latest
+    monkeypatch.setattr(run.journal, "latest", lambda: folds.append(1) or latest())
+    landing_reads = recording_reads(monkeypatch, lake.landing)
+
+    run.run(through=nightly.LOAD)
+
+    assert (len(folds), len(landing_reads)) == (1, 1)
+    assert rows_of(run.accounts().batches) == ACCOUNTS
+
+
+def test_waiting_batches_join_those_that_are_handed_on(spark, lake, monkeypatch):
+    monkeypatch.setattr(journal, "FULL_PAGE_EVERY", 2)
+    odd = [{"batch_id": None}, {"batch_id": "b4", "phone": None}]
+    without_id = [{"batch_id": "b5", "order_id": None}] * 2
+    assert NightlyRun(lake, OrderFeed(raw_orders(spark))).run() == {}
+    run = NightlyRun(lake, OrderFeed(raw_orders(spark, *FEED, *odd, *without_id)))
+    run.run_stage(nightly.INGEST, "b3")
+
+    done = run.run(through=nightly.LOAD)
+
+    assert rows_of(done[nightly.TRANSFORM].batches, "batch_id", "input_rows") == [
+        ("b1", 3),
+        ("b2", 1),
+        ("b3", 2),
+        ("b4", 0),
+        ("b5", 2),
+    ]
+    assert rows_of(run.accounts().batches) == [
+        *ACCOUNTS,
+        ("b4", "loaded", 1, 1, 0, 0, 0, 0),
+        ("b5", "loaded", 2, 0, 1, 0, 0, 1),
+    ]
+
+
 def test_a_repaired_batch_goes_on_once_its_first_stage_is_retried(spark, lake, feed):
     NightlyRun(lake, feed).run(through=nightly.LOAD)
     repaired = [order | {"order_timestamp": None} for order in FEED]
