job_release_batches: look for added orders on their dates alone

Symptom: To tell inserted from skipped orders, a release scanned the whole table, however few orders it had added.
Evidence: Releasing 23,711 orders read all 1,799,134 stored ones, because the filter on loaded_at skipped no files.
Fix: Read only the date partitions that the release's load wrote to. The notes record the figures of the three load jobs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1578 -> 956 s, shuffle 3.89 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.05 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 5458 -> 3880 s, shuffle 23.54 -> 23.19 GB, spill 0.00 -> 0.00 GB, read 20.34 -> 19.24 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1430 -> 1037 s, shuffle 3.83 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.02 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -60,7 +60,7 @@ def job_release_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     )
     values = "order_timestamp", "order_hour", "order_date", "is_weekend", "rating"
     curated = lake.curated.read(released.batches).select(id_key(), "batch_id", *values)
-    added = added_since(released, lake.orders.read()).select(id_key())
+    added = added_since(released, lake.orders.read(released.dates)).select(id_key())
     is_oldest = F.col("batch_id") == F.min("batch_id").over(Window.partitionBy(ID_KEY))
     outcome = F.when(F.col("is_added") & is_oldest, "inserted").otherwise("skipped")
     return (

@@ -1,5 +1,6 @@
 """The nightly run and the recovery job give the same result wherever they are stopped."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,9 @@ from mealmill.plans import nightly
 from mealmill.plans.ingest import ingest_orders
 from mealmill.plans.nightly import FileFeed, NightlyRun, OrderFeed
 from mealmill.plans.recovery import reprocess_landing
+from mealmill.queries.upkeep import job_release_batches
 from mealmill.sources import journal
+from mealmill.sources.snapshot import table_path
 from tests.support import (
     HEADER,
     crash,
@@ -20,6 +23,7 @@ from tests.support import (
     raw_orders,
     recording_reads,
     rows_of,
+    stored_orders,
     values_of,
 )
 
@@ -158,3 +162,30 @@ def test_a_held_back_batch_is_released_once_with_further_time_formats(spark, lak
     assert values_of(lake.orders.read(), "order_hour") == [None, 12, 18]
     assert rows_of(run.accounts().batches) == [("b1", "loaded", 3, 0, 0, 0, 0, 3)]
     assert lake.landing.read().inputFiles() == landed
+
+
+HELD_BACK = [
+    {"order_id": "A", "order_timestamp": "01/01/2024 18:30"},
+    {"order_id": "B", "order_timestamp": "2024-01-05T12:00:00"},
+    {"order_id": "B"},
+    {"order_id": None, "order_timestamp": None},
+    {"batch_id": "b2", "order_id": None, "order_timestamp": "soon"},
+]
+
+
+@pytest.mark.parametrize(
+    ("orders", "outcomes"),
+    [
+        (HELD_BACK, [(1, "skipped"), (2, "inserted"), (4, "inserted"), (5, "skipped")]),
+        ([], []),
+    ],
+)
+def test_released_orders_are_looked_up_on_their_dates_alone(spark, tmp_path, orders, outcomes):
+    stored = stored_orders(spark, {"order_id": "A", "order_date": date(2024, 1, 1)})
+    stored.write.parquet(table_path(tmp_path, "warehouse_orders"))
+    raw_orders(spark, *orders).write.parquet(table_path(tmp_path, "raw_orders"))
+
+    released = job_release_batches(spark, str(tmp_path))
+
+    assert rows_of(released, "arrival_seq", "outcome") == outcomes
+    assert not any("order_date=2024-01-01" in file for file in released.inputFiles())
